@@ -1,0 +1,82 @@
+"""The stream-stream joins of enrichment.
+
+Pairs are written to a table by a stage of their own. Later stages stream from that table, so the
+join of sends and messages keeps its state once, and the time of a pair can carry a watermark.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hoptrail.functions.time import HOUR, interval, period_no, period_start
+from hoptrail.model import CONSUME, PLACE
+from hoptrail.operators.enrich import PAIR_SCHEMA, enriched_reports, pair_sends, report_is_near, send_of_pair
+from hoptrail.operators.messages import envelopes
+from hoptrail.operators.traces import has_place, is_type
+from hoptrail.rules import Rules
+from hoptrail.sinks.tables import AppendTable
+from hoptrail.streaming.runtime import Stage, with_lateness
+
+# The reports of one place and hour are spread over this many keys of the join's state.
+LANES = 256
+
+
+def pairing(traces: DataFrame, messages: DataFrame, folder: str, rules: Rules) -> tuple[Stage, AppendTable]:
+    """The stage that pairs a stream of traces with a stream of messages, and the table it appends the pairs to."""
+    table = AppendTable(traces.sparkSession, f"{folder}/pairs", PAIR_SCHEMA)
+    stored = envelopes(messages, rules).where("correlation_id IS NOT NULL")
+    pairs = pair_sends(
+        with_lateness(traces, "record_ts", rules.lateness),
+        with_lateness(stored, "record_ts", rules.lateness).dropDuplicates(),
+        rules.send_limit,
+    )
+    return Stage("pairs", pairs, table.append), table
+
+
+def matched_reports(reports: DataFrame, pairs: DataFrame, rules: Rules, reach: timedelta) -> DataFrame:
+    """Enrich a stream of well-formed ACKs and CONSUMEs, once per matching pair, whichever of the two comes first.
+
+    A join on the place alone would send every read of a poison record to one task. So reports are
+    dealt into lanes, and a first join hands a pair to just those lanes that are in use at its place.
+    That join sees one row per lane and hour, and copies a pair no more often than it is needed.
+
+    ``reach`` is the longest time limit that applies to these reports.
+    """
+    lane = F.struct(period_no("record_ts", HOUR).alias("hour"), F.pmod(F.xxhash64("seq"), F.lit(LANES)).alias("number"))
+    dealt = reports.where(has_place()).withColumn("lane", lane)
+    in_use = dealt.select(*PLACE, "lane", period_start("record_ts", HOUR).alias("lane_start"))
+
+    lane_start = F.col("lane_start")
+    offers = (
+        with_lateness(in_use, "lane_start", rules.lateness, HOUR)
+        .dropDuplicates()
+        .join(with_lateness(pairs.select(*PLACE, "pair_ts", send_of_pair()), "pair_ts", rules.lateness, rules.send_limit), PLACE)
+        .where(F.col("pair_ts").between(lane_start - interval(reach), lane_start + interval(reach + HOUR)))
+        .drop("pair_ts")
+    )
+    # The ranges on the two event times add nothing to the result; they tell Spark when state can go.
+    joined = (
+        with_lateness(dealt, "record_ts", rules.lateness)
+        .join(offers, [*PLACE, "lane"])
+        .where(F.col("record_ts").between(lane_start, lane_start + interval(HOUR)) & report_is_near(rules))
+    )
+    return enriched_reports(joined)
+
+
+def plain_reads(traces: DataFrame) -> DataFrame:
+    """Well-formed CONSUMEs as enriched traces without a latency, which is what stands until a pair matches."""
+    no_send = F.lit(None).cast("struct<seq:bigint,correlation_id:string,trace_ts:timestamp,pair_us:bigint>")
+    return enriched_reports(traces.where(is_type(CONSUME)).withColumn("send", no_send))
+
+
+def without_plain_reads(enriched: DataFrame, matched: DataFrame) -> DataFrame:
+    """Take out of ``enriched`` the plain version of every read that is also among the ``matched`` rows."""
+    is_plain = is_type(CONSUME) & F.isnull("partner_seq")
+    matches = matched.where(is_type(CONSUME) & F.isnotnull("partner_seq")).select("seq")
+    return enriched.where(~is_plain).unionByName(enriched.where(is_plain).join(matches, "seq", "left_anti"))
+
+
+def worth_publishing(batch: DataFrame) -> DataFrame:
+    """A batch of enriched traces without the plain versions of reads whose send had come before them."""
+    return without_plain_reads(batch, batch.where("partner_seq < seq"))

@@ -82,32 +82,29 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds:
     if hot is None:
         return rows.withColumns({name: fold.over(keys, order) for name, fold in folds.items()})
 
-    pieces = _cut(rows, keys, position, hot)
     piece_keys = [*keys, "_piece"]
     # There is one total per piece of a hot key, which the size of the sample bounds.
     totals = (
-        pieces.where("_piece IS NOT NULL")
+        _cut(rows, keys, position, hot, "inner")
         .groupBy(*piece_keys)
         .agg(*[fold.aggregate(fold.value).alias(f"_total_{name}") for name, fold in folds.items()])
     )
     carried = totals.select(
         *piece_keys, *[_other_pieces(fold, f"_total_{name}", keys).alias(f"_carried_{name}") for name, fold in folds.items()]
     )
-    inside = pieces.withColumns({name: fold.over(piece_keys, order) for name, fold in folds.items()})
+    inside = _cut(rows, keys, position, hot, "left").withColumns({name: fold.over(piece_keys, order) for name, fold in folds.items()})
     return join_nulls_equal(inside, F.broadcast(carried), piece_keys, "left").select(
         *rows.columns, *[_finish(fold, name).alias(name) for name, fold in folds.items()]
     )
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], position: Column, hot: HotKeys) -> DataFrame:
-    """Add ``_piece``: for a hot key the number of its cuts up to the row, otherwise null."""
-    pieces = join_nulls_equal(rows, F.broadcast(hot.cuts), keys, "left")
-    pieces = pieces.withColumn("_piece", F.when(F.isnotnull("_cuts"), 0))
+def _cut(rows: DataFrame, keys: Sequence[str], position: Column, hot: HotKeys, how: str) -> DataFrame:
+    """Join the rows to the hot keys, and add ``_piece``: how many cuts of its key lie at or before a row."""
+    pieces = join_nulls_equal(rows, F.broadcast(hot.cuts), keys, how).withColumns({"_position": position, "_piece": F.lit(0)})
     # A binary search, written out step by step so that it stays in generated code and copies no array.
-    for bit in reversed(range(hot.most_cuts.bit_length())):
-        further = F.col("_piece") + (1 << bit)
-        pieces = pieces.withColumn("_piece", F.when(F.get("_cuts", further - 1) <= position, further).otherwise(F.col("_piece")))
-    return pieces.drop("_cuts")
+    for step in (1 << bit for bit in reversed(range(hot.most_cuts.bit_length()))):
+        pieces = pieces.withColumn("_piece", F.expr(f"_piece + IF(get(_cuts, _piece + {step - 1}) <= _position, {step}, 0)"))
+    return pieces.drop("_cuts", "_position")
 
 
 def _other_pieces(fold: Fold, total: str, keys: Sequence[str]) -> Column:

@@ -1,56 +1,69 @@
-"""The command line: ``python -m hoptrail job.properties``."""
+"""The command line: ``python -m hoptrail job.properties`` runs a job or a query, and ``--list`` names them all."""
 
 import logging
 import signal
 import sys
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from hoptrail import plans
-from hoptrail.jobs.launch import JOBS, run_job
+from pyspark.sql import SparkSession
+
+from hoptrail.jobs.launch import JOBS, SERVICES, check_sources, run_job
+from hoptrail.plans.catalog import QUERIES, query_arguments, run_query, summary
 from hoptrail.session import build_session
 from hoptrail.settings import Settings, SettingsError, load_settings
-from hoptrail.sinks.tables import write_snapshot
+from hoptrail.streaming.progress import ProgressLog
 
 log = logging.getLogger("hoptrail")
 
-
-def _checked_settings(arguments: Sequence[str]) -> Settings:
-    if len(arguments) != 1:
-        raise SettingsError("Usage: python -m hoptrail <configuration file>")
-    settings = load_settings(arguments[0])
-    if settings.job not in (*JOBS, *plans.__all__):
-        raise SettingsError(f"{settings.job} is neither a query nor one of the jobs {', '.join(JOBS)}")
-    if not settings.output_folder:
-        raise SettingsError("output.folder must be set")
-    if settings.job not in JOBS and not settings.tables_folder:
-        raise SettingsError("tables.folder must be set to run a query")
-    return settings
+USAGE = "Usage: python -m hoptrail <configuration file> | --list"
 
 
 def main(arguments: Sequence[str]) -> int:
     """Run what the configuration file asks for, and return the exit code: 1 if there is no usable file."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    if len(arguments) != 1:
+        log.error(USAGE)
+        return 1
+    if arguments[0] == "--list":
+        for name, purpose in (JOBS | {query: summary(query) for query in QUERIES}).items():
+            print(f"{name}: {purpose}")
+        return 0
+
     try:
-        settings = _checked_settings(arguments)
+        settings = load_settings(arguments[0])
+        work = _plan_work(settings)
     except SettingsError as error:
         log.error("%s", error)
         return 1
 
-    spark = build_session(f"hoptrail {settings.job}", settings.options_for("spark"))
+    with build_session(f"hoptrail {settings.job}", settings.options_for("spark")) as spark:
+        work(spark)
+    log.info("Finished %s", settings.job)
+    return 0
+
+
+def _plan_work(settings: Settings) -> Callable[[SparkSession], None]:
+    """Check the settings, before the time to start Spark is spent, and return what they ask for."""
+    if not settings.output_folder:
+        raise SettingsError("output.folder must be set")
+    if settings.job in JOBS:
+        check_sources(settings)
+        return partial(_run_until_signalled, settings=settings)
+    if settings.job in QUERIES:
+        return partial(run_query, settings=settings, arguments=query_arguments(settings))
+    raise SettingsError(f"{settings.job} is neither a job nor a query; --list shows them all")
+
+
+def _run_until_signalled(spark: SparkSession, settings: Settings) -> None:
     stop = threading.Event()
-    if settings.job in JOBS and settings.job != "backfill":
+    if settings.job in SERVICES:
+        spark.streams.addListener(ProgressLog())
         for request in (signal.SIGINT, signal.SIGTERM):
             signal.signal(request, lambda *_: stop.set())
-    try:
-        if settings.job in JOBS:
-            run_job(spark, settings, stop)
-        else:
-            write_snapshot(getattr(plans, settings.job)(spark, settings.tables_folder), f"{settings.output_folder}/{settings.job}")
-    finally:
-        spark.stop()
-    return 0
+    run_job(spark, settings, stop)
 
 
 if __name__ == "__main__":

@@ -1,34 +1,35 @@
-"""How consumer groups commit, and which commit made each read safe."""
+"""How consumer groups commit, and which commit made each read safe. All reports take raw traces."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptrail.functions.time import millis_between
-from hoptrail.model import COMMIT, CONSUME, GROUP_PARTITION, GROUP_PLACE
+from hoptrail.model import BY_DATE, COMMIT, CONSUME, GROUP_PARTITION, GROUP_PLACE
 from hoptrail.operators.first_at_least import first_at_least
-from hoptrail.operators.joins import union_all
-from hoptrail.operators.ordered import before, previous_row, row_no, running
-from hoptrail.operators.traces import first_deliveries, has_place, is_type
+from hoptrail.operators.joins import narrow_to, union_all
+from hoptrail.operators.ordered import onward, overall, running, so_far, with_previous
+from hoptrail.operators.traces import is_type, placed_traces
 from hoptrail.session import pin
 
-# The order in which things happened by the clients' clocks, with arrival breaking ties.
-BY_DATE = ["trace_ts", "seq"]
-
-
-def placed_traces(traces: DataFrame, *types: str) -> DataFrame:
-    """The first deliveries of the given types whose place is known."""
-    return first_deliveries(traces, *types).where(has_place())
-
 
 def nth_pairing(traces: DataFrame) -> DataFrame:
     """Pair the nth commit of a record with its nth read, as a check on matching by order of arrival."""
-    rows = placed_traces(traces, CONSUME, COMMIT).where("record_offset >= 0").select("trace_id", "trace_type", *GROUP_PLACE, *BY_DATE)
-    numbered = running(rows, [*GROUP_PLACE, "trace_type"], BY_DATE, pair_no=row_no())
+    rows = placed_traces(traces, CONSUME, COMMIT).where("record_offset >= 0")
+    is_read, is_commit = is_type(CONSUME), is_type(COMMIT)
+    numbered = running(
+        pin(rows.select("trace_id", "trace_type", *GROUP_PLACE, *BY_DATE)),
+        GROUP_PLACE,
+        BY_DATE,
+        read_no=so_far(F.sum, is_read.cast("int")),
+        commit_no=so_far(F.sum, is_commit.cast("int")),
+        commits=overall(F.sum, is_commit.cast("int")),
+    )
     trace = F.struct("trace_id", "trace_ts")
     return (
-        numbered.groupBy(*GROUP_PLACE, "pair_no")
-        .agg(F.max(F.when(is_type(COMMIT), trace)).alias("commit"), F.max(F.when(is_type(CONSUME), trace)).alias("read"))
-        .where("commit IS NOT NULL")
+        numbered.withColumn("pair_no", F.when(is_read, F.col("read_no")).otherwise(F.col("commit_no")))
+        .where("pair_no <= commits")
+        .groupBy(*GROUP_PLACE, "pair_no")
+        .agg(F.max(F.when(is_commit, trace)).alias("commit"), F.max(F.when(is_read, trace)).alias("read"))
         .select(
             "commit.trace_id",
             *GROUP_PLACE,
@@ -39,31 +40,10 @@ def nth_pairing(traces: DataFrame) -> DataFrame:
     )
 
 
-def with_covering_commit(reads: DataFrame, commits: DataFrame) -> DataFrame:
-    """Add ``commit``: the group's earliest commit in the partition that is neither before the read nor below it.
-
-    Both frames have a place, a group, ``trace_ts`` and a unique ``seq``; commits also have ``trace_id``.
-    """
-    rows = union_all(
-        reads.withColumn("is_commit", F.lit(False)),
-        commits.select(*GROUP_PLACE, *BY_DATE, "trace_id", F.lit(True).alias("is_commit")),
-    )
-    # Counting the commits before each row numbers the commits, and tells a read the first one to look at.
-    counted = running(rows, GROUP_PARTITION, ["trace_ts", "is_commit", "seq"], index=before(F.sum, F.col("is_commit").cast("int")))
-    counted = pin(counted.fillna(0, ["index"]))
-    searches = counted.where("NOT is_commit").selectExpr(*reads.columns, "index AS start", "record_offset AS need")
-    entries = counted.where("is_commit").selectExpr(
-        *GROUP_PARTITION, "index", "record_offset AS value", "struct(trace_id, record_offset, trace_ts) AS item"
-    )
-    found = first_at_least(searches, entries, GROUP_PARTITION, by=["seq"])
-    return found.select(*reads.columns, F.col("found.item").alias("commit"))
-
-
 def coverage(traces: DataFrame) -> DataFrame:
     """For every read, the commit that made it safe and how long that took; nulls if none did."""
-    clean = pin(placed_traces(traces, CONSUME, COMMIT).select("trace_type", "trace_id", *GROUP_PLACE, *BY_DATE))
-    covered = with_covering_commit(clean.where(is_type(CONSUME)).drop("trace_type"), clean.where(is_type(COMMIT)))
-    return covered.select(
+    rows = placed_traces(traces, CONSUME, COMMIT).select("trace_type", "trace_id", *GROUP_PLACE, *BY_DATE)
+    return with_covering_commit(rows, "trace_id").select(
         "trace_id",
         *GROUP_PLACE,
         F.col("commit.trace_id").alias("commit_id"),
@@ -72,23 +52,57 @@ def coverage(traces: DataFrame) -> DataFrame:
     )
 
 
-def habits(traces: DataFrame) -> DataFrame:
-    """How each group commits on each topic: how often, how far at a time, and how often idly or backwards."""
-    commits = placed_traces(traces, COMMIT).selectExpr(*GROUP_PLACE, *BY_DATE, "record_offset < 0 AS is_empty")
-    steps = running(commits, [*GROUP_PARTITION, "is_empty"], BY_DATE, previous=previous_row(BY_DATE, "record_offset")).withColumns(
-        {
-            "advance": F.expr("IF(is_empty, NULL, record_offset - previous.record_offset)"),
-            "interval_ms": F.when(~F.col("is_empty"), millis_between("previous.trace_ts", "trace_ts")),
-        }
+def with_covering_commit(rows: DataFrame, *details: str) -> DataFrame:
+    """The reads among reads and commits, each with the ``commit`` that covers it, or null.
+
+    That is the group's earliest commit in the partition that is neither before the read nor below its offset.
+    The struct has the commit's date, seq and offset, and the further columns ``details``.
+    """
+    is_commit = F.col("is_commit")
+    commit = F.when(is_commit, F.struct(*BY_DATE, "record_offset", *details))
+    scanned = running(
+        pin(rows.withColumn("is_commit", is_type(COMMIT))),
+        GROUP_PARTITION,
+        ["trace_ts", "is_commit", "seq"],
+        commit=onward(F.min, commit),
+        highest=onward(F.max, commit["record_offset"]),
+        commits=so_far(F.sum, is_commit.cast("int")),
+    )
+    scanned = pin(scanned)
+
+    # Nearly every read is covered by the very next commit, or by none. Only the others need a search.
+    reads = scanned.where(~is_commit)
+    lies_further = F.expr("coalesce(commit.record_offset < record_offset AND highest >= record_offset, false)")
+    covering = F.expr("IF(commit.record_offset >= record_offset, commit, NULL)").alias("commit")
+    settled = reads.where(~lies_further).select(*rows.columns, covering)
+    searches = pin(reads.where(lies_further).selectExpr(*rows.columns, "commits AS start", "record_offset AS need"))
+    if searches.isEmpty():
+        return settled
+
+    entries = narrow_to(scanned.where(is_commit), searches, GROUP_PARTITION).selectExpr(
+        *GROUP_PARTITION, "commits - 1 AS index", "record_offset AS value", "commit AS item"
     )
-    forward = F.when(F.col("advance") > 0, F.col("advance"))
+    found = first_at_least(searches, entries, GROUP_PARTITION, by=["seq"])
+    return union_all(settled, found.selectExpr(*rows.columns, "found.item AS commit"))
+
+
+def habits(traces: DataFrame) -> DataFrame:
+    """How each group commits on each topic: how often, how far at a time, and how often idly or backwards.
+
+    A commit with a negative offset is one on an empty partition. It is counted, but is no step of the group.
+    """
+    commits = pin(placed_traces(traces, COMMIT).selectExpr(*GROUP_PLACE, *BY_DATE, "record_offset < 0 AS is_empty"))
+    steps = with_previous(commits, [*GROUP_PARTITION, "is_empty"], BY_DATE, "trace_ts", "record_offset")
+    advance = F.when(~F.col("is_empty"), F.col("record_offset") - F.col("previous.record_offset"))
+    interval_ms = F.when(~F.col("is_empty"), millis_between("previous.trace_ts", "trace_ts"))
+    forward = F.when(advance > 0, advance)
     return steps.groupBy("group_id", "topic").agg(
         F.count("*").alias("commits"),
         F.count_if("is_empty").alias("empty_commits"),
         F.count(forward).alias("forward_commits"),
-        F.count_if(F.col("advance") == 0).alias("idle_commits"),
-        F.count_if(F.col("advance") < 0).alias("backward_commits"),
+        F.count_if(advance == 0).alias("idle_commits"),
+        F.count_if(advance < 0).alias("backward_commits"),
         F.avg(forward).alias("avg_advance"),
         F.max(forward).alias("max_advance"),
-        F.avg("interval_ms").alias("avg_interval_ms"),
+        F.avg(interval_ms).alias("avg_interval_ms"),
     )

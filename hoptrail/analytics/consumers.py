@@ -1,14 +1,13 @@
-"""Where consumer groups stand in their partitions: lag, gaps and ownership."""
+"""Where consumer groups stand in their partitions: lag, gaps and ownership. All reports take raw traces."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptrail.analytics.commits import BY_DATE, placed_traces
 from hoptrail.functions.time import HOUR, millis_between, period_start
-from hoptrail.model import COMMIT, CONSUME, GROUP_PARTITION, GROUP_PLACE, PARTITION, PLACE
-from hoptrail.operators.joins import union_all
-from hoptrail.operators.ordered import as_of, before, onward, overall, previous_row, running, so_far
-from hoptrail.operators.traces import is_type
+from hoptrail.model import BY_DATE, COMMIT, CONSUME, GROUP_PARTITION, GROUP_PLACE, PARTITION, PLACE
+from hoptrail.operators.joins import lookup_join, union_all
+from hoptrail.operators.ordered import as_of, before, onward, overall, running, so_far, with_previous
+from hoptrail.operators.traces import is_type, placed_traces
 from hoptrail.session import pin
 
 
@@ -26,7 +25,7 @@ def offsets_behind(ahead: Column | str, behind: Column | str) -> Column:
 
 def lag(traces: DataFrame, messages: DataFrame) -> DataFrame:
     """How many stored messages wait behind each group's latest commit in each partition, and since when."""
-    positions = (
+    positions = pin(
         placed_traces(traces, CONSUME, COMMIT)
         .groupBy(*GROUP_PARTITION)
         .agg(
@@ -37,14 +36,28 @@ def lag(traces: DataFrame, messages: DataFrame) -> DataFrame:
     # A null offset sorts first, so every message lies ahead of a group that hasn't committed.
     behind = as_of(
         positions.withColumn("record_offset", F.col("committed_offset")),
-        messages.select(*PLACE, "record_ts").distinct(),
+        _waiting_messages(messages, positions),
         PARTITION,
         "record_offset",
-        end_offset=overall(F.max, "record_offset"),
         lag_messages=onward(F.sum, F.lit(1)),
         oldest_waiting_ts=onward(F.min, "record_ts"),
     )
-    return behind.drop("record_offset").fillna(0, ["lag_messages"])
+    ends = messages.groupBy(*PARTITION).agg(F.max("record_offset").alias("end_offset"))
+    return behind.join(ends, PARTITION, "left").selectExpr(
+        *positions.columns, "end_offset", "coalesce(lag_messages, 0) AS lag_messages", "oldest_waiting_ts"
+    )
+
+
+def _waiting_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages that some group has yet to commit. As a rule they are few, and the others are never shuffled."""
+    slowest = F.min(F.struct("committed_offset"))["committed_offset"].alias("slowest")
+    floors = positions.groupBy(*PARTITION).agg(slowest)
+    return (
+        lookup_join(messages, floors, PARTITION, "inner", by=["record_offset"])
+        .where("slowest IS NULL OR record_offset > slowest")
+        .select(*PLACE, "record_ts")
+        .distinct()
+    )
 
 
 def hourly_lag(traces: DataFrame, messages: DataFrame) -> DataFrame:
@@ -65,21 +78,20 @@ def hourly_lag(traces: DataFrame, messages: DataFrame) -> DataFrame:
     )
     # A partition has one row per hour here, however busy it is.
     until_now = Window.partitionBy(*GROUP_PARTITION).orderBy("hour_start")
-    return hours.withColumns(
-        {
-            "end_offset": F.max("end_offset").over(until_now),
-            "committed_offset": F.last("committed_offset", ignorenulls=True).over(until_now),
-        }
-    ).withColumn("lag_offsets", offsets_behind("end_offset", "committed_offset"))
+    carried_on = {
+        "end_offset": F.max("end_offset").over(until_now),
+        "committed_offset": F.last("committed_offset", ignorenulls=True).over(until_now),
+    }
+    return hours.withColumns(carried_on).withColumn("lag_offsets", offsets_behind("end_offset", "committed_offset"))
 
 
 def skipped_ranges(traces: DataFrame, messages: DataFrame) -> DataFrame:
-    """The ranges of offsets that a group passed over, how many messages they hold, and whether it committed past them."""
-    seen = placed_traces(traces, CONSUME, COMMIT).where("record_offset >= 0").select(*GROUP_PLACE, "trace_type").distinct()
+    """The ranges of offsets that a group passed over, the messages they hold, and whether it committed past them."""
+    seen = placed_traces(traces, CONSUME, COMMIT).where("record_offset >= 0").select(*GROUP_PLACE, "trace_type")
     offset = F.col("record_offset")
     gaps = (
         running(
-            seen,
+            pin(seen.distinct()),
             GROUP_PARTITION,
             ["record_offset", "trace_type"],
             read_before=before(F.max, F.when(is_type(CONSUME), offset)),
@@ -95,9 +107,10 @@ def skipped_ranges(traces: DataFrame, messages: DataFrame) -> DataFrame:
     )
     # The messages in a gap are those up to its end less those before its start.
     edges = gaps.selectExpr("*", "stack(2, to_offset, 1, from_offset - 1, -1) AS (record_offset, sign)")
-    counted = as_of(edges, messages.select(*PLACE).distinct(), PARTITION, "record_offset", stored=so_far(F.sum, F.lit(1)))
+    places = messages.select(*PLACE).distinct()
     return (
-        counted.groupBy(*gaps.columns)
+        as_of(edges, places, PARTITION, "record_offset", stored=so_far(F.sum, F.lit(1)))
+        .groupBy(*gaps.columns)
         .agg(F.expr("coalesce(sum(sign * stored), 0)").alias("stored_messages"))
         .select(*GROUP_PARTITION, "from_offset", "to_offset", "stored_messages", "committed_past")
     )
@@ -106,7 +119,7 @@ def skipped_ranges(traces: DataFrame, messages: DataFrame) -> DataFrame:
 def tenures(traces: DataFrame) -> DataFrame:
     """The periods in which one client of a group held a partition, and the pause before each."""
     reads = placed_traces(traces, CONSUME).where("client_id IS NOT NULL").select(*GROUP_PLACE, *BY_DATE, "client_id")
-    steps = running(reads, GROUP_PARTITION, BY_DATE, previous=previous_row(BY_DATE, "client_id"))
+    steps = with_previous(pin(reads), GROUP_PARTITION, BY_DATE, "trace_ts", "client_id")
     takes_over = ~F.col("client_id").eqNullSafe(F.col("previous.client_id"))
     marked = steps.select(
         *reads.columns,
@@ -114,7 +127,7 @@ def tenures(traces: DataFrame) -> DataFrame:
         F.when(takes_over, millis_between("previous.trace_ts", "trace_ts")).alias("handover_ms"),
     )
     return (
-        running(marked, GROUP_PARTITION, BY_DATE, tenure_no=so_far(F.sum, "starts"))
+        running(pin(marked), GROUP_PARTITION, BY_DATE, tenure_no=so_far(F.sum, "starts"))
         .groupBy(*GROUP_PARTITION, "tenure_no", "client_id")
         .agg(
             F.min("trace_ts").alias("first_at"),

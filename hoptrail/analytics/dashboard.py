@@ -1,4 +1,4 @@
-"""The dashboard: all of its panels, computed from one pass over the index."""
+"""The dashboard: the reports that make up its panels, in one long table from which any charting tool can draw."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from hoptrail.analytics import latency, rereads, search
 from hoptrail.operators.joins import union_all
-from hoptrail.operators.traces import dated
-from hoptrail.session import pin
 
 
 @dataclass(frozen=True)
@@ -37,13 +35,13 @@ PANELS = {
 
 def panel_points(index: DataFrame) -> DataFrame:
     """Every point of every panel, as ``panel``, ``labels`` (a JSON object), ``metric`` and ``value``."""
-    documents = pin(dated(index).drop("trace_date"))
-    return union_all(*[_points(name, panel, documents) for name, panel in PANELS.items()])
+    return union_all(*[_points(name, panel, index) for name, panel in PANELS.items()])
 
 
-def _points(name: str, panel: Panel, documents: DataFrame) -> DataFrame:
-    report = panel.report(documents)
+def _points(name: str, panel: Panel, index: DataFrame) -> DataFrame:
+    report = panel.report(index)
     metrics = [column for column in report.columns if column not in panel.labels]
     labels = F.to_json(F.struct(*panel.labels), {"ignoreNullFields": "false", "timeZone": "UTC"})
-    wide = report.select(F.lit(name).alias("panel"), labels.alias("labels"), *[F.col(m).cast("double") for m in metrics])
+    values = [F.col(metric).cast("double") for metric in metrics]
+    wide = report.select(F.lit(name).alias("panel"), labels.alias("labels"), *values)
     return wide.unpivot(["panel", "labels"], metrics, "metric", "value")

@@ -1,19 +1,23 @@
 """What became of each message, from being sent to being committed."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+from operator import and_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoptrail.functions.headers import last_header
-from hoptrail.functions.time import micros, millis_between, utc_day
-from hoptrail.model import ACK, COMMIT, CONSUME, GROUP_PARTITION, GROUP_PLACE, PARTITION, PLACE, SEND
-from hoptrail.operators.joins import spread_join, union_all
-from hoptrail.operators.messages import correlated, envelopes, subscribed, value_bytes
-from hoptrail.operators.nearest import timed, with_latest_send
-from hoptrail.operators.ordered import in_range, row_no, running, so_far
+from hoptrail.functions.time import HOUR, micros, millis_between, period_start, utc_day
+from hoptrail.model import ACK, COMMIT, CONSUME, GROUP_PARTITION, GROUP_PLACE, PLACE, SEND
+from hoptrail.operators.joins import lookup_join, union_all
+from hoptrail.operators.messages import correlated, envelopes
+from hoptrail.operators.nearest import FLOW, timed, with_latest_send
+from hoptrail.operators.ordered import in_range
 from hoptrail.operators.traces import first_deliveries, has_place, is_type
-from hoptrail.rules import ALL_TOPICS, DEFAULT_RULES, Rules
+from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.session import pin
 
+_COUNTS = ["consumes", "reading_groups", "committed_groups"]
+
 
 def settled_latencies(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Exactly one produce-to-consume latency for each read; null where its send is unknown."""
@@ -33,100 +37,65 @@ def settled_latencies(traces: DataFrame, messages: DataFrame, rules: Rules = DEF
 def lifecycles(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per message: when it was sent, stored, acknowledged and first read, and by how many groups committed."""
     clean = pin(first_deliveries(traces).select("trace_type", *GROUP_PLACE, "correlation_id", "record_ts", "trace_ts"))
-    placed = clean.where(has_place())
-
-    reach = micros(rules.send_limit)
     sends = timed(clean.where(is_type(SEND) & F.isnotnull("correlation_id")), "correlation_id", "trace_ts")
     stored = timed(envelopes(messages, rules).distinct(), *PLACE, "correlation_id")
-    sent = in_range(stored, sends, ["correlation_id"], "at", reach, reach, sent_at=(F.min, "trace_ts"))
+    reach = micros(rules.send_limit)
+    return (
+        in_range(stored, sends, FLOW, "at", reach, reach, sent_at=(F.min, "trace_ts"))
+        .withColumn("stored_at", F.timestamp_micros("at"))
+        .join(_reports_per_place(clean.where(has_place())), PLACE, "left")
+        .select(*PLACE, "correlation_id", "sent_at", "stored_at", "acked_at", "first_consumed_at", *_COUNTS)
+        .fillna(0, _COUNTS)
+    )
+
 
-    committed = placed.where(is_type(COMMIT)).groupBy(*GROUP_PARTITION).agg(F.max("record_offset").alias("committed_offset"))
-    deliveries = pin(
-        placed.where(is_type(CONSUME)).groupBy(*GROUP_PLACE).agg(F.min("trace_ts").alias("read_at"), F.count("*").alias("reads"))
+def _reports_per_place(placed: DataFrame) -> DataFrame:
+    committed = placed.where(is_type(COMMIT)).groupBy(*GROUP_PARTITION).agg(F.max("record_offset").alias("committed"))
+    deliveries = (
+        placed.where(is_type(CONSUME))
+        .groupBy(*GROUP_PLACE)
+        .agg(F.min("trace_ts").alias("read_at"), F.count("*").alias("reads"))
     )
-    deliveries = spread_join(deliveries, committed, GROUP_PARTITION, "left", by=["record_offset"], nulls_equal=True)
+    judged = lookup_join(deliveries, pin(committed), GROUP_PARTITION, "left", by=["record_offset"], nulls_equal=True)
     acks = placed.where(is_type(ACK)).selectExpr(*PLACE, "trace_ts AS acked_at")
-    reported = (
-        union_all(deliveries, acks)
+    return (
+        union_all(judged, acks)
         .groupBy(*PLACE)
         .agg(
             F.min("acked_at").alias("acked_at"),
             F.min("read_at").alias("first_consumed_at"),
             F.sum("reads").alias("consumes"),
             F.count("reads").alias("reading_groups"),
-            F.expr("count_if(committed_offset >= record_offset)").alias("committed_groups"),
+            F.expr("count_if(committed >= record_offset)").alias("committed_groups"),
         )
     )
-    counts = ["consumes", "reading_groups", "committed_groups"]
-    return (
-        sent.join(reported, PLACE, "left")
-        .select(*PLACE, "correlation_id", "sent_at", F.timestamp_micros("at").alias("stored_at"), "acked_at", "first_consumed_at", *counts)
-        .fillna(0, counts)
-    )
 
 
 def funnel(lifecycle: DataFrame) -> DataFrame:
     """Per topic and day, how many messages of ``lifecycles`` reached each stage and all stages before it."""
     stages = {
-        "messages": "true",
-        "tagged": "correlation_id IS NOT NULL",
-        "sent": "sent_at IS NOT NULL",
-        "acked": "acked_at IS NOT NULL",
-        "consumed": "consumes > 0",
-        "committed": "committed_groups > 0",
+        "messages": F.lit(True),
+        "tagged": F.isnotnull("correlation_id"),
+        "sent": F.isnotnull("sent_at"),
+        "acked": F.isnotnull("acked_at"),
+        "consumed": F.col("consumes") > 0,
+        "committed": F.col("committed_groups") > 0,
     }
-    conditions = list(stages.values())
-    return lifecycle.groupBy("topic", utc_day("stored_at").alias("stored_day")).agg(
-        *[F.count_if(F.expr(" AND ".join(conditions[: step + 1]))).alias(name) for step, name in enumerate(stages)]
-    )
+    counts = [F.count_if(reached).alias(name) for name, reached in zip(stages, accumulate(stages.values(), and_))]
+    return lifecycle.groupBy("topic", utc_day("stored_at").alias("stored_day")).agg(*counts)
 
 
-def retry_duplicates(messages: DataFrame, rules: Rules = ALL_TOPICS) -> DataFrame:
-    """The messages that repeat the id, key and value of an earlier one in their partition.
-
-    Keys and values are compared by their SHA-256 digests, so no payload is shuffled.
-    """
-    content = [*PARTITION, "correlation_id", "key_digest", "value_digest"]
-    fingerprints = subscribed(messages, rules).select(
-        *PLACE,
-        "record_ts",
-        last_header(rules.header).alias("correlation_id"),
-        F.unhex(F.sha2("record_key", 256)).alias("key_digest"),
-        F.unhex(F.sha2("record_value", 256)).alias("value_digest"),
-    )
-    copies = running(
-        fingerprints.where("correlation_id IS NOT NULL").distinct(),
-        content,
-        ["record_offset"],
-        number=row_no(),
-        original=so_far(F.min, F.struct("record_offset", "record_ts")),
-    )
-    return copies.where("number > 1").select(
-        *PLACE,
-        "correlation_id",
-        F.col("original.record_offset").alias("original_offset"),
-        (F.col("number") - 1).alias("copy_no"),
-        millis_between("original.record_ts", "record_ts").alias("delay_ms"),
-    )
-
-
-def partition_balance(messages: DataFrame) -> DataFrame:
-    """The load of each partition against its topic's mean, and the record key that loads it most."""
-    by_key = (
-        messages.select(*PLACE, "record_key", value_bytes().alias("value_bytes"))
-        .distinct()
-        .groupBy(*PARTITION, "record_key")
-        .agg(F.count("*").alias("messages"), F.sum("value_bytes").alias("value_bytes"))
-    )
-    contender = F.when(F.isnotnull("record_key"), F.struct((-F.col("messages")).alias("lead"), F.hex("record_key").alias("key")))
-    partitions = by_key.groupBy(*PARTITION).agg(
-        F.sum("messages").alias("messages"), F.sum("value_bytes").alias("value_bytes"), F.min(contender).alias("top")
-    )
-    return partitions.select(
-        *PARTITION,
-        "messages",
-        "value_bytes",
-        (F.col("messages") / F.avg("messages").over(Window.partitionBy("topic"))).alias("skew"),
-        F.col("top.key").alias("top_key_hex"),
-        F.coalesce(-F.col("top.lead"), F.lit(0)).alias("top_key_messages"),
+def hourly_failures(traces: DataFrame) -> DataFrame:
+    """The hours in which sends of a producer to a topic failed, which an ACK reports by a negative offset."""
+    has_failed = F.col("record_offset") < 0
+    return (
+        first_deliveries(traces, ACK)
+        .groupBy("client_id", "topic", period_start("trace_ts", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("acks"),
+            F.count_if(has_failed).alias("failed"),
+            F.min(F.when(has_failed, F.col("trace_ts"))).alias("first_failed_at"),
+        )
+        .where("failed > 0")
+        .withColumn("failure_rate", F.col("failed") / F.col("acks"))
     )

@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptrail.analytics.commits import BY_DATE, placed_traces
 from hoptrail.functions.time import millis_between
-from hoptrail.model import ACK, CONSUME, GROUP_PLACE, PLACE, SEND
+from hoptrail.model import ACK, BY_DATE, CONSUME, GROUP_PLACE, PLACE, SEND
 from hoptrail.operators.graphs import connected_components, find_roots, shortest_hops
 from hoptrail.operators.joins import spread_join, union_all
-from hoptrail.operators.messages import correlated
-from hoptrail.operators.ordered import as_of, previous_row, running, so_far
-from hoptrail.operators.traces import first_deliveries, has_place, is_type
-from hoptrail.rules import ALL_TOPICS, DEFAULT_RULES, Rules
+from hoptrail.operators.messages import correlated, envelopes
+from hoptrail.operators.ordered import as_of, so_far, with_previous
+from hoptrail.operators.traces import first_deliveries, has_place, is_type, placed_traces
+from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.session import pin
 
 
@@ -60,7 +59,7 @@ def end_to_end_latency(traces: DataFrame) -> DataFrame:
 def routes(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sequences of topics that flows pass through, how many flows take each, and how long they take."""
     order = ["record_ts", *PLACE]
-    steps = running(correlated(messages, rules), ["correlation_id"], order, previous=previous_row(order))
+    steps = with_previous(pin(correlated(messages, rules)), ["correlation_id"], order, "topic")
     # Only the messages at which the topic changes are gathered: no more than the route's own text holds.
     turn = F.when(~F.col("topic").eqNullSafe(F.col("previous.topic")), F.struct(*order))
     flows = steps.groupBy("correlation_id").agg(
@@ -76,29 +75,37 @@ def routes(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def lineage(traces: DataFrame, messages: DataFrame, rules: Rules = ALL_TOPICS) -> DataFrame:
-    """The parent of each message, and the root and depth reached by following parents.
+def lineage(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The parent of each message of any topic, and the root and depth reached by following parents.
 
     A message's parent is the latest earlier message of its flow that its producer has read.
     """
+    forest = pin(_parents(traces, pin(correlated(messages, rules.for_all_topics()))))
+    roots = forest.where("parent IS NULL").selectExpr("*", "node AS root", "0 AS depth")
+
+    def place_of(name: str) -> list[Column]:
+        labels = ("topic", "partition_no", "offset")
+        return [F.col(name)[column].alias(f"{name}_{label}") for column, label in zip(PLACE, labels)]
+
+    nodes = union_all(roots, find_roots(forest.where("parent IS NOT NULL")))
+    return nodes.select("node.*", *place_of("parent"), *place_of("root"), "depth")
+
+
+def _parents(traces: DataFrame, stored: DataFrame) -> DataFrame:
+    """The place of each stored message as ``node``, and that of its ``parent``."""
     placed = pin(placed_traces(traces, ACK, CONSUME).select("trace_type", *PLACE, *BY_DATE, "client_id"))
-    stored = pin(correlated(messages, rules))
     stored_at = F.unix_micros("record_ts")
-
-    readers = placed.where(is_type(CONSUME) & F.isnotnull("client_id")).select(*PLACE, "client_id")
-    candidates = spread_join(pin(readers.distinct()), stored, PLACE, "inner", by=["client_id"]).withColumn("at", stored_at)
+    readers = pin(placed.where(is_type(CONSUME) & F.isnotnull("client_id")).select(*PLACE, "client_id").distinct())
+    candidates = spread_join(readers, stored, PLACE, "inner", by=["client_id"]).withColumn("at", stored_at)
     written = stored.join(_producers(placed), PLACE, "left").select(
-        F.struct(*PLACE).alias("node"), "correlation_id", F.col("producer_id").alias("client_id"), (stored_at - 1).alias("at")
+        F.struct(*PLACE).alias("node"),
+        "correlation_id",
+        F.col("producer_id").alias("client_id"),
+        (stored_at - 1).alias("at"),
     )
     latest = so_far(F.max, F.struct("at", F.struct(*PLACE).alias("place")))
     linked = as_of(written, candidates, ["correlation_id", "client_id"], "at", latest=latest)
-    forest = pin(linked.selectExpr("node", "latest.place AS parent"))
-
-    def place_of(name: str) -> list[Column]:
-        labels = ("topic", "partition_no", "offset")
-        return [F.col(name)[column].alias(f"{name}_{label}") for column, label in zip(PLACE, labels)]
-
-    return forest.join(find_roots(forest), "node").select("node.*", *place_of("parent"), *place_of("root"), "depth")
+    return linked.selectExpr("node", "latest.place AS parent")
 
 
 def reachability(traces: DataFrame) -> DataFrame:
@@ -116,6 +123,7 @@ def reachability(traces: DataFrame) -> DataFrame:
             F.max(F.when(is_type(SEND), F.col("trace_ts"))).alias("last_sent"),
         )
     )
+    # A client has one row per id and topic here, so however often it read and sent, the join is as small as the topics.
     sources = touched.where("first_read IS NOT NULL").selectExpr(*handler, "topic AS source", "first_read")
     targets = touched.where("last_sent IS NOT NULL").selectExpr(*handler, "topic AS target", "last_sent")
     paths = shortest_hops(sources.join(targets, handler).where("last_sent >= first_read"))
@@ -125,21 +133,21 @@ def reachability(traces: DataFrame) -> DataFrame:
     )
 
 
-def stitched_flows(traces: DataFrame, messages: DataFrame, rules: Rules = ALL_TOPICS) -> DataFrame:
+def stitched_flows(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Group the correlation ids that are connected by being seen at the same place, under the smallest of them."""
-    sighting = [*PLACE, "correlation_id"]
-    reported = placed_traces(traces, CONSUME).where("correlation_id IS NOT NULL")
-    seen = pin(union_all(reported.select(*sighting), correlated(messages, rules).select(*sighting)).distinct())
+    sightings = union_all(placed_traces(traces, CONSUME), envelopes(messages, rules.for_all_topics()))
+    seen = pin(sightings.where("correlation_id IS NOT NULL").select(*PLACE, "correlation_id").distinct())
 
     # Linking each id to the smallest one at its place connects them as well as linking all with all would.
     hubs = seen.groupBy(*PLACE).agg(F.min("correlation_id").alias("b"), F.count("*").alias("ids")).where("ids > 1")
     links = spread_join(seen, hubs, PLACE, "inner", by=["correlation_id"]).withColumnRenamed("correlation_id", "a")
-    linked = pin(connected_components(links).toDF("correlation_id", "flow_id"))
-    sizes = linked.groupBy("flow_id").agg(F.count("*").alias("flow_size"))
-    flows = spread_join(linked, sizes, ["flow_id"], "inner", by=["correlation_id"])
-    return (
-        seen.select("correlation_id")
-        .distinct()
-        .join(flows, "correlation_id", "left")
-        .selectExpr("correlation_id", "coalesce(flow_id, correlation_id) AS flow_id", "coalesce(flow_size, 1) AS flow_size")
+    followers = connected_components(links).toDF("correlation_id", "flow_id")
+    sizes = followers.groupBy("flow_id").agg((F.count("*") + 1).alias("flow_size"))
+    linked = union_all(
+        spread_join(followers, sizes, ["flow_id"], "inner", by=["correlation_id"]),
+        sizes.withColumn("correlation_id", F.col("flow_id")),
+    )
+    every_id = seen.select("correlation_id").distinct()
+    return every_id.join(linked, "correlation_id", "left").selectExpr(
+        "correlation_id", "coalesce(flow_id, correlation_id) AS flow_id", "coalesce(flow_size, 1) AS flow_size"
     )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptrail.functions.time import millis_between
+from hoptrail.functions.trace_json import decode
 from hoptrail.model import ACK, CONSUME, DOCUMENT_FIELDS, PLACE, SEND
 from hoptrail.operators.joins import narrow_to, spread_join, union_all
-from hoptrail.operators.ordered import as_of, overall, so_far
+from hoptrail.operators.ordered import as_of, so_far, with_previous
 from hoptrail.operators.traces import has_place, is_type, well_formed
 from hoptrail.session import pin
 
@@ -14,45 +15,96 @@ TENTH_OF_FLOWS = 26
 
 
 def audit(index: DataFrame) -> DataFrame:
-    """The ACKs and CONSUMEs whose stored latency or correlation id no stored SEND at their place explains."""
-    sends = well_formed(index, SEND).where(has_place()).select(*PLACE, "correlation_id", F.unix_micros("trace_ts").alias("at"))
-    # Latencies are truncated toward zero, so a stored one puts the send into a short range of microseconds.
-    exact = "try_subtract(unix_micros(trace_ts), try_multiply(duration_ms, 1000))"
-    claims = (
-        well_formed(index, ACK, CONSUME)
-        .where("duration_ms IS NOT NULL")
-        .selectExpr(
-            "trace_id",
-            "trace_type",
-            *PLACE,
-            "duration_ms",
-            "correlation_id",
-            f"try_subtract({exact}, IF(duration_ms >= 0, 999, 0)) AS earliest",
-            f"try_add({exact}, IF(duration_ms <= 0, 999, 0)) AS at",
-        )
+    """The ACKs and CONSUMEs whose stored latency or correlation id no stored SEND at their place explains.
+
+    Nearly every place has one send, so each document is first held against the latest send there. Only
+    those that it doesn't explain, at places with more sends, are looked up among all of them.
+    """
+    sends = well_formed(index, SEND).where(has_place()).withColumn("at", F.unix_micros("trace_ts"))
+    latest = sends.groupBy(*PLACE).agg(
+        F.count("*").alias("sends"), F.max(F.struct("at", "correlation_id")).alias("send")
     )
-    closest = so_far(F.max, F.struct("at", "correlation_id"))
-    explained = F.coalesce(F.col("send.at") >= F.col("earliest"), F.lit(False))
-    suspicious = is_type(ACK) & ~F.col("send.correlation_id").eqNullSafe(F.col("correlation_id"))
+    fits_time = F.col("send.at").between(F.col("earliest"), F.col("at"))
+    fits_id = is_type(CONSUME) | F.col("send.correlation_id").eqNullSafe(F.col("correlation_id"))
     doubted = pin(
-        as_of(claims, sends, PLACE, "at", send=closest, sends=overall(F.sum, F.lit(1)))
-        .withColumn("sends", F.coalesce("sends", F.lit(0)))
-        .withColumn(
-            "fault",
-            F.when(F.col("sends") == 0, "no_send").when(~explained, "wrong_duration").when(suspicious, "wrong_correlation_id"),
-        )
-        .where("fault IS NOT NULL")
+        spread_join(_claims(index), latest, PLACE, "left", by=["trace_id"])
+        .withColumns({"is_timed": fits_time, "is_explained": fits_time & fits_id})
+        .where("is_explained IS NOT TRUE")
+        .fillna(0, ["sends"])
         .drop("send")
     )
-    # Another send in the same range may have the right id, so those few ACKs are looked up again by id.
-    by_id = F.col("fault") == "wrong_correlation_id"
-    keys = [*PLACE, "correlation_id"]
-    confirmed = as_of(doubted.where(by_id), narrow_to(sends, doubted.where(by_id), keys), keys, "at", send=closest).where(~explained)
-    return union_all(doubted.where(~by_id), confirmed).select("trace_id", "trace_type", *PLACE, "duration_ms", "sends", "fault")
+
+    undecided = doubted.where("sends > 1")
+    if not undecided.isEmpty():
+        decided = _check_all_sends(undecided, narrow_to(sends, undecided, PLACE))
+        doubted = union_all(doubted.where("sends <= 1"), decided.where("is_explained IS NOT TRUE"))
+    fault = (
+        F.when(F.col("sends") == 0, "no_send")
+        .when(F.col("is_timed"), "wrong_correlation_id")
+        .otherwise("wrong_duration")
+    )
+    return doubted.select("trace_id", "trace_type", *PLACE, "duration_ms", "sends", fault.alias("fault"))
+
+
+def _claims(index: DataFrame) -> DataFrame:
+    """The timed ACKs and CONSUMEs, with the range of microseconds from ``earliest`` to ``at`` that has their send.
+
+    It is a range because latencies are truncated toward zero.
+    """
+    exact = "try_subtract(unix_micros(trace_ts), try_multiply(duration_ms, 1000))"
+    timed = well_formed(index, ACK, CONSUME).where("duration_ms IS NOT NULL")
+    return timed.selectExpr(
+        "trace_id",
+        "trace_type",
+        *PLACE,
+        "duration_ms",
+        "correlation_id",
+        f"try_subtract({exact}, IF(duration_ms >= 0, 999, 0)) AS earliest",
+        f"try_add({exact}, IF(duration_ms <= 0, 999, 0)) AS at",
+    )
+
+
+def _check_all_sends(claims: DataFrame, sends: DataFrame) -> DataFrame:
+    """Set ``is_timed`` if any send lies in a claim's range, and ``is_explained`` if, for an ACK, it has its id too."""
+    sends = pin(sends.select(*PLACE, "correlation_id", "at"))
+    found = as_of(claims, sends, PLACE, "at", closest=so_far(F.max, "at"))
+    found = as_of(found, sends, [*PLACE, "correlation_id"], "at", closest_with_id=so_far(F.max, "at"))
+    explaining = F.when(is_type(ACK), F.col("closest_with_id")).otherwise(F.col("closest"))
+    earliest = F.col("earliest")
+    return found.withColumns({"is_timed": F.col("closest") >= earliest, "is_explained": explaining >= earliest})
+
+
+def revisions(records: DataFrame, index: DataFrame) -> DataFrame:
+    """What each record of the aggregated topic would do to the index, if they were applied in order.
+
+    ``change`` is ``added`` for a new id and ``repeated`` for a document that is there already. Otherwise
+    the record replaces one, and is ``latency_gained``, ``latency_lost`` or, for any other difference, ``altered``.
+    """
+    document = F.struct(*DOCUMENT_FIELDS).alias("document")
+    arriving = pin(decode(records).where("trace_id IS NOT NULL").select("trace_id", "seq", document))
+    # A stored document has no seq, and so comes before all records with its id.
+    versions = pin(union_all(arriving, narrow_to(index, arriving, ["trace_id"]).select("trace_id", document)))
+    old, new = F.col("previous.document"), F.col("document")
+    change = (
+        F.when(old.isNull(), "added")
+        .when(old == new, "repeated")
+        .when(old["duration_ms"].isNull() & new["duration_ms"].isNotNull(), "latency_gained")
+        .when(old["duration_ms"].isNotNull() & new["duration_ms"].isNull(), "latency_lost")
+        .otherwise("altered")
+    )
+    applied = with_previous(versions, ["trace_id"], ["seq"], "document").where("seq IS NOT NULL")
+    return applied.select(
+        "seq",
+        "trace_id",
+        "document.trace_type",
+        change.alias("change"),
+        old["duration_ms"].alias("previous_ms"),
+        "document.duration_ms",
+    )
 
 
 def missing_latencies(index: DataFrame) -> DataFrame:
-    """The CONSUME documents without a latency for which a SEND is stored, with the time since the latest such SEND."""
+    """The CONSUME documents without a latency whose SEND is stored, with the time since the latest such SEND."""
     sends = well_formed(index, SEND).groupBy(*PLACE).agg(F.max("trace_ts").alias("sent_ts"))
     reads = well_formed(index.where("duration_ms IS NULL"), CONSUME)
     repaired = spread_join(reads, sends, PLACE, "inner", by=["trace_id"])

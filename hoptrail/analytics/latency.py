@@ -5,23 +5,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptrail.functions.time import DAY, HOUR, MINUTE, micros, period_no, period_start, utc_day
-from hoptrail.model import ACK, COMMIT, CONSUME, GROUP_PLACE, PLACE, SEND, TRACE_TYPES
+from hoptrail.functions.time import DAY, HOUR, MILLISECOND, MINUTE, micros, period_no, period_start, utc_day
+from hoptrail.model import ACK, COMMIT, CONSUME, GROUP_PLACE, PLACE, SEND
 from hoptrail.operators.joins import spread_join
 from hoptrail.operators.ordered import running, so_far
 from hoptrail.operators.quantiles import percentile, value_ranks
 from hoptrail.operators.ranking import top_per_key
-from hoptrail.operators.traces import has_place, is_type, well_formed
+from hoptrail.operators.traces import TYPE_COUNTS, count_by_type, has_place, is_type, well_formed
 from hoptrail.session import pin
 
-# The columns in which reports count the traces of each type.
-TYPE_COUNTS = {trace_type: f"{trace_type.lower()}s" for trace_type in TRACE_TYPES}
-
-
-def count_by_type() -> list[Column]:
-    """Aggregates: the number of sends, acks, consumes and commits."""
-    return [F.count_if(is_type(trace_type)).alias(name) for trace_type, name in TYPE_COUNTS.items()]
-
 
 def timed_documents(index: DataFrame, *types: str) -> DataFrame:
     """The well-formed documents whose latency is known."""
@@ -49,7 +41,11 @@ def hourly_summary(index: DataFrame) -> DataFrame:
 def histogram(index: DataFrame) -> DataFrame:
     """Latencies per type and topic in doubling buckets. Zero has a bucket, and all negative values share one."""
     bucket = F.expr("IF(duration_ms > 0, shiftleft(1L, length(bin(duration_ms)) - 1), greatest(duration_ms, -1))")
-    counts = timed_documents(index).groupBy("trace_type", "topic", bucket.alias("from_ms")).agg(F.count("*").alias("documents"))
+    counts = (
+        timed_documents(index)
+        .groupBy("trace_type", "topic", bucket.alias("from_ms"))
+        .agg(F.count("*").alias("documents"))
+    )
     series = Window.partitionBy("trace_type", "topic")
     share = F.sum("documents").over(series.orderBy("from_ms")) / F.sum("documents").over(series)
     return counts.withColumn("cumulative_share", share)
@@ -110,10 +106,11 @@ def hourly_traffic(index: DataFrame) -> DataFrame:
     names = list(TYPE_COUNTS.values())
     # Every active hour reports itself to each hour of its day, so that quiet hours get a row of zeros.
     day_start = F.col("hour") - F.pmod("hour", 24)
+    is_own_hour = F.col("hour") == F.col("clock_hour")
     filled = (
         counts.withColumn("clock_hour", F.explode(F.sequence(day_start, day_start + 23)))
         .groupBy("topic", "clock_hour")
-        .agg(*[F.sum(F.when(F.col("hour") == F.col("clock_hour"), F.col(name)).otherwise(0)).alias(name) for name in names])
+        .agg(*[F.sum(F.when(is_own_hour, F.col(name)).otherwise(0)).alias(name) for name in names])
     )
     last_day = Window.partitionBy("topic").orderBy("clock_hour").rangeBetween(-23, 0)
     return filled.select(
@@ -126,15 +123,16 @@ def hourly_traffic(index: DataFrame) -> DataFrame:
 
 def slowest(index: DataFrame, size: int = 10) -> DataFrame:
     """The slowest documents of each type and topic."""
-    top = top_per_key(timed_documents(index), ["trace_type", "topic"], [F.desc("duration_ms"), "trace_id"], size, "rank_no")
+    series = ["trace_type", "topic"]
+    top = top_per_key(timed_documents(index), series, [F.desc("duration_ms"), "trace_id"], size, "rank_no")
     return top.select(
-        "trace_type", "topic", "rank_no", "trace_id", "partition_no", "record_offset", "correlation_id", "client_id", "duration_ms"
+        *series, "rank_no", "trace_id", "partition_no", "record_offset", "correlation_id", "client_id", "duration_ms"
     )
 
 
 def incidents(index: DataFrame, slow_after: timedelta = MINUTE) -> DataFrame:
     """Runs of consecutive hours in each of which most of a group's reads were slow."""
-    is_slow = F.col("duration_ms") > slow_after / timedelta(milliseconds=1)
+    is_slow = F.col("duration_ms") > slow_after / MILLISECOND
     cells = (
         timed_documents(index, CONSUME)
         .groupBy("group_id", period_no("trace_ts", HOUR).alias("hour"), "topic")
@@ -177,7 +175,7 @@ def week_over_week(index: DataFrame) -> DataFrame:
 
 def inflight_peak(index: DataFrame, longest: timedelta = DAY) -> DataFrame:
     """For each producer, the most messages that awaited acknowledgement at once, and when that first was."""
-    plausible = F.col("duration_ms").between(1, longest // timedelta(milliseconds=1))
+    plausible = F.col("duration_ms").between(1, longest // MILLISECOND)
     acks = well_formed(index, ACK).where(plausible & F.isnotnull("client_id"))
     edges = acks.selectExpr(
         "client_id",
@@ -191,7 +189,7 @@ def inflight_peak(index: DataFrame, longest: timedelta = DAY) -> DataFrame:
         F.sum("duration_ms").alias("total_ms"),
         F.max("duration_ms").alias("max_ms"),
     )
-    levels = running(instants, ["client_id"], ["at"], level=so_far(F.sum, "change"))
+    levels = running(pin(instants), ["client_id"], ["at"], level=so_far(F.sum, "change"))
     return levels.groupBy("client_id").agg(
         F.sum("acks").alias("acks"),
         (F.sum("total_ms") / F.sum("acks")).alias("avg_ms"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hoptrail.analytics.latency import timed_documents
 from hoptrail.functions.time import DAY, HOUR, MILLISECOND, micros, midnight, period_no, utc_day
 from hoptrail.model import CONSUME, SEND
-from hoptrail.operators.joins import join_nulls_equal, spread_join, union_all
+from hoptrail.operators.joins import join_on, lookup_join, union_all
 from hoptrail.operators.quantiles import percentile, value_ranks
 from hoptrail.operators.traces import well_formed
 from hoptrail.session import pin
@@ -40,14 +40,13 @@ def latency_baselines(index: DataFrame, until: date) -> DataFrame:
 
     Median and median absolute deviation are used so that the outages in the training days don't become normal.
     """
-    ranks = pin(value_ranks(_measured_reads(index).where(F.col("trace_ts") < midnight(until)), STREAM, "duration_ms"))
-    ranks = ranks.where(F.col("ranked") >= MIN_BASELINE_READS)
+    training = _measured_reads(index).where(F.col("trace_ts") < midnight(until))
+    ranks = pin(value_ranks(training, STREAM, "duration_ms").where(F.col("ranked") >= MIN_BASELINE_READS))
     medians = ranks.groupBy(*STREAM).agg(percentile("duration_ms", 50).alias("baseline_ms"))
-    deviations = spread_join(ranks, medians, STREAM, "inner", by=["duration_ms"], nulls_equal=True).withColumn(
-        "deviation", F.abs(_log_excess())
-    )
+    compared = lookup_join(ranks, medians, STREAM, "inner", by=["duration_ms"], nulls_equal=True)
+    deviations = compared.withColumn("deviation", F.abs(_log_excess()))
     return (
-        value_ranks(deviations, [*STREAM, "baseline_ms"], "deviation", copies=F.col("copies"))
+        value_ranks(deviations, [*STREAM, "baseline_ms"], "deviation", weight="copies")
         .groupBy(*STREAM, "baseline_ms")
         .agg(F.greatest(percentile("deviation", 50), F.lit(MIN_SPREAD)).alias("spread"))
     )
@@ -60,15 +59,18 @@ def _log_excess() -> Column:
 def score_anomalies(index: DataFrame, baselines: DataFrame, since: date) -> DataFrame:
     """For each read from ``since`` on, by how many spreads it was slower than its baseline."""
     reads = _measured_reads(index).where(F.col("trace_ts") >= midnight(since))
-    score = _log_excess() / F.col("spread")
-    return spread_join(reads, baselines, STREAM, "left", by=["trace_id"], nulls_equal=True).select(
-        "trace_id", *STREAM, "duration_ms", "baseline_ms", score.alias("score"), (score > ANOMALY_SCORE).alias("anomalous")
+    return (
+        lookup_join(reads, baselines, STREAM, "left", by=["trace_id"], nulls_equal=True)
+        .select("trace_id", *STREAM, "duration_ms", "baseline_ms", (_log_excess() / F.col("spread")).alias("score"))
+        .withColumn("anomalous", F.col("score") > ANOMALY_SCORE)
     )
 
 
 def _labelled_reads(index: DataFrame, target: timedelta) -> DataFrame:
-    return timed_documents(index, CONSUME).withColumns(
-        {"slow": F.col("duration_ms") > target / MILLISECOND, "day_part": F.pmod(period_no("trace_ts", DAY_PART), DAY // DAY_PART)}
+    return (
+        timed_documents(index, CONSUME)
+        .withColumn("slow", F.col("duration_ms") > target / MILLISECOND)
+        .withColumn("day_part", F.pmod(period_no("trace_ts", DAY_PART), DAY // DAY_PART))
     )
 
 
@@ -78,23 +80,21 @@ def train_risk_model(index: DataFrame, until: date, target: timedelta = LATENCY_
     Every cell's share of slow reads is drawn toward the probability of the broader cell around it,
     the more so the less evidence it has.
     """
-    hours = (
+    hours = pin(
         _labelled_reads(index, target)
         .where(F.col("trace_ts") < midnight(until))
         .groupBy(*RISK_LEVELS[-1], period_no("trace_ts", HOUR).alias("hour"))
         .agg(F.count("*").alias("reads"), F.count_if("slow").alias("slow"))
     )
-    hours = pin(hours)
     levels: list[DataFrame] = []
     for level, (keys, prior_hours) in enumerate(zip(RISK_LEVELS, RISK_PRIOR_HOURS)):
-        cells = (
-            hours.groupBy(F.lit(0).alias("_all"), *keys)
-            .agg((F.sum("slow") / F.sum("reads")).alias("probability"), F.count_distinct("hour").alias("hours"))
+        cells = hours.groupBy(F.lit(0).alias("_all"), *keys).agg(
+            (F.sum("slow") / F.sum("reads")).alias("probability"), F.count_distinct("hour").alias("hours")
         )
         if levels:
             parent_keys = ["_all", *RISK_LEVELS[level - 1]]
             parents = levels[-1].select(*parent_keys, F.col("probability").alias("prior"))
-            cells = join_nulls_equal(cells, parents, parent_keys).withColumn(
+            cells = join_on(cells, parents, parent_keys, nulls_equal=True).withColumn(
                 "probability", F.expr(f"(hours * probability + {prior_hours} * prior) / (hours + {prior_hours})")
             )
         levels.append(cells.select("_all", F.lit(level).alias("level"), *keys, "probability"))
@@ -102,16 +102,16 @@ def train_risk_model(index: DataFrame, until: date, target: timedelta = LATENCY_
 
 
 def score_risk(index: DataFrame, model: DataFrame, since: date, target: timedelta = LATENCY_TARGET) -> DataFrame:
-    """For each read from ``since`` on, whether it was slow and the probability from the narrowest cell that the model knows."""
+    """For each read from ``since`` on, whether it was slow, and the probability of its narrowest known cell."""
     reads = _labelled_reads(index, target).where(F.col("trace_ts") >= midnight(since))
     reads = reads.select("trace_id", "slow", *RISK_LEVELS[-1])
     # The probability is worked out once per cell that occurs, and only then joined to the reads.
     cells = reads.select(*RISK_LEVELS[-1]).distinct().withColumn("probability", F.lit(0.5))
     for level, keys in enumerate(RISK_LEVELS):
         known = model.where(F.col("level") == level).select("level", *keys, F.col("probability").alias("learned"))
-        cells = join_nulls_equal(cells.withColumn("level", F.lit(level)), known, ["level", *keys], "left")
+        cells = join_on(cells.withColumn("level", F.lit(level)), known, ["level", *keys], "left", nulls_equal=True)
         cells = cells.withColumn("probability", F.coalesce("learned", "probability")).drop("level", "learned")
-    scored = spread_join(reads, cells, RISK_LEVELS[-1], "inner", by=["trace_id"], nulls_equal=True)
+    scored = lookup_join(reads, pin(cells), RISK_LEVELS[-1], "inner", by=["trace_id"], nulls_equal=True)
     return scored.select("trace_id", "slow", "probability")
 
 
@@ -143,7 +143,10 @@ def forecast_sends(index: DataFrame, start: date, days: int = 3) -> DataFrame:
     ahead = ahead.withColumn("hour", F.lit(first_hour) + 24 * F.col("day") + F.col("clock_hour"))
     forecast = F.col("expected") * F.when(is_weekend, scale.get(True, 1.0)).otherwise(scale.get(False, 1.0))
     return ahead.join(hourly, ["topic", "hour"], "left").select(
-        "topic", hour_start.alias("hour_start"), F.coalesce("sends", F.lit(0)).alias("actual"), F.round(forecast, 6).alias("forecast")
+        "topic",
+        hour_start.alias("hour_start"),
+        F.coalesce("sends", F.lit(0)).alias("actual"),
+        F.round(forecast, 6).alias("forecast"),
     )
 
 
@@ -166,4 +169,5 @@ def _daily_profiles(history: DataFrame, days: int) -> DataFrame:
     )
     difference = F.col("own") - F.col("pooled")
     shrinkage = F.least(F.try_divide(F.sum("noise").over(topic), F.sum(F.pow(difference, 2)).over(topic)), F.lit(1.0))
-    return means.select("topic", "clock_hour", F.greatest(F.col("own") - shrinkage * difference, F.lit(0.0)).alias("expected"))
+    expected = F.greatest(F.col("own") - shrinkage * difference, F.lit(0.0))
+    return means.select("topic", "clock_hour", expected.alias("expected"))

@@ -27,20 +27,24 @@ def client_behaviour(traces: DataFrame) -> DataFrame:
         .groupBy("client_id", *GROUP_PLACE)
         .agg(F.count_if(is_read).alias("reads"), F.count_if(is_type(COMMIT)).alias("commits"))
     )
-    return (
-        records.groupBy("client_id")
-        .agg(F.sum("reads").alias("consumes"), F.expr("count_if(reads > 0)").alias("records"), F.sum("commits").alias("commits"))
-        .where("consumes > 0")
-        .selectExpr("client_id", "consumes", "1 - records / consumes AS repeat_share", "commits / consumes AS commit_ratio")
+    clients = records.groupBy("client_id").agg(
+        F.sum("reads").alias("consumes"),
+        F.expr("count_if(reads > 0)").alias("records"),
+        F.sum("commits").alias("commits"),
+    )
+    return clients.where("consumes > 0").selectExpr(
+        "client_id", "consumes", "1 - records / consumes AS repeat_share", "commits / consumes AS commit_ratio"
     )
 
 
 def assign_profiles(behaviour: DataFrame, profiles: int = PROFILES) -> DataFrame:
     """Add ``profile``: the k-means cluster of each client's standardised ``client_behaviour``."""
     clients = pin(behaviour)
-    clients = clients.withColumn("point", _standardised(clients, [F.log("consumes"), F.col("repeat_share"), F.col("commit_ratio")]))
+    measures = [F.log("consumes"), F.col("repeat_share"), F.col("commit_ratio")]
+    clients = clients.withColumn("point", _standardised(clients, measures))
     points = pin(clients.groupBy("point").agg(F.count("*").cast("double").alias("clients")))
-    size, variance = points.agg(F.count("*"), F.expr("sum(clients * aggregate(point, 0D, (sum, x) -> sum + x * x))")).first()
+    squared_length = F.aggregate("point", F.lit(0.0), lambda total, x: total + x * x)
+    size, variance = points.agg(F.count("*"), F.sum(F.col("clients") * squared_length)).first()
     if size <= profiles:
         numbered = points.select("point", (F.row_number().over(Window.orderBy("point")) - 1).alias("profile"))
         return spread_join(clients, numbered, ["point"], "inner", by=["client_id"]).drop("point")
@@ -55,7 +59,10 @@ def assign_profiles(behaviour: DataFrame, profiles: int = PROFILES) -> DataFrame
 def _standardised(rows: DataFrame, measures: list[Column]) -> Column:
     moments = rows.agg(*[F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures]).first()
     # Rounding hides the order in which Spark happened to add up the moments.
-    scores = [F.round((m - mean) / spread, 9) if varies else F.lit(0.0) for m, (mean, spread, varies) in zip(measures, moments)]
+    scores = [
+        F.round((measure - mean) / spread, 9) if varies else F.lit(0.0)
+        for measure, (mean, spread, varies) in zip(measures, moments)
+    ]
     return F.array(*scores)
 
 

@@ -1,155 +1,92 @@
-"""How well traces and messages fit together: what enrichment loses, doubles or gets wrong."""
+"""How well raw traces and messages fit together: what enrichment loses, doubles or gets wrong."""
 
-from collections.abc import Sequence
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoptrail.functions.time import DAY, interval, micros, millis_between
+from hoptrail.functions.time import micros, millis_between
 from hoptrail.model import ACK, CONSUME, PLACE, SEND
-from hoptrail.operators.joins import narrow_to, spread_join, union_all
+from hoptrail.operators.joins import spread_join, union_all
 from hoptrail.operators.messages import correlated
-from hoptrail.operators.nearest import has_neighbour, timed, with_message, with_neighbours
-from hoptrail.operators.ordered import before, in_range, running
+from hoptrail.operators.nearest import FLOW, has_neighbour, timed, with_message, with_neighbours
+from hoptrail.operators.ordered import in_range
 from hoptrail.operators.quantiles import percentile, value_ranks
-from hoptrail.operators.ranking import top_per_key
-from hoptrail.operators.traces import first_deliveries, ill_formed, well_formed
-from hoptrail.rules import ALL_TOPICS, DEFAULT_RULES, Rules
+from hoptrail.operators.traces import DEFECTS, dated, defect, first_deliveries, ill_formed, is_type, well_formed
+from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.session import pin
 
-CANDIDATE_LIMITS_S = (1, 10, 60, 120, 300, 600, 3600, 86400)
-# Up to this many messages of one correlation id are counted from a list, more than that by a scan.
-LISTED_MESSAGES = 100
-
-
-def late_arrivals(traces: DataFrame, tolerance: timedelta = timedelta(minutes=5), retention: timedelta = DAY) -> DataFrame:
-    """The traces that arrived more than ``tolerance`` behind the latest record time seen before them.
-
-    ``expired`` marks those that a stream keeping its state for ``retention`` would lose.
-    """
-    rows = running(
-        traces.select("seq", "trace_id", "trace_type", "record_ts"), [], ["seq"], stream_time=before(F.max, "record_ts")
-    )
-
-    def behind(span: timedelta) -> Column:
-        return F.col("record_ts") < F.col("stream_time") - interval(span)
-
-    return rows.where(behind(tolerance)).withColumns(
-        {"behind_ms": millis_between("record_ts", "stream_time"), "expired": behind(retention)}
-    )
-
 
 def dropped(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every raw trace that has no enriched counterpart, with the reason."""
+    """Every raw trace that has no enriched counterpart, with the ``reason``."""
     own = ["seq", "trace_id", "trace_type", "client_id"]
     stored = pin(correlated(messages, rules))
     sends = timed(well_formed(traces, SEND), *own, "correlation_id")
+    acks = well_formed(traces, ACK).select(*own, *PLACE, "record_ts")
+    judged = union_all(
+        ill_formed(traces).withColumn("reason", F.lit("ill_formed")),
+        _judge_sends(sends, stored, rules),
+        _judge_acks(acks, sends, stored, rules),
+    )
+    return judged.where("reason IS NOT NULL").select(*own, "reason")
+
 
-    lost_sends = with_neighbours(sends, timed(stored, "correlation_id")).withColumn(
-        "reason",
+def _judge_sends(sends: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
+    reason = (
         F.when(F.isnull("correlation_id"), "no_correlation_id")
         .when(F.isnull("last_at") & F.isnull("next_at"), "no_message")
-        .when(~has_neighbour("at", rules.send_limit), "message_too_far"),
+        .when(~has_neighbour("at", rules.send_limit), "message_too_far")
     )
+    return with_neighbours(sends, timed(stored, "correlation_id")).withColumn("reason", reason)
 
-    # An ACK looks for the last send that pairs with its message and isn't too late for the ACK itself.
+
+def _judge_acks(acks: DataFrame, sends: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
     reach, tolerance = micros(rules.send_limit), micros(rules.ack_limit)
     stored_at, acked_at = F.col("stored_at"), F.unix_micros("record_ts")
-    acks = with_message(well_formed(traces, ACK).select(*own, *PLACE, "record_ts"), stored).withColumn(
-        "at", F.greatest(stored_at, F.least(stored_at + reach, acked_at + tolerance))
-    )
-    is_near = (F.col("last_at") >= stored_at - reach) & (F.abs(F.greatest("last_at", stored_at) - acked_at) <= tolerance)
-    lost_acks = with_neighbours(acks.drop(*PLACE), sends).withColumn(
-        "reason",
-        F.when(~has_neighbour("stored_at", rules.send_limit), "no_send").when(~F.coalesce(is_near, F.lit(False)), "send_too_far"),
-    )
-
-    unusable = ill_formed(traces).withColumn("reason", F.lit("ill_formed"))
-    return union_all(*[lost.select(*own, "reason") for lost in (unusable, lost_sends, lost_acks)]).where("reason IS NOT NULL")
-
+    # An ACK looks for the last send that pairs with its message and isn't too late for the ACK itself.
+    until = F.greatest(stored_at, F.least(stored_at + reach, acked_at + tolerance))
+    probes = with_message(acks, stored).drop(*PLACE).withColumn("at", until)
 
-def _identified_sends(traces: DataFrame, *columns: str) -> DataFrame:
-    return timed(first_deliveries(traces, SEND).where("correlation_id IS NOT NULL"), "correlation_id", *columns)
+    pairs_up = F.col("last_at") >= stored_at - reach
+    is_near = F.abs(F.greatest("last_at", stored_at) - acked_at) <= tolerance
+    is_matched = F.coalesce(pairs_up & is_near, F.lit(False))
+    reason = F.when(~has_neighbour("stored_at", rules.send_limit), "no_send").when(~is_matched, "send_too_far")
+    return with_neighbours(probes, sends).withColumn("reason", reason)
 
 
 def ambiguous_ids(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The correlation ids that form more than one pair of send and message. The pairs are counted, never listed."""
-    reach = micros(rules.send_limit)
-    sends = pin(_identified_sends(traces, "topic"))
+    sends = pin(timed(first_deliveries(traces, SEND).where("correlation_id IS NOT NULL"), "correlation_id", "topic"))
     stored = pin(timed(correlated(messages, rules), "correlation_id", "topic"))
 
     # Each send counts the messages near it twice: those of all topics (scope null), and those of its own.
-    scopes = F.explode(F.array_distinct(F.array(F.lit(None), "topic")))
-    counted = in_range(
-        sends.withColumn("scope", scopes),
-        stored.withColumn("scope", scopes),
-        ["correlation_id", "scope"],
-        "at",
-        reach,
-        reach,
-        near=(F.sum, F.lit(1)),
-    ).where("near > 0")
-    by_sends = counted.groupBy("correlation_id").agg(
-        F.expr("sum(near) FILTER (WHERE scope IS NULL)").alias("pairs"),
-        F.expr("count_if(scope IS NULL)").alias("sends"),
-        F.expr("sum(CASE WHEN topic IS NULL THEN 0 WHEN scope IS NULL THEN near ELSE -near END)").alias("cross_topic_pairs"),
+    scope = F.explode(F.array_distinct(F.array(F.lit(None), "topic")))
+    probes, points = sends.withColumn("scope", scope), stored.withColumn("scope", scope)
+    reach = micros(rules.send_limit)
+    elsewhere = F.expr("CASE WHEN topic IS NULL THEN 0 WHEN scope IS NULL THEN near ELSE -near END")
+    by_sends = (
+        in_range(probes, points, [*FLOW, "scope"], "at", reach, reach, near=(F.sum, F.lit(1)))
+        .where("near > 0")
+        .groupBy(*FLOW)
+        .agg(
+            F.expr("sum(near) FILTER (WHERE scope IS NULL)").alias("pairs"),
+            F.expr("count_if(scope IS NULL)").alias("sends"),
+            F.sum(elsewhere).alias("cross_topic_pairs"),
+        )
+        .where("pairs > 1")
     )
     by_messages = (
         with_neighbours(stored, sends)
         .where(has_neighbour("at", rules.send_limit))
-        .groupBy("correlation_id")
+        .groupBy(*FLOW)
         .agg(F.count("*").alias("messages"), F.count_distinct("topic").alias("topics"))
     )
-    return (
-        by_sends.where("pairs > 1")
-        .join(by_messages, "correlation_id")
-        .select("correlation_id", "pairs", "sends", "messages", "topics", "cross_topic_pairs")
-    )
+    return by_sends.join(by_messages, FLOW).select(*FLOW, "pairs", "sends", "messages", "topics", "cross_topic_pairs")
 
 
-def window_fit(
-    traces: DataFrame,
-    messages: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-    limits_s: Sequence[int] = CANDIDATE_LIMITS_S,
-    listed: int = LISTED_MESSAGES,
-) -> DataFrame:
-    """For each candidate limit between send and message, how many sends it matches, and how many ambiguously."""
-    limits = F.explode(F.lit(list(limits_s))).alias("limit_s")
-    reach = F.col("limit_s").cast("long") * 1_000_000
-    stored = pin(timed(correlated(messages, rules), "correlation_id"))
-    times = top_per_key(stored, ["correlation_id"], ["at"], listed + 1, "rank").groupBy("correlation_id")
-    sends = pin(_identified_sends(traces, "seq"))
-    sends = pin(spread_join(sends, times.agg(F.collect_list("at").alias("times")), ["correlation_id"], "left", by=["seq"]))
-
-    is_crowded = F.coalesce(F.array_size("times") > listed, F.lit(False))
-    counted = sends.where(~is_crowded).select("*", limits)
-    counted = counted.withColumn("near", F.array_size(F.filter("times", lambda time: F.abs(time - F.col("at")) <= reach)))
-    crowded = sends.where(is_crowded).drop("times")
-    if not crowded.isEmpty():
-        points = narrow_to(stored, crowded, ["correlation_id"]).select("*", limits)
-        keys = ["correlation_id", "limit_s"]
-        counted = union_all(counted, in_range(crowded.select("*", limits), points, keys, "at", reach, reach, near=(F.sum, F.lit(1))))
-
-    # A limit has its row even if there isn't a single send.
-    every_limit = traces.sparkSession.range(1).select(limits)
-    return (
-        union_all(counted.select("limit_s", "seq", "near"), every_limit)
-        .groupBy("limit_s")
-        .agg(
-            F.count("seq").alias("sends"),
-            F.expr("count_if(near >= 1)").alias("matched"),
-            F.expr("count_if(near >= 2)").alias("ambiguous"),
-            F.expr("coalesce(sum(near), 0)").alias("pairs"),
-        )
-    )
-
-
-def correlation_conflicts(traces: DataFrame, messages: DataFrame, rules: Rules = ALL_TOPICS) -> DataFrame:
+def correlation_conflicts(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The reads that report no correlation id, or another one than the message at their place carries."""
-    reads = pin(first_deliveries(traces, CONSUME).selectExpr("trace_id", *PLACE, "client_id", "correlation_id AS reported_id"))
-    stored = correlated(messages, rules).selectExpr(*PLACE, "correlation_id AS message_id")
+    reads = first_deliveries(traces, CONSUME).withColumnRenamed("correlation_id", "reported_id")
+    reads = pin(reads.select("trace_id", *PLACE, "client_id", "reported_id"))
+    stored = correlated(messages, rules.for_all_topics()).selectExpr(*PLACE, "correlation_id AS message_id")
     return (
         spread_join(reads, stored, PLACE, "inner", by=["trace_id"])
         .where("NOT reported_id <=> message_id")
@@ -162,7 +99,8 @@ def clock_skew(traces: DataFrame, messages: DataFrame) -> DataFrame:
 
     A message is stored before it is acknowledged or read, so a negative lead proves a wrong clock.
     """
-    reports = pin(first_deliveries(traces, ACK, CONSUME).where("client_id IS NOT NULL").select("seq", *PLACE, "client_id", "trace_ts"))
+    reports = first_deliveries(traces, ACK, CONSUME).where("client_id IS NOT NULL")
+    reports = pin(reports.select("seq", *PLACE, "client_id", "trace_ts"))
     samples = spread_join(reports, messages.select(*PLACE, "record_ts").distinct(), PLACE, "inner", by=["seq"])
     leads = samples.select("client_id", millis_between("record_ts", "trace_ts").alias("lead_ms"))
     return (
@@ -175,3 +113,21 @@ def clock_skew(traces: DataFrame, messages: DataFrame) -> DataFrame:
             percentile("lead_ms", 50).alias("p50_lead_ms"),
         )
     )
+
+
+def reporting_quality(traces: DataFrame) -> DataFrame:
+    """For each client, how many of its traces have each defect, repeat an earlier id, or are ``usable``."""
+    reported = (
+        dated(traces)
+        .groupBy("client_id")
+        .agg(F.count("*").alias("traces"), *[F.count_if(defect() == name).alias(name) for name in DEFECTS])
+    )
+    usable = first_deliveries(traces).groupBy("client_id").agg(F.count("*").alias("usable"))
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("traces", *DEFECTS, "usable")]
+    repeated = F.col("traces") - sum(map(F.col, DEFECTS)) - F.col("usable")
+    return (
+        union_all(reported, usable)
+        .groupBy("client_id")
+        .agg(*totals)
+        .select("client_id", "traces", *DEFECTS, repeated.alias("repeated"), "usable")
+    )

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptrail.analytics.commits import BY_DATE, placed_traces, with_covering_commit
+from hoptrail.analytics.commits import with_covering_commit
 from hoptrail.functions.time import millis_between, utc_day
-from hoptrail.model import COMMIT, CONSUME, GROUP_PARTITION, GROUP_PLACE, PLACE
-from hoptrail.operators.ordered import previous_row, running
-from hoptrail.operators.traces import has_place, is_type, well_formed
+from hoptrail.model import BY_DATE, COMMIT, CONSUME, GROUP_PARTITION, GROUP_PLACE, PLACE
+from hoptrail.operators.joins import union_all
+from hoptrail.operators.ordered import with_previous
+from hoptrail.operators.traces import has_place, is_type, placed_traces, well_formed
 from hoptrail.session import pin
 
 
@@ -34,6 +35,7 @@ def daily_rate(index: DataFrame) -> DataFrame:
         .groupBy(*GROUP_PLACE, utc_day("trace_ts").alias("trace_day"))
         .agg(F.count("*").alias("consumes"))
     )
+    # A record has one row per day here, however often it was read.
     is_first_day = F.col("trace_day") == F.min("trace_day").over(Window.partitionBy(*GROUP_PLACE))
     return (
         daily.withColumn("repeats", F.col("consumes") - is_first_day.cast("int"))
@@ -49,8 +51,8 @@ def daily_rate(index: DataFrame) -> DataFrame:
 
 def rewinds(traces: DataFrame) -> DataFrame:
     """Each read that didn't move its group forward in the partition, and how far back it went."""
-    reads = placed_traces(traces, CONSUME).select("trace_id", *GROUP_PLACE, *BY_DATE, "client_id")
-    steps = running(reads, GROUP_PARTITION, BY_DATE, previous=previous_row(BY_DATE, "record_offset", "client_id"))
+    reads = pin(placed_traces(traces, CONSUME).select("trace_id", *GROUP_PLACE, *BY_DATE, "client_id"))
+    steps = with_previous(reads, GROUP_PARTITION, BY_DATE, "trace_ts", "record_offset", "client_id")
     return steps.where("record_offset <= previous.record_offset").select(
         "trace_id",
         *GROUP_PARTITION,
@@ -69,22 +71,27 @@ def causes(traces: DataFrame) -> DataFrame:
     A ``handover`` is a repeat by another client, a ``replay`` one of a record that had been committed
     since the read before, and a ``retry`` any other.
     """
-    clean = pin(placed_traces(traces, CONSUME, COMMIT).select("trace_type", "trace_id", *GROUP_PLACE, *BY_DATE, "client_id"))
-    reads = clean.where(is_type(CONSUME)).drop("trace_type", "trace_id")
+    columns = ["trace_type", *GROUP_PLACE, "seq"]
+    clean = pin(placed_traces(traces, CONSUME, COMMIT).select(*columns, "trace_ts", "client_id"))
+    # A repeat takes the date of the read before it, so that it finds the commit which covered that read.
     repeats = (
-        running(reads, GROUP_PLACE, BY_DATE, previous=previous_row(BY_DATE, "client_id"))
+        with_previous(clean.where(is_type(CONSUME)), GROUP_PLACE, BY_DATE, "trace_ts", "client_id")
         .where("previous IS NOT NULL")
         .selectExpr(
-            *GROUP_PLACE,
-            "seq",
-            "NOT client_id <=> previous.client_id AS handed_over",
-            "trace_ts AS repeated_ts",
+            *columns,
             "previous.trace_ts",
+            "trace_ts AS repeated_ts",
+            "NOT client_id <=> previous.client_id AS handed_over",
         )
     )
-    cause = F.when(F.col("handed_over"), "handover").when(F.col("commit.trace_ts") < F.col("repeated_ts"), "replay")
+    commits = clean.where(is_type(COMMIT)).drop("client_id")
+    cause = (
+        F.when(F.col("handed_over"), "handover")
+        .when(F.col("commit.trace_ts") < F.col("repeated_ts"), "replay")
+        .otherwise("retry")
+    )
     return (
-        with_covering_commit(repeats, clean.where(is_type(COMMIT)))
-        .groupBy("group_id", "topic", cause.otherwise("retry").alias("cause"))
+        with_covering_commit(union_all(repeats, commits))
+        .groupBy("group_id", "topic", cause.alias("cause"))
         .agg(F.count("*").alias("repeats"), F.count_distinct(*PLACE).alias("records"))
     )

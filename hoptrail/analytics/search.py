@@ -21,20 +21,18 @@ SEARCHABLE = ("trace_id", "trace_type", "topic", "correlation_id", "client_id",
 def count_documents(indexes: Mapping[str, DataFrame]) -> DataFrame:
     """The number of documents in each named index: per trace type, of any OTHER type, and ALL together."""
     by_type = {trace_type: F.count_if(is_type(trace_type)) for trace_type in TRACE_TYPES}
-    kinds = {**by_type, "OTHER": F.count("*") - F.count_if(is_type(*TRACE_TYPES)), "ALL": F.count("*")}
-    totals = [
-        index.agg(F.lit(name).alias("index_name"), *[count.alias(kind) for kind, count in kinds.items()])
-        for name, index in indexes.items()
-    ]
-    return union_all(*totals).unpivot("index_name", list(kinds), "kind", "documents").where("documents > 0 OR kind = 'ALL'")
+    kinds = by_type | {"OTHER": F.count("*") - F.count_if(is_type(*TRACE_TYPES)), "ALL": F.count("*")}
+    counts = [count.alias(kind) for kind, count in kinds.items()]
+    totals = union_all(*[index.agg(F.lit(name).alias("index_name"), *counts) for name, index in indexes.items()])
+    return totals.unpivot("index_name", list(kinds), "kind", "documents").where("documents > 0 OR kind = 'ALL'")
 
 
 def search(index: DataFrame, conditions: Sequence[tuple[str, object]], size: int = PAGE_SIZE) -> DataFrame:
-    """The earliest well-formed documents that meet all ``conditions``, each a field and its value, numbered as ``hit``."""
+    """The earliest well-formed documents in which each field of ``conditions`` has its value, numbered as ``hit``."""
     matches = index
     for field, value in conditions:
-        matches = matches.where(F.col(field) == F.lit(value))
-    order = ["trace_ts", "trace_id", *(["seq"] if "seq" in index.columns else [])]
+        matches = matches.where(F.col(field) == F.lit(value).try_cast(index.schema[field].dataType))
+    order = ["trace_ts", "trace_id", "seq"] if "seq" in index.columns else ["trace_ts", "trace_id"]
     page = well_formed(matches).orderBy(*order).limit(size)
     return page.select(F.row_number().over(Window.orderBy(*order)).alias("hit"), *index.columns)
 
@@ -46,38 +44,38 @@ def answer_requests(requests: DataFrame, indexes: Mapping[str, DataFrame], size:
     of every distinct search are picked before they meet the requests, so neither a search that
     matches half an index nor one that is asked a million times is expensive.
     """
-    one_field = F.col("field2").isNull()
-    asked = requests.select(
+    # A search for one field is a search for that field twice.
+    complete = requests.selectExpr(
         "request_id",
         "index_name",
         "field1",
         "value1",
-        # A search for one field is a search for that field twice.
-        F.when(one_field, F.col("field1")).otherwise(F.col("field2")).alias("field2"),
-        F.when(one_field, F.col("value1")).otherwise(F.col("value2")).alias("value2"),
-    ).where(F.col("index_name").isin(*indexes) & F.col("field1").isin(*SEARCHABLE) & F.col("field2").isin(*SEARCHABLE))
-    terms = ["index_name", "field1", "field2", "value1", "value2"]
+        "coalesce(field2, field1) AS field2",
+        "IF(field2 IS NULL, value1, value2) AS value2",
+    )
+    is_known = F.col("index_name").isin(*indexes) & F.col("field1").isin(*SEARCHABLE)
+    valid = complete.where(is_known & F.col("field2").isin(*SEARCHABLE))
+    shape = ["index_name", "field1", "field2"]
+    asked = valid.select("request_id", _term(*map(F.col, [*shape, "value1", "value2"])).alias("term")).dropna()
 
     # There are no more shapes than indexes times pairs of searchable fields.
-    shapes = sorted(asked.select("index_name", "field1", "field2").distinct().collect())
-    postings = union_all(
-        *[
-            well_formed(index).select("trace_id", "trace_ts", _postings(name, [s[1:] for s in shapes if s[0] == name]))
-            for name, index in indexes.items()
-        ]
-    )
-    candidates = narrow_to(postings.dropna(subset=["value1", "value2"]), asked, terms)
-    hits = top_per_key(candidates, terms, ["trace_ts", "trace_id"], size, "hit")
-    return spread_join(asked, hits, terms, "inner", by=["request_id"]).select("request_id", "hit", "trace_id", "trace_ts")
-
-
-def _postings(index_name: str, field_pairs: list[tuple[str, str]]) -> Column:
-    entries = [
-        F.struct(F.lit(index_name), F.lit(first), F.lit(second), F.col(first).cast("string"), F.col(second).cast("string"))
-        for first, second in field_pairs
-    ]
-    entry_type = "struct<index_name:string,field1:string,field2:string,value1:string,value2:string>"
-    return F.inline(F.array(*[entry.cast(entry_type) for entry in entries]).cast(f"array<{entry_type}>"))
+    shapes = sorted(valid.select(*shape).distinct().collect())
+    postings = union_all(*[_postings(index, [s for s in shapes if s[0] == name]) for name, index in indexes.items()])
+    hits = top_per_key(narrow_to(postings, asked, ["term"]), ["term"], ["trace_ts", "trace_id"], size, "hit")
+    answered = spread_join(asked, hits, ["term"], "inner", by=["request_id"])
+    return answered.select("request_id", "hit", "trace_id", "trace_ts")
+
+
+def _term(index_name: Column, field1: Column, field2: Column, value1: Column, value2: Column) -> Column:
+    """One text for a search, which no other search has; null if either value is."""
+    return F.concat(value1, value2, F.concat_ws(":", F.lit(""), F.octet_length(value1), index_name, field1, field2))
+
+
+def _postings(index: DataFrame, shapes: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Each well-formed document under the ``term`` of each search of the given shapes that it would answer."""
+    terms = [_term(*map(F.lit, shape), *(F.col(field).cast("string") for field in shape[1:])) for shape in shapes]
+    listed = F.explode(F.array(*terms).cast("array<string>")).alias("term")
+    return well_formed(index).select("trace_id", "trace_ts", listed).where("term IS NOT NULL")
 
 
 def timelines(index: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, VariantType
 
+from hoptrail.functions.columns import once
 from hoptrail.model import COMMIT, DOCUMENT_FIELDS, DOCUMENT_SCHEMA, PLACE, struct_of
 
 # The name that each column has in JSON, in the order in which they are written.
@@ -20,14 +21,18 @@ JSON_NAMES = {
     "duration_ms": "durationMs",
 }
 
-_TEXT_COLUMNS = [field.name for field in DOCUMENT_SCHEMA if field.dataType == StringType()]
+_FIELD_TYPES = {JSON_NAMES[field.name]: field.dataType for field in DOCUMENT_SCHEMA}
+_TEXT_FIELDS = [name for name, data_type in _FIELD_TYPES.items() if data_type == StringType()]
 
-# Text is parsed as VARIANT, because a STRING field would accept a number or an object as well.
-_OBJECT_SCHEMA = struct_of(
-    **{JSON_NAMES[f.name]: VariantType() if f.name in _TEXT_COLUMNS else f.dataType for f in DOCUMENT_SCHEMA}
-)
-_ENVELOPE_SCHEMA = struct_of(objects=ArrayType(_OBJECT_SCHEMA), corrupt=StringType())
-_STRICT = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The strict check reads text fields as VARIANT, because a STRING field accepts a number or an object as well.
+_STRICT_OBJECT = struct_of(**(_FIELD_TYPES | dict.fromkeys(_TEXT_FIELDS, VariantType())))
+_STRICT_SCHEMA = struct_of(objects=ArrayType(_STRICT_OBJECT), corrupt=StringType())
+_STRICT_OPTIONS = {
+    "columnNameOfCorruptRecord": "corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_WRITE_OPTIONS = {"ignoreNullFields": "true"}
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -36,37 +41,42 @@ def decode(records: DataFrame) -> DataFrame:
     A record decodes if its value is exactly one JSON object whose known fields are absent, null or
     of the right type. The fields of any other record are all null, and none fails the job.
     """
+    parsed = records.withColumn("_trace", once(F.from_json("record_value", struct_of(**_FIELD_TYPES))))
+    # Spark's parser is lenient. A record that comes out the same when it is written again is valid all the
+    # same, and that is nearly every record, so only the rest pays for the strict check.
+    is_canonical = F.to_json("_trace", _WRITE_OPTIONS) == F.col("record_value")
+    is_valid = F.when(is_canonical, True).otherwise(_is_one_typed_object(F.col("record_value")))
+    fields = [F.when(F.col("decoded"), F.col("_trace")[name]).alias(column) for column, name in JSON_NAMES.items()]
+    return parsed.withColumn("decoded", once(is_valid)).select(*records.columns, *fields, "decoded")
+
+
+def _is_one_typed_object(text: Column) -> Column:
     # The parser ignores whatever follows a first object. Inside an array that must go on to a closing
-    # object, which carries the value's hash, anything left over becomes an error.
-    seal = F.xxhash64("record_value")
-    envelope = F.concat(F.lit('{"objects":['), "record_value", F.lit(',{"offset":'), seal.cast("string"), F.lit("}]}"))
-    # Unpacking with a generator keeps the optimizer from copying the parse into later filters.
-    parsed = records.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT))))
-
-    found = F.get("objects", 0)
-    decoded = F.col("corrupt").isNull() & found.isNotNull() & (F.get("objects", 1)["offset"] == seal)
-    for column in _TEXT_COLUMNS:
-        value = found[JSON_NAMES[column]]
-        decoded &= value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
-    checked = parsed.select(*records.columns, F.explode(F.array(F.when(decoded, found))).alias("trace"))
-    return checked.select(
-        *records.columns,
-        *[F.col("trace")[JSON_NAMES[f.name]].cast(f.dataType).alias(f.name) for f in DOCUMENT_SCHEMA],
-        F.col("trace").isNotNull().alias("decoded"),
-    )
+    # object, which carries the text's hash, anything left over becomes an error.
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"objects":['), text, F.lit(',{"offset":'), seal.cast("string"), F.lit("}]}"))
 
+    def is_sound(parsed: Column) -> Column:
+        trace, closing = F.get(parsed["objects"], 0), F.get(parsed["objects"], 1)
+        sound = parsed["corrupt"].isNull() & trace.isNotNull() & closing["offset"].eqNullSafe(seal)
+        for name in _TEXT_FIELDS:
+            sound &= trace[name].isNull() | F.schema_of_variant(trace[name]).isin("STRING", "VOID")
+        return sound
 
-def _to_json(fields: dict[str, Column]) -> Column:
-    named = [value.alias(JSON_NAMES[column]) for column, value in fields.items()]
-    return F.to_json(F.struct(*named), {"ignoreNullFields": "true"})
+    return F.forall(F.array(F.from_json(wrapped, _STRICT_SCHEMA, _STRICT_OPTIONS)), is_sound)
 
 
 def encode_key() -> Column:
     """A document's record key: its place, and for a COMMIT also the group."""
     group = F.when(F.col("trace_type") == COMMIT, F.col("group_id"))
-    return _to_json({**{column: F.col(column) for column in PLACE}, "group_id": group})
+    return _to_json({column: F.col(column) for column in PLACE} | {"group_id": group})
 
 
 def encode_value() -> Column:
     """A document's record value. Null fields are left out."""
     return _to_json({column: F.col(column) for column in DOCUMENT_FIELDS})
+
+
+def _to_json(fields: dict[str, Column]) -> Column:
+    named = [value.alias(JSON_NAMES[column]) for column, value in fields.items()]
+    return F.to_json(F.struct(*named), _WRITE_OPTIONS)

@@ -16,14 +16,17 @@ from hoptrail.sinks.tables import write_snapshot
 
 
 def backfill(traces: DataFrame, messages: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Enrich an archive of raw traces into the table ``aggregated``, and put the ill-formed ones into ``quarantine``."""
+    """Enrich an archive of raw traces into the table ``aggregated`` under ``folder``, and return that table.
+
+    Inputs with missing or mistyped columns are refused. Ill-formed traces go to the table ``quarantine``.
+    """
     traces, messages = conform(traces, TRACE_SCHEMA, "traces"), conform(messages, MESSAGE_SCHEMA, "messages")
     write_snapshot(ill_formed(traces), f"{folder}/quarantine")
     return write_snapshot(enrich(traces, messages, rules).select("seq", *DOCUMENT_FIELDS), f"{folder}/aggregated")
 
 
 def split(traces: DataFrame, folder: str) -> DataFrame:
-    """Write sends, acks and consumes to a folder each, and traces of an unknown type to a fourth. Returns the first three."""
+    """Write sends, acks and consumes to a folder each, and return them. Unknown types are set aside in a fourth."""
     written = write_snapshot(branched(traces), f"{folder}/branches", partition_by=["branch"])
     return written.where(F.col("branch") != UNKNOWN_BRANCH)
 

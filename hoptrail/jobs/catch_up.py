@@ -1,25 +1,46 @@
-"""Scheduled catch-up: enriching one instalment of traces and messages at a time."""
+"""Scheduled catch-up: enriching one instalment of traces and messages at a time.
+
+Unlike the enrichment service it keeps what may still be matched in tables, not in state stores. That costs
+far less per row, but each run scans the history near its own times, so it suits large and infrequent runs.
+"""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptrail.functions.time import micros
+from hoptrail.functions.time import interval
 from hoptrail.jobs.indexing import search_index
-from hoptrail.model import ACK, CONSUME, DATED_TRACE_SCHEMA, DOCUMENT_FIELDS, PLACE, SEND
-from hoptrail.operators.enrich import PAIR_SCHEMA, enriched_sends, match_reports, pair_sends
+from hoptrail.model import ACK, CONSUME, DATED_TRACE_SCHEMA, DOCUMENT_FIELDS, ENVELOPE_SCHEMA, PLACE, SEND
+from hoptrail.operators.enrich import PAIR_SCHEMA, match_reports, pair_sends, without_latency
 from hoptrail.operators.joins import narrow_to, union_all
 from hoptrail.operators.messages import correlated
 from hoptrail.operators.traces import is_type, well_formed
 from hoptrail.rules import DEFAULT_RULES, Rules
-from hoptrail.session import pin
 from hoptrail.sinks.tables import AppendTable
 from hoptrail.streaming.commits import CommitMatcher
-from hoptrail.streaming.runtime import Pipeline, Stage
+from hoptrail.streaming.runtime import Pipeline, Stage, side, side_by_side
+
+
+@dataclass(frozen=True)
+class _Instalment:
+    """The stored rows of one run, and the first and last ``record_ts`` among them."""
 
-_ENVELOPE_SCHEMA = "topic string, partition_no int, record_offset bigint, record_ts timestamp, correlation_id string"
+    number: int
+    traces: DataFrame
+    messages: DataFrame
+    first: Column
+    last: Column
+
+    def earlier(self, table: AppendTable, partners: DataFrame, keys: Sequence[str], reach: timedelta) -> DataFrame:
+        """What earlier runs stored that one of the new ``partners`` could match. The time bounds reach the scan."""
+        history = table.read(before=self.number)
+        if not self.number:
+            return history
+        is_near = F.col("record_ts").between(self.first - interval(reach), self.last + interval(reach))
+        return narrow_to(history.where(is_near), partners, keys)
 
 
 class CatchUp:
@@ -30,21 +51,21 @@ class CatchUp:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
-        self.folder, self.rules = folder, rules
-        self.traces = AppendTable(spark, f"{folder}/traces", DATED_TRACE_SCHEMA)
-        self.messages = AppendTable(spark, f"{folder}/messages", _ENVELOPE_SCHEMA)
-        self.pairs = AppendTable(spark, f"{folder}/pairs", PAIR_SCHEMA)
-        self.progress = AppendTable(spark, f"{folder}/progress", "instalment bigint, traces bigint, last_seq bigint")
-        self.commits = CommitMatcher(spark, folder, rules.commit_expiry)
-        self.index = search_index(spark, folder)
+        self._folder, self._rules = folder, rules
+        self._traces = AppendTable(spark, f"{folder}/traces", DATED_TRACE_SCHEMA)
+        self._messages = AppendTable(spark, f"{folder}/messages", ENVELOPE_SCHEMA)
+        self._pairs = AppendTable(spark, f"{folder}/pairs", PAIR_SCHEMA)
+        self._progress = AppendTable(spark, f"{folder}/progress", "instalment bigint, traces bigint, last_seq bigint")
+        self._commits = CommitMatcher(spark, folder, rules.commit_expiry)
+        self._index = search_index(spark, folder)
 
     def next_instalment(self) -> int:
         """The number of the first instalment that hasn't been finished."""
-        return max(self.progress.batches(), default=-1) + 1
+        return max(self._progress.batches(), default=-1) + 1
 
     def documents(self) -> DataFrame:
         """The index as it stands."""
-        return self.index.read().select(*DOCUMENT_FIELDS)
+        return self._index.read().select(*DOCUMENT_FIELDS)
 
     def run(self, number: int, traces: DataFrame, messages: DataFrame) -> None:
         """Take in an instalment. A finished one is skipped, and one that failed is completed."""
@@ -54,71 +75,73 @@ class CatchUp:
         if number > expected:
             raise ValueError(f"Instalment {expected} has to be run before instalment {number}")
 
-        new_traces = _add(self.traces, well_formed(traces), number)
-        new_messages = _add(self.messages, correlated(messages, self.rules), number)
-        new_pairs = _add(self.pairs, self._new_pairs(number, new_traces, new_messages), number)
-        reports = self._new_matches(number, new_traces, new_pairs)
-        self.index.upsert(union_all(enriched_sends(new_pairs), reports, self.commits.match(new_traces, number)), number)
+        new = self._store(number, traces, messages)
+        pairs = _add(self._pairs, self._new_pairs(new), number)
+        commits = self._commits.match(new.traces, number)
+        self._index.upsert(union_all(without_latency(pairs), self._revised_reports(new, pairs), commits), number)
 
-        summary = new_traces.agg(F.count("*").alias("traces"), F.max("seq").alias("last_seq"))
-        self.progress.append(summary.withColumn("instalment", F.lit(number).cast("long")), number)
-
-    def _new_pairs(self, number: int, traces: DataFrame, messages: DataFrame) -> DataFrame:
-        """New sends with all messages, and earlier sends with the new messages."""
-        limit, keys = self.rules.send_limit, ["correlation_id"]
-        sends = traces.where(is_type(SEND))
-        if not number:
-            return pair_sends(sends, messages, limit)
-        earlier_messages = _near(self.messages.read(before=number), sends, keys, limit)
-        earlier_sends = _near(self.traces.read(before=number).where(is_type(SEND)), messages, keys, limit)
-        return union_all(pair_sends(sends, union_all(earlier_messages, messages), limit), pair_sends(earlier_sends, messages, limit))
-
-    def _new_matches(self, number: int, traces: DataFrame, pairs: DataFrame) -> DataFrame:
-        """New reports with all pairs, and earlier reports with the new pairs."""
-        reports = traces.where(is_type(ACK, CONSUME))
-        if not number:
-            return match_reports(reports, pairs, self.rules)
-        # A pair's own time lies up to the send limit after its ``record_ts``.
-        reach = max(self.rules.ack_limit, self.rules.consume_limit) + self.rules.send_limit
-        earlier_pairs = _near(self.pairs.read(before=number), reports, PLACE, reach)
-        earlier_reports = _near(self.traces.read(before=number).where(is_type(ACK, CONSUME)), pairs, PLACE, reach)
-        return union_all(
-            match_reports(reports, union_all(earlier_pairs, pairs), self.rules),
-            match_reports(pin(earlier_reports), pairs, self.rules, how="inner"),
-        )
+        summary = new.traces.agg(F.count("*").alias("traces"), F.max("seq").alias("last_seq"))
+        self._progress.append(summary.withColumn("instalment", F.lit(number).cast("long")), number)
 
     def pipeline(self, traces: DataFrame, messages: DataFrame) -> Pipeline:
         """Take instalments from two streams: each drain makes one of whatever has arrived since the last."""
 
         def handle(rows: DataFrame, batch: int) -> None:
-            self.run(batch, *[rows.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("trace", "message")])
+            self.run(batch, side(rows, "traces"), side(rows, "messages"))
 
-        both = union_all(traces.select(F.struct("*").alias("trace")), messages.select(F.struct("*").alias("message")))
-        return Pipeline(self.folder, [Stage("catch_up", both, handle)], self.documents)
+        both = side_by_side(traces=traces, messages=messages.drop("record_key", "record_value"))
+        return Pipeline(self._folder, [Stage("catch_up", both, handle)], self.documents)
 
+    def _store(self, number: int, traces: DataFrame, messages: DataFrame) -> _Instalment:
+        traces = _add(self._traces, well_formed(traces), number)
+        messages = _add(self._messages, correlated(messages, self._rules), number)
+        at = F.unix_micros("record_ts")
+        bounds = union_all(traces, messages).agg(F.min(at), F.max(at)).first()
+        first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
+        return _Instalment(number, traces, messages, first, last)
 
-def _add(table: AppendTable, rows: DataFrame, number: int) -> DataFrame:
-    table.append(rows, number)
-    return table.read(first=number, before=number + 1)
-
-
-def _near(history: DataFrame, new: DataFrame, keys: Sequence[str], reach: timedelta) -> DataFrame:
-    """The rows of ``history`` that a new row could match. The bounds on time are pushed into the scan."""
-    times = F.unix_micros("record_ts")
-    first, last = new.agg(F.min(times), F.max(times)).first()
-    if first is None:
-        return history.limit(0)
-    bounds = [F.timestamp_micros(F.lit(bound)) for bound in (first - micros(reach), last + micros(reach))]
-    return narrow_to(history.where(F.col("record_ts").between(*bounds)), new, keys)
+    def _new_pairs(self, new: _Instalment) -> DataFrame:
+        """New sends with all messages, and earlier sends with the new messages."""
+        limit, keys = self._rules.send_limit, ["correlation_id"]
+        sends = new.traces.where(is_type(SEND))
+        all_messages = union_all(new.messages, new.earlier(self._messages, sends, keys, limit))
+        earlier_traces = new.earlier(self._traces, new.messages, keys, limit)
+        return union_all(pair_sends(sends, all_messages, limit), pair_sends(earlier_traces, new.messages, limit))
+
+    def _revised_reports(self, new: _Instalment, pairs: DataFrame) -> DataFrame:
+        """The new reports, and the earlier ones at the places of new pairs, matched with old and new pairs.
+
+        An earlier report may come out as before, or poorer. The index then keeps the version that it has.
+        """
+        rules = self._rules
+        # A pair's own time lies up to the send limit after the rows that it is made of.
+        reach = max(rules.ack_limit, rules.consume_limit) + rules.send_limit
+        reports = new.traces.where(is_type(ACK, CONSUME))
+        earlier_reports = new.earlier(self._traces, pairs, PLACE, reach).where(is_type(ACK, CONSUME))
+        earlier_pairs = new.earlier(self._pairs, reports, PLACE, reach)
+        return match_reports(union_all(reports, earlier_reports), union_all(pairs, earlier_pairs), rules)
 
 
 def instalments(traces: DataFrame, messages: DataFrame, count: int) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Cut an archive into ``count`` instalments: traces into equal ranges of seq, messages of time."""
-    return zip(_ranges(traces, F.col("seq"), count), _ranges(messages, F.unix_micros("record_ts"), count))
+    seqs = _ranges(traces, F.col("seq"), count)
+    times = _ranges(messages, F.unix_micros("record_ts"), count)
+    for seq_range, time_range in zip(seqs, times):
+        yield (
+            traces.where(F.col("seq").between(*seq_range)),
+            messages.where(F.col("record_ts").between(*map(F.timestamp_micros, time_range))),
+        )
 
 
-def _ranges(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
+def _ranges(rows: DataFrame, position: Column, count: int) -> list[tuple[Column, Column]]:
+    """The first and last value of ``count`` equal ranges that together cover ``position``."""
     low, high = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
     ends = [low + (high - low) * (part + 1) // count for part in range(count)]
     starts = [low, *(end + 1 for end in ends[:-1])]
-    return [rows.where(position.between(start, end)) for start, end in zip(starts, ends)]
+    return [(F.lit(start), F.lit(end)) for start, end in zip(starts, ends)]
+
+
+def _add(table: AppendTable, rows: DataFrame, number: int) -> DataFrame:
+    """Append the rows of a run to a table, and return them as stored."""
+    table.append(rows, number)
+    return table.read_batches([number])

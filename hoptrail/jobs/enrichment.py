@@ -12,18 +12,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoptrail.functions.trace_json import decode
 from hoptrail.jobs.indexing import indexing_service, inspect_batch, quarantine, raw_index
-from hoptrail.model import ACK, COMMIT, CONSUME, DATED_TRACE_SCHEMA, DOCUMENT_FIELDS
-from hoptrail.operators.enrich import ENRICHED_FIELDS, enriched_sends
+from hoptrail.operators.enrich import without_latency
 from hoptrail.operators.joins import union_all
-from hoptrail.operators.traces import accepted, is_type, rejected
+from hoptrail.operators.traces import accepted, rejected
 from hoptrail.rules import DEFAULT_RULES, Rules
-from hoptrail.session import pin
 from hoptrail.sinks.tables import AppendTable
-from hoptrail.sinks.topic import AGGREGATED_SCHEMA, as_records
+from hoptrail.sinks.topic import AGGREGATED_SCHEMA, as_records, settled_traces
 from hoptrail.streaming.commits import CommitMatcher
-from hoptrail.streaming.joins import matched_reports, pairing, plain_reads, without_plain_reads, worth_publishing
+from hoptrail.streaming.joins import MatchBatch, ReportMatcher, pairing, unmatched_reads
 from hoptrail.streaming.runtime import Pipeline, Stage
 
 # Gets each batch of aggregated records after it has been stored, to pass it on at least once.
@@ -39,14 +36,16 @@ def enrichment_service(
     keep_raw: bool = False,
     forward: Forward | None = None,
 ) -> Pipeline:
-    """Enrich a stream of the trace topic from a stream of messages, and publish all four kinds of trace as JSON records.
+    """Enrich a stream of the trace topic from a stream of messages, and publish all four kinds of trace as JSON.
 
-    A read whose send hasn't come is published at once without a latency, and again when the send
-    comes. The pipeline's result is the settled output: one row per match, without those first versions.
+    Records that hold no well-formed trace are quarantined. With ``keep_raw``, all that decode also go to
+    the raw index. A read whose send hasn't come is published at once without a latency, and again when the
+    send comes. The pipeline's result is the settled output: one row per match, without those early versions.
     """
     spark = records.sparkSession
-    traces = AppendTable(spark, f"{folder}/traces", DATED_TRACE_SCHEMA)
-    set_aside, raw, output = quarantine(spark, folder, "intake"), raw_index(spark, folder), aggregated_output(spark, folder)
+    set_aside, raw = quarantine(spark, folder, "intake"), raw_index(spark, folder)
+    output = aggregated_output(spark, folder)
+    reports = ReportMatcher(spark, folder, rules)
     commits = CommitMatcher(spark, folder, rules.commit_expiry)
 
     def take_in(rows: DataFrame, batch: int) -> None:
@@ -54,28 +53,23 @@ def enrichment_service(
         set_aside.append(rejected(inspected), batch)
         if keep_raw:
             raw.append(inspected.where("decoded"), batch)
-        traces.append(accepted(inspected), batch)
-
-    def publish(rows: DataFrame, batch: int) -> None:
-        rows = pin(rows)
-        # The rows that still have their parsed date are the raw reads and commits; the rest is enriched.
-        arrived = rows.where("trace_ts IS NOT NULL").select(*DATED_TRACE_SCHEMA.fieldNames())
-        joined = rows.where("trace_ts IS NULL").select(*ENRICHED_FIELDS)
-        enriched = union_all(worth_publishing(union_all(joined, plain_reads(arrived))), commits.match(arrived, batch))
+        reports.admit(accepted(inspected), batch)
+
+    def publish(new: MatchBatch, batch: int) -> None:
+        enriched = union_all(
+            without_latency(new.pairs),
+            new.reports,
+            unmatched_reads(new.traces, new.reports),
+            commits.match(new.traces, batch),
+        )
         output.append(as_records(enriched), batch)
         if forward:
-            forward(output.read(first=batch, before=batch + 1))
+            forward(output.read_batches([batch]))
 
-    def settled() -> DataFrame:
-        published = pin(decode(output.read()).select("seq", *DOCUMENT_FIELDS, "partner_seq"))
-        return without_plain_reads(published, published).drop("partner_seq")
-
-    clean = traces.stream()
-    pair_stage, pairs = pairing(clean, messages, folder, rules)
-    located = pairs.stream()
-    reports = matched_reports(clean.where(is_type(ACK, CONSUME)), located, rules, max(rules.ack_limit, rules.consume_limit))
-    everything = union_all(enriched_sends(located), reports, clean.where(is_type(CONSUME, COMMIT)))
-    return Pipeline(folder, [Stage("intake", records, take_in), pair_stage, Stage("publish", everything, publish)], settled)
+    pair_stage, pairs = pairing(reports.admitted(), messages, folder, rules)
+    publish_stage = reports.stage("publish", pairs, max(rules.ack_limit, rules.consume_limit), publish)
+    stages = [Stage("intake", records, take_in), pair_stage, publish_stage]
+    return Pipeline(folder, stages, lambda: settled_traces(output.read()))
 
 
 def aggregated_output(spark: SparkSession, folder: str) -> AppendTable:
@@ -92,7 +86,10 @@ def deployment(
     stored: DataFrame | None = None,
     forward: Forward | None = None,
 ) -> Pipeline:
-    """Everything from the trace topic to both search indexes. The result is the enriched index."""
+    """Everything from the trace topic to both search indexes.
+
+    The result is the enriched index, which starts as a copy of the ``stored`` documents.
+    """
     enrichment = enrichment_service(records, messages, folder, rules, keep_raw=True, forward=forward)
     indexing = indexing_service(aggregated_output(records.sparkSession, folder).stream(), folder, stored)
     return Pipeline(folder, [*enrichment.stages, *indexing.stages], indexing.result)

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
-from hoptrail.model import DOCUMENT_FIELDS, DOCUMENT_SCHEMA, TRACE_SCHEMA, extended
+from hoptrail.functions.columns import padded
+from hoptrail.model import DOCUMENT_FIELDS, DOCUMENT_SCHEMA, QUARANTINE_SCHEMA, TRACE_SCHEMA, extended
 from hoptrail.operators.enrich import VERSION_ORDER
 from hoptrail.operators.traces import inspect_records, rejected
 from hoptrail.session import pin
 from hoptrail.sinks.tables import AppendTable, KeyedTable
+from hoptrail.sinks.topic import AGGREGATED_SCHEMA
 from hoptrail.streaming.runtime import Pipeline, Stage
 
-QUARANTINE_SCHEMA = "seq bigint, record_ts timestamp, reason string, record_value string"
 _INDEX_SCHEMA = extended(DOCUMENT_SCHEMA, seq=LongType(), pair_ts=TimestampType(), partner_seq=LongType())
 
 
@@ -42,23 +43,23 @@ def indexing_service(records: DataFrame, folder: str, stored: DataFrame | None =
     A record replaces the whole document with its id. Only records that don't decode or have no id are
     set aside: the index holds ill-formed traces too.
     """
-    spark = records.sparkSession
-    index, set_aside = search_index(spark, folder), quarantine(spark, folder, "index")
+    index = search_index(records.sparkSession, folder)
+    set_aside = quarantine(records.sparkSession, folder, "index")
     if stored is not None:
         index.seed(stored)
-    unranked = {"pair_ts": F.lit(None).cast("timestamp"), "partner_seq": F.lit(None).cast("long")}
 
     def handle(rows: DataFrame, batch: int) -> None:
-        inspected = inspect_batch(rows.withColumns({name: null for name, null in unranked.items() if name not in rows.columns}))
+        inspected = inspect_batch(padded(rows, AGGREGATED_SCHEMA))
         set_aside.append(rejected(inspected.where("trace_id IS NULL")), batch)
-        index.upsert(inspected.where("trace_id IS NOT NULL").select(*_INDEX_SCHEMA.fieldNames()), batch)
+        index.upsert(inspected.where("trace_id IS NOT NULL"), batch)
 
     return Pipeline(folder, [Stage("index", records, handle)], lambda: index.read().select(*DOCUMENT_FIELDS))
 
 
 def archiving_service(records: DataFrame, folder: str) -> Pipeline:
     """Append every decodable record of a stream of the trace topic to the raw index, and set the others aside."""
-    index, set_aside = raw_index(records.sparkSession, folder), quarantine(records.sparkSession, folder, "archive")
+    index = raw_index(records.sparkSession, folder)
+    set_aside = quarantine(records.sparkSession, folder, "archive")
 
     def handle(rows: DataFrame, batch: int) -> None:
         inspected = inspect_batch(rows)

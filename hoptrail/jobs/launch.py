@@ -17,32 +17,35 @@ from hoptrail.sources import kafka
 from hoptrail.sources.files import stream_files
 from hoptrail.streaming.runtime import Pipeline
 
-SERVICES = ("enrich", "index", "archive", "deploy", "catch-up")
-JOBS = (*SERVICES, "backfill")
+SERVICES = {
+    "enrich": "Enrich the trace topic from the message topics and publish the aggregated records.",
+    "index": "Keep the search index current from the aggregated records.",
+    "archive": "Copy the trace topic into the raw index.",
+    "deploy": "Run enrich, index and archive together.",
+    "catch-up": "Enrich the files that have arrived since the last run, and revise the index.",
+}
+JOBS = SERVICES | {"backfill": "Enrich a whole archive in one batch."}
+# These read traces that are typed rows already, which only files hold.
+_FILE_JOBS = ("catch-up", "backfill")
 
 
-class _Inputs:
-    """The sources that the settings name."""
-
-    def __init__(self, spark: SparkSession, settings: Settings):
-        self.spark, self.settings = spark, settings
+def check_sources(settings: Settings) -> None:
+    """Refuse sources that the job can't read."""
+    sources = (settings.traces_source, settings.messages_source)
+    if settings.job in _FILE_JOBS and any(source.startswith(KAFKA) for source in sources):
+        raise SettingsError(f"{settings.job} needs paths as traces.source and messages.source")
 
-    def files(self, path: str, schema: StructType) -> DataFrame:
-        return stream_files(self.spark, path, schema, self.settings.source_format, self.settings.files_per_batch)
-
-    def log(self, source: str, schema: StructType = LOG_SCHEMA) -> DataFrame:
-        if source.startswith(KAFKA):
-            return kafka.stream_log(self.spark, source.removeprefix(KAFKA), self.settings.options_for("kafka"))
-        return self.files(source, schema)
 
-    def messages(self) -> DataFrame:
-        if self.settings.messages_source.startswith(KAFKA):
-            return kafka.stream_messages(self.spark, self.settings.rules, self.settings.options_for("kafka"))
-        return self.files(self.settings.messages_source, MESSAGE_SCHEMA)
-
-    def stored_index(self) -> DataFrame | None:
-        path = self.settings.index_source
-        return conform(self.spark.read.parquet(path), DOCUMENT_SCHEMA, path) if path else None
+def run_job(spark: SparkSession, settings: Settings, stop: threading.Event) -> None:
+    """Run one of ``JOBS`` until it ends or, for a service, until ``stop`` is set."""
+    if settings.job == "backfill":
+        sources = (settings.traces_source, settings.messages_source)
+        traces, messages = (spark.read.format(settings.source_format).load(path) for path in sources)
+        backfill(traces, messages, settings.output_folder, settings.rules)
+    elif settings.trigger is None:
+        build_service(spark, settings).catch_up(stop)
+    else:
+        build_service(spark, settings).serve(stop, settings.trigger)
 
 
 def build_service(spark: SparkSession, settings: Settings) -> Pipeline:
@@ -52,25 +55,50 @@ def build_service(spark: SparkSession, settings: Settings) -> Pipeline:
     forward = partial(send_to_kafka, topic=topic, options=settings.options_for("kafka")) if topic else None
     match settings.job:
         case "enrich":
-            return enrichment_service(inputs.log(settings.traces_source), inputs.messages(), folder, rules, forward=forward)
+            return enrichment_service(inputs.trace_records(), inputs.messages(), folder, rules, forward=forward)
         case "index":
-            return indexing_service(inputs.log(settings.aggregated_source, AGGREGATED_SCHEMA), folder, inputs.stored_index())
+            return indexing_service(inputs.aggregated_records(), folder, inputs.stored_index())
         case "archive":
-            return archiving_service(inputs.log(settings.traces_source), folder)
+            return archiving_service(inputs.trace_records(), folder)
         case "deploy":
-            records = inputs.log(settings.traces_source)
-            return deployment(records, inputs.messages(), folder, rules, stored=inputs.stored_index(), forward=forward)
+            stored = inputs.stored_index()
+            return deployment(inputs.trace_records(), inputs.messages(), folder, rules, stored=stored, forward=forward)
         case "catch-up":
-            return CatchUp(spark, folder, rules).pipeline(inputs.files(settings.traces_source, TRACE_SCHEMA), inputs.messages())
+            return CatchUp(spark, folder, rules).pipeline(inputs.typed_traces(), inputs.messages())
     raise SettingsError(f"{settings.job} is not one of the services {', '.join(SERVICES)}")
 
 
-def run_job(spark: SparkSession, settings: Settings, stop: threading.Event) -> None:
-    """Run one of ``JOBS`` until it ends or ``stop`` is set."""
-    if settings.job == "backfill":
-        reader = spark.read.format(settings.source_format)
-        backfill(reader.load(settings.traces_source), reader.load(settings.messages_source), settings.output_folder, settings.rules)
-    elif settings.trigger is None:
-        build_service(spark, settings).catch_up(stop)
-    else:
-        build_service(spark, settings).serve(stop, settings.trigger)
+class _Inputs:
+    """The sources that the settings name. All but the stored index are streams."""
+
+    def __init__(self, spark: SparkSession, settings: Settings):
+        self._spark, self._settings = spark, settings
+        self._kafka_options = settings.options_for("kafka")
+        if settings.records_per_batch:
+            self._kafka_options["maxOffsetsPerTrigger"] = str(settings.records_per_batch)
+
+    def trace_records(self) -> DataFrame:
+        return self._log(self._settings.traces_source, LOG_SCHEMA)
+
+    def aggregated_records(self) -> DataFrame:
+        return self._log(self._settings.aggregated_source, AGGREGATED_SCHEMA)
+
+    def typed_traces(self) -> DataFrame:
+        return self._files(self._settings.traces_source, TRACE_SCHEMA)
+
+    def messages(self) -> DataFrame:
+        if self._settings.messages_source.startswith(KAFKA):
+            return kafka.stream_messages(self._spark, self._settings.rules, self._kafka_options)
+        return self._files(self._settings.messages_source, MESSAGE_SCHEMA)
+
+    def stored_index(self) -> DataFrame | None:
+        path = self._settings.index_source
+        return conform(self._spark.read.parquet(path), DOCUMENT_SCHEMA, path) if path else None
+
+    def _log(self, source: str, file_schema: StructType) -> DataFrame:
+        if source.startswith(KAFKA):
+            return kafka.stream_log(self._spark, source.removeprefix(KAFKA), self._kafka_options)
+        return self._files(source, file_schema)
+
+    def _files(self, path: str, schema: StructType) -> DataFrame:
+        return stream_files(self._spark, path, schema, self._settings.source_format, self._settings.files_per_batch)

@@ -27,6 +27,8 @@ PLACE = [*PARTITION, "record_offset"]
 # A partition, and a record, as one consumer group sees it. Readers without a group form one group.
 GROUP_PARTITION = ["group_id", *PARTITION]
 GROUP_PLACE = [*PLACE, "group_id"]
+# The order in which things happened by the clients' clocks, with arrival breaking ties.
+BY_DATE = ["trace_ts", "seq"]
 
 
 def struct_of(**types: DataType) -> StructType:
@@ -59,6 +61,8 @@ DATED_TRACE_SCHEMA = extended(TRACE_SCHEMA, trace_ts=TimestampType())
 DOCUMENT_SCHEMA = struct_of(**_TRACE, duration_ms=LongType())
 # A record of a topic that carries traces as JSON.
 LOG_SCHEMA = struct_of(**_ARRIVAL, record_key=StringType(), record_value=StringType())
+# Such a record after it has been set aside, with its text as it came.
+QUARANTINE_SCHEMA = struct_of(**_ARRIVAL, reason=StringType(), record_value=StringType())
 # A record of an application's topic. Its key and value are never decoded.
 MESSAGE_SCHEMA = struct_of(
     **_PLACE,
@@ -67,6 +71,9 @@ MESSAGE_SCHEMA = struct_of(
     record_value=BinaryType(),
     headers=ArrayType(struct_of(key=StringType(), value=BinaryType())),
 )
+# What enrichment needs to know of a message.
+ENVELOPE_SCHEMA = struct_of(**_PLACE, record_ts=TimestampType(), correlation_id=StringType())
+# A search for one or two fields of an index.
 SEARCH_REQUEST_SCHEMA = struct_of(
     request_id=LongType(),
     index_name=StringType(),

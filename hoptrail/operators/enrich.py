@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
+from hoptrail.functions.columns import padded
 from hoptrail.functions.time import floor_to, interval, micros, millis_between
 from hoptrail.model import ACK, COMMIT, CONSUME, DATED_TRACE_SCHEMA, GROUP_PLACE, PLACE, SEND, TRACE_SCHEMA, extended
 from hoptrail.operators.joins import spread_join, union_all
 from hoptrail.operators.messages import correlated
-from hoptrail.operators.ordered import previous_row, running
+from hoptrail.operators.ordered import with_previous
 from hoptrail.operators.traces import is_type, well_formed
 from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.session import pin
@@ -32,6 +33,24 @@ ENRICHED_FIELDS = ENRICHED_SCHEMA.fieldNames()
 # Of several results for one trace id, the greatest by these columns is the one that stands.
 VERSION_ORDER = ["seq", "pair_ts", "partner_seq", *PLACE]
 
+# The length of a slot of time in which sends meet messages, as a multiple of the limit between them.
+_SLOT_LIMITS = 12
+
+
+def enrich(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All four kinds of enriched trace, from raw traces and raw messages, with one row per match.
+
+    A SEND or ACK that matches nothing gives no row; a CONSUME or COMMIT gives one without a latency.
+    """
+    pairs = pin(locate_sends(traces, messages, rules))
+    reports = match_reports(well_formed(traces, ACK, CONSUME), pairs, rules)
+    return union_all(without_latency(pairs), reports, match_commits(traces))
+
+
+def locate_sends(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The pairs of raw traces and raw messages."""
+    return pair_sends(traces, correlated(messages, rules), rules.send_limit)
+
 
 def pair_sends(traces: DataFrame, envelopes: DataFrame, limit: timedelta) -> DataFrame:
     """One row for each SEND and message with equal correlation id, at most ``limit`` apart.
@@ -42,32 +61,38 @@ def pair_sends(traces: DataFrame, envelopes: DataFrame, limit: timedelta) -> Dat
     # A slot of time is part of the join key, so an id that is used for days on end is spread over many
     # tasks and its sends meet only the messages nearby. A SEND near the edge of a slot goes to two.
     reach = micros(limit)
-    width = max(4 * reach, 1)
-    sent_at = F.unix_micros("record_ts")
-    slots = F.array_distinct(F.array(floor_to(sent_at - reach, width), floor_to(sent_at + reach, width)))
+    width = max(_SLOT_LIMITS * reach, 1)
+    at = F.unix_micros("record_ts")
+    slots = F.array_distinct(F.array(floor_to(at - reach, width), floor_to(at + reach, width)))
     sends = (
         well_formed(traces, SEND)
         .where("correlation_id IS NOT NULL")
-        .withColumn("meant_topic", F.col("topic"))
+        .withColumnRenamed("topic", "meant_topic")
         .drop(*PLACE)
         .withColumn("_slot", F.explode(slots))
     )
-    stored = envelopes.select(
-        "correlation_id", floor_to(F.unix_micros("record_ts"), width).alias("_slot"), *PLACE, F.col("record_ts").alias("stored_ts")
-    )
-    near = F.col("stored_ts").between(F.col("record_ts") - interval(limit), F.col("record_ts") + interval(limit))
+    stored = envelopes.withColumn("_slot", floor_to(at, width)).withColumnRenamed("record_ts", "stored_ts")
+    is_near = F.col("stored_ts").between(F.col("record_ts") - interval(limit), F.col("record_ts") + interval(limit))
     return (
         sends.join(stored, ["correlation_id", "_slot"])
-        .where(near)
+        .where(is_near)
         .withColumn("pair_ts", F.greatest("record_ts", "stored_ts"))
         .select(*PAIR_SCHEMA.fieldNames())
     )
 
 
-def enriched_sends(pairs: DataFrame) -> DataFrame:
-    """Pairs in the form of enriched traces."""
-    unknown = F.lit(None).cast("long")
-    return pairs.withColumns({"duration_ms": unknown, "partner_seq": unknown}).select(*ENRICHED_FIELDS)
+def without_latency(rows: DataFrame) -> DataFrame:
+    """Pairs, or traces that have matched nothing yet, in the form of enriched traces."""
+    return padded(rows, ENRICHED_SCHEMA)
+
+
+def match_reports(reports: DataFrame, pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Enrich well-formed ACKs and CONSUMEs, once for each pair at their place that is near in time.
+
+    A CONSUME without such a pair is kept once, with no latency, and an ACK is dropped.
+    """
+    sends = pairs.select(*PLACE, send_of_pair())
+    return enriched_reports(spread_join(reports, sends, PLACE, "left", by=["seq"], condition=report_is_near(rules)))
 
 
 def send_of_pair() -> Column:
@@ -83,69 +108,45 @@ def report_is_near(rules: Rules) -> Column:
 
 def enriched_reports(joined: DataFrame) -> DataFrame:
     """Reports joined to a ``send``, or to null, as enriched traces. An ACK without a send is dropped."""
-    return (
-        joined.where(is_type(CONSUME) | F.isnotnull("send"))
-        .withColumns(
-            {
-                "correlation_id": F.when(is_type(ACK), F.col("send.correlation_id")).otherwise(F.col("correlation_id")),
-                "duration_ms": millis_between("send.trace_ts", "trace_ts"),
-                "partner_seq": F.col("send.seq"),
-                "pair_ts": F.timestamp_micros("send.pair_us"),
-            }
-        )
-        .select(*ENRICHED_FIELDS)
-    )
+    enrichment = {
+        "correlation_id": F.when(is_type(ACK), F.col("send.correlation_id")).otherwise(F.col("correlation_id")),
+        "duration_ms": millis_between("send.trace_ts", "trace_ts"),
+        "partner_seq": F.col("send.seq"),
+        "pair_ts": F.timestamp_micros("send.pair_us"),
+    }
+    return joined.where(is_type(CONSUME) | F.isnotnull("send")).withColumns(enrichment).select(*ENRICHED_FIELDS)
 
 
-def match_reports(reports: DataFrame, pairs: DataFrame, rules: Rules = DEFAULT_RULES, how: str = "left") -> DataFrame:
-    """Enrich well-formed ACKs and CONSUMEs, once for each pair at their place that is near in time.
+def match_commits(traces: DataFrame) -> DataFrame:
+    """Enrich each COMMIT from the read that it confirms. One that confirms none stays as it is."""
+    return enriched_commits(with_confirmed_read(traces))
 
-    A CONSUME without such a pair is kept once, with no latency, unless ``how`` is ``inner``.
-    """
-    sends = pairs.select(*PLACE, send_of_pair())
-    return enriched_reports(spread_join(reports, sends, PLACE, how, by=["seq"], condition=report_is_near(rules)))
 
+def with_confirmed_read(traces: DataFrame) -> DataFrame:
+    """The well-formed COMMITs with ``read``: the CONSUME that arrived directly before, for their place and group.
 
-def match_commits(traces: DataFrame, expiry: timedelta | None = None) -> DataFrame:
-    """Enrich each COMMIT from the CONSUME directly before it, by arrival, at its place and in its group.
-
-    So of two reads the later one counts, and a read serves one commit at most. With an ``expiry``,
-    the read must also be no older than that at the COMMIT's ``stream_time``, a column of ``traces``.
+    So of two reads the later one counts, and a read serves one commit at most. ``traces`` is read twice.
     """
+    read_columns = ["seq", "record_ts", "trace_type", "correlation_id", "trace_ts"]
+    # Reads far outnumber commits, and needn't carry these through the shuffle.
+    commit_columns = ["trace_id", "client_id", "trace_date"]
     rows = well_formed(traces, CONSUME, COMMIT).select(
-        *GROUP_PLACE,
-        "seq",
-        "record_ts",
-        "trace_type",
-        "correlation_id",
-        "trace_ts",
-        # Reads far outnumber commits, and needn't carry these through the shuffle.
-        *[F.when(is_type(COMMIT), F.col(name)).alias(name) for name in ("trace_id", "client_id", "trace_date")],
-        *(["stream_time"] if expiry else []),
+        *GROUP_PLACE, *read_columns, *[F.when(is_type(COMMIT), F.col(name)).alias(name) for name in commit_columns]
+    )
+    return (
+        with_previous(rows, GROUP_PLACE, ["seq"], *read_columns)
+        .where(is_type(COMMIT))
+        .withColumn("read", F.when(F.col("previous.trace_type") == CONSUME, F.col("previous")))
+        .drop("previous")
     )
-    previous = previous_row(["seq"], "trace_type", "record_ts", "correlation_id", "trace_ts")
-    commits = running(rows, GROUP_PLACE, ["seq"], read=previous).where(is_type(COMMIT))
-
-    matched = F.col("read.trace_type") == CONSUME
-    if expiry:
-        matched &= F.col("read.record_ts") >= F.col("stream_time") - interval(expiry)
-    return commits.withColumns(
-        {
-            "correlation_id": F.when(matched, F.col("read.correlation_id")).otherwise(F.col("correlation_id")),
-            "duration_ms": F.when(matched, millis_between("read.trace_ts", "trace_ts")),
-            "partner_seq": F.when(matched, F.col("read.seq")),
-            "pair_ts": F.lit(None).cast("timestamp"),
-        }
-    ).select(*ENRICHED_FIELDS)
-
-
-def locate_sends(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The pairs of raw traces and raw messages."""
-    return pair_sends(traces, correlated(messages, rules), rules.send_limit)
 
 
-def enrich(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All four kinds of enriched trace, one row per match."""
-    pairs = pin(locate_sends(traces, messages, rules))
-    reports = match_reports(well_formed(traces, ACK, CONSUME), pairs, rules)
-    return union_all(enriched_sends(pairs), reports, match_commits(traces))
+def enriched_commits(commits: DataFrame) -> DataFrame:
+    """Commits with a ``read``, or with null, as enriched traces."""
+    enrichment = {
+        "correlation_id": F.when(F.isnull("read"), F.col("correlation_id")).otherwise(F.col("read.correlation_id")),
+        "duration_ms": millis_between("read.trace_ts", "trace_ts"),
+        "partner_seq": F.col("read.seq"),
+        "pair_ts": F.lit(None).cast("timestamp"),
+    }
+    return commits.withColumns(enrichment).select(*ENRICHED_FIELDS)

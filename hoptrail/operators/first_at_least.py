@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptrail.operators.joins import spread_join, union_all
 from hoptrail.session import pin
 
-BLOCK_SIZE = 64
+BLOCK_SIZE = 256
 
 
 def first_at_least(
@@ -16,8 +16,9 @@ def first_at_least(
 ) -> DataFrame:
     """Add to each search ``found``: the first entry of its key (nulls equal) that satisfies it, or null.
 
-    ``entries`` has the columns ``index``, unique within a key, ``value`` and ``item``. A search is
-    satisfied by an entry with ``index >= start`` and ``value >= need``. The columns ``by`` identify a search.
+    ``entries`` has the columns ``index``, which counts from 0 within a key, ``value`` and ``item``.
+    A search is satisfied by an entry with ``index >= start`` and ``value >= need``. The columns ``by``
+    identify a search. ``searches`` is read twice.
 
     Entries are packed into blocks of bounded size. A search looks through its own block; if that
     fails, the same method finds the first later block whose greatest value is high enough. So it
@@ -29,22 +30,21 @@ def first_at_least(
             F.max("value").alias("value"),
         )
     )
+    own_block = F.expr(f"start div {block_size}")
 
-    def look_into(block: Column, rows: DataFrame) -> DataFrame:
-        contents = blocks.drop("value")
-        joined = spread_join(rows.withColumn("_block", block), contents, [*keys, "_block"], "left", by=by, nulls_equal=True)
+    def search_own_block(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn("_block", own_block)
+        joined = spread_join(placed, blocks.drop("value"), [*keys, "_block"], "left", by=by, nulls_equal=True)
         fitting = F.filter("_entries", lambda e: (e["index"] >= F.col("start")) & (e["value"] >= F.col("need")))
         return joined.select(*searches.columns, F.get(fitting, 0).alias("found"))
 
-    own_block = F.expr(f"start div {block_size}")
-    near = look_into(own_block, pin(searches))
-    if blocks.where("_block > 0").isEmpty():
+    near = pin(search_own_block(searches))
+    missed = near.where("found IS NULL").drop("found")
+    if missed.isEmpty() or blocks.where("_block > 0").isEmpty():
         return near
 
-    near = pin(near)
-    missed = near.where("found IS NULL AND start IS NOT NULL").drop("found")
     maxima = blocks.select(*keys, F.col("_block").alias("index"), "value", F.lit(0).alias("item"))
     located = first_at_least(missed.withColumn("start", own_block + 1), maxima, keys, by, block_size)
     # In a later block every entry lies beyond the original start, so the block's first index stands in for it.
-    located = pin(located.withColumn("start", F.col("found.index") * block_size).drop("found"))
-    return union_all(near.where("found IS NOT NULL OR start IS NULL"), look_into(own_block, located))
+    moved = located.withColumn("start", F.col("found.index") * block_size).drop("found")
+    return union_all(near.where("found IS NOT NULL"), pin(search_own_block(moved)))

@@ -7,49 +7,46 @@ from hoptrail.operators.joins import spread_join, union_all
 from hoptrail.session import pin
 
 
-def find_roots(forest: DataFrame) -> DataFrame:
-    """Give each ``node`` its ``root`` and ``depth``, from a ``parent`` that is null at the roots.
+def find_roots(children: DataFrame) -> DataFrame:
+    """Give each ``node`` of a forest that has a ``parent`` its ``root`` and its ``depth`` below that root.
 
-    Every parent must be listed as a node. In each pass a node that hasn't reached its root jumps to
-    the place that its current ancestor has reached, which doubles the distance covered.
+    Roots are those parents that aren't listed as nodes. In each pass a node that hasn't reached its root
+    jumps to the place that its current ancestor has reached, which doubles the distance covered.
     """
-    is_root = F.col("parent").isNull()
-    latest = pin(
-        forest.select(
-            "node",
-            F.coalesce("parent", "node").alias("root"),
-            F.when(is_root, 0).otherwise(1).alias("depth"),
-            is_root.alias("settled"),
-        )
-    )
-    settled = []
+    latest = pin(children.selectExpr("node", "parent", "parent AS root", "1 AS depth", "false AS settled"))
+    settled: list[DataFrame] = []
     while not (climbing := latest.where("NOT settled")).isEmpty():
-        ancestors = union_all(*settled, latest).select(
-            F.col("node").alias("root"), F.struct("root", "depth", "settled").alias("above")
-        )
+        ancestors = union_all(*settled, latest).selectExpr("node AS root", "struct(root, depth, settled) AS above")
         settled.append(latest.where("settled"))
-        jumped = spread_join(climbing, ancestors, ["root"], "inner", by=["node"])
-        latest = pin(jumped.selectExpr("node", "above.root", "depth + above.depth AS depth", "above.settled"))
+        jumped = spread_join(climbing, ancestors, ["root"], "left", by=["node"]).selectExpr(
+            "node",
+            "parent",
+            "coalesce(above.root, root) AS root",
+            "depth + coalesce(above.depth, 0) AS depth",
+            "coalesce(above.settled, true) AS settled",
+        )
+        latest = pin(jumped)
     return union_all(*settled, latest).drop("settled")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as ``a`` and ``b``, with the smallest node connected to them.
 
-    The result has ``node`` and ``label`` for every node that has a neighbour. In each pass every node
-    joins its smallest neighbour, and the resulting trees are contracted into their roots.
+    The result has ``node`` and ``label`` for every node that isn't its own label. In each pass every
+    node joins its smallest neighbour, and the resulting trees are contracted into their roots.
     """
     edges = pin(edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
     if edges.isEmpty():
-        return edges.selectExpr("a AS node", "b AS label")
+        return edges.toDF("node", "label")
 
-    ends = union_all(edges.selectExpr("a AS node", "b AS parent"), edges.selectExpr("b AS node"))
-    roots = pin(find_roots(ends.groupBy("node").agg(F.min("parent").alias("parent"))).drop("depth"))
-    half = pin(spread_join(edges, roots.toDF("a", "root_a"), ["a"], "inner", by=["b"]).select("root_a", "b").distinct())
-    contracted = spread_join(half, roots.toDF("b", "root_b"), ["b"], "inner", by=["root_a"])
-    merged = connected_components(contracted.selectExpr("root_a AS a", "root_b AS b"))
-    labelled = spread_join(roots, merged.toDF("root", "label"), ["root"], "left", by=["node"])
-    return labelled.select("node", F.coalesce("label", "root").alias("label"))
+    children = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
+    roots = find_roots(children).select("node", "root")
+    # The greater end of an edge always has a parent; the smaller one may be a root.
+    half = spread_join(edges, roots.toDF("a", "root_a"), ["a"], "inner", by=["b"]).select("root_a", "b")
+    contracted = spread_join(pin(half.distinct()), roots.toDF("b", "root_b"), ["b"], "left", by=["root_a"])
+    merged = connected_components(contracted.selectExpr("root_a AS a", "coalesce(root_b, b) AS b"))
+    relabelled = spread_join(roots, merged.toDF("root", "label"), ["root"], "left", by=["node"])
+    return pin(union_all(merged, relabelled.selectExpr("node", "coalesce(label, root) AS label")))
 
 
 def shortest_hops(links: DataFrame) -> DataFrame:

@@ -2,50 +2,57 @@
 
 A poison record that is read for ever, or a correlation id shared by a whole burst, can hold a third
 of a table. Such keys are found from a sample of bounded size, and only they get special treatment.
+The sample is part of the query's plan: nothing here runs a job or collects a row.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptrail.session import pin
-
 # Session setting: a hot key isn't cut into pieces of fewer rows than this, on average.
 MIN_PIECE_ROWS = "spark.hoptrail.minPieceRows"
-DEFAULT_MIN_PIECE_ROWS = 2000
+DEFAULT_MIN_PIECE_ROWS = 10_000
 
+# A key is likely to be noticed once it holds an eighth of a shuffle partition's fair share.
 SAMPLES_PER_PARTITION = 16
 # Bounds the sample, and so everything that is broadcast about hot keys.
 MAX_SAMPLES = 100_000
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """Hot keys, each with the sorted ``_cuts`` that divide its rows into pieces of similar size."""
-
-    cuts: DataFrame
-    most_cuts: int
+def sample_size(spark: SparkSession) -> int:
+    """The most rows that are drawn to find hot keys, however large the table is."""
+    return min(SAMPLES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SAMPLES)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> HotKeys | None:
-    """Sample the rows, and return the keys that were drawn more than once; ``None`` if there are none.
+def hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+    """The keys that a sample of ``rows`` draws more than once, each with the sorted positions drawn as ``_cuts``.
 
-    ``position`` should differ between the rows of a key. Rows are drawn by its hash, so a task that
-    is run again draws the same ones.
+    ``position`` should differ between the rows of a key; the cuts then divide the key into pieces of
+    similar size. Rows are drawn by hash, so a task that is run again draws the same ones.
     """
-    conf = rows.sparkSession.conf
-    piece_rows = int(conf.get(MIN_PIECE_ROWS, str(DEFAULT_MIN_PIECE_ROWS)))
-    samples = min(SAMPLES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SAMPLES)
+    size = sample_size(rows.sparkSession)
+    piece_rows = int(rows.sparkSession.conf.get(MIN_PIECE_ROWS, str(DEFAULT_MIN_PIECE_ROWS)))
     sample = (
         rows.select(*keys, position.alias("_position"), F.xxhash64(*keys, position).alias("_draw"))
         .where(F.col("_draw") % piece_rows == 0)
-        # Gathers the thin output of many scan tasks into a few, each of which hands on only its best draws.
-        .hint("rebalance")
-        .orderBy("_draw")
-        .limit(samples)
+        # A few tasks gather the thin output of the many that scan, and each hands on only its best draws.
+        .repartition(math.isqrt(size // SAMPLES_PER_PARTITION), "_draw")
+        .orderBy("_draw", *keys, "_position")
+        .limit(size)
     )
-    cuts = pin(sample.groupBy(*keys).agg(F.sort_array(F.collect_set("_position")).alias("_cuts")).where("size(_cuts) > 1"))
-    most_cuts = max((size for (size,) in cuts.select(F.size("_cuts")).collect()), default=0)
-    return HotKeys(cuts, most_cuts) if most_cuts else None
+    cuts = F.sort_array(F.collect_set("_position")).alias("_cuts")
+    return sample.groupBy(*keys).agg(cuts).where(F.size("_cuts") > 1)
+
+
+def lane_counts(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The hash of each hot key, and the number of lanes that it needs. The columns ``by`` tell its rows apart."""
+    hashed = rows.withColumn("_hot_digest", F.xxhash64(*keys))
+    return hot_keys(hashed, ["_hot_digest"], F.xxhash64(*by)).select("_hot_digest", F.size("_cuts").alias("_lanes"))
+
+
+def with_lane_count(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_lanes`` from the result of ``lane_counts``. It is 1 unless the row's key is hot."""
+    joined = rows.join(F.broadcast(counts), F.xxhash64(*keys) == F.col("_hot_digest"), "left")
+    return joined.select(*rows.columns, F.coalesce("_lanes", F.lit(1)).alias("_lanes"))

@@ -1,4 +1,4 @@
-"""Equi-joins for keys that may be null or hot."""
+"""Equi-joins for keys that may be null or hot. Whatever is broadcast here has a bounded or a measured size."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,10 +7,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptrail.operators.hot_keys import find_hot_keys
+from hoptrail.operators.hot_keys import lane_counts, with_lane_count
 
-# The most keys whose 8-byte hashes are broadcast.
-MAX_BROADCAST_HASHES = 2_000_000
+# The most 8-byte hashes of keys that are broadcast.
+MAX_BROADCAST_HASHES = 4_000_000
+# The largest lookup table that is broadcast, measured as JSON text.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -18,14 +20,24 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def join_nulls_equal(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    condition: Column | None = None,
+    nulls_equal: bool = False,
 ) -> DataFrame:
-    """Join on keys in which null equals null. The result has the key columns of ``left``."""
+    """Join on equal ``keys`` and a further ``condition``. The result has the key columns of ``left`` only."""
     renamed = {key: f"_right_{key}" for key in keys}
-    terms = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    on = reduce(and_, terms if condition is None else [*terms, condition])
-    return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
+    terms = [
+        F.col(key).eqNullSafe(F.col(other)) if nulls_equal else F.col(key) == F.col(other)
+        for key, other in renamed.items()
+    ]
+    if condition is not None:
+        terms.append(condition)
+    return left.join(right.withColumnsRenamed(renamed), reduce(and_, terms), how).drop(*renamed.values())
 
 
 def spread_join(
@@ -38,35 +50,55 @@ def spread_join(
     condition: Column | None = None,
     nulls_equal: bool = False,
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which a key may hold any share of ``left``.
+    """An inner, left, semi or anti join of two large frames in which a key may hold any share of ``left``.
 
     The rows of a hot key are dealt into lanes by the columns ``by``, which should tell them apart,
     and the key's rows on the right are copied to each lane. Other keys aren't copied. Spark's own
     skew handling can't do this when the right side is an aggregate over the join keys, as it mostly is here.
 
-    ``left`` is read twice, so pin it if it is expensive.
+    The keys and ``by`` of ``left`` are read a second time for the sample, so pin it if it is expensive.
     """
-    if not nulls_equal:
-        right = right.where(reduce(and_, map(F.isnotnull, keys)))
-    hot = find_hot_keys(left, keys, F.xxhash64(*by))
-    if hot is None:
-        return join_nulls_equal(left, right, keys, how, condition)
+    digest = _common_digest(left, right, keys)
+    counts = lane_counts(left, keys, by)
+    dealt = with_lane_count(left, counts, keys).withColumn("_lane", F.pmod(F.hash(*by), "_lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+    copied = with_lane_count(right, counts, keys).withColumn("_lane", every_lane)
+    # Led by a hash, the join key sorts by its first eight bytes instead of by comparing topic names.
+    lane = digest.bitwiseXOR(F.col("_lane")).alias("_lane")
+    sides = dealt.select(*left.columns, lane), copied.select(*right.columns, lane)
+    return join_on(*sides, ["_lane", *keys], how, condition=condition, nulls_equal=nulls_equal).drop("_lane")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, by: Sequence[str], nulls_equal: bool = False
+) -> DataFrame:
+    """Join ``rows`` to a table that is usually small: by broadcast if it measures so, and else by ``spread_join``.
 
-    lanes = F.broadcast(hot.cuts.select(*keys, F.size("_cuts").alias("_lanes")))
-    count = F.coalesce("_lanes", F.lit(1))
-    dealt = join_nulls_equal(left, lanes, keys, "left").withColumn("_lane", F.pmod(F.hash(*by), count))
-    copied = join_nulls_equal(right, lanes, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), count - 1)))
-    return join_nulls_equal(dealt.drop("_lanes"), copied.drop("_lanes"), [*keys, "_lane"], how, condition).drop("_lane")
+    ``lookup`` is read twice, so pin it if it is expensive.
+    """
+    (size,) = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) > MAX_BROADCAST_BYTES:
+        return spread_join(rows, lookup, keys, how, by=by, nulls_equal=nulls_equal)
+    return join_on(rows, F.broadcast(lookup), keys, how, nulls_equal=nulls_equal)
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, nearly all rows whose keys aren't ``wanted``.
+    """Drop, without a shuffle, nearly all rows whose keys aren't ``wanted``, which is read twice.
 
     This only saves work before an exact join: a row that is wanted always stays, and if there are
-    too many wanted keys to broadcast their hashes, every row does.
+    too many wanted rows to broadcast the hashes of their keys, every row does.
     """
-    digest = F.xxhash64(*keys)
-    digests = wanted.select(digest.alias("_digest")).distinct()
-    if digests.count() > MAX_BROADCAST_HASHES:
+    digest = _common_digest(rows, wanted, keys)
+    if wanted.count() > MAX_BROADCAST_HASHES:
         return rows
+    digests = wanted.select(digest.alias("_digest")).distinct()
     return rows.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
+
+
+def _common_digest(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys. It agrees between two frames only if their types do, so that is checked."""
+    for key in keys:
+        types = {frame.schema[key].dataType.simpleString() for frame in (left, right)}
+        if len(types) > 1:
+            raise ValueError(f"The join key {key} is of different types: {' and '.join(sorted(types))}")
+    return F.xxhash64(*keys)

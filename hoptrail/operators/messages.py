@@ -1,10 +1,11 @@
-"""What is taken from the messages of the applications' topics."""
+"""What is taken from the messages of the applications' topics. All of it works on streams as well."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoptrail.functions.columns import once
 from hoptrail.functions.headers import last_header
-from hoptrail.model import PLACE
+from hoptrail.model import ENVELOPE_SCHEMA
 from hoptrail.rules import DEFAULT_RULES, Rules
 
 
@@ -15,16 +16,21 @@ def subscribed(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return messages.where(F.col("topic").rlike(rf"(?s)\A(?:{rules.topic_pattern})\z"))
 
 
-def value_bytes() -> Column:
-    """The size of a message's value; 0 if it has none."""
-    return F.coalesce(F.length("record_value"), F.lit(0)).cast("long")
+def with_correlation_id(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The subscribed messages with the ``correlation_id`` from their headers, which may be null."""
+    return subscribed(messages, rules).withColumn("correlation_id", once(last_header(rules.header)))
 
 
 def envelopes(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Place, time and correlation id (possibly null) of the subscribed messages, without payload."""
-    return subscribed(messages, rules).select(*PLACE, "record_ts", last_header(rules.header).alias("correlation_id"))
+    """Place, time and correlation id of the subscribed messages. Their payload is never read."""
+    return with_correlation_id(messages, rules).select(*ENVELOPE_SCHEMA.fieldNames())
 
 
 def correlated(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One envelope for each message that has a correlation id; a message delivered twice is one message."""
     return envelopes(messages, rules).where("correlation_id IS NOT NULL").distinct()
+
+
+def value_bytes() -> Column:
+    """The size of a message's value; 0 if it has none."""
+    return F.coalesce(F.length("record_value"), F.lit(0)).cast("long")

@@ -1,7 +1,7 @@
-"""Running aggregates, as-of lookups and range lookups that never put a whole key into one task.
+"""Running aggregates, neighbours, as-of lookups and range lookups that never put a whole key into one task.
 
 A plain window sorts each key in a single task. Here the rows of a hot key are cut into consecutive
-pieces, the window runs inside each piece, and the totals of the other pieces are added afterwards.
+pieces, the window runs inside each piece, and what it needs of the other pieces is brought to it.
 The lookups are built on the same scan, so their cost grows with the number of rows and not with the
 number of pairs that are in range of each other.
 """
@@ -12,9 +12,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoptrail.functions.columns import as_column
 from hoptrail.functions.time import floor_to
-from hoptrail.operators.hot_keys import HotKeys, find_hot_keys
-from hoptrail.operators.joins import join_nulls_equal, union_all
+from hoptrail.operators.hot_keys import hot_keys, sample_size
+from hoptrail.operators.joins import join_on, union_all
 from hoptrail.session import pin
 
 Aggregate = Callable[[Column | str], Column]
@@ -32,7 +33,7 @@ class Fold:
     end: int = Window.currentRow
     backwards: bool = False
 
-    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+    def over(self, keys: Sequence[Column | str], order: Sequence[str]) -> Column:
         """The fold as a plain window expression."""
         window = Window.partitionBy(*keys).orderBy(*map(F.desc if self.backwards else F.asc, order))
         return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, self.end))
@@ -63,72 +64,58 @@ def row_no() -> Fold:
     return so_far(F.sum, F.lit(1))
 
 
-def previous_row(order: Sequence[str], *columns: str) -> Fold:
-    """The row directly before, as a struct of the scan's ``order`` and further ``columns``."""
-    return before(F.max, F.struct(*order, *columns))
-
-
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
     """Add a column for each fold, over the rows of equal ``keys`` (nulls equal) in ascending ``order``.
 
     The order must tell the rows of a key apart. Without keys, the whole table is one sequence.
+    ``rows`` is read three times, so pin it unless it is a plain scan.
     """
     if not keys:
         return running(rows.withColumn("_all", F.lit(0)), ["_all"], order, **folds).drop("_all")
 
-    rows = pin(rows)
-    position = F.struct(*order)
-    hot = find_hot_keys(rows, keys, position)
-    if hot is None:
-        return rows.withColumns({name: fold.over(keys, order) for name, fold in folds.items()})
-
-    piece_keys = [*keys, "_piece"]
-    # There is one total per piece of a hot key, which the size of the sample bounds.
+    pieces, piece_keys = _cut(rows, keys, order), [*keys, "_piece"]
+    inside = pieces.withColumns({name: fold.over(_by_piece(keys), order) for name, fold in folds.items()})
+    # There is one total per piece of a hot key, so the size of the sample bounds what is broadcast.
     totals = (
-        _cut(rows, keys, position, hot, "inner")
+        pieces.where("_is_hot")
         .groupBy(*piece_keys)
         .agg(*[fold.aggregate(fold.value).alias(f"_total_{name}") for name, fold in folds.items()])
     )
-    carried = totals.select(
-        *piece_keys, *[_other_pieces(fold, f"_total_{name}", keys).alias(f"_carried_{name}") for name, fold in folds.items()]
-    )
-    inside = _cut(rows, keys, position, hot, "left").withColumns({name: fold.over(piece_keys, order) for name, fold in folds.items()})
-    return join_nulls_equal(inside, F.broadcast(carried), piece_keys, "left").select(
-        *rows.columns, *[_finish(fold, name).alias(name) for name, fold in folds.items()]
-    )
+    carried = totals.select(*piece_keys, *[_from_other_pieces(fold, name, keys) for name, fold in folds.items()])
+    joined = join_on(inside, F.broadcast(carried), piece_keys, "left", nulls_equal=True)
+    return joined.select(*rows.columns, *[_with_carried(fold, name) for name, fold in folds.items()])
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], position: Column, hot: HotKeys, how: str) -> DataFrame:
-    """Join the rows to the hot keys, and add ``_piece``: how many cuts of its key lie at or before a row."""
-    pieces = join_nulls_equal(rows, F.broadcast(hot.cuts), keys, how).withColumns({"_position": position, "_piece": F.lit(0)})
-    # A binary search, written out step by step so that it stays in generated code and copies no array.
-    for step in (1 << bit for bit in reversed(range(hot.most_cuts.bit_length()))):
-        pieces = pieces.withColumn("_piece", F.expr(f"_piece + IF(get(_cuts, _piece + {step - 1}) <= _position, {step}, 0)"))
-    return pieces.drop("_cuts", "_position")
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
+    """Add ``previous``: the ``columns`` of the row directly before, among those of equal ``keys`` (nulls equal).
 
-
-def _other_pieces(fold: Fold, total: str, keys: Sequence[str]) -> Column:
-    end = fold.end if fold.end == Window.unboundedFollowing else -1
-    return replace(fold, value=total, end=end).over(keys, ["_piece"])
-
-
-def _finish(fold: Fold, name: str) -> Column:
-    combine = F.coalesce if fold.end == Window.unboundedFollowing else _COMBINE[fold.aggregate]
-    return combine(F.col(f"_carried_{name}"), F.col(name))
+    The ``order`` must tell the rows of a key apart. ``rows`` is read twice, so pin it unless it is a plain scan.
+    """
+    # The last row of a piece is repeated at the head of the next, where it only serves as a predecessor.
+    echo = F.explode(F.sequence(F.lit(0), F.col("_ends_piece").cast("int")))
+    return (
+        _cut(rows, keys, order)
+        .withColumn("_echo", echo)
+        .withColumn("_piece", F.col("_piece") + F.col("_echo"))
+        .withColumn("previous", F.lag(F.struct(*columns)).over(Window.partitionBy(*_by_piece(keys)).orderBy(*order)))
+        .where("_echo = 0")
+        .select(*rows.columns, "previous")
+    )
 
 
 def as_of(probes: DataFrame, points: DataFrame, keys: Sequence[str], at: str, **folds: Fold) -> DataFrame:
-    """Add to each probe folds over the points of its key (nulls equal).
+    """Add to each probe folds over the points of its key (nulls equal). Both frames are read once.
 
-    Both frames have the column ``at``. ``so_far`` covers the points at or below the probe's value,
+    Both have the column ``at``. ``so_far`` covers the points at or below the probe's value,
     ``onward`` those above it, and ``overall`` all. A fold's value is an expression over ``points``.
     """
-    values = [_column(fold.value).alias(f"_value_{name}") for name, fold in folds.items()]
-    # The hash only serves to cut a crowd of rows that all have the same ``at``.
-    rows = union_all(
-        probes.select("*", F.lit(True).alias("_is_probe"), F.xxhash64("*").alias("_tie")),
-        points.select(*keys, at, *values, F.lit(False).alias("_is_probe"), F.xxhash64("*").alias("_tie")),
+    values = [as_column(fold.value).alias(f"_value_{name}") for name, fold in folds.items()]
+    both = union_all(
+        probes.withColumn("_is_probe", F.lit(True)),
+        points.select(*keys, at, *values, F.lit(False).alias("_is_probe")),
     )
+    # The number has no effect on the result. It lets a crowd of rows with the same ``at`` be cut into pieces.
+    rows = pin(both.withColumn("_tie", F.monotonically_increasing_id()))
     folds = {name: replace(fold, value=f"_value_{name}") for name, fold in folds.items()}
     return running(rows, keys, [at, "_is_probe", "_tie"], **folds).where("_is_probe").select(*probes.columns, *folds)
 
@@ -157,18 +144,39 @@ def in_range(
     placed_points = points.withColumn("_ahead", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns(
         {"_cell": floor_to(F.col(at), size) - F.col("_ahead") * size, "_spot": F.pmod(F.col(at), size)}
     )
-    folds = {}
+    folds, results = {}, []
     for name, (aggregate, value) in aggregates.items():
-        folds[f"_tail_{name}"] = onward(aggregate, F.when(F.col("_ahead") == 0, _column(value)))
-        folds[f"_head_{name}"] = so_far(aggregate, F.when(F.col("_ahead") == 1, _column(value)))
-    return as_of(placed_probes, placed_points, [*keys, "_cell"], "_spot", **folds).select(
-        *probes.columns,
-        *[
-            _COMBINE[aggregate](F.col(f"_tail_{name}"), F.col(f"_head_{name}")).alias(name)
-            for name, (aggregate, _) in aggregates.items()
-        ],
-    )
+        tail, head = f"_tail_{name}", f"_head_{name}"
+        folds[tail] = onward(aggregate, F.when(F.col("_ahead") == 0, as_column(value)))
+        folds[head] = so_far(aggregate, F.when(F.col("_ahead") == 1, as_column(value)))
+        results.append(_COMBINE[aggregate](F.col(tail), F.col(head)).alias(name))
+    return as_of(placed_probes, placed_points, [*keys, "_cell"], "_spot", **folds).select(*probes.columns, *results)
+
+
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_piece``, the number of cuts of its key that lie before a row, and ``_is_hot`` and ``_ends_piece``."""
+    position = F.struct(*order)
+    cuts = F.broadcast(hot_keys(rows, keys, position))
+    pieces = join_on(rows, cuts, keys, "left", nulls_equal=True)
+    pieces = pieces.withColumns({"_position": position, "_piece": F.lit(0)})
+    # A binary search, written out step by step so that it stays in generated code and copies no array.
+    for bit in reversed(range(sample_size(rows.sparkSession).bit_length())):
+        advance = f"IF(get(_cuts, _piece + {2**bit - 1}) < _position, {2**bit}, 0)"
+        pieces = pieces.withColumn("_piece", F.expr(f"_piece + {advance}"))
+    flags = {"_is_hot": F.isnotnull("_cuts"), "_ends_piece": F.expr("get(_cuts, _piece) <=> _position")}
+    return pieces.withColumns(flags).drop("_cuts", "_position")
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _by_piece(keys: Sequence[str]) -> list[Column | str]:
+    # Led by a hash, the rows sort by its eight bytes instead of by comparing topic and group names.
+    return [F.xxhash64(*keys, "_piece"), *keys, "_piece"]
+
+
+def _from_other_pieces(fold: Fold, name: str, keys: Sequence[str]) -> Column:
+    end = fold.end if fold.end == Window.unboundedFollowing else -1
+    return replace(fold, value=f"_total_{name}", end=end).over(keys, ["_piece"]).alias(f"_carried_{name}")
+
+
+def _with_carried(fold: Fold, name: str) -> Column:
+    combine = F.coalesce if fold.end == Window.unboundedFollowing else _COMBINE[fold.aggregate]
+    return combine(F.col(f"_carried_{name}"), F.col(name)).alias(name)

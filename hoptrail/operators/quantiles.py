@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptrail.operators.ordered import overall, running, so_far
+from hoptrail.session import pin
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, copies: Column | None = None) -> DataFrame:
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """One row per key and distinct value, to be aggregated by key with ``percentile``.
 
-    ``copies`` is how often the value occurs (the argument, if given, weighs the input rows),
-    ``rank`` how many non-null values are at or below it, and ``ranked`` how many the key has.
+    ``copies`` is how often the value occurs, ``rank`` how many non-null values are at or below it,
+    and ``ranked`` how many the key has. With a ``weight``, a row counts as often as that column says.
     """
-    counts = rows.groupBy(*keys, value).agg((F.count("*") if copies is None else F.sum(copies)).alias("copies"))
+    copies = F.count("*") if weight is None else F.sum(weight)
+    counts = pin(rows.groupBy(*keys, value).agg(copies.alias("copies")))
     known = F.when(F.isnotnull(value), F.col("copies"))
     return running(counts, keys, [value], rank=so_far(F.sum, known), ranked=overall(F.sum, known))
 

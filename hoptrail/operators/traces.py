@@ -1,15 +1,19 @@
-"""Deciding which traces count. Apart from ``first_deliveries``, this works on streams as well."""
+"""Deciding which traces count. Apart from the removal of redeliveries, this works on streams as well."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoptrail.functions.columns import once
 from hoptrail.functions.time import parse_instant
 from hoptrail.functions.trace_json import decode
-from hoptrail.model import ACK, CONSUME, SEND, TRACE_SCHEMA, TRACE_TYPES
+from hoptrail.model import ACK, CONSUME, DATED_TRACE_SCHEMA, QUARANTINE_SCHEMA, SEND, TRACE_TYPES
 from hoptrail.operators.ranking import first_per_key
 
 BRANCHES = (SEND, ACK, CONSUME)
 UNKNOWN_BRANCH = "unknown"
+NO_ID, BAD_TYPE, BAD_DATE = DEFECTS = ("no_id", "bad_type", "bad_date")
+# The columns in which reports count the traces of each type.
+TYPE_COUNTS = {trace_type: f"{trace_type.lower()}s" for trace_type in TRACE_TYPES}
 
 
 def is_type(*types: str) -> Column:
@@ -22,27 +26,31 @@ def has_place() -> Column:
     return F.expr("topic IS NOT NULL AND partition_no IS NOT NULL AND record_offset IS NOT NULL")
 
 
-def dated(traces: DataFrame) -> DataFrame:
-    """Add ``trace_ts``, the client's date as an instant, unless it is there already."""
-    return traces if "trace_ts" in traces.columns else traces.withColumn("trace_ts", parse_instant("trace_date"))
+def count_by_type() -> list[Column]:
+    """Aggregates: the number of sends, acks, consumes and commits."""
+    return [F.count_if(is_type(trace_type)).alias(name) for trace_type, name in TYPE_COUNTS.items()]
 
 
-def _has_unknown_type() -> Column:
-    return F.col("trace_type").isNull() | ~is_type(*TRACE_TYPES)
+def dated(traces: DataFrame) -> DataFrame:
+    """Add ``trace_ts``, the client's date as an instant, unless it is there already."""
+    if "trace_ts" in traces.columns:
+        return traces
+    return traces.withColumn("trace_ts", once(parse_instant("trace_date")))
 
 
 def defect() -> Column:
-    """Why a dated trace can't be used; null for a well-formed one."""
+    """Which of the ``DEFECTS`` makes a dated trace unusable; null for a well-formed one."""
     return (
-        F.when(F.col("trace_id").isNull(), "no_id")
-        .when(_has_unknown_type(), "bad_type")
-        .when(F.col("trace_ts").isNull(), "bad_date")
+        F.when(F.col("trace_id").isNull(), NO_ID)
+        .when(_has_unknown_type(), BAD_TYPE)
+        .when(F.col("trace_ts").isNull(), BAD_DATE)
     )
 
 
 def well_formed(traces: DataFrame, *types: str) -> DataFrame:
-    """The traces with an id, a valid date and one of the ``types`` (by default, any of the four)."""
-    return dated(traces).where(F.col("trace_id").isNotNull() & is_type(*types or TRACE_TYPES) & F.isnotnull("trace_ts"))
+    """The traces with an id, a valid date and one of the ``types`` (by default, any of the four), dated."""
+    typed = traces.where(F.col("trace_id").isNotNull() & is_type(*(types or TRACE_TYPES)))
+    return dated(typed).where("trace_ts IS NOT NULL")
 
 
 def ill_formed(traces: DataFrame) -> DataFrame:
@@ -51,12 +59,20 @@ def ill_formed(traces: DataFrame) -> DataFrame:
 
 
 def first_deliveries(traces: DataFrame, *types: str) -> DataFrame:
-    """The well-formed traces without redeliveries: of each id, the row that arrived first.
+    """The well-formed traces of the ``types`` without redeliveries: of each id, the row that arrived first.
 
-    The ``types`` are picked afterwards, since an id may have been reused for a trace of another type.
+    An id may have been reused for a trace of another type, so all types compete for it. Those that
+    aren't asked for go through the shuffle without their other columns.
     """
-    first = first_per_key(well_formed(traces), ["trace_id"], ["seq"])
-    return first.where(is_type(*types)) if types else first
+    rows, is_wanted = well_formed(traces), is_type(*(types or TRACE_TYPES))
+    details = [column for column in rows.columns if column not in ("trace_id", "seq", "trace_type")]
+    slim = rows.withColumns({column: F.when(is_wanted, F.col(column)) for column in details})
+    return first_per_key(slim, ["trace_id"], ["seq"]).where(is_wanted)
+
+
+def placed_traces(traces: DataFrame, *types: str) -> DataFrame:
+    """The ``first_deliveries`` whose place is known."""
+    return first_deliveries(traces, *types).where(has_place())
 
 
 def inspect_records(records: DataFrame) -> DataFrame:
@@ -67,15 +83,19 @@ def inspect_records(records: DataFrame) -> DataFrame:
 
 def accepted(inspected: DataFrame) -> DataFrame:
     """The well-formed traces among inspected records."""
-    return inspected.where("reason IS NULL").select(*TRACE_SCHEMA.fieldNames(), "trace_ts")
+    return inspected.where("reason IS NULL").select(*DATED_TRACE_SCHEMA.fieldNames())
 
 
 def rejected(inspected: DataFrame) -> DataFrame:
     """The other inspected records, with their text as it came, so that they can be replayed."""
-    return inspected.where("reason IS NOT NULL").select("seq", "record_ts", "reason", "record_value")
+    return inspected.where("reason IS NOT NULL").select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def branched(traces: DataFrame) -> DataFrame:
     """Add ``branch``: send, ack or consume, or unknown for a type that isn't valid. Commits are left out."""
     branch = F.when(is_type(*BRANCHES), F.lower("trace_type")).when(_has_unknown_type(), UNKNOWN_BRANCH)
     return traces.withColumn("branch", branch).where("branch IS NOT NULL")
+
+
+def _has_unknown_type() -> Column:
+    return F.col("trace_type").isNull() | ~is_type(*TRACE_TYPES)

@@ -2,195 +2,6 @@
 
 Each is a function ``query(spark, tables)`` that returns a DataFrame. It only picks the tables and
 hands them to the library, whose functions take any DataFrames and paths. A query that writes something
-does so in a new folder under ``spark.checkpoint.dir``.
+does so in a new folder under ``spark.checkpoint.dir``, unless it is given an ``output`` folder. With the
+same ``output`` again, a stream resumes where it stopped and a batch job replaces what it wrote.
 """
-
-from hoptrail.plans.consumption import (
-    commit_batches,
-    commit_coverage,
-    consumer_lag,
-    consumer_lag_over_time,
-    consumer_rewinds,
-    over_consumption,
-    over_consumption_causes,
-    partition_ownership,
-    skipped_offsets,
-)
-from hoptrail.plans.dashboards import (
-    dashboard_refresh,
-    distinct_flows_approx,
-    latency_breakdown,
-    latency_histogram,
-    latency_incidents,
-    latency_percentiles_approx,
-    latency_rollup,
-    latency_summary,
-    latency_week_over_week,
-    over_consumption_rate,
-    producer_inflight_peak,
-    rolling_records_read_approx,
-    slowest_traces,
-    traffic_over_time,
-)
-from hoptrail.plans.enrichment import (
-    aggregated_trace,
-    aggregated_trace_incremental,
-    ambiguous_correlation_ids,
-    clock_skew,
-    commit_pairing,
-    consume_latency,
-    correlation_conflicts,
-    dropped_traces,
-    enrich_ack,
-    enrich_commit,
-    enrich_consume,
-    enrich_send,
-    join_window_fit,
-    rekey_by_place,
-    step_latencies,
-)
-from hoptrail.plans.index import (
-    flow_sampling,
-    index_audit,
-    index_fill_missing_latency,
-    search_one_field,
-    search_request_batch,
-    search_two_fields,
-    trace_count,
-    trace_timeline,
-)
-from hoptrail.plans.intake import (
-    aggregated_topic_read,
-    aggregated_topic_write,
-    late_traces,
-    message_correlation,
-    route_by_topic,
-    split_by_type,
-    trace_decode,
-    trace_decode_bad_rows,
-)
-from hoptrail.plans.journeys import (
-    correlation_stitching,
-    delivery_funnel,
-    duplicate_messages,
-    flow_latency,
-    flow_paths,
-    message_lifecycle,
-    message_lineage,
-    partition_balance,
-    service_map,
-    topic_reachability,
-)
-from hoptrail.plans.live import (
-    hot_records_approx,
-    message_source,
-    raw_trace_index,
-    stream_client_sessions,
-    stream_commit_with_expiry,
-    stream_consume_early_results,
-    stream_consumer_positions,
-    stream_enrich_ack,
-    stream_enrich_consume,
-    stream_enrich_send,
-    stream_latency_windows,
-    stream_over_consumption,
-    stream_send_timeouts,
-    stream_trace_dedup,
-    trace_enrichment_job,
-    trace_index_upsert,
-    traces_to_index_job,
-)
-from hoptrail.plans.predictions import (
-    consumer_profiles,
-    latency_anomalies,
-    slow_consume_model,
-    traffic_forecast,
-)
-
-__all__ = [
-    "aggregated_topic_read",
-    "aggregated_topic_write",
-    "aggregated_trace",
-    "aggregated_trace_incremental",
-    "ambiguous_correlation_ids",
-    "clock_skew",
-    "commit_batches",
-    "commit_coverage",
-    "commit_pairing",
-    "consume_latency",
-    "consumer_lag",
-    "consumer_lag_over_time",
-    "consumer_profiles",
-    "consumer_rewinds",
-    "correlation_conflicts",
-    "correlation_stitching",
-    "dashboard_refresh",
-    "delivery_funnel",
-    "distinct_flows_approx",
-    "dropped_traces",
-    "duplicate_messages",
-    "enrich_ack",
-    "enrich_commit",
-    "enrich_consume",
-    "enrich_send",
-    "flow_latency",
-    "flow_paths",
-    "flow_sampling",
-    "hot_records_approx",
-    "index_audit",
-    "index_fill_missing_latency",
-    "join_window_fit",
-    "late_traces",
-    "latency_anomalies",
-    "latency_breakdown",
-    "latency_histogram",
-    "latency_incidents",
-    "latency_percentiles_approx",
-    "latency_rollup",
-    "latency_summary",
-    "latency_week_over_week",
-    "message_correlation",
-    "message_lifecycle",
-    "message_lineage",
-    "message_source",
-    "over_consumption",
-    "over_consumption_causes",
-    "over_consumption_rate",
-    "partition_balance",
-    "partition_ownership",
-    "producer_inflight_peak",
-    "raw_trace_index",
-    "rekey_by_place",
-    "rolling_records_read_approx",
-    "route_by_topic",
-    "search_one_field",
-    "search_request_batch",
-    "search_two_fields",
-    "service_map",
-    "skipped_offsets",
-    "slow_consume_model",
-    "slowest_traces",
-    "split_by_type",
-    "step_latencies",
-    "stream_client_sessions",
-    "stream_commit_with_expiry",
-    "stream_consume_early_results",
-    "stream_consumer_positions",
-    "stream_enrich_ack",
-    "stream_enrich_consume",
-    "stream_enrich_send",
-    "stream_latency_windows",
-    "stream_over_consumption",
-    "stream_send_timeouts",
-    "stream_trace_dedup",
-    "topic_reachability",
-    "trace_count",
-    "trace_decode",
-    "trace_decode_bad_rows",
-    "trace_enrichment_job",
-    "trace_index_upsert",
-    "trace_timeline",
-    "traces_to_index_job",
-    "traffic_forecast",
-    "traffic_over_time",
-]

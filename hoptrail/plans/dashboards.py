@@ -58,10 +58,10 @@ def over_consumption_rate(spark: SparkSession, tables: str) -> DataFrame:
     return rereads.daily_rate(read_table(spark, tables, "trace_index"))
 
 
-def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the points of all panels as one snapshot with a folder per panel, so that they change together."""
     points = dashboard.panel_points(read_table(spark, tables, "trace_index"))
-    return write_snapshot(points, fresh_folder(spark, "dashboard"), partition_by=["panel"])
+    return write_snapshot(points, output or fresh_folder(spark, "dashboard"), partition_by=["panel"])
 
 
 def latency_percentiles_approx(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,7 +74,7 @@ def distinct_flows_approx(spark: SparkSession, tables: str) -> DataFrame:
     return sketches.distinct_flows(read_table(spark, tables, "trace_index"))
 
 
-def rolling_records_read_approx(spark: SparkSession, tables: str) -> DataFrame:
+def rolling_records_read_approx(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store a small summary per group and day, and estimate from those the reads per record of the last seven days."""
     summaries = sketches.daily_read_summaries(read_table(spark, tables, "trace_index"))
-    return sketches.rolling_reads(write_snapshot(summaries, fresh_folder(spark, "read-summaries")))
+    return sketches.rolling_reads(write_snapshot(summaries, output or fresh_folder(spark, "read-summaries")))

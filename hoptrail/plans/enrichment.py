@@ -1,107 +1,84 @@
-"""Queries that enrich an archive of raw traces, and that check what enrichment makes of it."""
+"""Queries that enrich an archive of raw traces, step by step or all at once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hoptrail.analytics import commits, delivery, reconciliation
+from hoptrail.analytics import delivery
 from hoptrail.functions.trace_json import encode_key
 from hoptrail.jobs.backfill import backfill
 from hoptrail.jobs.catch_up import CatchUp, instalments
-from hoptrail.model import ACK, CONSUME, PLACE
-from hoptrail.operators.enrich import enrich, enriched_sends, locate_sends, match_commits, match_reports
+from hoptrail.model import ACK, CONSUME
+from hoptrail.operators.enrich import enrich, locate_sends, match_commits, match_reports
 from hoptrail.operators.joins import union_all
 from hoptrail.operators.traces import well_formed
+from hoptrail.plans.columns import SEND_COLUMNS, matched_columns
+from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.session import fresh_folder
-from hoptrail.sources.tables import read_table, read_tables
+from hoptrail.sources.tables import read_table, read_tables, table_path
 
-SEND_COLUMNS = ["seq", "trace_id", *PLACE, "correlation_id", "client_id", "trace_date", "pair_ts"]
 
+def enrich_send(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Where each sent message landed: every send with the place of each message that it pairs with."""
+    return locate_sends(*read_tables(spark, tables, "traces", "messages"), rules).select(*SEND_COLUMNS)
 
-def matched_columns(enriched: DataFrame, partner: str, *own: str) -> DataFrame:
-    """Enriched traces with their partner's seq under the name ``partner``, and ``own`` among the usual columns."""
-    return enriched.select("seq", F.col("partner_seq").alias(partner), "trace_id", *PLACE, "correlation_id", *own, "duration_ms")
 
-
-def enrich_send(spark: SparkSession, tables: str) -> DataFrame:
-    """Each send with the place of every message that it pairs with."""
-    return locate_sends(*read_tables(spark, tables, "traces", "messages")).select(*SEND_COLUMNS)
-
-
-def enrich_ack(spark: SparkSession, tables: str) -> DataFrame:
+def enrich_ack(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each acknowledgement with the correlation id of its send and the time since then."""
     traces, messages = read_tables(spark, tables, "traces", "messages")
-    acks = match_reports(well_formed(traces, ACK), locate_sends(traces, messages), how="inner")
+    acks = match_reports(well_formed(traces, ACK), locate_sends(traces, messages, rules), rules)
     return matched_columns(acks, "send_seq", "client_id", "trace_date")
 
 
-def enrich_consume(spark: SparkSession, tables: str) -> DataFrame:
+def enrich_consume(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each read with the time since its message was sent. A read whose send is unknown stays, without a latency."""
     traces, messages = read_tables(spark, tables, "traces", "messages")
-    reads = match_reports(well_formed(traces, CONSUME), locate_sends(traces, messages))
+    reads = match_reports(well_formed(traces, CONSUME), locate_sends(traces, messages, rules), rules)
     return matched_columns(reads, "send_seq", "client_id", "group_id", "trace_date")
 
 
 def enrich_commit(spark: SparkSession, tables: str) -> DataFrame:
     """Each commit with the correlation id of the read that it confirms and the time since then."""
-    return matched_columns(match_commits(read_table(spark, tables, "traces")), "consume_seq", "client_id", "group_id", "trace_date")
+    commits = match_commits(read_table(spark, tables, "traces"))
+    return matched_columns(commits, "consume_seq", "client_id", "group_id", "trace_date")
 
 
-def rekey_by_place(spark: SparkSession, tables: str) -> DataFrame:
+def rekey_by_place(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Located sends and raw reads under the record key that brings them together: the place, without any group."""
     traces, messages = read_tables(spark, tables, "traces", "messages")
-    rows = union_all(enriched_sends(locate_sends(traces, messages)), well_formed(traces, CONSUME))
+    rows = union_all(locate_sends(traces, messages, rules), well_formed(traces, CONSUME))
     return rows.select(encode_key().alias("record_key"), "seq", "trace_id", "trace_type")
 
 
-def step_latencies(spark: SparkSession, tables: str) -> DataFrame:
+def step_latencies(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every measured step as an edge between two traces: from a send to an ack or read, or from a read to a commit."""
-    steps = enrich(*read_tables(spark, tables, "traces", "messages")).where("duration_ms IS NOT NULL")
+    steps = enrich(*read_tables(spark, tables, "traces", "messages"), rules).where("duration_ms IS NOT NULL")
     return steps.selectExpr("partner_seq AS from_seq", "seq AS to_seq", "trace_type", "topic", "duration_ms")
 
 
-def aggregated_trace(spark: SparkSession, tables: str) -> DataFrame:
-    """Backfill: write all four kinds of enriched trace to one table."""
-    return backfill(*read_tables(spark, tables, "traces", "messages", declared=False), fresh_folder(spark, "backfill"))
+def aggregated_trace(
+    spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
+    """Backfill: enrich a whole archive in one batch, and write all four kinds of trace to one table."""
+    # The tables come with the schemas of their files, which the job checks.
+    traces, messages = (spark.read.parquet(table_path(tables, name)) for name in ("traces", "messages"))
+    return backfill(traces, messages, output or fresh_folder(spark, "backfill"), rules)
+
 
+def aggregated_trace_incremental(
+    spark: SparkSession, tables: str, runs: int = 3, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Work through the archive in several catch-up runs, and return the documents that stand in the end.
 
-def aggregated_trace_incremental(spark: SparkSession, tables: str, runs: int = 3) -> DataFrame:
-    """Work through the archive in several catch-up runs, and return the documents that stand in the end."""
-    job = CatchUp(spark, fresh_folder(spark, "catch-up"))
+    Each run enriches only its own instalment and revises the earlier documents that this affects.
+    """
+    job = CatchUp(spark, fresh_folder(spark, "catch-up"), rules)
     for number, (traces, messages) in enumerate(instalments(*read_tables(spark, tables, "traces", "messages"), runs)):
         job.run(number, traces, messages)
     return job.documents()
 
 
-def consume_latency(spark: SparkSession, tables: str) -> DataFrame:
-    """One produce-to-consume latency per read, with the producer and the consumer."""
-    return delivery.settled_latencies(*read_tables(spark, tables, "traces", "messages"))
-
-
-def commit_pairing(spark: SparkSession, tables: str) -> DataFrame:
-    """Commit latencies found another way, as a cross-check: the nth commit of a record against its nth read."""
-    return commits.nth_pairing(read_table(spark, tables, "traces"))
-
-
-def dropped_traces(spark: SparkSession, tables: str) -> DataFrame:
-    """The raw traces that enrichment loses, with the reason."""
-    return reconciliation.dropped(*read_tables(spark, tables, "traces", "messages"))
-
-
-def ambiguous_correlation_ids(spark: SparkSession, tables: str) -> DataFrame:
-    """The correlation ids under which several sends and messages pair up, and so inflate the enriched traces."""
-    return reconciliation.ambiguous_ids(*read_tables(spark, tables, "traces", "messages"))
-
-
-def join_window_fit(spark: SparkSession, tables: str) -> DataFrame:
-    """How many sends each candidate limit between send and message would match, and how many ambiguously."""
-    return reconciliation.window_fit(*read_tables(spark, tables, "traces", "messages"))
-
-
-def correlation_conflicts(spark: SparkSession, tables: str) -> DataFrame:
-    """The reads that report no correlation id, or another one than their message carries."""
-    return reconciliation.correlation_conflicts(*read_tables(spark, tables, "traces", "messages"))
-
+def consume_latency(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One produce-to-consume latency per read, with the producer and the consumer.
 
-def clock_skew(spark: SparkSession, tables: str) -> DataFrame:
-    """Each client's clock against the broker's, to find those that distort latencies."""
-    return reconciliation.clock_skew(*read_tables(spark, tables, "traces", "messages"))
+    Redeliveries are left out, and of several matching sends the one with the latest pair counts.
+    """
+    return delivery.settled_latencies(*read_tables(spark, tables, "traces", "messages"), rules)

@@ -1,7 +1,5 @@
 """Queries that search, check and thin the indexes."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hoptrail.analytics import index_care, search
@@ -9,11 +7,7 @@ from hoptrail.jobs.backfill import repair
 from hoptrail.model import ACK, CONSUME
 from hoptrail.session import fresh_folder
 from hoptrail.sinks.tables import write_snapshot
-from hoptrail.sources.tables import read_table
-
-
-def _both_indexes(spark: SparkSession, tables: str) -> Mapping[str, DataFrame]:
-    return {search.ENRICHED_INDEX: read_table(spark, tables, "trace_index"), search.RAW_INDEX: read_table(spark, tables, "traces")}
+from hoptrail.sources.tables import read_table, read_tables
 
 
 def trace_count(spark: SparkSession, tables: str) -> DataFrame:
@@ -22,7 +16,7 @@ def trace_count(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def search_one_field(
-    spark: SparkSession, tables: str, field: str = "trace_type", value: object = ACK, size: int = search.PAGE_SIZE
+    spark: SparkSession, tables: str, field: str = "trace_type", value: str = ACK, size: int = search.PAGE_SIZE
 ) -> DataFrame:
     """The earliest documents of the enriched index in which a field has a value."""
     return search.search(read_table(spark, tables, "trace_index"), [(field, value)], size)
@@ -31,12 +25,15 @@ def search_one_field(
 def search_two_fields(
     spark: SparkSession,
     tables: str,
-    first: tuple[str, object] = ("trace_type", CONSUME),
-    second: tuple[str, object] = ("partition_no", 1),
+    field1: str = "trace_type",
+    value1: str = CONSUME,
+    field2: str = "partition_no",
+    value2: str = "1",
     size: int = search.PAGE_SIZE,
 ) -> DataFrame:
     """The earliest raw traces in which two fields both have their values."""
-    return search.search(read_table(spark, tables, "traces"), [first, second], size).drop("record_ts")
+    conditions = [(field1, value1), (field2, value2)]
+    return search.search(read_table(spark, tables, "traces"), conditions, size).drop("record_ts")
 
 
 def search_request_batch(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,7 +42,7 @@ def search_request_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trace_timeline(spark: SparkSession, tables: str) -> DataFrame:
-    """The documents of every correlation id in time order."""
+    """The documents of every correlation id in time order, to follow a flow step by step."""
     return search.timelines(read_table(spark, tables, "trace_index"))
 
 
@@ -54,11 +51,27 @@ def index_audit(spark: SparkSession, tables: str) -> DataFrame:
     return index_care.audit(read_table(spark, tables, "trace_index"))
 
 
-def index_fill_missing_latency(spark: SparkSession, tables: str) -> DataFrame:
+def index_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """A dry run of the indexing service: what each pending record would add to the index, repeat or overwrite.
+
+    It shows, for one, the commits that lose their latency because a redelivery finds its read used up.
+    """
+    return index_care.revisions(*read_tables(spark, tables, "aggregated_log", "trace_index"))
+
+
+def index_fill_missing_latency(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write a copy of the index in which reads that stayed without a latency have one, where their send is stored."""
-    return repair(read_table(spark, tables, "trace_index"), fresh_folder(spark, "repair"))
+    return repair(read_table(spark, tables, "trace_index"), output or fresh_folder(spark, "repair"))
 
 
-def flow_sampling(spark: SparkSession, tables: str, threshold: int = index_care.TENTH_OF_FLOWS) -> DataFrame:
+def flow_sampling(
+    spark: SparkSession, tables: str, threshold: int = index_care.TENTH_OF_FLOWS, output: str | None = None
+) -> DataFrame:
     """Write about a tenth of all flows, each one whole, as a smaller index for long-term search."""
-    return write_snapshot(index_care.sample_flows(read_table(spark, tables, "trace_index"), threshold), fresh_folder(spark, "sample"))
+    sample = index_care.sample_flows(read_table(spark, tables, "trace_index"), threshold)
+    return write_snapshot(sample, output or fresh_folder(spark, "sample"))
+
+
+def _both_indexes(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+    enriched, raw = read_tables(spark, tables, "trace_index", "traces")
+    return {search.ENRICHED_INDEX: enriched, search.RAW_INDEX: raw}

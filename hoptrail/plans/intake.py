@@ -1,45 +1,53 @@
 """Queries that decode, split, encode and route the records of the trace topics."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hoptrail.analytics import reconciliation
 from hoptrail.jobs import backfill
 from hoptrail.model import PLACE
 from hoptrail.operators.messages import correlated
 from hoptrail.operators.traces import accepted, inspect_records, rejected
 from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.session import fresh_folder
-from hoptrail.sinks.routing import AGGREGATED_ROUTE, RAW_ROUTE, Route
+from hoptrail.sinks.routing import AGGREGATED_ROUTE, RAW_ROUTE
 from hoptrail.sinks.tables import write_snapshot
 from hoptrail.sinks.topic import read_versions, with_record
 from hoptrail.sources.tables import read_table
 
 
 def trace_decode(spark: SparkSession, tables: str) -> DataFrame:
-    """The well-formed traces in the JSON trace topic, typed and with their date parsed."""
+    """The well-formed traces in the JSON trace topic, typed and with their date parsed.
+
+    A record with a field of the wrong type is left out whole, and no record can fail the job.
+    """
     return accepted(inspect_records(read_table(spark, tables, "trace_log")))
 
 
-def trace_decode_bad_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Quarantine the records of the trace topic that hold no well-formed trace, each with its reason."""
-    return write_snapshot(rejected(inspect_records(read_table(spark, tables, "trace_log"))), fresh_folder(spark, "quarantine"))
+def trace_decode_bad_rows(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Quarantine the records of the trace topic that hold no well-formed trace, each with its reason.
+
+    They keep their text, so that they can be inspected, mended and replayed.
+    """
+    bad_records = rejected(inspect_records(read_table(spark, tables, "trace_log")))
+    return write_snapshot(bad_records, output or fresh_folder(spark, "quarantine"))
 
 
 def message_correlation(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The lookup from correlation id to place, taken from the messages' headers."""
+    """The lookup from correlation id to place, taken from the header that the rules name."""
     return correlated(read_table(spark, tables, "messages"), rules)
 
 
-def split_by_type(spark: SparkSession, tables: str) -> DataFrame:
-    """Write raw sends, acknowledgements and reads to a folder each."""
-    branches = backfill.split(read_table(spark, tables, "traces"), fresh_folder(spark, "split"))
+def split_by_type(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write raw sends, acknowledgements and reads to a folder each, for readers that want one kind only."""
+    branches = backfill.split(read_table(spark, tables, "traces"), output or fresh_folder(spark, "split"))
     return branches.select("seq", "branch", "trace_id", *PLACE, "correlation_id", "trace_date")
 
 
-def aggregated_topic_write(spark: SparkSession, tables: str) -> DataFrame:
+def aggregated_topic_write(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the stored documents as JSON records keyed by place, from which an index can be rebuilt."""
     records = with_record(read_table(spark, tables, "trace_index")).select("trace_id", "record_key", "record_value")
-    return write_snapshot(records, fresh_folder(spark, "replay"))
+    return write_snapshot(records, output or fresh_folder(spark, "replay"))
 
 
 def aggregated_topic_read(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,12 +55,21 @@ def aggregated_topic_read(spark: SparkSession, tables: str) -> DataFrame:
     return read_versions(read_table(spark, tables, "aggregated_log"))
 
 
-def route_by_topic(spark: SparkSession, tables: str, raw: Route = RAW_ROUTE, aggregated: Route = AGGREGATED_ROUTE) -> DataFrame:
-    """Write the records of both trace topics to the folders of their indexes, and tell which id each got."""
+def route_by_topic(
+    spark: SparkSession,
+    tables: str,
+    raw_pattern: str = RAW_ROUTE.pattern,
+    raw_replacement: str = RAW_ROUTE.replacement,
+    aggregated_pattern: str = AGGREGATED_ROUTE.pattern,
+    aggregated_replacement: str = AGGREGATED_ROUTE.replacement,
+    output: str | None = None,
+) -> DataFrame:
+    """Write the records of both trace topics to the folders of their indexes, and tell which id each got.
+
+    An index is named after its topic, with the name replaced if the topic's pattern matches all of it.
+    """
+    raw = replace(RAW_ROUTE, pattern=raw_pattern, replacement=raw_replacement)
+    aggregated = replace(AGGREGATED_ROUTE, pattern=aggregated_pattern, replacement=aggregated_replacement)
     topics = [(read_table(spark, tables, "trace_log"), raw), (read_table(spark, tables, "aggregated_log"), aggregated)]
-    return backfill.distribute(topics, fresh_folder(spark, "routed")).select("source_topic", "seq", "index_name", "document_id")
-
-
-def late_traces(spark: SparkSession, tables: str) -> DataFrame:
-    """The traces that arrived over five minutes behind stream time, marking those over a day behind."""
-    return reconciliation.late_arrivals(read_table(spark, tables, "traces"))
+    routed = backfill.distribute(topics, output or fresh_folder(spark, "routed"))
+    return routed.select("source_topic", "seq", "index_name", "document_id")

@@ -2,28 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoptrail.analytics import delivery, flows
+from hoptrail.analytics import delivery, flows, topics
+from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.sources.tables import read_table, read_tables
 
 
-def message_lifecycle(spark: SparkSession, tables: str) -> DataFrame:
+def message_lifecycle(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """When each message was sent, acknowledged and first read, and how many groups have committed it."""
-    return delivery.lifecycles(*read_tables(spark, tables, "traces", "messages")).drop("stored_at")
+    return delivery.lifecycles(*read_tables(spark, tables, "traces", "messages"), rules).drop("stored_at")
 
 
-def delivery_funnel(spark: SparkSession, tables: str) -> DataFrame:
+def delivery_funnel(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per topic and day, where tracing or delivery breaks off between being stored and being committed."""
-    return delivery.funnel(delivery.lifecycles(*read_tables(spark, tables, "traces", "messages")))
+    return delivery.funnel(delivery.lifecycles(*read_tables(spark, tables, "traces", "messages"), rules))
 
 
-def duplicate_messages(spark: SparkSession, tables: str) -> DataFrame:
+def failed_sends(spark: SparkSession, tables: str) -> DataFrame:
+    """The hours in which the broker refused sends of a producer, which enrichment drops without a sign."""
+    return delivery.hourly_failures(read_table(spark, tables, "traces"))
+
+
+def duplicate_messages(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The messages that a producer's retry stored more than once."""
-    return delivery.retry_duplicates(read_table(spark, tables, "messages"))
+    return topics.retry_duplicates(read_table(spark, tables, "messages"), rules)
 
 
 def partition_balance(spark: SparkSession, tables: str) -> DataFrame:
     """How unevenly each topic's messages spread over its partitions, and which key loads each one most."""
-    return delivery.partition_balance(read_table(spark, tables, "messages"))
+    return topics.partition_balance(read_table(spark, tables, "messages"))
+
+
+def scattered_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """The record keys that lie in several partitions of a topic, and whose order is therefore not guaranteed."""
+    return topics.scattered_keys(read_table(spark, tables, "messages"))
 
 
 def service_map(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,14 +47,14 @@ def flow_latency(spark: SparkSession, tables: str) -> DataFrame:
     return flows.end_to_end_latency(read_table(spark, tables, "traces"))
 
 
-def flow_paths(spark: SparkSession, tables: str) -> DataFrame:
+def flow_paths(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The routes that flows take through the topics, how common each is and how long it takes."""
-    return flows.routes(read_table(spark, tables, "messages"))
+    return flows.routes(read_table(spark, tables, "messages"), rules)
 
 
-def message_lineage(spark: SparkSession, tables: str) -> DataFrame:
+def message_lineage(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every message traced back, hop by hop, to the message that first caused it."""
-    return flows.lineage(*read_tables(spark, tables, "traces", "messages"))
+    return flows.lineage(*read_tables(spark, tables, "traces", "messages"), rules)
 
 
 def topic_reachability(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,6 +62,6 @@ def topic_reachability(spark: SparkSession, tables: str) -> DataFrame:
     return flows.reachability(read_table(spark, tables, "traces"))
 
 
-def correlation_stitching(spark: SparkSession, tables: str) -> DataFrame:
+def correlation_stitching(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Flows joined up again that broke apart because one record is known under several correlation ids."""
-    return flows.stitched_flows(*read_tables(spark, tables, "traces", "messages"))
+    return flows.stitched_flows(*read_tables(spark, tables, "traces", "messages"), rules)

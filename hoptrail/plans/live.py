@@ -5,110 +5,148 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoptrail.functions.time import MINUTE
 from hoptrail.jobs.enrichment import deployment, enrichment_service
 from hoptrail.jobs.indexing import archiving_service, indexing_service
 from hoptrail.operators.traces import accepted, inspect_records, well_formed
-from hoptrail.plans.enrichment import SEND_COLUMNS, matched_columns
+from hoptrail.plans.columns import SEND_COLUMNS, matched_columns
 from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.session import fresh_folder
 from hoptrail.sources.tables import read_table, stream_table, stream_tables
-from hoptrail.streaming import commits, consumers, dedup, latencies, partitions, sessions, windows
+from hoptrail.streaming import commits, consumers, dedup, hot_records, latencies, partitions, sessions, windows
 
 
-def _logged_traces(spark: SparkSession, tables: str) -> DataFrame:
-    return accepted(inspect_records(stream_table(spark, tables, "trace_log")))
+def trace_enrichment_job(
+    spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
+    """The main service: enrich the trace topic from the message topics, and publish all four kinds of trace.
 
+    The command line runs the same service for good, as the job ``enrich``.
+    """
+    records, messages = stream_tables(spark, tables, "trace_log", "messages")
+    return enrichment_service(records, messages, output or fresh_folder(spark, "enrich"), rules).drain()
 
-def trace_enrichment_job(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The main service: enrich the trace topic from the message topics, and publish all four kinds of trace."""
-    return enrichment_service(*stream_tables(spark, tables, "trace_log", "messages"), fresh_folder(spark, "enrich"), rules).drain()
 
-
-def trace_index_upsert(spark: SparkSession, tables: str) -> DataFrame:
+def trace_index_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The indexing service: apply the aggregated topic to a copy of the stored index, one document per trace id."""
     records, stored = stream_table(spark, tables, "aggregated_log"), read_table(spark, tables, "trace_index")
-    return indexing_service(records, fresh_folder(spark, "index"), stored).drain()
+    return indexing_service(records, output or fresh_folder(spark, "index"), stored).drain()
 
 
-def raw_trace_index(spark: SparkSession, tables: str) -> DataFrame:
+def raw_trace_index(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The archiving service: copy the trace topic into the raw index, one document per record."""
-    return archiving_service(stream_table(spark, tables, "trace_log"), fresh_folder(spark, "archive")).drain()
+    records = stream_table(spark, tables, "trace_log")
+    return archiving_service(records, output or fresh_folder(spark, "archive")).drain()
 
 
-def traces_to_index_job(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def traces_to_index_job(
+    spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
     """The whole deployment: from the trace topic and the messages, through enrichment, to the search index."""
-    streams, stored = stream_tables(spark, tables, "trace_log", "messages"), read_table(spark, tables, "trace_index")
-    return deployment(*streams, fresh_folder(spark, "deploy"), rules, stored=stored).drain()
+    records, messages = stream_tables(spark, tables, "trace_log", "messages")
+    stored = read_table(spark, tables, "trace_index")
+    return deployment(records, messages, output or fresh_folder(spark, "deploy"), rules, stored=stored).drain()
 
 
-def message_source(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def message_source(
+    spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
     """How far each partition of the subscribed topics has been read, and how many offsets never came."""
-    return partitions.read_progress(stream_table(spark, tables, "messages"), fresh_folder(spark, "partitions"), rules).drain()
+    messages = stream_table(spark, tables, "messages")
+    return partitions.read_progress(messages, output or fresh_folder(spark, "partitions"), rules).drain()
 
 
-def stream_enrich_send(spark: SparkSession, tables: str) -> DataFrame:
+def stream_enrich_send(
+    spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
     """Sends located continuously, as a table from which later stages can stream."""
-    pipeline = latencies.located_sends(*stream_tables(spark, tables, "traces", "messages"), fresh_folder(spark, "sends"))
+    traces, messages = stream_tables(spark, tables, "traces", "messages")
+    pipeline = latencies.located_sends(traces, messages, output or fresh_folder(spark, "sends"), rules)
     return pipeline.drain().select(*SEND_COLUMNS)
 
 
-def stream_enrich_ack(spark: SparkSession, tables: str) -> DataFrame:
+def stream_enrich_ack(
+    spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
     """Acknowledgement latency measured continuously, in whatever order send, message and acknowledgement come."""
-    pipeline = latencies.ack_latencies(*stream_tables(spark, tables, "traces", "messages"), fresh_folder(spark, "acks"))
+    traces, messages = stream_tables(spark, tables, "traces", "messages")
+    pipeline = latencies.ack_latencies(traces, messages, output or fresh_folder(spark, "acks"), rules)
     return matched_columns(pipeline.drain(), "send_seq", "client_id")
 
 
-def stream_enrich_consume(spark: SparkSession, tables: str) -> DataFrame:
+def stream_enrich_consume(
+    spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
     """One settled latency per read, measured continuously, even if its send comes after it or never."""
-    pipeline = latencies.settled_reads(*stream_tables(spark, tables, "traces", "messages"), fresh_folder(spark, "reads"))
+    traces, messages = stream_tables(spark, tables, "traces", "messages")
+    pipeline = latencies.settled_reads(traces, messages, output or fresh_folder(spark, "reads"), rules)
     return matched_columns(pipeline.drain(), "send_seq", "group_id")
 
 
-def stream_consume_early_results(spark: SparkSession, tables: str) -> DataFrame:
-    """Every publication of each read: ``early`` without a latency, ``complete`` at once, or a ``revision`` by a later send."""
-    pipeline = latencies.early_reads(*stream_tables(spark, tables, "traces", "messages"), fresh_folder(spark, "early-reads"))
-    kind = F.when(F.isnull("send_seq"), "early").when(F.col("send_seq") < F.col("seq"), "complete").otherwise("revision")
+def stream_consume_early_results(
+    spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
+    """Every read published without waiting for its send, and published again when the send comes.
+
+    A ``publication`` is ``early`` without a latency, ``complete`` at once, or a ``revision`` by a later send.
+    """
+    traces, messages = stream_tables(spark, tables, "traces", "messages")
+    pipeline = latencies.early_reads(traces, messages, output or fresh_folder(spark, "early-reads"), rules)
+    kind = F.expr("CASE WHEN send_seq IS NULL THEN 'early' WHEN send_seq < seq THEN 'complete' ELSE 'revision' END")
     return matched_columns(pipeline.drain(), "send_seq", "client_id", "group_id").withColumn("publication", kind)
 
 
-def stream_commit_with_expiry(spark: SparkSession, tables: str, expiry: timedelta = timedelta(minutes=30)) -> DataFrame:
+def stream_commit_with_expiry(
+    spark: SparkSession, tables: str, expiry: timedelta = 30 * MINUTE, output: str | None = None
+) -> DataFrame:
     """Commits matched continuously with reads, which are forgotten after ``expiry``; zero means never."""
-    pipeline = commits.matched_commits(stream_table(spark, tables, "traces"), fresh_folder(spark, "commits"), expiry)
+    traces = stream_table(spark, tables, "traces")
+    pipeline = commits.matched_commits(traces, output or fresh_folder(spark, "commits"), expiry)
     return matched_columns(pipeline.drain(), "consume_seq", "group_id")
 
 
-def stream_send_timeouts(spark: SparkSession, tables: str) -> DataFrame:
+def stream_send_timeouts(
+    spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
     """Alerts on the sends that never reached the broker or were never acknowledged."""
-    pipeline = latencies.send_alerts(*stream_tables(spark, tables, "traces", "messages"), fresh_folder(spark, "send-alerts"))
+    traces, messages = stream_tables(spark, tables, "traces", "messages")
+    pipeline = latencies.send_alerts(traces, messages, output or fresh_folder(spark, "send-alerts"), rules)
     return pipeline.drain().drop("due_ts")
 
 
-def stream_trace_dedup(spark: SparkSession, tables: str) -> DataFrame:
+def stream_trace_dedup(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The trace topic without redeliveries: of each id, the well-formed record that came first."""
-    first = dedup.clean_stream(_logged_traces(spark, tables), fresh_folder(spark, "dedup")).drain().drop("trace_ts")
-    return first.select("trace_id", *first.drop("trace_id").columns)
+    first = dedup.clean_stream(_logged_traces(spark, tables), output or fresh_folder(spark, "dedup")).drain()
+    return first.select("trace_id", *first.drop("trace_id", "trace_ts").columns)
 
 
-def stream_over_consumption(spark: SparkSession, tables: str) -> DataFrame:
+def stream_over_consumption(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """An alert for each time that a group read a record that it had read before."""
-    return consumers.reread_alerts(_logged_traces(spark, tables), fresh_folder(spark, "rereads")).drain()
+    return consumers.reread_alerts(_logged_traces(spark, tables), output or fresh_folder(spark, "rereads")).drain()
 
 
-def stream_consumer_positions(spark: SparkSession, tables: str) -> DataFrame:
+def stream_consumer_positions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Where each group is reading, and what it has committed, in every partition."""
-    return consumers.positions(_logged_traces(spark, tables), fresh_folder(spark, "positions")).drain()
+    return consumers.positions(_logged_traces(spark, tables), output or fresh_folder(spark, "positions")).drain()
 
 
-def stream_latency_windows(spark: SparkSession, tables: str) -> DataFrame:
+def stream_latency_windows(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Latency per type and topic in sliding 15-minute windows, corrected whenever a trace is revised."""
-    return windows.latency_windows(stream_table(spark, tables, "aggregated_log"), fresh_folder(spark, "windows")).drain()
+    records = stream_table(spark, tables, "aggregated_log")
+    return windows.latency_windows(records, output or fresh_folder(spark, "windows")).drain()
 
 
-def stream_client_sessions(spark: SparkSession, tables: str) -> DataFrame:
+def stream_client_sessions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each client's activity cut into sessions at pauses of over 30 minutes, to show restarts and silences."""
-    return sessions.client_sessions(well_formed(stream_table(spark, tables, "traces")), fresh_folder(spark, "sessions")).drain()
+    traces = well_formed(stream_table(spark, tables, "traces"))
+    return sessions.client_sessions(traces, output or fresh_folder(spark, "sessions")).drain()
 
 
-def hot_records_approx(spark: SparkSession, tables: str) -> DataFrame:
+def hot_records_approx(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Poison records: those with over a hundredth of their topic's reads, found with bounded state per topic."""
-    return consumers.hot_records(well_formed(stream_table(spark, tables, "traces")), fresh_folder(spark, "hot-records")).drain()
+    traces = well_formed(stream_table(spark, tables, "traces"))
+    return hot_records.hot_records(traces, output or fresh_folder(spark, "hot-records")).drain()
+
+
+def _logged_traces(spark: SparkSession, tables: str) -> DataFrame:
+    return accepted(inspect_records(stream_table(spark, tables, "trace_log")))

@@ -10,17 +10,21 @@ from hoptrail.sinks.tables import write_snapshot
 from hoptrail.sources.tables import read_table
 
 
-def latency_anomalies(spark: SparkSession, tables: str, cutoff: date = date(2025, 2, 10)) -> DataFrame:
+def latency_anomalies(
+    spark: SparkSession, tables: str, cutoff: date = date(2025, 2, 10), output: str | None = None
+) -> DataFrame:
     """Store each topic's and group's normal latency before ``cutoff``, and flag the later reads that are far slower."""
     index = read_table(spark, tables, "trace_index")
-    baselines = write_snapshot(models.latency_baselines(index, cutoff), fresh_folder(spark, "latency-baselines"))
+    baselines = write_snapshot(models.latency_baselines(index, cutoff), output or fresh_folder(spark, "baselines"))
     return models.score_anomalies(index, baselines, cutoff)
 
 
-def slow_consume_model(spark: SparkSession, tables: str, cutoff: date = date(2025, 2, 14)) -> DataFrame:
+def slow_consume_model(
+    spark: SparkSession, tables: str, cutoff: date = date(2025, 2, 14), output: str | None = None
+) -> DataFrame:
     """Train and save a model of the risk of missing the latency target before ``cutoff``, and score the later reads."""
     index = read_table(spark, tables, "trace_index")
-    model = write_snapshot(models.train_risk_model(index, cutoff), fresh_folder(spark, "risk-model"))
+    model = write_snapshot(models.train_risk_model(index, cutoff), output or fresh_folder(spark, "risk-model"))
     return models.score_risk(index, model, cutoff)
 
 

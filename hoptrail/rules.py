@@ -1,6 +1,6 @@
 """The rules by which traces and messages are matched."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 
@@ -30,6 +30,9 @@ class Rules:
     commit_expiry: timedelta | None = None
     lateness: timedelta | None = None
 
+    def for_all_topics(self) -> "Rules":
+        """The same rules for a report that looks at every topic, internal ones included."""
+        return replace(self, topic_pattern=".*", topic=None)
+
 
 DEFAULT_RULES = Rules()
-ALL_TOPICS = Rules(topic_pattern=".*")

@@ -1,8 +1,10 @@
-"""A job's settings: one file of ``key = value`` lines, laid over defaults."""
+"""A job's settings: defaults, overlaid by one file of ``key = value`` lines, overlaid by the environment."""
 
 import configparser
+import os
 import re
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,7 +13,10 @@ from hoptrail.sinks.routing import AGGREGATED_TOPIC, TRACE_TOPIC
 
 # A source that starts like this is read from Kafka; any other is a path.
 KAFKA = "kafka:"
+# The variable HOPTRAIL_OUTPUT_FOLDER sets the key output.folder, and so on.
+ENVIRONMENT_PREFIX = "HOPTRAIL_"
 
+_PASSED_ON = ("spark.", "kafka.", "query.")
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -34,9 +39,10 @@ class Settings:
         tables_folder: The folder of standard tables that a query reads.
         source_format: The format of sources that are paths.
         files_per_batch: The most files of a source in one micro-batch.
+        records_per_batch: The most records of a Kafka source in one micro-batch.
         trigger: The time between micro-batches. ``None`` processes what has arrived and exits.
         rules: From the keys named like the fields of ``Rules``.
-        options: The keys that start with ``spark.`` or ``kafka.``, passed on as they are.
+        options: The keys that start with ``spark.``, ``kafka.`` or ``query.``, passed on as they are.
     """
 
     job: str = "enrich"
@@ -49,24 +55,27 @@ class Settings:
     tables_folder: str | None = None
     source_format: str = "parquet"
     files_per_batch: int | None = None
+    records_per_batch: int | None = None
     trigger: timedelta | None = timedelta(seconds=30)
     rules: Rules = DEFAULT_RULES
     options: dict[str, str] = field(default_factory=dict)
 
     def options_for(self, system: str) -> dict[str, str]:
-        """The pass-through options of ``spark`` or ``kafka``."""
+        """The options that are passed on to ``spark``, ``kafka`` or the ``query``."""
         return {key: value for key, value in self.options.items() if key.startswith(f"{system}.")}
 
 
 def parse_duration(text: str) -> timedelta:
-    """A whole number and a unit, as in ``250ms``, ``30s``, ``5m``, ``2h`` or ``1d``."""
+    """A whole number and a unit, as in ``250ms``, ``30s``, ``5m``, ``2h`` or ``1d``. Zero needs no unit."""
+    if text == "0":
+        return timedelta()
     match = re.fullmatch(rf"(\d+)\s*({'|'.join(_UNITS)})", text)
     if not match:
         raise ValueError(f"{text!r} is not a duration such as 30s, 5m or 1d")
     return timedelta(**{_UNITS[match[2]]: int(match[1])})
 
 
-def _duration_or(word: str):
+def _duration_or(word: str) -> Callable[[str], timedelta | None]:
     return lambda text: None if text == word else parse_duration(text)
 
 
@@ -91,29 +100,45 @@ _SETTING_PARSERS = {
     "tables.folder": str,
     "source.format": str,
     "files.per.batch": int,
+    "records.per.batch": int,
     "trigger": _duration_or("once"),
 }
 
 
-def load_settings(path: str) -> Settings:
+def load_settings(path: str, environment: Mapping[str, str] = os.environ) -> Settings:
     """Read a configuration file. An unknown key is an error, since it is most likely a typing mistake."""
+    texts = _read_file(path) | _read_environment(environment)
+    options = {key: text for key, text in texts.items() if key.startswith(_PASSED_ON)}
+    if unknown := texts.keys() - {*options, *_RULE_PARSERS, *_SETTING_PARSERS}:
+        raise SettingsError(f"Unknown settings: {', '.join(sorted(unknown))}")
+    rules = Rules(**parse_values(texts, _RULE_PARSERS))
+    return Settings(**parse_values(texts, _SETTING_PARSERS), rules=rules, options=options)
+
+
+def parse_values(texts: Mapping[str, str], parsers: Mapping[str, Callable[[str], object]]) -> dict[str, object]:
+    """The values of those keys that have a parser, as keyword arguments."""
+    values = {}
+    for key in texts.keys() & parsers.keys():
+        try:
+            values[key.replace(".", "_")] = parsers[key](texts[key])
+        except ValueError as error:
+            raise SettingsError(f"Bad value for {key}: {error}") from error
+    return values
+
+
+def _read_file(path: str) -> dict[str, str]:
     parser = configparser.ConfigParser(delimiters="=", comment_prefixes=("#", "!"), interpolation=None)
     parser.optionxform = str
     try:
         parser.read_string("[job]\n" + Path(path).read_text(encoding="utf-8"), source=path)
     except (OSError, UnicodeError, configparser.Error) as error:
         raise SettingsError(f"Can't read the configuration file {path}: {error}") from error
+    return dict(parser["job"])
 
-    rules, settings, options = {}, {}, {}
-    for key, text in parser["job"].items():
-        if key.startswith(("spark.", "kafka.")):
-            options[key] = text
-            continue
-        values, parsers = (rules, _RULE_PARSERS) if key in _RULE_PARSERS else (settings, _SETTING_PARSERS)
-        if key not in parsers:
-            raise SettingsError(f"Unknown setting {key} in {path}")
-        try:
-            values[key.replace(".", "_")] = parsers[key](text)
-        except ValueError as error:
-            raise SettingsError(f"Bad value for {key} in {path}: {error}") from error
-    return Settings(**settings, rules=replace(DEFAULT_RULES, **rules), options=options)
+
+def _read_environment(environment: Mapping[str, str]) -> dict[str, str]:
+    return {
+        name.removeprefix(ENVIRONMENT_PREFIX).lower().replace("_", "."): text
+        for name, text in environment.items()
+        if name.startswith(ENVIRONMENT_PREFIX)
+    }

@@ -41,7 +41,8 @@ def index_name(topic: Column, pattern: str, replacement: str) -> Column:
 
 def route(records: DataFrame, rule: Route) -> DataFrame:
     """The documents in a topic's records, with ``index_name`` and ``document_id``."""
-    document_id = F.col("trace_id") if rule.by_trace_id else F.concat(F.lit(f"{rule.topic}+"), F.col("seq").cast("string"))
+    position = F.concat(F.lit(f"{rule.topic}+"), F.col("seq").cast("string"))
+    document_id = F.col("trace_id") if rule.by_trace_id else position
     return (
         decode(records)
         .where(F.col("decoded") & document_id.isNotNull())

@@ -5,61 +5,75 @@ nothing, and a replayed batch can read a table as it was before that batch. Noth
 published is ever removed; ``superseded`` tells a retention job which folders it may drop.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from hoptrail.functions.columns import padded
 from hoptrail.model import extended
-from hoptrail.operators.joins import join_nulls_equal, narrow_to
+from hoptrail.operators.joins import join_on, narrow_to
 from hoptrail.operators.ranking import last_per_key
 from hoptrail.sinks.folders import list_folders, publish_folder
 from hoptrail.sources.files import stream_files
 
+_BATCH, _SNAPSHOT, _CHANGES = "batch", "snapshot", "changes"
+# The number under which a keyed table stores the rows that it starts from.
+_SEED = -1
+
 
 class _Table:
+    """Folders named ``<kind>_<number>`` under one path, all with the same columns."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def _numbers(self, kind: str, before: int | None = None) -> list[int]:
-        numbers = sorted(int(name.removeprefix(f"{kind}_")) for name in list_folders(self.spark, self.path, f"{kind}_"))
+        names = list_folders(self.spark, self.path, f"{kind}_")
+        numbers = sorted(int(name.removeprefix(f"{kind}_")) for name in names)
         return [number for number in numbers if before is None or number < before]
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}_{number:010d}"
+    def _paths(self, kind: str, numbers: Iterable[int]) -> list[str]:
+        return [f"{self.path}/{_folder_name(kind, number)}" for number in numbers]
 
     def _publish(self, rows: DataFrame, kind: str, number: int, partition_by: Sequence[str] = ()) -> None:
-        parent, _, name = self._folder(kind, number).rpartition("/")
-        publish_folder(rows, parent, name, partition_by)
+        publish_folder(rows, self.path, _folder_name(kind, number), partition_by)
+
+    def _load(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return padded(self.spark.range(0).select(), schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
 
-    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders).select(*schema.fieldNames())
+def _folder_name(kind: str, number: int) -> str:
+    return f"{kind}_{number:010d}"
 
 
 class AppendTable(_Table):
     """A table that grows by one folder per batch, and can itself be read as a stream."""
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows of a batch."""
-        self._publish(rows.select(*self.schema.fieldNames()), "batch", batch)
+        """Add the rows of a batch, unless that batch is there already."""
+        self._publish(rows.select(*self.schema.fieldNames()), _BATCH, batch)
 
     def batches(self) -> list[int]:
         """The numbers of the batches that have been written."""
-        return self._numbers("batch")
+        return self._numbers(_BATCH)
 
-    def read(self, first: int = 0, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those from ``first`` up to but excluding ``before``."""
-        numbers = [number for number in self._numbers("batch", before) if number >= first]
-        return self._load([self._folder("batch", number) for number in numbers], self.schema)
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches before a given one."""
+        return self.read_batches(self._numbers(_BATCH, before))
+
+    def read_batches(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of the given batches."""
+        return self._load(self._paths(_BATCH, numbers), self.schema)
 
     def stream(self) -> DataFrame:
         """The table as a stream of whole batches, in the order in which they were written."""
-        return stream_files(self.spark, f"{self.path}/batch_*", self.schema)
+        return stream_files(self.spark, f"{self.path}/{_BATCH}_*", self.schema)
 
 
 class SnapshotTable(_Table):
@@ -67,16 +81,16 @@ class SnapshotTable(_Table):
 
     def replace(self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's content, as the given batch or else as the next one."""
-        number = max(self._numbers("snapshot"), default=-1) + 1 if batch is None else batch
-        self._publish(rows.select(*self.schema.fieldNames()), "snapshot", number, partition_by)
+        number = max(self._numbers(_SNAPSHOT), default=-1) + 1 if batch is None else batch
+        self._publish(rows.select(*self.schema.fieldNames()), _SNAPSHOT, number, partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current content, or the content before a batch."""
-        return self._load([self._folder("snapshot", n) for n in self._numbers("snapshot", before)[-1:]], self.schema)
+        return self._load(self._paths(_SNAPSHOT, self._numbers(_SNAPSHOT, before)[-1:]), self.schema)
 
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a replay of the last batch needs."""
-        return [self._folder("snapshot", number) for number in self._numbers("snapshot")[:-2]]
+        return self._paths(_SNAPSHOT, self._numbers(_SNAPSHOT)[:-2])
 
 
 class KeyedTable(_Table):
@@ -107,9 +121,8 @@ class KeyedTable(_Table):
 
     def seed(self, rows: DataFrame) -> None:
         """Start a new table from a copy of ``rows``, which any upsert overrides. Later calls do nothing."""
-        if not self._folders():
-            missing = {f.name: F.lit(None).cast(f.dataType) for f in self.schema if f.name not in rows.columns}
-            self._publish(self._stamped(rows.withColumns(missing), -1), "snapshot", -1)
+        if not self._live_paths():
+            self._publish(self._stamped(padded(rows, self.schema), _SEED), _SNAPSHOT, _SEED)
 
     def upsert(self, rows: DataFrame, batch: int, keep: Column | None = None) -> None:
         """Apply a batch, which without a ``version`` must name each key only once.
@@ -118,56 +131,62 @@ class KeyedTable(_Table):
         """
         if self.version:
             rows = last_per_key(rows, self.key, self.version)
-        self._publish(self._stamped(rows, batch), "changes", batch)
+        if not self._live_paths(before=batch):
+            rows = self._without_needless_hiding(rows)
+        self._publish(self._stamped(rows, batch), _CHANGES, batch)
         if (batch + 1) % self.compact_every == 0:
             self.compact(keep)
 
     def compact(self, keep: Column | None = None) -> None:
-        """Write the settled rows as a snapshot, which holds no outdated version."""
-        folders = self._folders()
-        if len(folders) > 1:
-            winners = self._winners(self._stored(folders), folders)
-            # With versions, a row that hides its key has to stay: a lower version may yet arrive.
-            kept = winners if self.version else winners.where(self.present)
-            self._publish(kept if keep is None else kept.where(keep), "snapshot", self._numbers("changes")[-1])
+        """Write the settled rows as a snapshot, which holds no outdated version and is read without a shuffle."""
+        paths = self._live_paths()
+        if len(paths) > 1:
+            kept = self._without_needless_hiding(self._winners(self._stored(paths), paths))
+            self._publish(kept if keep is None else kept.where(keep), _SNAPSHOT, self._numbers(_CHANGES)[-1])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows before a batch."""
-        folders = self._folders(before)
-        return self._winners(self._stored(folders), folders).where(self.present).drop("_batch")
+        paths = self._live_paths(before)
+        return self._winners(self._stored(paths), paths).where(self.present).drop("_batch")
 
     def lookup(self, wanted: DataFrame, on: Sequence[str], before: int) -> DataFrame:
         """The rows before a batch that agree with a ``wanted`` row in ``on``, which is part of the key.
 
-        The table is scanned, but only the rows that are asked for are shuffled.
+        The table is scanned, but as a rule only the rows that are asked for are shuffled.
         """
-        folders = self._folders(before)
-        if not folders:
+        paths = self._live_paths(before)
+        if not paths:
             return self._load([], self.schema)
-        found = self._winners(narrow_to(self._stored(folders), wanted, on), folders).where(self.present).drop("_batch")
-        return join_nulls_equal(found, wanted.select(*on).distinct(), on, "left_semi")
+        found = self._winners(narrow_to(self._stored(paths), wanted, on), paths).where(self.present).drop("_batch")
+        return join_on(found, wanted.select(*on).distinct(), on, "left_semi", nulls_equal=True)
 
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a replay of the last batch needs."""
-        base = max(self._numbers("snapshot", before=max(self._numbers("changes"), default=-1)), default=-1)
+        last_batch = max(self._numbers(_CHANGES), default=_SEED)
+        base = max(self._numbers(_SNAPSHOT, before=last_batch), default=_SEED)
         return [
-            *[self._folder("snapshot", number) for number in self._numbers("snapshot", before=base)],
-            *[self._folder("changes", number) for number in self._numbers("changes", before=base + 1)],
+            *self._paths(_SNAPSHOT, self._numbers(_SNAPSHOT, before=base)),
+            *self._paths(_CHANGES, self._numbers(_CHANGES, before=base + 1)),
         ]
 
-    def _folders(self, before: int | None = None) -> list[str]:
-        snapshot = self._numbers("snapshot", before)[-1:]
-        changes = [number for number in self._numbers("changes", before) if not snapshot or number > snapshot[0]]
-        return [*[self._folder("snapshot", n) for n in snapshot], *[self._folder("changes", n) for n in changes]]
+    def _live_paths(self, before: int | None = None) -> list[str]:
+        """The last snapshot and the changes since."""
+        snapshot = self._numbers(_SNAPSHOT, before)[-1:]
+        changes = [number for number in self._numbers(_CHANGES, before) if number > max(snapshot, default=_SEED)]
+        return [*self._paths(_SNAPSHOT, snapshot), *self._paths(_CHANGES, changes)]
 
     def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
         return rows.select(*self.schema.fieldNames(), F.lit(batch).cast("long").alias("_batch"))
 
-    def _stored(self, folders: Sequence[str]) -> DataFrame:
-        return self._load(folders, extended(self.schema, _batch=LongType()))
+    def _stored(self, paths: Sequence[str]) -> DataFrame:
+        return self._load(paths, extended(self.schema, _batch=LongType()))
+
+    def _winners(self, stored: DataFrame, paths: Sequence[str]) -> DataFrame:
+        return last_per_key(stored, self.key, [*self.version, "_batch"]) if len(paths) > 1 else stored
 
-    def _winners(self, stored: DataFrame, folders: Sequence[str]) -> DataFrame:
-        return last_per_key(stored, self.key, [*self.version, "_batch"]) if len(folders) > 1 else stored
+    def _without_needless_hiding(self, oldest: DataFrame) -> DataFrame:
+        """Rows with nothing older beneath them needn't hide their key, unless a lower version may yet arrive."""
+        return oldest if self.version else oldest.where(self.present)
 
 
 def write_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

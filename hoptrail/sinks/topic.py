@@ -30,14 +30,31 @@ def as_records(enriched: DataFrame) -> DataFrame:
     return stamped.select(*AGGREGATED_SCHEMA.fieldNames())
 
 
+def settled_traces(records: DataFrame) -> DataFrame:
+    """The traces in the enrichment service's records, less the early version of each read that was matched later."""
+    is_unmatched = F.isnull("pair_ts") & F.isnull("partner_seq")
+    matched_reports = records.where("pair_ts IS NOT NULL AND partner_seq IS NOT NULL").select("seq")
+    never_matched = records.where(is_unmatched).join(matched_reports, "seq", "left_anti")
+    return decode(records.where(~is_unmatched).unionByName(never_matched)).select("seq", *DOCUMENT_FIELDS)
+
+
 def send_to_kafka(records: DataFrame, topic: str, options: Mapping[str, str]) -> None:
     """Produce records to a Kafka topic, at least once and with a trace's better versions after its poorer ones."""
-    ordered = records.repartition("seq").sortWithinPartitions("seq", "pair_ts", "partner_seq")
-    ordered.selectExpr("record_key AS key", "record_value AS value").write.format("kafka").options(**options, topic=topic).save()
+    (
+        records.repartition("seq")
+        .sortWithinPartitions("seq", "pair_ts", "partner_seq")
+        .selectExpr("record_key AS key", "record_value AS value")
+        .write.format("kafka")
+        .options(**options, topic=topic)
+        .save()
+    )
 
 
 def read_versions(records: DataFrame) -> DataFrame:
-    """The traces in the topic's records, with the versions of each id numbered. Undecodable records are logged and skipped."""
+    """The traces in the topic's records, each with its ``version_no`` and whether it ``is_latest`` for its id.
+
+    Records that don't decode are logged and skipped.
+    """
     decoded = pin(decode(records).select("seq", "decoded", *DOCUMENT_FIELDS))
     skipped, first, last = decoded.where("NOT decoded").agg(F.count("*"), F.min("seq"), F.max("seq")).first()
     if skipped:

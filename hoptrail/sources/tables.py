@@ -25,9 +25,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str, declared: bool = True) -> list[DataFrame]:
-    """Several tables. Unless ``declared``, they come with the schemas of their files, for a job that checks them."""
-    return [read_table(spark, folder, name) if declared else spark.read.parquet(table_path(folder, name)) for name in names]
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several tables."""
+    return [read_table(spark, folder, name) for name in names]
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptrail.functions.time import micros
+from hoptrail.functions.time import interval
 from hoptrail.model import COMMIT, CONSUME, GROUP_PLACE
-from hoptrail.operators.enrich import ENRICHED_SCHEMA, match_commits
+from hoptrail.operators.enrich import ENRICHED_SCHEMA, enriched_commits, with_confirmed_read
 from hoptrail.operators.joins import union_all
-from hoptrail.operators.ordered import running, so_far
-from hoptrail.operators.traces import is_type, well_formed
+from hoptrail.operators.ranking import last_per_key
+from hoptrail.operators.stream_time import stream_time_at
+from hoptrail.operators.traces import dated, is_type, well_formed
 from hoptrail.session import pin
 from hoptrail.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from hoptrail.streaming.runtime import Pipeline, Stage
@@ -19,23 +20,27 @@ _WAITING_SCHEMA = (
     "topic string, partition_no int, record_offset bigint, group_id string, seq bigint, record_ts timestamp,"
     " trace_id string, trace_type string, correlation_id string, trace_ts timestamp, waiting boolean"
 )
-_READ_FIELDS = ["seq", "record_ts", "trace_id", "trace_type", "correlation_id", "trace_ts"]
 
 
 class CommitMatcher:
     """Remembers, for each place and group, the read that still waits for its commit.
 
     The reads are kept in a table rather than in a stateful function, which would have to take all
-    the reads of a poison record through one task. Time for the ``expiry`` is stream time, the greatest
-    ``record_ts`` so far, so the outcome is the same for a replay as it was live.
+    the reads of a poison record through one task. A read is forgotten once stream time is more than
+    ``expiry`` ahead of it; with no expiry, or one of zero, it waits for ever.
     """
 
     def __init__(self, spark: SparkSession, folder: str, expiry: timedelta | None = None, compact_every: int = 10):
-        self.expiry = expiry or None
+        self._expiry = expiry
+        self._clock = SnapshotTable(spark, f"{folder}/stream_time", "micros bigint")
         self.waiting = KeyedTable(
-            spark, f"{folder}/waiting_reads", _WAITING_SCHEMA, GROUP_PLACE, present=F.col("waiting"), compact_every=compact_every
+            spark,
+            f"{folder}/waiting_reads",
+            _WAITING_SCHEMA,
+            GROUP_PLACE,
+            present=F.col("waiting"),
+            compact_every=compact_every,
         )
-        self.clock = SnapshotTable(spark, f"{folder}/stream_time", "micros bigint")
 
     def match(self, traces: DataFrame, batch: int) -> DataFrame:
         """The enriched commits of a batch of traces, all of which arrived after those of the batch before.
@@ -43,31 +48,26 @@ class CommitMatcher:
         ``traces`` is read several times.
         """
         arrived = well_formed(traces, CONSUME, COMMIT)
-        remembered = pin(self.waiting.lookup(arrived, GROUP_PLACE, before=batch))
+        remembered = pin(self.waiting.lookup(arrived.where(is_type(COMMIT)), GROUP_PLACE, before=batch))
+        commits = with_confirmed_read(union_all(arrived, remembered))
+
         is_fresh = F.lit(True)
-        if self.expiry:
-            traces, is_fresh = self._keep_time(traces, batch)
-
-        latest = (
-            union_all(remembered, arrived)
-            .groupBy(*GROUP_PLACE)
-            .agg(F.max(F.struct(*_READ_FIELDS)).alias("latest"), F.bool_or("waiting").alias("was_waiting"))
-            .select(*GROUP_PLACE, "latest.*", "was_waiting")
-            .withColumn("waiting", is_type(CONSUME) & is_fresh)
-        )
-        self.waiting.upsert(latest.where("waiting OR was_waiting"), batch, keep=is_fresh)
-        return match_commits(union_all(remembered, well_formed(traces, CONSUME, COMMIT)), self.expiry)
+        if self._expiry:
+            start, end = self._advance_clock(traces, batch)
+            is_fresh = F.col("record_ts") >= end - interval(self._expiry)
+            was_fresh = F.col("read.record_ts") >= F.greatest("stream_time", start) - interval(self._expiry)
+            commits = stream_time_at(commits, traces).withColumn("read", F.when(was_fresh, F.col("read")))
 
-    def _keep_time(self, traces: DataFrame, batch: int) -> tuple[DataFrame, Column]:
-        """Give the traces their ``stream_time``, and tell which reads are still fresh at the end of the batch."""
-        (start,) = self.clock.read(before=batch).first() or (None,)
-        started = F.lit(start).cast("long")
-        self.clock.replace(traces.agg(F.greatest(F.max(F.unix_micros("record_ts")), started).alias("micros")), batch)
-        (end,) = self.clock.read(before=batch + 1).first()
+        latest = last_per_key(arrived, GROUP_PLACE, ["seq"])
+        self.waiting.upsert(latest.withColumn("waiting", is_type(CONSUME) & is_fresh), batch, keep=is_fresh)
+        return enriched_commits(commits)
 
-        timed = running(traces, [], ["seq"], stream_time=so_far(F.max, "record_ts"))
-        is_fresh = F.unix_micros("record_ts") >= F.lit(end).cast("long") - micros(self.expiry)
-        return timed.withColumn("stream_time", F.greatest("stream_time", F.timestamp_micros(started))), is_fresh
+    def _advance_clock(self, traces: DataFrame, batch: int) -> tuple[Column, Column]:
+        """Record stream time at the end of a batch, and return that at its start and its end."""
+        (start,) = self._clock.read(before=batch).first() or (None,)
+        (end,) = traces.agg(F.greatest(F.max(F.unix_micros("record_ts")), _long(start))).first()
+        self._clock.replace(traces.sparkSession.range(1, numPartitions=1).withColumn("micros", _long(end)), batch)
+        return F.timestamp_micros(_long(start)), F.timestamp_micros(_long(end))
 
 
 def matched_commits(traces: DataFrame, folder: str, expiry: timedelta | None) -> Pipeline:
@@ -78,4 +78,8 @@ def matched_commits(traces: DataFrame, folder: str, expiry: timedelta | None) ->
     def handle(rows: DataFrame, batch: int) -> None:
         table.append(matcher.match(pin(rows), batch), batch)
 
-    return Pipeline(folder, [Stage("commits", traces, handle)], table.read)
+    return Pipeline(folder, [Stage("commits", dated(traces), handle)], table.read)
+
+
+def _long(value: int | None) -> Column:
+    return F.lit(value).cast("long")

@@ -1,27 +1,24 @@
 """Live views of what consumers do. Each takes a stream of well-formed traces."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptrail.analytics.consumers import latest_position, offsets_behind
 from hoptrail.functions.time import millis_between
-from hoptrail.model import COMMIT, CONSUME, GROUP_PARTITION, GROUP_PLACE, PLACE
+from hoptrail.model import COMMIT, CONSUME, GROUP_PARTITION, GROUP_PLACE
 from hoptrail.operators.joins import union_all
-from hoptrail.operators.ordered import running, so_far
-from hoptrail.operators.ranking import top_per_key
+from hoptrail.operators.ordered import overall, running, so_far
 from hoptrail.operators.traces import has_place, is_type
 from hoptrail.session import pin
-from hoptrail.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from hoptrail.sinks.tables import AppendTable, KeyedTable
 from hoptrail.streaming.dedup import first_delivery_stage
 from hoptrail.streaming.runtime import Pipeline, Stage
 
-_PLACE_SCHEMA = "topic string, partition_no int, record_offset bigint"
-_COUNT_SCHEMA = f"{_PLACE_SCHEMA}, group_id string, reads bigint, first struct<seq:bigint,trace_id:string,trace_ts:timestamp>"
-_ALERT_SCHEMA = (
-    f"trace_id string, {_PLACE_SCHEMA}, group_id string, client_id string, read_no bigint,"
-    " first_trace_id string, since_first_ms bigint"
+_READ_COLUMNS = (
+    "trace_id string, topic string, partition_no int, record_offset bigint, group_id string, client_id string"
 )
-_SUMMARY_SCHEMA = "topic string, reads bigint, counters array<struct<partition_no:int,record_offset:bigint,reads:bigint>>"
+_READ_SCHEMA = f"{_READ_COLUMNS}, seq bigint, trace_ts timestamp"
+_ALERT_SCHEMA = f"{_READ_COLUMNS}, read_no bigint, first_trace_id string, since_first_ms bigint"
 
 
 def positions(traces: DataFrame, folder: str) -> Pipeline:
@@ -44,62 +41,49 @@ def positions(traces: DataFrame, folder: str) -> Pipeline:
 
 
 def reread_alerts(traces: DataFrame, folder: str) -> Pipeline:
-    """Append an alert to a table whenever a group reads a record that it has read before."""
-    counts = KeyedTable(traces.sparkSession, f"{folder}/read_counts", _COUNT_SCHEMA, GROUP_PLACE)
-    alerts = AppendTable(traces.sparkSession, f"{folder}/alerts", _ALERT_SCHEMA)
-
-    def handle(fresh: DataFrame, batch: int) -> None:
-        reads = pin(fresh.where(is_type(CONSUME) & has_place()))
-        # All earlier reads of a record enter as one row without a seq, which sorts before the new ones.
-        rows = pin(
-            union_all(
-                counts.lookup(reads, GROUP_PLACE, before=batch),
-                reads.withColumns({"reads": F.lit(1), "first": F.struct("seq", "trace_id", "trace_ts")}),
-            )
-        )
-        numbered = running(rows, GROUP_PLACE, ["seq"], read_no=so_far(F.sum, "reads"), original=so_far(F.min, "first"))
-        repeats = numbered.where("seq IS NOT NULL AND read_no > 1").withColumns(
-            {"first_trace_id": F.col("original.trace_id"), "since_first_ms": millis_between("original.trace_ts", "trace_ts")}
-        )
-        alerts.append(repeats, batch)
-        counts.upsert(rows.groupBy(*GROUP_PLACE).agg(F.sum("reads").alias("reads"), F.min("first").alias("first")), batch)
-
-    needed = traces.select("trace_id", "seq", "trace_type", *GROUP_PLACE, "client_id", "trace_ts")
-    return Pipeline(folder, [first_delivery_stage("rereads", needed, handle)], alerts.read)
+    """Append an alert to a table whenever a group reads a record that it has read before.
 
+    A first stage removes redeliveries. The second keeps, as Spark's state, how often each group has
+    read each record and when it first did, and numbers the reads of a batch from that count.
+    """
+    reads = AppendTable(traces.sparkSession, f"{folder}/reads", _READ_SCHEMA)
+    alerts = AppendTable(traces.sparkSession, f"{folder}/alerts", _ALERT_SCHEMA)
 
-def hot_records(traces: DataFrame, folder: str, share: float = 0.01) -> Pipeline:
-    """Find the records that take more than ``share`` of their topic's reads, with a fixed number of counters per topic.
+    def keep_reads(fresh: DataFrame, batch: int) -> None:
+        reads.append(fresh.where(is_type(CONSUME) & has_place()), batch)
 
-    The counters are a Misra-Gries summary, merged with each batch as in Agarwal et al., "Mergeable
-    Summaries" (2012). A count is never too high, and too low by less than a quarter of ``share`` of the reads.
-    """
-    size = round(4 / share)
-    summaries = SnapshotTable(traces.sparkSession, f"{folder}/summaries", _SUMMARY_SCHEMA)
+    def raise_alerts(rows: DataFrame, batch: int) -> None:
+        alerts.append(_repeats(pin(rows)), batch)
 
-    def handle(reads: DataFrame, batch: int) -> None:
-        previous = summaries.read(before=batch)
-        counted = pin(reads.groupBy(*PLACE).agg(F.count("*").alias("reads")))
-        merged = union_all(counted, previous.select("topic", F.inline("counters"))).groupBy(*PLACE).agg(F.sum("reads").alias("reads"))
-        top = top_per_key(merged, ["topic"], [F.desc("reads"), *PLACE[1:]], size + 1, "rank")
-        # Every counter gives up as much as the first one that no longer fits.
-        surplus = F.max(F.when(F.col("rank") > size, F.col("reads")).otherwise(0)).over(Window.partitionBy("topic"))
-        kept = top.withColumn("reads", F.col("reads") - surplus).where("reads > 0")
-        summary = (
-            union_all(
-                previous.select("topic", "reads"),
-                counted.select("topic", "reads"),
-                kept.select("topic", F.struct(*PLACE[1:], "reads").alias("counter")),
-            )
-            .groupBy("topic")
-            .agg(F.sum("reads").alias("reads"), F.collect_list("counter").alias("counters"))
-        )
-        summaries.replace(summary, batch)
+    arrived = reads.stream()
+    totals = (
+        arrived.groupBy(*GROUP_PLACE)
+        .agg(F.count("*").alias("reads"), F.min(F.struct("seq", "trace_id", "trace_ts")).alias("first"))
+        .where("reads > 1")
+    )
+    needed = traces.select("trace_type", *reads.schema.fieldNames())
+    stages = [
+        first_delivery_stage("reads", needed, keep_reads),
+        Stage("alerts", union_all(arrived, totals), raise_alerts, output_mode="update"),
+    ]
+    return Pipeline(folder, stages, alerts.read)
 
-    def result() -> DataFrame:
-        counters = summaries.read().select("topic", F.col("reads").alias("topic_consumes"), F.inline("counters"))
-        could_be_hot = F.col("reads") + F.col("topic_consumes") / (size + 1) > share * F.col("topic_consumes")
-        return counters.where(could_be_hot).selectExpr(*PLACE, "reads AS consumes", "topic_consumes")
 
-    reads = traces.where(is_type(CONSUME) & has_place()).select(*PLACE)
-    return Pipeline(folder, [Stage("hot_records", reads, handle)], result)
+def _repeats(rows: DataFrame) -> DataFrame:
+    """The reads of a batch that aren't their record's first. Among them, without a seq, are the totals after it."""
+    is_read = F.isnotnull("seq").cast("int")
+    numbered = running(
+        rows,
+        GROUP_PLACE,
+        ["seq"],
+        total=so_far(F.max, "reads"),
+        original=so_far(F.max, "first"),
+        in_batch=overall(F.sum, is_read),
+        position=so_far(F.sum, is_read),
+    )
+    alert = {
+        "read_no": F.col("total") - F.col("in_batch") + F.col("position"),
+        "first_trace_id": F.col("original.trace_id"),
+        "since_first_ms": millis_between("original.trace_ts", "trace_ts"),
+    }
+    return numbered.withColumns(alert).where("seq IS NOT NULL AND read_no > 1")

@@ -1,25 +1,40 @@
-"""The stream-stream joins of enrichment.
+"""The two stream-stream joins of enrichment: sends with messages, and reports with the resulting pairs.
 
 Pairs are written to a table by a stage of their own. Later stages stream from that table, so the
 join of sends and messages keeps its state once, and the time of a pair can carry a watermark.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from hoptrail.functions.time import HOUR, interval, period_no, period_start
-from hoptrail.model import CONSUME, PLACE
-from hoptrail.operators.enrich import PAIR_SCHEMA, enriched_reports, pair_sends, report_is_near, send_of_pair
+from pyspark.sql.types import LongType, StringType
+
+from hoptrail.functions.time import HOUR, interval, period_start
+from hoptrail.model import ACK, CONSUME, DATED_TRACE_SCHEMA, PLACE, extended
+from hoptrail.operators.enrich import (
+    PAIR_SCHEMA,
+    enriched_reports,
+    pair_sends,
+    report_is_near,
+    send_of_pair,
+    without_latency,
+)
+from hoptrail.operators.hot_keys import lane_counts, with_lane_count
+from hoptrail.operators.joins import lookup_join, union_all
 from hoptrail.operators.messages import envelopes
 from hoptrail.operators.traces import has_place, is_type
 from hoptrail.rules import Rules
+from hoptrail.session import pin
 from hoptrail.sinks.tables import AppendTable
-from hoptrail.streaming.runtime import Stage, with_lateness
+from hoptrail.streaming.runtime import Stage, side, side_by_side, with_lateness
 
-# The reports of one place and hour are spread over this many keys of the join's state.
-LANES = 256
+# The roles of the rows in a matcher's table. A direct trace enters the join and a parked one doesn't; a
+# ticket enters it for the parked reports of one place, type and hour; a receipt says that a batch is there.
+_DIRECT, _PARKED, _TICKET, _RECEIPT = "direct", "parked", "ticket", "receipt"
+_ADMITTED_SCHEMA = extended(DATED_TRACE_SCHEMA, role=StringType(), admitted_in=LongType())
 
 
 def pairing(traces: DataFrame, messages: DataFrame, folder: str, rules: Rules) -> tuple[Stage, AppendTable]:
@@ -34,49 +49,102 @@ def pairing(traces: DataFrame, messages: DataFrame, folder: str, rules: Rules) -
     return Stage("pairs", pairs, table.append), table
 
 
-def matched_reports(reports: DataFrame, pairs: DataFrame, rules: Rules, reach: timedelta) -> DataFrame:
-    """Enrich a stream of well-formed ACKs and CONSUMEs, once per matching pair, whichever of the two comes first.
-
-    A join on the place alone would send every read of a poison record to one task. So reports are
-    dealt into lanes, and a first join hands a pair to just those lanes that are in use at its place.
-    That join sees one row per lane and hour, and copies a pair no more often than it is needed.
+@dataclass(frozen=True)
+class MatchBatch:
+    """What is new in one micro-batch of a ``ReportMatcher``. Each frame may be read several times.
 
-    ``reach`` is the longest time limit that applies to these reports.
+    Attributes:
+        traces: The traces that have arrived.
+        pairs: The pairs that have been formed.
+        reports: The enriched ACKs and CONSUMEs of every match in which the report or the pair is new.
     """
-    lane = F.struct(period_no("record_ts", HOUR).alias("hour"), F.pmod(F.xxhash64("seq"), F.lit(LANES)).alias("number"))
-    dealt = reports.where(has_place()).withColumn("lane", lane)
-    in_use = dealt.select(*PLACE, "lane", period_start("record_ts", HOUR).alias("lane_start"))
-
-    lane_start = F.col("lane_start")
-    offers = (
-        with_lateness(in_use, "lane_start", rules.lateness, HOUR)
-        .dropDuplicates()
-        .join(with_lateness(pairs.select(*PLACE, "pair_ts", send_of_pair()), "pair_ts", rules.lateness, rules.send_limit), PLACE)
-        .where(F.col("pair_ts").between(lane_start - interval(reach), lane_start + interval(reach + HOUR)))
-        .drop("pair_ts")
-    )
-    # The ranges on the two event times add nothing to the result; they tell Spark when state can go.
-    joined = (
-        with_lateness(dealt, "record_ts", rules.lateness)
-        .join(offers, [*PLACE, "lane"])
-        .where(F.col("record_ts").between(lane_start, lane_start + interval(HOUR)) & report_is_near(rules))
-    )
-    return enriched_reports(joined)
-
 
-def plain_reads(traces: DataFrame) -> DataFrame:
-    """Well-formed CONSUMEs as enriched traces without a latency, which is what stands until a pair matches."""
-    no_send = F.lit(None).cast("struct<seq:bigint,correlation_id:string,trace_ts:timestamp,pair_us:bigint>")
-    return enriched_reports(traces.where(is_type(CONSUME)).withColumn("send", no_send))
+    traces: DataFrame
+    pairs: DataFrame
+    reports: DataFrame
 
 
-def without_plain_reads(enriched: DataFrame, matched: DataFrame) -> DataFrame:
-    """Take out of ``enriched`` the plain version of every read that is also among the ``matched`` rows."""
-    is_plain = is_type(CONSUME) & F.isnull("partner_seq")
-    matches = matched.where(is_type(CONSUME) & F.isnotnull("partner_seq")).select("seq")
-    return enriched.where(~is_plain).unionByName(enriched.where(is_plain).join(matches, "seq", "left_anti"))
+class ReportMatcher:
+    """Matches a stream of ACKs and CONSUMEs with the pairs at their place, whichever of the two comes first.
 
+    Spark's join sends all rows of a key to one task and one state store, and a poison record may have a
+    third of all reads. So traces are first admitted to a table, where the reports of hot places stay
+    *parked*. Only a *ticket* for them enters the join. When a ticket meets a pair, its reports are fetched
+    from the table and matched by a batch join, in as many tasks as they need.
+    """
 
-def worth_publishing(batch: DataFrame) -> DataFrame:
-    """A batch of enriched traces without the plain versions of reads whose send had come before them."""
-    return without_plain_reads(batch, batch.where("partner_seq < seq"))
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules):
+        self._rules = rules
+        self._table = AppendTable(spark, f"{folder}/traces", _ADMITTED_SCHEMA)
+
+    def admit(self, traces: DataFrame, batch: int) -> None:
+        """Take in a batch of well-formed traces, which is read three times."""
+        is_report = is_type(ACK, CONSUME) & has_place()
+        counted = with_lane_count(traces, lane_counts(traces.where(is_report), PLACE, by=["seq"]), PLACE)
+        is_parked = is_report & (F.col("_lanes") > 1)
+        hour = period_start("record_ts", HOUR).alias("record_ts")
+        rows = union_all(
+            counted.withColumn("role", F.when(is_parked, _PARKED).otherwise(_DIRECT)),
+            counted.where(is_parked).select("trace_type", *PLACE, hour, F.lit(_TICKET).alias("role")).distinct(),
+            traces.sparkSession.range(1, numPartitions=1).select(F.lit(_RECEIPT).alias("role")),
+        )
+        self._table.append(rows.withColumn("admitted_in", F.lit(batch).cast("long")), batch)
+
+    def admitted(self) -> DataFrame:
+        """The admitted traces as a stream."""
+        return _traces_among(self._table.stream())
+
+    def stage(
+        self, name: str, pairs: AppendTable, reach: timedelta, handle: Callable[[MatchBatch, int], None]
+    ) -> Stage:
+        """The stage that joins the admitted reports with ``pairs``. ``reach`` is the longest limit that applies."""
+        admitted, formed = self._table.stream(), pairs.stream()
+        receipts = admitted.where(F.col("role") == _RECEIPT).select("role", "admitted_in")
+        joined = union_all(self._join(admitted, formed, reach), receipts)
+
+        def unpack(rows: DataFrame, batch: int) -> None:
+            rows = pin(rows)
+            traces, reports = self._resolve(side(rows, "joined"))
+            handle(MatchBatch(traces, side(rows, "pairs"), reports), batch)
+
+        return Stage(name, side_by_side(joined=joined, pairs=formed), unpack)
+
+    def _join(self, admitted: DataFrame, pairs: DataFrame, reach: timedelta) -> DataFrame:
+        """Direct reports and tickets, each with every ``send`` that is, or may be, near enough."""
+        lateness, at = self._rules.lateness, F.col("record_ts")
+        entrants = admitted.where(is_type(ACK, CONSUME) & F.col("role").isin(_DIRECT, _TICKET))
+        sends = pairs.select(*PLACE, "pair_ts", send_of_pair())
+        return (
+            with_lateness(entrants, "record_ts", lateness, margin=HOUR)
+            .join(with_lateness(sends, "pair_ts", lateness, margin=self._rules.send_limit), PLACE)
+            .where(F.col("pair_ts").between(at - interval(reach), at + interval(reach + HOUR)))
+            .drop("pair_ts")
+        )
+
+    def _resolve(self, joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The traces that a batch's receipts announce, and the enriched reports of its matches."""
+        role = F.col("role")
+        # At most two rows for each batch that has been admitted.
+        named = joined.where(role != _DIRECT).select("role", "admitted_in").distinct().collect()
+
+        def batches_named_by(kind: str) -> DataFrame:
+            return self._table.read_batches(row.admitted_in for row in named if row.role == kind)
+
+        candidates = joined.where(role == _DIRECT)
+        if any(row.role == _TICKET for row in named):
+            keys = [*PLACE, "trace_type", "admitted_in", "hour"]
+            hour = period_start("record_ts", HOUR)
+            tickets = pin(joined.where(role == _TICKET).withColumn("hour", hour).select(*keys, "send"))
+            parked = batches_named_by(_TICKET).where(role == _PARKED).withColumn("hour", hour)
+            candidates = union_all(candidates, lookup_join(parked, tickets, keys, "inner", by=["seq"]))
+        reports = enriched_reports(candidates.where(report_is_near(self._rules)))
+        return _traces_among(batches_named_by(_RECEIPT)), reports
+
+
+def unmatched_reads(traces: DataFrame, reports: DataFrame) -> DataFrame:
+    """The CONSUMEs among ``traces`` that aren't among the enriched ``reports``, as traces without a latency."""
+    return without_latency(traces.where(is_type(CONSUME)).join(reports.select("seq"), "seq", "left_anti"))
+
+
+def _traces_among(admitted: DataFrame) -> DataFrame:
+    return admitted.where(F.col("role").isin(_DIRECT, _PARKED)).select(*DATED_TRACE_SCHEMA.fieldNames())

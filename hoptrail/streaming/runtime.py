@@ -2,28 +2,36 @@
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hoptrail.session import is_local
+from hoptrail.functions.time import MILLISECOND
+from hoptrail.operators.joins import union_all
+from hoptrail.session import is_local, overridden
 
 log = logging.getLogger(__name__)
 
+# Takes the rows and the number of a micro-batch.
+BatchHandler = Callable[[DataFrame, int], None]
+
 _POLL_SECONDS = 1
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
-# Used where the session doesn't say otherwise: state lives on the executors' disks rather than in
-# their heaps, each join keeps one store per partition, and a batch uploads only what it changed.
+# Used unless the session names a state store of its own: state lives on the executors' disks rather than
+# in their heaps, a batch uploads only what it changed, and no write is preceded by a read just to count rows.
 STATE_DEFAULTS = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
+    COUNT_STATE_ROWS: "false",
 }
 
 
@@ -31,13 +39,12 @@ STATE_DEFAULTS = {
 class Stage:
     """A stream, and what to do with each of its micro-batches.
 
-    ``handle`` gets the rows and the number of the batch. After a failure it gets the same batch
-    again, and must then leave things as one call would have.
+    After a failure ``handle`` gets the same batch again, and must then leave things as one call would have.
     """
 
     name: str
     rows: DataFrame
-    handle: Callable[[DataFrame, int], None]
+    handle: BatchHandler
     output_mode: str = "append"
 
 
@@ -62,7 +69,7 @@ class Pipeline:
         for stage in self.stages:
             if stop.is_set():
                 return
-            query = self._start(stage, availableNow=True)
+            query = self.start(stage, availableNow=True)
             try:
                 while not (query.awaitTermination(_POLL_SECONDS) or stop.is_set()):
                     continue
@@ -74,45 +81,62 @@ class Pipeline:
         with ExitStack() as running:
             queries = []
             for stage in self.stages:
-                queries.append(self._start(stage, processingTime=f"{every // timedelta(milliseconds=1)} milliseconds"))
+                queries.append(self.start(stage, processingTime=_in_words(every)))
                 running.callback(queries[-1].stop)
             while not stop.wait(_POLL_SECONDS):
                 for query in queries:
                     if not query.isActive:
-                        raise query.exception() or RuntimeError(f"Stream {query.id} was stopped from outside")
+                        raise query.exception() or RuntimeError(f"Stream {query.name} was stopped from outside")
             log.info("Stopping %d streams", len(queries))
 
-    def _start(self, stage: Stage, **trigger) -> StreamingQuery:
+    def start(self, stage: Stage, **trigger: bool | str) -> StreamingQuery:
+        """Start one stage from its checkpoint, with the arguments of Spark's ``trigger``."""
+        spark = stage.rows.sparkSession
+        adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+
+        def handle(rows: DataFrame, batch: int) -> None:
+            # Spark turns adaptive execution off for a stream with state. Its part of the plan is fixed by
+            # now, and the handler's own joins and aggregates need their partitions sized and skew handled.
+            with overridden(rows.sparkSession, adaptive):
+                stage.handle(rows, batch)
+
         log.info("Starting stage %s", stage.name)
-        with _state_defaults(stage.rows.sparkSession):
+        # A stream copies the session's settings when it starts, so they are changed only for that moment.
+        with overridden(spark, _missing_stream_settings(spark)):
             return (
-                stage.rows.writeStream.outputMode(stage.output_mode)
+                stage.rows.writeStream.queryName(f"{stage.name} of {self.folder}")
+                .outputMode(stage.output_mode)
                 .option("checkpointLocation", f"{self.folder}/checkpoints/{stage.name}")
-                .foreachBatch(stage.handle)
+                .foreachBatch(handle)
                 .trigger(**trigger)
                 .start()
             )
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they are changed only for that moment."""
+def with_lateness(
+    rows: DataFrame, column: str, lateness: timedelta | None, margin: timedelta = timedelta()
+) -> DataFrame:
+    """Declare the watermark that lets Spark evict state. Without a ``lateness`` no row is too late."""
+    return rows if lateness is None else rows.withWatermark(column, _in_words(lateness + margin))
+
+
+def side_by_side(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that a stage gets a batch of each at the same time."""
+    return union_all(*[rows.select(F.struct("*").alias(name)) for name, rows in streams.items()])
+
+
+def side(rows: DataFrame, name: str) -> DataFrame:
+    """The rows that one of the streams given to ``side_by_side`` contributed to a batch."""
+    return rows.where(F.isnotnull(name)).select(f"{name}.*")
+
+
+def _missing_stream_settings(spark: SparkSession) -> dict[str, str]:
     defaults = dict(STATE_DEFAULTS) if spark.conf.get(_PROVIDER, None) is None else {}
     if is_local(spark):
         # Every partition opens its own state stores, and Spark's default of 200 would swamp one machine.
         defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def with_lateness(rows: DataFrame, column: str, lateness: timedelta | None, margin: timedelta = timedelta()) -> DataFrame:
-    """Declare the watermark that lets Spark evict state. Without a ``lateness`` there is none, and no row is too late."""
-    if lateness is None:
-        return rows
-    return rows.withWatermark(column, f"{(lateness + margin) // timedelta(milliseconds=1)} milliseconds")
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+def _in_words(span: timedelta) -> str:
+    return f"{span // MILLISECOND} milliseconds"

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptrail.analytics.latency import TYPE_COUNTS, count_by_type
 from hoptrail.functions.time import interval, period_no
 from hoptrail.operators.joins import union_all
+from hoptrail.operators.traces import TYPE_COUNTS, count_by_type
 from hoptrail.session import pin
 from hoptrail.sinks.tables import KeyedTable
 from hoptrail.streaming.dedup import first_delivery_stage

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptrail.functions.time import micros, period_no
+from hoptrail.functions.time import MINUTE, micros, period_no
 from hoptrail.functions.trace_json import decode
 from hoptrail.model import ACK, COMMIT, CONSUME
 from hoptrail.operators.joins import union_all
@@ -17,9 +17,13 @@ from hoptrail.streaming.runtime import Pipeline, Stage
 
 _SERIES = ["trace_type", "topic"]
 _BIN = [*_SERIES, "step", "duration_ms"]
-_BIN_SCHEMA = "trace_type string, topic string, step bigint, duration_ms bigint"
+_WINDOW = ["window_start", *_SERIES]
+_BIN_COLUMNS = "trace_type string, topic string, step bigint, duration_ms bigint"
+_VERSION_SCHEMA = f"trace_id string, seq bigint, {_BIN_COLUMNS}"
+_BIN_SCHEMA = f"{_BIN_COLUMNS}, documents bigint"
 _FIGURE_SCHEMA = (
-    "window_start timestamp, trace_type string, topic string, documents bigint, timed bigint, avg_ms double, max_ms bigint"
+    "window_start timestamp, trace_type string, topic string,"
+    " documents bigint, timed bigint, avg_ms double, max_ms bigint"
 )
 
 
@@ -34,9 +38,9 @@ class _SlidingFigures:
     def __init__(self, spark: SparkSession, folder: str, slide: timedelta, steps: int):
         self.slide, self.steps = slide, steps
         has_documents = F.col("documents") > 0
-        self.versions = KeyedTable(spark, f"{folder}/versions", f"trace_id string, seq bigint, {_BIN_SCHEMA}", ["trace_id"], ["seq"])
-        self.bins = KeyedTable(spark, f"{folder}/bins", f"{_BIN_SCHEMA}, documents bigint", _BIN, present=has_documents)
-        self.figures = KeyedTable(spark, f"{folder}/figures", _FIGURE_SCHEMA, ["window_start", *_SERIES], present=has_documents)
+        self.versions = KeyedTable(spark, f"{folder}/versions", _VERSION_SCHEMA, ["trace_id"], ["seq"])
+        self.bins = KeyedTable(spark, f"{folder}/bins", _BIN_SCHEMA, _BIN, present=has_documents)
+        self.figures = KeyedTable(spark, f"{folder}/figures", _FIGURE_SCHEMA, _WINDOW, present=has_documents)
 
     def apply(self, versions: DataFrame, batch: int) -> None:
         """Take in a batch of versions. ``step`` is null for one that counts in no window."""
@@ -51,8 +55,9 @@ class _SlidingFigures:
             .where("documents <> 0")
         )
         around = self._shifted(moves.select(*_SERIES, "step").distinct(), 1 - self.steps, self.steps - 1)
+        stored = self.bins.lookup(around, [*_SERIES, "step"], before=batch)
         bins = pin(
-            union_all(self.bins.lookup(around, [*_SERIES, "step"], before=batch), moves.withColumn("moved", F.lit(True)))
+            union_all(stored, moves.withColumn("moved", F.lit(True)))
             .groupBy(*_BIN)
             .agg(F.sum("documents").alias("documents"), F.expr("count(moved) > 0").alias("moved"))
         )
@@ -80,12 +85,13 @@ class _SlidingFigures:
         return rows.withColumn("step", F.explode(F.sequence(F.col("step") + first, F.col("step") + last)))
 
 
-def latency_windows(records: DataFrame, folder: str, slide: timedelta = timedelta(minutes=5), steps: int = 3) -> Pipeline:
+def latency_windows(records: DataFrame, folder: str, slide: timedelta = 5 * MINUTE, steps: int = 3) -> Pipeline:
     """Keep a table of latency per type and topic, in windows that start every ``slide`` and last ``steps`` of them.
 
     ``records`` is a stream of the aggregated topic. Only the last version of each trace counts.
     """
-    figures = _SlidingFigures(records.sparkSession, folder, slide, steps)
+    sliding = _SlidingFigures(records.sparkSession, folder, slide, steps)
     step = F.when(is_type(ACK, CONSUME, COMMIT), period_no("trace_ts", slide))
-    versions = dated(decode(records)).where("trace_id IS NOT NULL").withColumn("step", step).select("trace_id", "seq", *_BIN)
-    return Pipeline(folder, [Stage("latency_windows", versions, figures.apply)], figures.figures.read)
+    versions = dated(decode(records)).where("trace_id IS NOT NULL").withColumn("step", step)
+    stage = Stage("latency_windows", versions.select("trace_id", "seq", *_BIN), sliding.apply)
+    return Pipeline(folder, [stage], sliding.figures.read)

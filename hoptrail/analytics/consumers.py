@@ -107,15 +107,33 @@ def skipped_ranges(traces: DataFrame, messages: DataFrame) -> DataFrame:
     )
     # The messages in a gap are those up to its end less those before its start.
     edges = gaps.selectExpr("*", "stack(2, to_offset, 1, from_offset - 1, -1) AS (record_offset, sign)")
-    places = messages.select(*PLACE).distinct()
     return (
-        as_of(edges, places, PARTITION, "record_offset", stored=so_far(F.sum, F.lit(1)))
+        _with_stored_count(edges, messages)
         .groupBy(*gaps.columns)
         .agg(F.expr("coalesce(sum(sign * stored), 0)").alias("stored_messages"))
         .select(*GROUP_PARTITION, "from_offset", "to_offset", "stored_messages", "committed_past")
     )
 
 
+def _with_stored_count(places: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add ``stored``: the number of messages in the partition up to and including a place; null for none.
+
+    Offsets are dense, so 64 of them are packed into the bits of one number before the shuffle.
+    """
+    word, bit = F.shiftright("record_offset", 6).alias("word"), "int(record_offset & 63)"
+    words = messages.groupBy(*PARTITION, word).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("bits"))
+    counted = as_of(
+        places.select("*", word),
+        words,
+        PARTITION,
+        "word",
+        total=so_far(F.sum, F.bit_count("bits")),
+        last=so_far(F.max, F.struct("word", "bits")),
+    )
+    beyond = F.expr(f"IF(last.word = word, bit_count(last.bits & shiftleft(-2L, {bit})), 0)")
+    return counted.select(*places.columns, (F.col("total") - beyond).alias("stored"))
+
+
 def tenures(traces: DataFrame) -> DataFrame:
     """The periods in which one client of a group held a partition, and the pause before each."""
     reads = placed_traces(traces, CONSUME).where("client_id IS NOT NULL").select(*GROUP_PLACE, *BY_DATE, "client_id")

@@ -54,7 +54,8 @@ def histogram(index: DataFrame) -> DataFrame:
 def rollup(index: DataFrame) -> DataFrame:
     """Latency, and the share of documents that have one, by type, by topic and by partition."""
     keys = ["trace_type", "topic", "partition_no"]
-    level = F.when(F.grouping("topic") == 1, "type").when(F.grouping("partition_no") == 1, "topic").otherwise("partition")
+    spans_topics, spans_partitions = F.grouping("topic") == 1, F.grouping("partition_no") == 1
+    level = F.when(spans_topics, "type").when(spans_partitions, "topic").otherwise("partition")
     return (
         well_formed(index, ACK, CONSUME, COMMIT)
         .groupingSets([keys[:1], keys[:2], keys], *keys)

@@ -1,4 +1,4 @@
-"""Models learned from the index: what is normal, what is at risk, and what traffic is to come.
+"""Models learned from the index: which latency is normal, and which reads are at risk of being slow.
 
 Each model is a small table of statistics, so it is trained by one aggregation, stored like any other
 table and applied by a join.
@@ -6,15 +6,14 @@ table and applied by a join.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptrail.analytics.latency import timed_documents
-from hoptrail.functions.time import DAY, HOUR, MILLISECOND, micros, midnight, period_no, utc_day
-from hoptrail.model import CONSUME, SEND
+from hoptrail.functions.time import DAY, HOUR, MILLISECOND, midnight, period_no
+from hoptrail.model import CONSUME
 from hoptrail.operators.joins import join_on, lookup_join, union_all
 from hoptrail.operators.quantiles import percentile, value_ranks
-from hoptrail.operators.traces import well_formed
 from hoptrail.session import pin
 
 STREAM = ["topic", "group_id"]
@@ -113,61 +112,3 @@ def score_risk(index: DataFrame, model: DataFrame, since: date, target: timedelt
         cells = cells.withColumn("probability", F.coalesce("learned", "probability")).drop("level", "learned")
     scored = lookup_join(reads, pin(cells), RISK_LEVELS[-1], "inner", by=["trace_id"], nulls_equal=True)
     return scored.select("trace_id", "slow", "probability")
-
-
-def forecast_sends(index: DataFrame, start: date, days: int = 3) -> DataFrame:
-    """Each topic's hourly sends for ``days`` from ``start``, forecast from earlier days, beside the true numbers.
-
-    The forecast is the topic's mean for the hour of the day, drawn toward the daily rhythm of all
-    topics as far as its own is noise (James and Stein, 1961), and scaled for weekdays or weekends.
-    """
-    hourly = pin(
-        well_formed(index, SEND)
-        .where("topic IS NOT NULL")
-        .groupBy("topic", period_no("trace_ts", HOUR).alias("hour"))
-        .agg(F.count("*").alias("sends"))
-    )
-    first_hour = (start - date(1970, 1, 1)) // HOUR
-    history = hourly.where(F.col("hour") < first_hour)
-    hour_start = F.timestamp_micros(F.col("hour") * micros(HOUR))
-    is_weekend = F.weekday(utc_day(hour_start)) >= 5
-
-    # At most two rows: the days and the sends of the working week, and of weekends.
-    kinds = history.groupBy(is_weekend).agg(F.count_distinct(utc_day(hour_start)), F.sum("sends")).collect()
-    all_days = max(sum(kind_days for _, kind_days, _ in kinds), 1)
-    mean_day = sum(sends for _, _, sends in kinds) / all_days
-    # One average day is added to each kind, so that a single odd weekend doesn't set its scale alone.
-    scale = {weekend: (sends / mean_day + 1) / (kind_days + 1) for weekend, kind_days, sends in kinds}
-
-    ahead = _daily_profiles(history, all_days).withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-    ahead = ahead.withColumn("hour", F.lit(first_hour) + 24 * F.col("day") + F.col("clock_hour"))
-    forecast = F.col("expected") * F.when(is_weekend, scale.get(True, 1.0)).otherwise(scale.get(False, 1.0))
-    return ahead.join(hourly, ["topic", "hour"], "left").select(
-        "topic",
-        hour_start.alias("hour_start"),
-        F.coalesce("sends", F.lit(0)).alias("actual"),
-        F.round(forecast, 6).alias("forecast"),
-    )
-
-
-def _daily_profiles(history: DataFrame, days: int) -> DataFrame:
-    """The ``expected`` sends of each topic in each ``clock_hour`` of an average day."""
-    every_hour = history.select("topic").distinct().selectExpr("topic", "explode(sequence(0L, 23L)) AS hour", "0L AS sends")
-    cells = (
-        union_all(history, every_hour)
-        .groupBy("topic", F.pmod("hour", 24).alias("clock_hour"))
-        .agg(F.sum("sends").alias("sends"), F.sum(F.pow("sends", 2)).alias("squares"))
-    )
-    rhythm = cells.groupBy("clock_hour").agg(F.sum("sends").alias("all_topics"))
-    topic = Window.partitionBy("topic")
-    means = cells.join(rhythm, "clock_hour").select(
-        "topic",
-        "clock_hour",
-        (F.col("sends") / days).alias("own"),
-        (F.sum("sends").over(topic) / days * F.col("all_topics") / F.sum("all_topics").over(topic)).alias("pooled"),
-        ((F.col("squares") - F.pow("sends", 2) / days) / max(days - 1, 1) / days).alias("noise"),
-    )
-    difference = F.col("own") - F.col("pooled")
-    shrinkage = F.least(F.try_divide(F.sum("noise").over(topic), F.sum(F.pow(difference, 2)).over(topic)), F.lit(1.0))
-    expected = F.greatest(F.col("own") - shrinkage * difference, F.lit(0.0))
-    return means.select("topic", "clock_hour", expected.alias("expected"))

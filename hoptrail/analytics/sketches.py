@@ -45,12 +45,20 @@ def distinct_flows(index: DataFrame) -> DataFrame:
         well_formed(index)
         .where("topic IS NOT NULL")
         .groupBy("topic", utc_day("trace_ts").alias("day"))
-        .agg(F.count("*").alias("documents"), _sketch("correlation_id").alias("flows"), _sketch("client_id").alias("clients"))
+        .agg(
+            F.count("*").alias("documents"),
+            _sketch("correlation_id").alias("flows"),
+            _sketch("client_id").alias("clients"),
+        )
     )
     return (
         daily.withColumn("trace_day", F.explode(F.array("day", F.lit(None))))
         .groupBy("topic", "trace_day")
-        .agg(F.sum("documents").alias("documents"), _estimate("flows").alias("flows"), _estimate("clients").alias("clients"))
+        .agg(
+            F.sum("documents").alias("documents"),
+            _estimate("flows").alias("flows"),
+            _estimate("clients").alias("clients"),
+        )
     )
 
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = date(1970, 1, 1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
@@ -57,4 +58,4 @@ def utc_day(instant: Column | str) -> Column:
 
 def midnight(day: date) -> Column:
     """The instant at which ``day`` begins."""
-    return F.timestamp_micros(F.lit(micros(day - date(1970, 1, 1))))
+    return F.timestamp_micros(F.lit(micros(day - EPOCH)))

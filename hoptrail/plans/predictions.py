@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoptrail.analytics import models, profiles
+from hoptrail.analytics import forecast, models, profiles
 from hoptrail.session import fresh_folder
 from hoptrail.sinks.tables import write_snapshot
 from hoptrail.sources.tables import read_table
@@ -30,7 +30,7 @@ def slow_consume_model(
 
 def traffic_forecast(spark: SparkSession, tables: str, cutoff: date = date(2025, 2, 14)) -> DataFrame:
     """Each topic's forecast and true hourly sends for the three days from ``cutoff``."""
-    return models.forecast_sends(read_table(spark, tables, "trace_index"), cutoff)
+    return forecast.forecast_sends(read_table(spark, tables, "trace_index"), cutoff)
 
 
 def consumer_profiles(spark: SparkSession, tables: str) -> DataFrame:

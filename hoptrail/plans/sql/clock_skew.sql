@@ -2,7 +2,8 @@ SELECT client_id, count(*) AS samples, count(*) FILTER (lead_ms < 0) AS impossib
     list_sort(list(lead_ms))[(count(*) + 1) // 2] AS p50_lead_ms
 FROM (
     SELECT client_id, (t.us - m.ts) // 1000 AS lead_ms
-    FROM first_traces t JOIN stored_messages m USING (topic, partition_no, record_offset)
+    FROM first_traces t
+    JOIN stored_messages m USING (topic, partition_no, record_offset)
     WHERE trace_type IN ('ACK', 'CONSUME') AND client_id IS NOT NULL
 )
 GROUP BY ALL

@@ -1,3 +1,4 @@
-SELECT seq, partner_seq AS consume_seq, trace_id, topic, partition_no, record_offset, correlation_id, client_id, group_id,
-    trace_date, duration_ms
-FROM enriched_traces WHERE trace_type = 'COMMIT'
+SELECT seq, partner_seq AS consume_seq, trace_id, topic, partition_no, record_offset, correlation_id, client_id,
+    group_id, trace_date, duration_ms
+FROM enriched_traces
+WHERE trace_type = 'COMMIT'

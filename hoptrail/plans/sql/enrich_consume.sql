@@ -1,3 +1,4 @@
-SELECT seq, partner_seq AS send_seq, trace_id, topic, partition_no, record_offset, correlation_id, client_id, group_id,
-    trace_date, duration_ms
-FROM enriched_traces WHERE trace_type = 'CONSUME'
+SELECT seq, partner_seq AS send_seq, trace_id, topic, partition_no, record_offset, correlation_id, client_id,
+    group_id, trace_date, duration_ms
+FROM enriched_traces
+WHERE trace_type = 'CONSUME'

@@ -1 +1,3 @@
-SELECT * FROM trace_index WHERE left(sha256(correlation_id), 2) < '1a'
+SELECT *
+FROM trace_index
+WHERE left(sha256(correlation_id), 2) < '1a'

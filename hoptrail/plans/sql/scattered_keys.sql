@@ -2,7 +2,9 @@ SELECT topic, hex(record_key) AS key_hex, count(DISTINCT partition_no) AS partit
     count(*) - max(in_partition) AS stray_messages, make_timestamp(max(arrived_us)) AS last_moved_at
 FROM (
     SELECT *, count(*) OVER w AS in_partition, min(ts) OVER w AS arrived_us
-    FROM stored_messages WHERE record_key IS NOT NULL
+    FROM stored_messages
+    WHERE record_key IS NOT NULL
     WINDOW w AS (PARTITION BY topic, partition_no, record_key)
 )
-GROUP BY 1, 2 HAVING count(DISTINCT partition_no) > 1
+GROUP BY 1, 2
+HAVING count(DISTINCT partition_no) > 1

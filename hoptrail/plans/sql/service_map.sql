@@ -3,6 +3,9 @@ SELECT producer_id, topic, group_id, count(*) AS consumes, count(DISTINCT (parti
 FROM placed_traces
 LEFT JOIN (
     SELECT topic, partition_no, record_offset, first(client_id ORDER BY us, seq) AS producer_id
-    FROM placed_traces WHERE trace_type = 'ACK' GROUP BY ALL
+    FROM placed_traces
+    WHERE trace_type = 'ACK'
+    GROUP BY ALL
 ) USING (topic, partition_no, record_offset)
-WHERE trace_type = 'CONSUME' GROUP BY ALL
+WHERE trace_type = 'CONSUME'
+GROUP BY ALL

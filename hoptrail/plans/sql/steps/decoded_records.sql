@@ -1,12 +1,17 @@
 -- The records of both JSON topics, told apart by ``source_topic``.
-SELECT source_topic, seq, record_ts, record_value, decodes,
-    fields[1] AS trace_id, fields[2] AS trace_type, fields[3] AS topic,
-    try_cast(fields[8] AS INTEGER) AS partition_no, try_cast(fields[9] AS BIGINT) AS record_offset,
-    fields[4] AS correlation_id, fields[5] AS client_id, fields[6] AS group_id, fields[7] AS trace_date,
-    try_cast(fields[10] AS BIGINT) AS duration_ms
+SELECT source_topic, seq, record_ts, record_value, decodes, fields[1] AS trace_id, fields[2] AS trace_type,
+    fields[3] AS topic, try_cast(fields[8] AS INTEGER) AS partition_no,
+    try_cast(fields[9] AS BIGINT) AS record_offset, fields[4] AS correlation_id, fields[5] AS client_id,
+    fields[6] AS group_id, fields[7] AS trace_date, try_cast(fields[10] AS BIGINT) AS duration_ms
 FROM (
     SELECT *,
-        json_extract_string(object, ['id', 'type', 'topic', 'correlationId', 'clientId', 'groupId', 'date', 'partition', 'offset', 'durationMs']) AS fields,
+        json_extract_string(
+            object,
+            [
+                'id', 'type', 'topic', 'correlationId', 'clientId', 'groupId', 'date', 'partition', 'offset',
+                'durationMs'
+            ]
+        ) AS fields,
         json_type(object, ['id', 'type', 'topic', 'correlationId', 'clientId', 'groupId', 'date']) AS text_types,
         json_type(object, ['partition', 'offset', 'durationMs']) AS number_types,
         coalesce(json_type(object) = 'OBJECT', false)
@@ -17,6 +22,12 @@ FROM (
             AND (fields[10] IS NULL) = (try_cast(fields[10] AS BIGINT) IS NULL) AS decodes
     FROM (
         SELECT *, CASE WHEN json_valid(record_value) THEN record_value END AS object
-        FROM (SELECT '_tracing' AS source_topic, * FROM trace_log UNION ALL SELECT '_aggregatedTrace', * FROM aggregated_log)
+        FROM (
+            SELECT '_tracing' AS source_topic, *
+            FROM trace_log
+            UNION ALL
+            SELECT '_aggregatedTrace', *
+            FROM aggregated_log
+        )
     )
 )

@@ -1 +1,4 @@
-SELECT * FROM dated_traces WHERE well_formed
+-- The well-formed raw traces.
+SELECT *
+FROM dated_traces
+WHERE well_formed

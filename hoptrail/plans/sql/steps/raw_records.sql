@@ -1 +1,4 @@
-SELECT * FROM dated_records WHERE source_topic = '_tracing'
+-- All records of the JSON trace topic.
+SELECT *
+FROM dated_records
+WHERE source_topic = '_tracing'

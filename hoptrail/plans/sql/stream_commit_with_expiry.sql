@@ -1,5 +1,6 @@
 SELECT seq, if(matched, read.seq, NULL) AS consume_seq, trace_id, topic, partition_no, record_offset,
-    if(matched, read.id, correlation_id) AS correlation_id, group_id, if(matched, (us - read.us) // 1000, NULL) AS duration_ms
+    if(matched, read.id, correlation_id) AS correlation_id, group_id,
+    if(matched, (us - read.us) // 1000, NULL) AS duration_ms
 FROM (
     SELECT *, lag(trace_type) OVER w = 'CONSUME' AND stream_us - lag(ts) OVER w <= 1800e6 AS matched,
         lag({'seq': seq, 'us': us, 'id': correlation_id}) OVER w AS read

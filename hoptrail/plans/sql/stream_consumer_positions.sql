@@ -6,6 +6,7 @@ FROM (
         last(record_offset ORDER BY us, seq) FILTER (trace_type = 'COMMIT') AS committed_offset,
         make_timestamp(max(us) FILTER (trace_type = 'COMMIT')) AS committed_at
     FROM logged_traces
-    WHERE trace_type IN ('CONSUME', 'COMMIT') AND topic IS NOT NULL AND partition_no IS NOT NULL AND record_offset >= 0
+    WHERE trace_type IN ('CONSUME', 'COMMIT') AND topic IS NOT NULL AND partition_no IS NOT NULL
+        AND record_offset >= 0
     GROUP BY ALL
 )

@@ -4,4 +4,5 @@ FROM (
     SELECT *, unnest([0, 5, 10]) AS back
     FROM (SELECT * FROM aggregated_records QUALIFY row_number() OVER (PARTITION BY trace_id ORDER BY seq DESC) = 1)
 )
-WHERE well_formed AND trace_type <> 'SEND' GROUP BY ALL
+WHERE well_formed AND trace_type <> 'SEND'
+GROUP BY ALL

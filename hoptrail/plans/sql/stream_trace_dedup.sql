@@ -1,2 +1,3 @@
-SELECT trace_id, seq, make_timestamp(ts) AS record_ts, trace_type, topic, partition_no, record_offset, correlation_id, client_id, group_id, trace_date
+SELECT trace_id, seq, make_timestamp(ts) AS record_ts, trace_type, topic, partition_no, record_offset,
+    correlation_id, client_id, group_id, trace_date
 FROM first_logged_traces

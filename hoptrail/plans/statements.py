@@ -1,34 +1,36 @@
 """The exact queries stated a second time, in plain DuckDB SQL without any regard for scale.
 
-``sql/<query>.sql`` is one query's statement over views named like the tables. It may use the shared
-steps in ``sql/steps``. The tests compare every query with its statement.
+``sql/<query>.sql`` is one query's statement over views named like the tables. It may select from the
+shared steps in ``sql/steps``. The tests compare every query with its statement.
 """
 
 import re
 from importlib.resources import files
 
-_FOLDER = files(__package__) / "sql"
-
 
 def stated_queries() -> list[str]:
     """The names of the queries that have a statement."""
-    return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
+    return sorted(_read_folder("sql"))
 
 
 def statement(query: str) -> str:
     """A query's SQL, preceded by the shared steps that it uses."""
-    body = (_FOLDER / f"{query}.sql").read_text(encoding="utf-8")
-    available = {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in (_FOLDER / "steps").iterdir()}
+    body, available = _read_folder("sql")[query], _read_folder("sql/steps")
     steps: dict[str, str] = {}
 
-    def include(text: str) -> None:
+    def include_steps_of(text: str) -> None:
         for name in re.findall(r"(?:FROM|JOIN) (\w+)", text):
             if name in available and name not in steps:
-                include(available[name])
+                include_steps_of(available[name])
                 steps[name] = available[name]
 
-    include(body)
+    include_steps_of(body)
     if not steps:
         return body
     shared = ",\n".join(f"{name} AS (\n{text})" for name, text in steps.items())
     return f"WITH {shared}\nSELECT * FROM (\n{body})"
+
+
+def _read_folder(folder: str) -> dict[str, str]:
+    entries = (entry for entry in files(__package__).joinpath(folder).iterdir() if entry.name.endswith(".sql"))
+    return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in entries}

@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Services checkpoint in every micro-batch; this lets Spark drop the checkpoints no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of all stages generates more classes than the default of 100, and would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

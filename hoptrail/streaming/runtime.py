@@ -22,6 +22,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 1
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
@@ -33,6 +34,12 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     COUNT_STATE_ROWS: "false",
 }
+# These rules remove the filters over a source that has no new rows. That changes which columns of the state
+# may be null, and if it happens in the first batch after a restart, Spark refuses its own checkpoint.
+_RULES_FOR_EMPTY_INPUT = (
+    "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation",
+    "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation",
+)
 
 
 @dataclass(frozen=True)
@@ -102,7 +109,7 @@ class Pipeline:
 
         log.info("Starting stage %s", stage.name)
         # A stream copies the session's settings when it starts, so they are changed only for that moment.
-        with overridden(spark, _missing_stream_settings(spark)):
+        with overridden(spark, _stream_settings(spark)):
             return (
                 stage.rows.writeStream.queryName(f"{stage.name} of {self.folder}")
                 .outputMode(stage.output_mode)
@@ -130,12 +137,14 @@ def side(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.isnotnull(name)).select(f"{name}.*")
 
 
-def _missing_stream_settings(spark: SparkSession) -> dict[str, str]:
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
     defaults = dict(STATE_DEFAULTS) if spark.conf.get(_PROVIDER, None) is None else {}
     if is_local(spark):
         # Every partition opens its own state stores, and Spark's default of 200 would swamp one machine.
         defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    missing = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    excluded = filter(None, [spark.conf.get(_EXCLUDED_RULES, None), *_RULES_FOR_EMPTY_INPUT])
+    return missing | {_EXCLUDED_RULES: ",".join(excluded)}
 
 
 def _in_words(span: timedelta) -> str:

@@ -15,7 +15,24 @@ CLIENTS = ["busy", "busy", "busy", "a", "b", "c", 'q"\\\t\x1b', "😀"]
 IDS = ["", "Ä", "ä", "￮", "𝒜", *(f"id-{number}" for number in range(40))]
 BAD_DATES = [None, "", "2025-02-30T00:00:00Z", "2025-03-08 12:00:00", "2025-03-08T24:00:00Z", "0000-01-01T00:00:00Z"]
 # Deliberately corrupted records.
-BAD_VALUES = [None, "", "null", "[]", "oops", '{"id":"x"', '{"id":7}', '{"id":"x","offset":"7"}', '{"partition":2147483648}']
+BAD_VALUES = [
+    None,
+    "",
+    "null",
+    "[]",
+    "oops",
+    '{"id":"x"',
+    '{"id":7}',
+    '{"id":"x","offset":"7"}',
+    '{"partition":2147483648}',
+]
+ODD_HEADERS = [
+    None,
+    {"key": None, "value": b"x"},
+    {"key": "Correlation_Id", "value": b"x"},
+    {"key": "correlation_id", "value": b"\xff"},
+]
+PAYLOADS = [None, b"", b"a", b"\x00\xff"]
 INDEX_START = datetime(2025, 2, 8, 23, tzinfo=timezone.utc)
 
 
@@ -38,17 +55,21 @@ class _Maker:
     def correlation_id(self) -> str:
         return "hot" if self.chance(0.3) else self.pick(IDS)
 
+    def date_text(self, date: datetime) -> str | None:
+        return self.pick(BAD_DATES) if self.chance(0.03) else iso(date).replace("Z", self.pick(["Z", "987Z"]))
+
     def trace(self, seq: int, time: datetime) -> dict:
         trace_type = self.pick(["SEND", "ACK", "CONSUME", "CONSUME", "COMMIT"] * 8 + ["send", "ACK "])
         date = time + timedelta(microseconds=self.pick([0, 0, 0, 999, -999, 1500, -1500, 7_000_000]))
+        has_id = trace_type in ("SEND", "CONSUME")
         row = {
             "trace_id": f"t{seq}" if self.chance(0.85) else self.pick(["reused", f"t{seq - 30}", f"t{seq - 1200}"]),
             "trace_type": trace_type,
             **({"topic": "orders", "partition_no": 0, "record_offset": 5} if self.chance(0.3) else self.place()),
-            "correlation_id": self.correlation_id() if trace_type in ("SEND", "CONSUME") or self.chance(0.2) else None,
+            "correlation_id": self.correlation_id() if has_id or self.chance(0.2) else None,
             "client_id": self.pick(CLIENTS),
             "group_id": self.pick(GROUPS),
-            "trace_date": self.pick(BAD_DATES) if self.chance(0.03) else iso(date).replace("Z", self.pick(["Z", "987Z"])),
+            "trace_date": self.date_text(date),
         }
         row = {name: None if self.chance(0.02) else value for name, value in row.items()}
         return {"seq": seq, "record_ts": time, **row}
@@ -56,21 +77,31 @@ class _Maker:
     def traces(self, count: int) -> list[dict]:
         # Mostly in order of time, as a live topic is, but with many rows far out of place.
         times = sorted(self.time() for _ in range(count))
-        return [self.trace(3 * number, self.time(days=(0,)) if self.chance(0.2) else time) for number, time in enumerate(times)]
+        return [
+            self.trace(3 * number, self.time(days=(0,)) if self.chance(0.2) else time)
+            for number, time in enumerate(times)
+        ]
 
     def message(self, place: dict) -> dict:
         own = {"key": "correlation_id", "value": self.correlation_id().encode()}
-        odd = [None, {"key": None, "value": b"x"}, {"key": "Correlation_Id", "value": b"x"}, {"key": "correlation_id", "value": b"\xff"}]
-        headers = self.pick([[own]] * 12 + [[*odd, own], [own, *odd], [own, {"key": "correlation_id", "value": None}], [], None])
-        payloads = [None, b"", b"a", b"\x00\xff"]
-        return {**place, "record_ts": self.time(), "record_key": self.pick(payloads), "record_value": self.pick(payloads), "headers": headers}
+        erased = {"key": "correlation_id", "value": None}
+        headers = self.pick([[own]] * 12 + [[*ODD_HEADERS, own], [own, *ODD_HEADERS], [own, erased], [], None])
+        return {
+            **place,
+            "record_ts": self.time(),
+            "record_key": self.pick(PAYLOADS),
+            "record_value": self.pick(PAYLOADS),
+            "headers": headers,
+        }
 
     def messages(self, count: int) -> list[dict]:
-        places = {tuple(place.values()): place for place in (self.place() for _ in range(count)) if place["record_offset"] >= 0}
+        drawn = [self.place() for _ in range(count)]
+        places = {tuple(place.values()): place for place in drawn if place["record_offset"] >= 0}
         rows = [self.message(place) for place in places.values()]
         hot = {"topic": "orders", "partition_no": 0, "record_offset": 5}
         rows = [row for row in rows if not hot.items() <= row.items()]
-        rows.append({**hot, "record_ts": START + timedelta(minutes=8), "headers": [{"key": "correlation_id", "value": b"id-1"}]})
+        headers = [{"key": "correlation_id", "value": b"id-1"}]
+        rows.append({**hot, "record_ts": START + timedelta(minutes=8), "headers": headers})
         rows += self.random.sample(rows, len(rows) // 8)
         self.random.shuffle(rows)
         return rows
@@ -81,7 +112,7 @@ class _Maker:
         return {**row, "duration_ms": self.pick(durations)}
 
     def log(self, rows: list[dict]) -> list[dict]:
-        return [{**record(row), "record_value": self.pick(BAD_VALUES)} if self.chance(0.04) else record(row) for row in rows]
+        return [record(row) | ({"record_value": self.pick(BAD_VALUES)} if self.chance(0.04) else {}) for row in rows]
 
     def request(self, number: int) -> dict:
         values = {
@@ -97,7 +128,12 @@ class _Maker:
         }
         first, second = self.pick(list(values)), self.pick([None, None, *values])
         index = self.pick(["trace", "trace", "rawtrace", "rawtrace", "Trace", None])
-        terms = {"field1": first, "value1": self.pick(values[first]), "field2": second, "value2": self.pick(values[second])}
+        terms = {
+            "field1": first,
+            "value1": self.pick(values[first]),
+            "field2": second,
+            "value2": self.pick(values[second]),
+        }
         common = {"index_name": "trace", "field1": "trace_type", "value1": "CONSUME"}
         return {"request_id": number, **(common if self.chance(0.3) else {"index_name": index, **terms})}
 

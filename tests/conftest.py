@@ -5,9 +5,9 @@ import os
 import pytest
 
 from hoptrail.operators.hot_keys import MIN_PIECE_ROWS
-from hoptrail.session import build_session
+from hoptrail.session import build_session, overridden
 from tests.awkward import awkward_tables
-from tests.support import session_setting, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,5 +41,5 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_pieces(spark):
     """Makes keys of a few dozen rows count as hot, so that small tables take the paths meant for huge ones."""
-    with session_setting(spark, MIN_PIECE_ROWS, "5"):
+    with overridden(spark, {MIN_PIECE_ROWS: "5"}):
         yield

@@ -1,10 +1,11 @@
 """Building test input, and comparing results."""
 
+import io
 import json
 import math
 import os
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -36,8 +37,10 @@ def trace(seq, trace_type, seconds=0.0, *, offset=0, **fields) -> dict:
 
 
 def message(offset, seconds=0.0, correlation_id=None, **fields) -> dict:
+    """A message at ``seconds`` after the start, in the partition that ``trace`` names."""
     headers = [] if correlation_id is None else [{"key": "correlation_id", "value": correlation_id.encode()}]
-    return {"topic": "orders", "partition_no": 0, "record_offset": offset, "record_ts": at(seconds), "headers": headers, **fields}
+    place = {"topic": "orders", "partition_no": 0, "record_offset": offset}
+    return {**place, "record_ts": at(seconds), "headers": headers, **fields}
 
 
 def record(row: dict) -> dict:
@@ -99,9 +102,17 @@ def ask(tables: str, sql: str) -> pa.Table:
 
 
 def expected(tables: str, query: str) -> pa.Table:
+    """What a query's SQL statement gives on the tables in a folder."""
     return ask(tables, statement(query))
 
 
+def plan_of(rows) -> str:
+    """The physical plan of a DataFrame, with the details of every operator."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(result, *columns: str) -> list[tuple]:
     """The rows of a DataFrame or Arrow table in a fixed order, with instants as naive UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
@@ -123,13 +134,3 @@ def assert_same(actual, wanted: pa.Table) -> None:
         for left, right in zip(rows_of(actual, *exact, *floats), rows_of(wanted, *exact, *floats)):
             for a, b in zip(left[len(exact) :], right[len(exact) :]):
                 assert a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (left, right)
-
-
-@contextmanager
-def session_setting(spark, key: str, value: str):
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)

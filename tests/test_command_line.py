@@ -1,27 +1,32 @@
 """Settings, the command line, and the Kafka adapters."""
 
+import logging
 import signal
 import subprocess
 import sys
 import threading
 import time
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from hoptrail.__main__ import main
 from hoptrail.jobs.indexing import raw_index, search_index
-from hoptrail.jobs.launch import run_job
+from hoptrail.jobs.launch import JOBS, run_job
 from hoptrail.model import DOCUMENT_FIELDS, LOG_SCHEMA, MESSAGE_SCHEMA, conform
+from hoptrail.plans.catalog import QUERIES, query_arguments, run_query
+from hoptrail.plans.live import message_source
 from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.settings import Settings, load_settings
 from hoptrail.sources import kafka
 from hoptrail.sources.tables import table_path
+from hoptrail.streaming.progress import ProgressLog
 from hoptrail.streaming.runtime import Pipeline, Stage
-from tests.support import Inbox, assert_same, at, expected, message, record, rows_of, trace
+from tests.support import Inbox, assert_same, at, expected, message, record, rows_of, trace, write_tables
 
 ROOT = Path(__file__).parent.parent
+COMMAND = [sys.executable, "-m", "hoptrail"]
 
 
 def config(folder: Path, *lines: str) -> str:
@@ -38,22 +43,52 @@ def wait_until(condition, seconds: float = 180) -> None:
 
 
 def test_file_is_laid_over_the_defaults(tmp_path):
-    lines = ["# A comment", "output.folder = /data/out", "topic.pattern = shop\\..*%", "ack.limit = 90 s", "lateness=2d", "trigger = once"]
-    settings = load_settings(config(tmp_path, *lines, "kafka.bootstrap.servers = broker:9092", "spark.sql.shuffle.partitions = 9"))
-    assert settings.rules == Rules(topic_pattern="shop\\..*%", ack_limit=timedelta(seconds=90), lateness=timedelta(days=2))
+    path = config(
+        tmp_path,
+        "# A comment",
+        "output.folder = /data/out",
+        "topic.pattern = shop\\..*%",
+        "ack.limit = 90 s",
+        "lateness=2d",
+        "trigger = once",
+        "kafka.bootstrap.servers = broker:9092",
+        "spark.sql.shuffle.partitions = 9",
+    )
+    settings = load_settings(path)
+    rules = Rules(topic_pattern="shop\\..*%", ack_limit=timedelta(seconds=90), lateness=timedelta(days=2))
+    assert settings.rules == rules
     assert (settings.job, settings.output_folder, settings.trigger) == ("enrich", "/data/out", None)
     assert settings.options_for("kafka") == {"kafka.bootstrap.servers": "broker:9092"}
     assert load_settings(config(tmp_path)) == Settings()
 
 
+def test_environment_is_laid_over_the_file(tmp_path):
+    environment = {"HOPTRAIL_ACK_LIMIT": "3m", "HOPTRAIL_KAFKA_BOOTSTRAP_SERVERS": "other:9092", "HOME": "/home"}
+    settings = load_settings(config(tmp_path, "ack.limit = 1m", "header = flow"), environment)
+    assert settings.rules == Rules(header="flow", ack_limit=timedelta(minutes=3))
+    assert settings.options == {"kafka.bootstrap.servers": "other:9092"}
+
+
 @pytest.mark.parametrize("example", sorted((ROOT / "examples").glob("*.properties")), ids=lambda path: path.name)
 def test_examples_load(example):
-    assert load_settings(str(example)).output_folder
+    settings = load_settings(str(example))
+    assert settings.output_folder
+    assert settings.job in JOBS or query_arguments(settings)
 
 
 @pytest.mark.parametrize(
     "lines",
-    [[], ["no equals sign"], ["output.folder = x", "ack.limt = 2m"], ["output.folder = x", "ack.limit = soon"], ["output.folder = x", "job = nap"]],
+    [
+        [],
+        ["no equals sign"],
+        ["output.folder = x", "ack.limt = 2m"],
+        ["output.folder = x", "ack.limit = soon"],
+        ["output.folder = x", "job = nap"],
+        ["output.folder = x", "job = backfill"],
+        ["output.folder = x", "job = trace_count"],
+        ["output.folder = x", "job = trace_count", "tables.folder = y", "query.size = 3"],
+        ["output.folder = x", "job = search_one_field", "tables.folder = y", "query.size = few"],
+    ],
 )
 def test_unusable_settings_exit_with_1(tmp_path, lines):
     assert main([config(tmp_path, *lines)]) == 1
@@ -62,7 +97,29 @@ def test_unusable_settings_exit_with_1(tmp_path, lines):
 def test_missing_or_unreadable_file_exits_with_1(tmp_path):
     assert main([]) == 1
     assert main([str(tmp_path)]) == 1
-    assert subprocess.run([sys.executable, "-m", "hoptrail", str(tmp_path / "absent")], cwd=ROOT, capture_output=True).returncode == 1
+    assert subprocess.run([*COMMAND, str(tmp_path / "absent")], cwd=ROOT, capture_output=True).returncode == 1
+
+
+def test_every_job_and_query_is_listed_with_its_purpose(capsys):
+    assert main(["--list"]) == 0
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert list(listed) == [*JOBS, *QUERIES]
+    assert all(purpose.endswith(".") for purpose in listed.values())
+
+
+def test_parameters_of_a_query_get_their_types(tmp_path):
+    lines = ["job = traffic_forecast", "tables.folder = in", "output.folder = out", "query.cutoff = 2025-03-01"]
+    assert query_arguments(load_settings(config(tmp_path, *lines))) == {"tables": "in", "cutoff": date(2025, 3, 1)}
+
+
+def test_query_runs_with_the_rules_of_the_file(spark, tmp_path):
+    messages = [message(0, correlation_id="usual"), message(1, headers=[{"key": "x-flow", "value": b"own"}])]
+    tables = write_tables(tmp_path / "tables", {"messages": messages})
+    folders = [f"tables.folder = {tables}", f"output.folder = {tmp_path}"]
+    settings = load_settings(config(tmp_path, "job = message_correlation", "header = x-flow", *folders))
+    run_query(spark, settings, query_arguments(settings))
+    written = spark.read.parquet(f"{tmp_path}/message_correlation/result/snapshot_*")
+    assert rows_of(written, "record_offset", "correlation_id") == [(1, "own")]
 
 
 def test_service_runs_until_it_is_told_to_stop(spark, tmp_path):
@@ -75,7 +132,7 @@ def test_service_runs_until_it_is_told_to_stop(spark, tmp_path):
     def latencies():
         return rows_of(search_index(spark, str(output)).read().where("trace_type = 'CONSUME'"), "duration_ms")
 
-    with subprocess.Popen([sys.executable, "-m", "hoptrail", path], cwd=ROOT, stderr=subprocess.DEVNULL) as service:
+    with subprocess.Popen([*COMMAND, path], cwd=ROOT, stderr=subprocess.DEVNULL) as service:
         try:
             wait_until(lambda: latencies() == [(None,)])
             inbox.deliver("trace_log", [record(trace(2, "SEND", correlation_id="a"))])
@@ -92,16 +149,37 @@ def test_failing_stage_stops_the_whole_service(spark, tmp_path):
         raise ValueError("made up for the test")
 
     ticks = spark.readStream.format("rate").load()
-    pipeline = Pipeline(str(tmp_path), [Stage("steady", ticks, lambda rows, batch: None), Stage("failing", ticks, fail)], ticks.limit)
+    stages = [Stage("steady", ticks, lambda rows, batch: None), Stage("failing", ticks, fail)]
     with pytest.raises(Exception, match="made up for the test"):
-        pipeline.serve(threading.Event(), timedelta(seconds=1))
+        Pipeline(str(tmp_path), stages, lambda: ticks).serve(threading.Event(), timedelta(seconds=1))
     assert spark.streams.active == []
 
 
+def test_rows_lost_to_the_allowed_lateness_are_logged(spark, tmp_path, caplog):
+    inbox, listener = Inbox(tmp_path / "inbox"), ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        with caplog.at_level(logging.INFO, "hoptrail"):
+            for arriving in (message(1, 7200), message(0, 0)):
+                inbox.deliver("messages", [arriving])
+                message_source(spark, inbox.folder, Rules(lateness=timedelta(hours=1)), str(tmp_path / "job"))
+            wait_until(lambda: "dropped 1 rows that came later than allowed" in caplog.text, seconds=20)
+    finally:
+        spark.streams.removeListener(listener)
+    assert "batch 0: 1 rows" in caplog.text
+
+
 def test_indexing_job_from_settings(spark, awkward, tmp_path):
-    sources = {"aggregated_source": table_path(awkward, "aggregated_log"), "index_source": table_path(awkward, "trace_index")}
-    run_job(spark, Settings(job="index", output_folder=str(tmp_path), trigger=None, **sources), threading.Event())
-    assert_same(search_index(spark, str(tmp_path)).read().select(*DOCUMENT_FIELDS), expected(awkward, "trace_index_upsert"))
+    settings = Settings(
+        job="index",
+        output_folder=str(tmp_path),
+        aggregated_source=table_path(awkward, "aggregated_log"),
+        index_source=table_path(awkward, "trace_index"),
+        trigger=None,
+    )
+    run_job(spark, settings, threading.Event())
+    documents = search_index(spark, str(tmp_path)).read().select(*DOCUMENT_FIELDS)
+    assert_same(documents, expected(awkward, "trace_index_upsert"))
 
 
 def test_kafka_rows_become_records_and_messages(spark):
@@ -113,6 +191,7 @@ def test_kafka_rows_become_records_and_messages(spark):
     records = spark.createDataFrame(rows, schema)
     log = conform(kafka.as_log(records), LOG_SCHEMA, "log").collect()
     assert log[0].seq < log[1].seq < log[2].seq and log[0].record_value == "{}"
-    assert rows_of(conform(kafka.as_messages(records), MESSAGE_SCHEMA, "messages"), "partition_no", "record_offset") == [(0, 6), (1, 5), (1, 6)]
+    messages = conform(kafka.as_messages(records), MESSAGE_SCHEMA, "messages")
+    assert rows_of(messages, "partition_no", "record_offset") == [(0, 6), (1, 5), (1, 6)]
     assert kafka.subscription(DEFAULT_RULES) == {"subscribePattern": "[a-zA-Z0-9].*"}
     assert kafka.subscription(Rules(topic="orders")) == {"subscribe": "orders"}

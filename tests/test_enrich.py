@@ -14,7 +14,8 @@ from tests.support import frame, message, rows_of, trace
 @pytest.fixture
 def enriched(spark):
     def run(traces, messages, *columns, rules=DEFAULT_RULES):
-        return rows_of(enrich(frame(spark, "traces", traces), frame(spark, "messages", messages), rules), "seq", *columns)
+        result = enrich(frame(spark, "traces", traces), frame(spark, "messages", messages), rules)
+        return rows_of(result, "seq", *columns)
 
     return run
 
@@ -26,8 +27,13 @@ def test_one_message_from_send_to_commit(enriched):
         trace(3, "CONSUME", 36.844039, offset=3, correlation_id="a", group_id="g"),
         trace(4, "COMMIT", 36.851339, offset=3, group_id="g"),
     ]
-    result = enriched(traces, [message(2, 0.4), message(3, 0.5, "a")], "topic", "record_offset", "correlation_id", "duration_ms")
-    assert result == [(1, "orders", 3, "a", None), (2, "orders", 3, "a", 600), (3, "orders", 3, "a", 36478), (4, "orders", 3, "a", 7)]
+    messages = [message(2, 0.4), message(3, 0.5, "a")]
+    assert enriched(traces, messages, "topic", "record_offset", "correlation_id", "duration_ms") == [
+        (1, "orders", 3, "a", None),
+        (2, "orders", 3, "a", 600),
+        (3, "orders", 3, "a", 36478),
+        (4, "orders", 3, "a", 7),
+    ]
 
 
 def test_limits_are_included_and_hold_both_ways(enriched):
@@ -48,7 +54,8 @@ def test_ack_is_timed_against_the_later_of_send_and_message(enriched):
 
 def test_shared_id_gives_every_pair_and_a_repeated_message_counts_once(enriched):
     traces = [trace(1, "SEND", correlation_id="a"), trace(2, "SEND", correlation_id="a"), trace(3, "SEND")]
-    messages = [message(0, 1, "a"), message(0, 1, "a"), message(1, 2, "a"), message(2, 2, "a", topic="_internal"), message(3)]
+    unusable = [message(2, 2, "a", topic="_internal"), message(3)]
+    messages = [message(0, 1, "a"), message(0, 1, "a"), message(1, 2, "a"), *unusable]
     assert enriched(traces, messages, "record_offset") == [(1, 0), (1, 1), (2, 0), (2, 1)]
 
 
@@ -73,7 +80,11 @@ def test_commit_takes_the_last_read_of_its_group_once(enriched):
 def test_rules_choose_topic_header_and_limit(enriched):
     rules = Rules(topic="_probe", header="flow", send_limit=timedelta(seconds=1))
     headers = [{"key": "flow", "value": b"a"}]
-    messages = [message(0, 1, topic="_probe", headers=headers), message(1, 2, topic="_probe", headers=headers), message(2, headers=headers)]
+    messages = [
+        message(0, 1, topic="_probe", headers=headers),
+        message(1, 2, topic="_probe", headers=headers),
+        message(2, headers=headers),
+    ]
     assert enriched([trace(1, "SEND", correlation_id="a")], messages, "record_offset", rules=rules) == [(1, 0)]
 
 
@@ -82,7 +93,8 @@ def test_backfill_replaces_its_output_and_quarantines_ill_formed_traces(spark, t
     for _ in range(2):
         written = backfill(traces, frame(spark, "messages", []), str(tmp_path))
     assert rows_of(written, "seq") == [(1,)]
-    assert rows_of(SnapshotTable(spark, f"{tmp_path}/quarantine", "seq bigint, reason string").read()) == [(2, "bad_date")]
+    quarantine = SnapshotTable(spark, f"{tmp_path}/quarantine", "seq bigint, reason string")
+    assert rows_of(quarantine.read()) == [(2, "bad_date")]
 
 
 def test_backfill_rejects_a_wrong_schema(spark, tmp_path):

@@ -6,21 +6,24 @@ import os
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta, timezone
+from operator import itemgetter
 from statistics import fmean, pstdev
 
 import pytest
 from pyspark.sql import functions as F
 
-from hoptrail import plans
 from hoptrail.analytics import models, profiles, sketches
 from hoptrail.analytics.dashboard import PANELS
+from hoptrail.model import PLACE
 from hoptrail.operators.traces import well_formed
-from hoptrail.sources.tables import read_table, stream_table
-from hoptrail.streaming.consumers import hot_records
+from hoptrail.plans import dashboards, live, predictions
+from hoptrail.sources.tables import read_table
 from tests.support import Inbox, expected, rows_of, trace
 
 CUTOFF = datetime(2025, 2, 14)
 
+place_of = itemgetter(*PLACE)
+
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "sf0.1", "awkward"])
 def tables(request, awkward):
@@ -45,8 +48,8 @@ def is_close(estimate: int, exact: int) -> bool:
 
 
 def test_percentiles_are_within_the_rank_error(spark, tables, documents):
-    series = grouped([d for d in documents if d["duration_ms"] is not None], lambda d: (d["trace_type"], d["topic"]))
-    result = rows_of(plans.latency_percentiles_approx(spark, tables))
+    series = grouped([d for d in documents if d["duration_ms"] is not None], itemgetter("trace_type", "topic"))
+    result = rows_of(dashboards.latency_percentiles_approx(spark, tables))
     assert len(result) == len(series)
     for trace_type, topic, timed, least, *estimates, greatest in result:
         values = sorted(d["duration_ms"] for d in series[trace_type, topic])
@@ -58,8 +61,9 @@ def test_percentiles_are_within_the_rank_error(spark, tables, documents):
 
 def test_distinct_flows(spark, tables, documents):
     named = [d for d in documents if d["topic"] is not None]
-    cells = {**grouped(named, lambda d: (d["topic"], d["trace_ts"].date())), **grouped(named, lambda d: (d["topic"], None))}
-    result = rows_of(plans.distinct_flows_approx(spark, tables))
+    daily = grouped(named, lambda d: (d["topic"], d["trace_ts"].date()))
+    cells = daily | grouped(named, lambda d: (d["topic"], None))
+    result = rows_of(dashboards.distinct_flows_approx(spark, tables))
     assert len(result) == len(cells)
     for topic, day, count, flows, clients in result:
         assert count == len(cells[topic, day])
@@ -77,16 +81,17 @@ def test_distinct_flows_far_beyond_the_size_of_a_sketch(spark):
         "IF(id < 300000, '2025-02-03T00:00:00Z', '2025-02-04T00:00:00Z') AS trace_date",
     )
     result = rows_of(sketches.distinct_flows(index), "trace_day", "flows", "clients")
-    assert [is_close(flows, exact) and clients == 1 for (_, flows, clients), exact in zip(result, (400_000, 300_000, 300_000))] == [True] * 3
+    for (_, flows, clients), exact in zip(result, (400_000, 300_000, 300_000), strict=True):
+        assert is_close(flows, exact) and clients == 1
 
 
 def test_rolling_records(spark, tables, documents):
-    reads = [(d["group_id"], d["trace_ts"].date(), (d["topic"], d["partition_no"], d["record_offset"])) for d in documents if d["trace_type"] == "CONSUME"]
-    days = grouped([read for read in reads if None not in read[2]], lambda read: read[:2])
-    result = rows_of(plans.rolling_records_read_approx(spark, tables))
+    reads = [d for d in documents if d["trace_type"] == "CONSUME" and None not in place_of(d)]
+    days = grouped(reads, lambda d: (d["group_id"], d["trace_ts"].date()))
+    result = rows_of(dashboards.rolling_records_read_approx(spark, tables))
     assert len(result) == len(days)
     for group, day, consumes, records, ratio in result:
-        places = [place for back in range(7) for *_, place in days.get((group, day - timedelta(days=back)), [])]
+        places = [place_of(d) for back in range(7) for d in days.get((group, day - timedelta(days=back)), [])]
         assert consumes == len(places) and records <= consumes and ratio == consumes / records
         assert is_close(records, len(set(places)))
 
@@ -98,23 +103,30 @@ def test_hot_records_with_more_places_than_counters(spark, tmp_path):
         hot = [1] * 500 + [2] * (400 if part == 0 else 0) + [3] * 61 + [4] * 45 + [5] * 28
         offsets = hot + [pick(range(10, 4000)) for _ in range(6000 - len(hot))]
         reads.update(offsets)
-        inbox.deliver("traces", [trace(6000 * part + number, "CONSUME", offset=offset) for number, offset in enumerate(offsets)])
-        result = hot_records(well_formed(stream_table(spark, inbox.folder, "traces")), str(tmp_path / "job")).drain()
+        arrivals = enumerate(offsets, start=6000 * part)
+        inbox.deliver("traces", [trace(seq, "CONSUME", offset=offset) for seq, offset in arrivals])
+        result = live.hot_records_approx(spark, inbox.folder, output=str(tmp_path / "job"))
 
-    found = {offset: count for offset, count, total in rows_of(result, "record_offset", "consumes", "topic_consumes") if total == 18_000}
+    found = dict(rows_of(result.where("topic_consumes = 18000"), "record_offset", "consumes"))
     assert {1, 2, 3} <= set(found) <= {1, 2, 3, 4}
     assert all(0 <= reads[offset] - count <= 0.0025 * 18_000 for offset, count in found.items())
-    assert spark.read.parquet(f"{tmp_path}/job/summaries/snapshot_*").agg(F.max(F.size("counters"))).first()[0] <= 400
+    summaries = spark.read.parquet(f"{tmp_path}/job/summaries/snapshot_*")
+    assert summaries.agg(F.max(F.size("counters"))).first()[0] <= 400
+
+
+def is_slow(document: dict) -> bool:
+    return document["duration_ms"] > 5000
 
 
 def test_risk_model_is_no_worse_than_each_groups_share(spark, tables, documents):
     reads = [d for d in documents if d["trace_type"] == "CONSUME" and d["duration_ms"] is not None]
-    training, later = [d for d in reads if d["trace_ts"] < CUTOFF], {d["trace_id"]: d for d in reads if d["trace_ts"] >= CUTOFF}
-    shares = {group: fmean(d["duration_ms"] > 5000 for d in rows) for group, rows in grouped(training, lambda d: d["group_id"]).items()}
-    anyone = fmean(d["duration_ms"] > 5000 for d in training)
+    training = [d for d in reads if d["trace_ts"] < CUTOFF]
+    later = {d["trace_id"]: d for d in reads if d["trace_ts"] >= CUTOFF}
+    shares = {group: fmean(map(is_slow, rows)) for group, rows in grouped(training, itemgetter("group_id")).items()}
+    anyone = fmean(map(is_slow, training))
 
-    result = rows_of(plans.slow_consume_model(spark, tables))
-    assert [(trace_id, slow) for trace_id, slow, _ in result] == sorted((i, d["duration_ms"] > 5000) for i, d in later.items())
+    result = rows_of(predictions.slow_consume_model(spark, tables))
+    assert [row[:2] for row in result] == sorted((trace_id, is_slow(d)) for trace_id, d in later.items())
     assert all(0 <= probability <= 1 for *_, probability in result)
     baseline = fmean((shares.get(later[trace_id]["group_id"], anyone) - slow) ** 2 for trace_id, slow, _ in result)
     if len(training) >= 1000:
@@ -122,61 +134,82 @@ def test_risk_model_is_no_worse_than_each_groups_share(spark, tables, documents)
 
 
 def test_risk_model_ignores_later_durations_and_copes_without_training(spark, sample_tables):
-    index, cutoff = read_table(spark, sample_tables, "trace_index"), CUTOFF.date()
-    altered = index.withColumn("duration_ms", F.expr("IF(trace_date >= '2025-02-14', duration_ms * 1000, duration_ms)"))
-    scores = [rows_of(models.score_risk(rows, models.train_risk_model(rows, cutoff), cutoff), "trace_id", "probability") for rows in (index, altered)]
-    assert scores[0] == scores[1]
-    assert set(rows_of(plans.slow_consume_model(spark, sample_tables, date(2020, 1, 1)), "probability")) == {(0.5,)}
+    def scores(index):
+        model = models.train_risk_model(index, CUTOFF.date())
+        return rows_of(models.score_risk(index, model, CUTOFF.date()), "trace_id", "probability")
+
+    stored = read_table(spark, sample_tables, "trace_index")
+    slower_later = F.expr("IF(trace_date >= '2025-02-14', duration_ms * 1000, duration_ms)")
+    assert scores(stored) == scores(stored.withColumn("duration_ms", slower_later))
+    untrained = predictions.slow_consume_model(spark, sample_tables, date(2020, 1, 1))
+    assert set(rows_of(untrained, "probability")) == {(0.5,)}
 
 
 def test_forecast_is_no_worse_than_the_mean_of_the_hour(spark, tables, documents):
-    sends = [(d["topic"], d["trace_ts"].replace(minute=0, second=0, microsecond=0)) for d in documents if d["trace_type"] == "SEND"]
+    sends = [
+        (d["topic"], d["trace_ts"].replace(minute=0, second=0, microsecond=0))
+        for d in documents
+        if d["trace_type"] == "SEND"
+    ]
     training = [(topic, hour) for topic, hour in sends if topic is not None and hour < CUTOFF]
-    days, usual, actual = len({hour.date() for _, hour in training}), Counter((t, hour.hour) for t, hour in training), Counter(sends)
+    days = len({hour.date() for _, hour in training})
+    usual, actual = Counter((topic, hour.hour) for topic, hour in training), Counter(sends)
 
-    result = rows_of(plans.traffic_forecast(spark, tables))
-    hours = [CUTOFF + timedelta(hours=number) for number in range(72)]
-    assert [row[:3] for row in result] == [(t, hour, actual[t, hour]) for t in sorted({t for t, _ in training}) for hour in hours]
+    result = rows_of(predictions.traffic_forecast(spark, tables))
+    topics, hours = sorted({topic for topic, _ in training}), [CUTOFF + timedelta(hours=n) for n in range(72)]
+    assert [row[:3] for row in result] == [(topic, hour, actual[topic, hour]) for topic in topics for hour in hours]
     assert all(0 <= forecast < math.inf for *_, forecast in result)
     baseline = math.sqrt(fmean((usual[topic, hour.hour] / days - count) ** 2 for topic, hour, count, _ in result))
     assert math.sqrt(fmean((forecast - count) ** 2 for *_, count, forecast in result)) <= 1.05 * baseline + 0.05
 
 
+def standardised(values: tuple[float, ...]) -> list[float]:
+    mean, spread = fmean(values), pstdev(values) or 1
+    return [(value - mean) / spread for value in values]
+
+
 def test_profiles_are_a_settled_and_tight_clustering(spark, tables):
-    result = rows_of(plans.consumer_profiles(spark, tables))
+    result = rows_of(predictions.consumer_profiles(spark, tables))
     measures = zip(*[(math.log(consumes), repeats, commits) for _, consumes, repeats, commits, _ in result])
-    points = list(zip(*[[(value - fmean(column)) / (pstdev(column) or 1) for value in column] for column in measures]))
-    clusters = grouped(zip(points, (profile for *_, profile in result)), lambda pair: pair[1])
-    centres = {profile: [fmean(axis) for axis in zip(*(point for point, _ in members))] for profile, members in clusters.items()}
+    points = list(zip(*map(standardised, measures)))
+    clusters = defaultdict(list)
+    for point, (*_, profile) in zip(points, result):
+        clusters[profile].append(point)
+    centres = {profile: [fmean(axis) for axis in zip(*members)] for profile, members in clusters.items()}
 
     assert sorted(clusters) == [0, 1, 2, 3]
-    own = [(point, math.dist(point, centres[profile])) for members in clusters.values() for point, profile in members]
-    assert all(distance <= min(math.dist(point, centre) for centre in centres.values()) + 1e-6 for point, distance in own)
+    own = [(point, math.dist(point, centres[profile])) for profile, members in clusters.items() for point in members]
+    for point, distance in own:
+        assert distance <= min(math.dist(point, centre) for centre in centres.values()) + 1e-6
     assert sum(distance**2 for _, distance in own) <= 0.6 * sum(math.hypot(*point) ** 2 for point in points)
 
 
 def test_profiles_do_not_depend_on_partitioning_and_cope_with_few_points(spark):
     schema = "client_id string, consumes bigint, repeat_share double, commit_ratio double"
     draw = random.Random(5)
-    clients = spark.createDataFrame([(str(n), draw.randint(1, 999), draw.random(), draw.random()) for n in range(200)], schema)
-    assert rows_of(profiles.assign_profiles(clients.repartition(7))) == rows_of(profiles.assign_profiles(clients.coalesce(1)))
+    behaviour = [(str(number), draw.randint(1, 999), draw.random(), draw.random()) for number in range(200)]
+    clients = spark.createDataFrame(behaviour, schema)
+    scattered, gathered = (profiles.assign_profiles(rows) for rows in (clients.repartition(7), clients.coalesce(1)))
+    assert rows_of(scattered) == rows_of(gathered)
     few = spark.createDataFrame([("a", 5, 0.0, 1.0), ("b", 5, 0.0, 1.0), ("c", 9, 0.0, 1.0)], schema)
     assert rows_of(profiles.assign_profiles(few), "client_id", "profile") == [("a", 0), ("b", 0), ("c", 1)]
 
 
 def test_client_behaviour(spark, awkward):
-    counts = Counter()
-    for row in expected(awkward, "commit_coverage").join(expected(awkward, "consume_latency").select(["trace_id", "consumer_id"]), "trace_id").to_pylist():
-        counts[row["consumer_id"], row["topic"], row["partition_no"], row["record_offset"], row["group_id"]] += 1
-    clients = grouped([(*key, count) for key, count in counts.items() if key[0] is not None], lambda row: row[0])
-    behaviour = profiles.client_behaviour(read_table(spark, awkward, "traces"))
-    assert rows_of(behaviour, "client_id", "consumes", "repeat_share") == [
-        (client, reads, 1 - len(rows) / reads) for client, rows in sorted(clients.items()) for reads in [sum(row[-1] for row in rows)]
+    reads = expected(awkward, "consume_latency").to_pylist()
+    placed = [read for read in reads if None not in (read["consumer_id"], *place_of(read))]
+    wanted = [
+        (client, len(own), 1 - len({(read["group_id"], place_of(read)) for read in own}) / len(own))
+        for client, own in sorted(grouped(placed, itemgetter("consumer_id")).items())
     ]
+    behaviour = profiles.client_behaviour(read_table(spark, awkward, "traces"))
+    assert rows_of(behaviour, "client_id", "consumes", "repeat_share") == wanted
 
 
 def test_dashboard_holds_every_panel_with_the_figures_of_its_report(spark, awkward):
-    points = grouped(rows_of(plans.dashboard_refresh(spark, awkward), "panel", "metric", "labels", "value"), lambda row: row[:2])
+    rows = rows_of(dashboards.dashboard_refresh(spark, awkward), "panel", "metric", "labels", "value")
+    points = grouped(rows, lambda row: row[:2])
     assert {panel for panel, _ in points} == set(PANELS)
-    shown = {tuple(json.loads(labels).values()): value for *_, labels, value in points["latency_histogram", "documents"]}
+    histogram = points["latency_histogram", "documents"]
+    shown = {tuple(json.loads(labels).values()): value for *_, labels, value in histogram}
     assert shown == {row[:3]: row[3] for row in rows_of(expected(awkward, "latency_histogram"))}

@@ -14,7 +14,8 @@ from tests.support import assert_same, at, frame, message, record, rows_of, trac
 
 
 def log(spark, values):
-    return frame(spark, "trace_log", [{"seq": seq, "record_ts": at(0), "record_value": value} for seq, value in enumerate(values)])
+    records = [{"seq": seq, "record_ts": at(0), "record_value": value} for seq, value in enumerate(values)]
+    return frame(spark, "trace_log", records)
 
 
 def test_dates(spark):
@@ -26,11 +27,14 @@ def test_dates(spark):
         "1582-10-10T00:00:00Z": datetime(1582, 10, 10),
         "9999-12-31T23:59:59Z": datetime(9999, 12, 31, 23, 59, 59),
     }
-    times = ["24:00:00Z", "23:59:60Z", "00:00:00", "00:00:00z", "00:00:00.Z", "00:00:00.1234567890Z", "00:00:00+00:00", "00:00:00Z\n"]
-    days = ["2025-02-29", "2025-13-01", "2025-00-10", "0000-01-01", " 2025-01-01", "25-01-01", "２０２５-01-01", "+2025-01-01"]
+    endings = ["", "z", ".Z", ".1234567890Z", "+00:00", "Z\n"]
+    times = ["24:00:00Z", "23:59:60Z", *(f"00:00:00{ending}" for ending in endings)]
+    years = ["0000", " 2025", "25", "２０２５", "+2025"]
+    days = ["2025-02-29", "2025-13-01", "2025-00-10", *(f"{year}-01-01" for year in years)]
     invalid = ["", *(f"2025-01-01T{time}" for time in times), *(f"{day}T00:00:00Z" for day in days)]
     texts = spark.createDataFrame([(text,) for text in [*valid, *invalid]], "text string")
-    assert dict(rows_of(texts.select("text", parse_instant("text").alias("instant")))) == {**valid, **dict.fromkeys(invalid)}
+    parsed = texts.select("text", parse_instant("text").alias("instant"))
+    assert dict(rows_of(parsed)) == valid | dict.fromkeys(invalid)
 
 
 def test_last_header(spark):
@@ -46,8 +50,9 @@ def test_last_header(spark):
         ([], None),
         (None, None),
     ]
-    messages = frame(spark, "messages", [message(number, headers=headers) for number, (headers, _) in enumerate(cases)])
-    assert [text for _, text in rows_of(messages.select("record_offset", last_header("id").alias("id")))] == [text for _, text in cases]
+    messages = [message(number, headers=headers) for number, (headers, _) in enumerate(cases)]
+    found = frame(spark, "messages", messages).select("record_offset", last_header("id").alias("id"))
+    assert [text for _, text in rows_of(found)] == [text for _, text in cases]
 
 
 def test_records_that_decode(spark):
@@ -81,7 +86,8 @@ def test_records_that_do_not_decode_keep_no_field(spark):
         "'topic':'t'",
         "",
     ]
-    not_one_object = [None, "", " ", "null", "7", '"x"', "[]", '[{"id":"a"}]', '{"id":"a"', '{"id":"a"} x', '{"id":"a"}{}']
+    no_object = [None, "", " ", "null", "7", '"x"', "[]"]
+    not_one_object = [*no_object, '[{"id":"a"}]', '{"id":"a"', '{"id":"a"} x', '{"id":"a"}{}']
     escapes = ['{"id":"a"},{"id":"b"}', '{"id":"a"}]}', '{"id":"a"}],"x":[1', '{"id":"a"},{"offset":1}]}']
     values = [*(f'{{"id":"a",{field}}}' for field in wrong_fields), *not_one_object, *escapes]
     assert rows_of(decode(log(spark, values)), "decoded", "trace_id") == [(False, None)] * len(values)
@@ -91,8 +97,9 @@ def test_encoding_is_compact_and_escapes_only_what_it_must(spark):
     document = trace(1, "COMMIT", group_id='é😀/"\\\b\x1b\x7f', client_id=None, trace_date=None, duration_ms=-3)
     ((key, value),) = rows_of(with_record(frame(spark, "trace_index", [document])), "record_key", "record_value")
     group = '"groupId":"é😀/\\"\\\\\\b\\u001B\x7f"'
-    assert key == '{"topic":"orders","partition":0,"offset":0,' + group + "}"
-    assert value == '{"id":"t1","type":"COMMIT","topic":"orders","partition":0,"offset":0,' + group + ',"durationMs":-3}'
+    place = '"topic":"orders","partition":0,"offset":0,'
+    assert key == "{" + place + group + "}"
+    assert value == '{"id":"t1","type":"COMMIT",' + place + group + ',"durationMs":-3}'
     assert json.loads(key)["groupId"] == document["group_id"]
 
 
@@ -108,6 +115,9 @@ def test_subscriber_logs_what_it_skips(spark, caplog):
 
 def test_topic_is_renamed_only_if_the_pattern_matches_all_of_it(spark):
     records = frame(spark, "trace_log", [record(trace(5, "ACK"))])
-    rules = {Route("_Eu.Tracing", "raw-$1", r"_(\w+)\..*"): "raw-eu", Route("_Eu.Tracing", "raw", "_Eu"): "_eu.tracing"}
+    rules = {
+        Route("_Eu.Tracing", "raw-$1", r"_(\w+)\..*"): "raw-eu",
+        Route("_Eu.Tracing", "raw", "_Eu"): "_eu.tracing",
+    }
     for rule, index in rules.items():
         assert rows_of(route(records, rule), "index_name", "document_id") == [(index, "_Eu.Tracing+5")]

@@ -5,15 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hoptrail.analytics.reconciliation import window_fit
 from hoptrail.operators import joins
 from hoptrail.operators.first_at_least import first_at_least
 from hoptrail.operators.graphs import connected_components, find_roots, shortest_hops
-from hoptrail.operators.hot_keys import SAMPLES_PER_PARTITION, find_hot_keys
-from hoptrail.operators.joins import narrow_to, spread_join
-from hoptrail.operators.ordered import as_of, before, in_range, onward, overall, running, so_far
-from hoptrail.sources.tables import read_tables
-from tests.support import assert_same, expected, rows_of, session_setting
+from hoptrail.operators.hot_keys import hot_keys, sample_size
+from hoptrail.operators.joins import lookup_join, narrow_to, spread_join
+from hoptrail.operators.ordered import as_of, before, in_range, onward, overall, running, so_far, with_previous
+from hoptrail.session import overridden
+from tests.support import assert_same, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("tiny_pieces")
 
@@ -24,7 +23,8 @@ def skewed_rows(seed: int, count: int = 400) -> list[tuple]:
     """A third of the rows have one key, a sixth a null key, and many share one ``at``."""
     pick = random.Random(seed).choice
     keys = ["hot"] * 20 + [None] * 10 + [f"k{number}" for number in range(30)]
-    return [(number, pick(keys), pick([0, pick(range(-40, 40))]), pick([None, *range(-5, 20)])) for number in range(count)]
+    values = [None, *range(-5, 20)]
+    return [(number, pick(keys), pick([0, pick(range(-40, 40))]), pick(values)) for number in range(count)]
 
 
 def fold(aggregate, rows):
@@ -32,27 +32,48 @@ def fold(aggregate, rows):
     return aggregate(values) if values else None
 
 
+def split_at(row: tuple, rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """The rows with the same key that come before a row, and those that come after it."""
+    group = sorted((other for other in rows if other[1] == row[1]), key=lambda other: (other[2], other[0]))
+    return group[: group.index(row)], group[group.index(row) + 1 :]
+
+
 def test_running(spark):
     rows = skewed_rows(1)
-    folds = {"a": so_far(F.sum, "value"), "b": before(F.max, "value"), "c": onward(F.min, "value"), "d": overall(F.sum, "value")}
+    folds = {
+        "a": so_far(F.sum, "value"),
+        "b": before(F.max, "value"),
+        "c": onward(F.min, "value"),
+        "d": overall(F.sum, "value"),
+    }
     result = running(spark.createDataFrame(rows, SCHEMA), ["key"], ["at", "id"], **folds)
 
     wanted = []
     for row in rows:
-        group = sorted((other for other in rows if other[1] == row[1]), key=lambda other: (other[2], other[0]))
-        index = group.index(row)
-        wanted.append((row[0], fold(sum, group[: index + 1]), fold(max, group[:index]), fold(min, group[index:]), fold(sum, group)))
+        earlier, later = split_at(row, rows)
+        total = fold(sum, [*earlier, row, *later])
+        wanted.append((row[0], fold(sum, [*earlier, row]), fold(max, earlier), fold(min, [row, *later]), total))
     assert rows_of(result, "id", *folds) == wanted
 
 
+def test_previous_row_across_pieces(spark):
+    rows = skewed_rows(1)
+    result = with_previous(spark.createDataFrame(rows, SCHEMA), ["key"], ["at", "id"], "id")
+    earlier = [split_at(row, rows)[0] for row in rows]
+    wanted = [(number, others[-1][0] if others else None) for number, others in enumerate(earlier)]
+    assert rows_of(result.selectExpr("id", "previous.id AS previous_id")) == wanted
+
+
 def test_as_of(spark):
     probes, points = skewed_rows(2), skewed_rows(3)
     frames = spark.createDataFrame(probes, SCHEMA), spark.createDataFrame(points, SCHEMA)
     result = as_of(*frames, ["key"], "at", below=so_far(F.sum, "value"), above=onward(F.max, "value"))
-    assert rows_of(result, "id", "below", "above") == [
-        (number, fold(sum, [p for p in points if p[1] == key and p[2] <= at]), fold(max, [p for p in points if p[1] == key and p[2] > at]))
-        for number, key, at, _ in probes
-    ]
+
+    wanted = []
+    for number, key, at, _ in probes:
+        own = [point for point in points if point[1] == key]
+        wanted.append((number, fold(sum, [p for p in own if p[2] <= at]), fold(max, [p for p in own if p[2] > at])))
+    assert rows_of(result, "id", "below", "above") == wanted
 
 
 @pytest.mark.parametrize(("back", "ahead"), [(0, 0), (7, 0), (3, 11)])
@@ -61,7 +82,8 @@ def test_in_range(spark, back, ahead):
     frames = spark.createDataFrame(probes, SCHEMA), spark.createDataFrame(points, SCHEMA)
     result = in_range(*frames, ["key"], "at", back, ahead, total=(F.sum, "value"), least=(F.min, "value"))
     near = [[p for p in points if p[1] == key and at - back <= p[2] <= at + ahead] for _, key, at, _ in probes]
-    assert rows_of(result, "id", "total", "least") == [(n, fold(sum, rows), fold(min, rows)) for n, rows in enumerate(near)]
+    wanted = [(number, fold(sum, rows), fold(min, rows)) for number, rows in enumerate(near)]
+    assert rows_of(result, "id", "total", "least") == wanted
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -75,6 +97,11 @@ def test_spread_join_equals_a_plain_join(spark, how, nulls_equal):
     assert_same(result, left.join(right.withColumnRenamed("key", "other_key"), on, how).drop("other_key").toArrow())
 
 
+def test_keys_that_would_hash_differently_are_refused(spark):
+    with pytest.raises(ValueError, match="id is of different types: bigint and int"):
+        spread_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"], "inner", by=["id"])
+
+
 def largest_share(rows) -> float:
     sizes = [size for (size,) in rows.groupBy(F.spark_partition_id()).count().select("count").collect()]
     return max(sizes) / sum(sizes)
@@ -82,22 +109,26 @@ def largest_share(rows) -> float:
 
 def test_no_task_gets_a_whole_hot_key(spark):
     rows = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key", "0 AS at")
-    with (
-        session_setting(spark, "spark.sql.shuffle.partitions", "32"),
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-    ):
-        scanned = running(rows, ["key"], ["at", "id"], total=so_far(F.sum, "id")).where("total >= 0")
-        joined = spread_join(rows, rows.groupBy("key").count(), ["key"], "inner", by=["id"])
-        assert largest_share(scanned) < 0.1
-        assert largest_share(joined) < 0.1
+    copies = rows.drop("id")
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with overridden(spark, many_tasks):
+        results = [
+            running(rows, ["key"], ["at", "id"], total=so_far(F.sum, "id")).where("total >= 0"),
+            with_previous(rows, ["key"], ["at", "id"], "id").where("previous.id IS DISTINCT FROM -1"),
+            as_of(copies, copies, ["key"], "at", total=so_far(F.sum, "at")).where("total >= 0"),
+            spread_join(rows, rows.groupBy("key").count(), ["key"], "inner", by=["id"]),
+        ]
+        assert max(map(largest_share, results)) < 0.1
 
 
 def test_what_is_broadcast_about_hot_keys_is_bounded(spark):
-    hot = find_hot_keys(spark.range(200_000).selectExpr("id", "id % 3 AS key"), ["key"], F.col("id"))
-    limit = SAMPLES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert hot.cuts.agg(F.sum(F.size("_cuts"))).first()[0] == limit
-    assert find_hot_keys(spark.range(200_000), ["id"], F.col("id")) is None
+    hot = hot_keys(spark.range(200_000).selectExpr("id", "id % 3 AS key"), ["key"], F.col("id"))
+    assert hot.agg(F.sum(F.size("_cuts"))).first()[0] == sample_size(spark)
+    assert hot_keys(spark.range(200_000), ["id"], F.col("id")).isEmpty()
 
 
 def test_narrowing_gives_up_rather_than_broadcast_too_much(spark, monkeypatch):
@@ -107,6 +138,18 @@ def test_narrowing_gives_up_rather_than_broadcast_too_much(spark, monkeypatch):
     assert narrow_to(rows, wanted, ["id"]).count() == 100
 
 
+def test_lookup_table_is_broadcast_only_if_it_measures_small(spark, monkeypatch):
+    rows = spark.createDataFrame(skewed_rows(6), SCHEMA)
+    lookup = rows.groupBy("key").agg(F.max("at").alias("last_at"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        small = lookup_join(rows, lookup, ["key"], "left", by=["id"], nulls_equal=True)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+        large = lookup_join(rows, lookup, ["key"], "left", by=["id"], nulls_equal=True)
+        assert "SortMergeJoin" not in plan_of(small)
+        assert "SortMergeJoin" in plan_of(large)
+        assert_same(large, small.toArrow())
+
+
 def test_first_at_least_through_several_levels(spark):
     pick = random.Random(8).choice
     entries = [(key, index, pick([*range(20), pick(range(100))]), index) for key in ("a", None) for index in range(200)]
@@ -125,23 +168,20 @@ def test_first_at_least_through_several_levels(spark):
 
 
 def test_roots_of_a_long_chain_and_a_wide_star(spark):
-    chain = [(node, node - 1 if node else None) for node in range(70)]
-    star = [(100, None), *((node, 100) for node in range(101, 200))]
-    result = find_roots(spark.createDataFrame(chain + star, "node int, parent int"))
-    assert rows_of(result) == [*((node, 0, node) for node in range(70)), (100, 100, 0), *((node, 100, 1) for node in range(101, 200))]
+    chain, star = range(1, 70), range(101, 200)
+    children = [*((node, node - 1) for node in chain), *((node, 100) for node in star)]
+    result = find_roots(spark.createDataFrame(children, "node int, parent int"))
+    wanted = [*((node, 0, node) for node in chain), *((node, 100, 1) for node in star)]
+    assert rows_of(result, "node", "root", "depth") == wanted
 
 
 def test_components_of_a_shuffled_chain_and_a_star_around_the_greatest_node(spark):
     nodes = random.Random(9).sample(range(80), 80)
     edges = [*zip(nodes, nodes[1:]), *((node, 199) for node in range(100, 199)), (300, 300)]
     result = connected_components(spark.createDataFrame(edges, "a int, b int"))
-    assert rows_of(result) == [*((node, 0) for node in range(80)), *((node, 100) for node in range(100, 200))]
+    assert rows_of(result) == [*((node, 0) for node in range(1, 80)), *((node, 100) for node in range(101, 200))]
 
 
 def test_hops_around_a_ring(spark):
     ring = spark.createDataFrame([(node, (node + 1) % 11) for node in range(11)], "source int, target int")
     assert rows_of(shortest_hops(ring)) == [(a, b, (b - a - 1) % 11 + 1) for a in range(11) for b in range(11)]
-
-
-def test_window_fit_is_the_same_when_every_id_counts_as_crowded(spark, awkward):
-    assert_same(window_fit(*read_tables(spark, awkward, "traces", "messages"), listed=0), expected(awkward, "join_window_fit"))

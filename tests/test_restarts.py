@@ -4,14 +4,13 @@ from dataclasses import replace
 
 import pytest
 
-from hoptrail import plans
 from hoptrail.jobs.catch_up import CatchUp, instalments
 from hoptrail.jobs.indexing import raw_index
-from hoptrail.plans import live
+from hoptrail.plans.catalog import QUERIES
 from hoptrail.sinks import tables as sink_tables
 from hoptrail.sources.tables import read_tables, stream_tables
 from hoptrail.streaming.runtime import Pipeline
-from tests.support import Inbox, assert_same, cut, expected
+from tests.support import Inbox, assert_same, cut, expected, message, rows_of, trace
 
 PARTS = 3
 # The streaming queries, and the tables that they read as streams.
@@ -41,7 +40,7 @@ class Crash(Exception):
 def crash_once_per_stage(monkeypatch, batch: int) -> set[str]:
     """Make every stage fail once after it has written ``batch``, but before Spark has recorded that."""
     crashed = set()
-    start = Pipeline._start
+    start = Pipeline.start
 
     def start_fragile(pipeline, stage, **trigger):
         def handle(rows, number):
@@ -52,7 +51,7 @@ def crash_once_per_stage(monkeypatch, batch: int) -> set[str]:
 
         return start(pipeline, replace(stage, handle=handle), **trigger)
 
-    monkeypatch.setattr(Pipeline, "_start", start_fragile)
+    monkeypatch.setattr(Pipeline, "start", start_fragile)
     return crashed
 
 
@@ -67,16 +66,15 @@ def until_it_works(run):
 
 
 @pytest.mark.parametrize("query", STREAMS)
-def test_stream_in_parts_with_crashes(spark, awkward, tmp_path, monkeypatch, query):
+def test_stream_in_parts_with_crashes(spark, awkward, tiny_pieces, tmp_path, monkeypatch, query):
     inbox, folder = Inbox(tmp_path / "inbox"), str(tmp_path / "job")
     inbox.deliver("trace_index", cut(awkward, "trace_index", 1)[0])
-    monkeypatch.setattr(live, "fresh_folder", lambda *_: folder)
     crashed = crash_once_per_stage(monkeypatch, batch=1)
 
     for part in range(PARTS):
         for name in STREAMS[query]:
             inbox.deliver(name, cut(awkward, name, PARTS)[part])
-        result = until_it_works(lambda: getattr(plans, query)(spark, inbox.folder))
+        result = until_it_works(lambda: QUERIES[query](spark, inbox.folder, output=folder))
 
     assert crashed
     assert_same(result, expected(awkward, query))
@@ -84,6 +82,20 @@ def test_stream_in_parts_with_crashes(spark, awkward, tmp_path, monkeypatch, que
         assert_same(raw_index(spark, folder).read(), expected(awkward, "raw_trace_index"))
 
 
+def test_restart_in_which_only_one_source_has_news(spark, tmp_path):
+    inbox = Inbox(tmp_path / "inbox")
+
+    def acks(**arrivals):
+        for name, rows in arrivals.items():
+            inbox.deliver(name, rows)
+        return rows_of(QUERIES["stream_enrich_ack"](spark, inbox.folder, output=str(tmp_path / "job")), "seq")
+
+    sends = [trace(1, "SEND", correlation_id="a"), trace(2, "SEND", correlation_id="b")]
+    assert acks(traces=[*sends, trace(3, "ACK")], messages=[message(0, 0, "a")]) == [(3,)]
+    assert acks(traces=[trace(4, "ACK", offset=1)]) == [(3,)]
+    assert acks(messages=[message(1, 0, "b")]) == [(3,), (4,)]
+
+
 def test_catch_up_completes_failed_runs_and_skips_finished_ones(spark, awkward, tmp_path, monkeypatch):
     parts = list(instalments(*read_tables(spark, awkward, "traces", "messages"), 2))
     publish, failed = sink_tables.publish_folder, set()

@@ -3,14 +3,17 @@
 import json
 from datetime import timedelta
 
+import pytest
+
 from hoptrail.jobs.enrichment import aggregated_output, enrichment_service
 from hoptrail.jobs.indexing import quarantine
 from hoptrail.operators.traces import well_formed
 from hoptrail.rules import Rules
+from hoptrail.session import overridden
 from hoptrail.sources.tables import stream_table, stream_tables
 from hoptrail.streaming.commits import CommitMatcher
-from hoptrail.streaming.latencies import early_reads, send_alerts
-from hoptrail.streaming.runtime import Pipeline
+from hoptrail.streaming.latencies import early_reads, send_alerts, settled_reads
+from hoptrail.streaming.runtime import COUNT_STATE_ROWS, Pipeline
 from hoptrail.streaming.sessions import client_sessions
 from hoptrail.streaming.windows import latency_windows
 from tests.support import Inbox, at, frame, message, record, rows_of, trace
@@ -22,6 +25,41 @@ def naive(seconds: float):
     return at(seconds).replace(tzinfo=None)
 
 
+@pytest.fixture
+def state_rows(spark, monkeypatch):
+    """Tells how many rows each stateful operator of the named stages held when they last ran."""
+    queries, start = {}, Pipeline.start
+
+    def remember(pipeline, stage, **trigger):
+        queries[stage.name] = start(pipeline, stage, **trigger)
+        return queries[stage.name]
+
+    def count(*stages):
+        return [operator.numRowsTotal for name in stages for operator in queries[name].lastProgress.stateOperators]
+
+    monkeypatch.setattr(Pipeline, "start", remember)
+    with overridden(spark, {COUNT_STATE_ROWS: "true"}):
+        yield count
+
+
+def test_reads_of_a_poison_record_stay_out_of_join_state(spark, tmp_path, tiny_pieces, state_rows):
+    inbox = Inbox(tmp_path / "inbox")
+
+    def latencies():
+        pipeline = settled_reads(*stream_tables(spark, inbox.folder, "traces", "messages"), str(tmp_path / "job"))
+        return rows_of(pipeline.drain(), "seq", "duration_ms")
+
+    # Reads in two clock hours, of which the first 300 are within a day of the send that has yet to come.
+    seconds = {seq: DAY - 299 + seq for seq in range(600)}
+    inbox.deliver("traces", [trace(seq, "CONSUME", time) for seq, time in seconds.items()])
+    assert latencies() == [(seq, None) for seq in seconds]
+    assert state_rows("matches") == [2]
+
+    inbox.deliver("traces", [trace(600, "SEND", correlation_id="a")])
+    inbox.deliver("messages", [message(0, 0, "a")])
+    assert latencies() == [(seq, 1000 * time if time <= DAY else None) for seq, time in seconds.items()]
+
+
 def test_read_is_published_at_once_and_again_when_its_send_comes(spark, tmp_path):
     inbox = Inbox(tmp_path / "inbox")
 
@@ -30,7 +68,8 @@ def test_read_is_published_at_once_and_again_when_its_send_comes(spark, tmp_path
         return rows_of(pipeline.drain(), "seq", "partner_seq", "duration_ms")
 
     inbox.deliver("messages", [message(0, 1, "a"), message(1, 1, "b")])
-    inbox.deliver("traces", [trace(1, "SEND", 0, correlation_id="a"), trace(2, "CONSUME", 3), trace(3, "CONSUME", 4, offset=1)])
+    reads = [trace(2, "CONSUME", 3), trace(3, "CONSUME", 4, offset=1)]
+    inbox.deliver("traces", [trace(1, "SEND", 0, correlation_id="a"), *reads])
     assert published() == [(2, 1, 3000), (3, None, None)]
     inbox.deliver("traces", [trace(4, "SEND", 0.5, correlation_id="b")])
     assert published() == [(2, 1, 3000), (3, None, None), (3, 4, 3500)]
@@ -63,7 +102,8 @@ def test_service_publishes_keyed_json_and_quarantines_the_rest(spark, tmp_path):
     # The last record is deliberately corrupted.
     inbox.deliver("trace_log", [*map(record, traces), {"seq": 5, "record_ts": at(0), "record_value": '{"id":'}])
     streams = stream_tables(spark, inbox.folder, "trace_log", "messages")
-    enrichment_service(*streams, folder, Rules(header="x-flow"), forward=lambda rows: forwarded.append(rows.count())).drain()
+    rules = Rules(header="x-flow")
+    enrichment_service(*streams, folder, rules, forward=lambda rows: forwarded.append(rows.count())).drain()
 
     place = {"topic": "orders", "partition": 0, "offset": 7}
     output = rows_of(aggregated_output(spark, folder).read(), "seq", "record_key", "record_value")
@@ -73,14 +113,8 @@ def test_service_publishes_keyed_json_and_quarantines_the_rest(spark, tmp_path):
     assert rows_of(quarantine(spark, folder, "intake").read(), "seq", "reason") == [(4, "bad_type"), (5, "undecodable")]
 
 
-def test_allowed_lateness_bounds_join_state_and_loses_no_timely_match(spark, tmp_path, monkeypatch):
-    inbox, queries, start = Inbox(tmp_path / "inbox"), {}, Pipeline._start
-
-    def remember(pipeline, stage, **trigger):
-        queries[stage.name] = start(pipeline, stage, **trigger)
-        return queries[stage.name]
-
-    monkeypatch.setattr(Pipeline, "_start", remember)
+def test_allowed_lateness_bounds_join_state_and_loses_no_timely_match(spark, tmp_path, state_rows):
+    inbox = Inbox(tmp_path / "inbox")
 
     def run(traces, messages):
         inbox.deliver("trace_log", [record(row) for row in traces])
@@ -90,20 +124,19 @@ def test_allowed_lateness_bounds_join_state_and_loses_no_timely_match(spark, tmp
 
     def flow(number, seconds):
         send = trace(100 * number, "SEND", seconds, correlation_id=f"flow-{number}")
-        return [send, trace(100 * number + 1, "ACK", seconds + 1, offset=number)], [message(number, seconds, f"flow-{number}")]
-
-    def state_rows():
-        return [operator.numRowsTotal for name in ("pairs", "publish") for operator in queries[name].lastProgress.stateOperators]
+        ack = trace(100 * number + 1, "ACK", seconds + 1, offset=number)
+        return [send, ack], [message(number, seconds, f"flow-{number}")]
 
     run(*flow(1, 0))
-    one_flow = state_rows()
+    one_flow = state_rows("pairs", "publish")
     traces, messages = flow(2, DAY)
     run([*traces, trace(250, "CONSUME", DAY, offset=1)], messages)
-    assert sum(state_rows()) > sum(one_flow)
+    assert sum(state_rows("pairs", "publish")) > sum(one_flow)
     result = run(*flow(3, 10 * DAY))
 
-    assert state_rows() == one_flow
-    assert rows_of(result.where("duration_ms IS NOT NULL"), "seq", "duration_ms") == [(101, 1000), (201, 1000), (250, 1000 * DAY), (301, 1000)]
+    assert state_rows("pairs", "publish") == one_flow
+    timed = rows_of(result.where("duration_ms IS NOT NULL"), "seq", "duration_ms")
+    assert timed == [(101, 1000), (201, 1000), (250, 1000 * DAY), (301, 1000)]
 
 
 def test_expired_reads_are_forgotten(spark, tmp_path):
@@ -134,9 +167,11 @@ def test_late_trace_joins_two_sessions(spark, tmp_path):
         pipeline = client_sessions(well_formed(stream_table(spark, inbox.folder, "traces")), str(tmp_path / "job"))
         return rows_of(pipeline.drain(), "started_at", "ended_at", "sends", "acks")
 
-    assert sessions(trace(1, "SEND", 0), trace(2, "SEND", 3600)) == [(naive(0), naive(0), 1, 0), (naive(3600), naive(3600), 1, 0)]
+    apart = sessions(trace(1, "SEND", 0), trace(2, "SEND", 3600))
+    assert apart == [(naive(0), naive(0), 1, 0), (naive(3600), naive(3600), 1, 0)]
     assert sessions(trace(3, "ACK", 1800)) == [(naive(0), naive(3600), 2, 1)]
-    assert sessions(trace(4, "ACK", -1800), trace(5, "ACK", 9000, trace_id="t1")) == [(naive(-1800), naive(3600), 2, 2)]
+    redelivery = trace(5, "ACK", 9000, trace_id="t1")
+    assert sessions(trace(4, "ACK", -1800), redelivery) == [(naive(-1800), naive(3600), 2, 2)]
 
 
 def test_revision_takes_back_a_maximum_and_empties_its_windows(spark, tmp_path):
@@ -149,4 +184,5 @@ def test_revision_takes_back_a_maximum_and_empties_its_windows(spark, tmp_path):
 
     first = figures(trace(1, "ACK", 0, duration_ms=5), trace(2, "ACK", 300, duration_ms=900))
     assert first == [(naive(-600), 1, 5), (naive(-300), 2, 900), (naive(0), 2, 900), (naive(300), 1, 900)]
-    assert figures(trace(3, "ACK", 0, trace_id="t2", duration_ms=7)) == [(naive(start), 2, 7) for start in (-600, -300, 0)]
+    revised = figures(trace(3, "ACK", 0, trace_id="t2", duration_ms=7))
+    assert revised == [(naive(start), 2, 7) for start in (-600, -300, 0)]

@@ -41,7 +41,8 @@ def test_failed_write_leaves_the_old_content(spark, rows, tmp_path):
 
 
 def test_greatest_version_wins_through_compactions(spark, rows, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], present=F.isnotnull("value"), compact_every=2)
+    has_value = F.isnotnull("value")
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], present=has_value, compact_every=2)
     table.seed(rows(("a", 99, "stored"), ("b", 99, "stored")).drop("version"))
     table.upsert(rows(("a", 1, "first"), ("a", 5, "best"), (None, 1, "null key"), ("gone", 2, None)), 0)
     table.upsert(rows(("a", 3, "late")), 1)

@@ -79,7 +79,8 @@ def with_covering_commit(rows: DataFrame, *details: str) -> DataFrame:
     if searches.isEmpty():
         return settled
 
-    entries = narrow_to(scanned.where(is_commit), searches, GROUP_PARTITION).selectExpr(
+    searched = searches.select(*GROUP_PARTITION).distinct()
+    entries = narrow_to(scanned.where(is_commit), searched, GROUP_PARTITION).selectExpr(
         *GROUP_PARTITION, "commits - 1 AS index", "record_offset AS value", "commit AS item"
     )
     found = first_at_least(searches, entries, GROUP_PARTITION, by=["seq"])

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptrail.functions.time import HOUR, micros, millis_between, period_start, utc_day
-from hoptrail.model import ACK, COMMIT, CONSUME, GROUP_PARTITION, GROUP_PLACE, PLACE, SEND
+from hoptrail.model import ACK, COMMIT, CONSUME, FLOW, GROUP_PARTITION, GROUP_PLACE, PLACE, SEND
 from hoptrail.operators.joins import lookup_join, union_all
 from hoptrail.operators.messages import correlated, envelopes
-from hoptrail.operators.nearest import FLOW, timed, with_latest_send
+from hoptrail.operators.nearest import timed, with_latest_send
 from hoptrail.operators.ordered import in_range
 from hoptrail.operators.traces import first_deliveries, has_place, is_type
 from hoptrail.rules import DEFAULT_RULES, Rules

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptrail.functions.time import micros, millis_between
-from hoptrail.model import ACK, CONSUME, PLACE, SEND
+from hoptrail.model import ACK, CONSUME, FLOW, PLACE, SEND
 from hoptrail.operators.joins import spread_join, union_all
 from hoptrail.operators.messages import correlated
-from hoptrail.operators.nearest import FLOW, has_neighbour, timed, with_message, with_neighbours
+from hoptrail.operators.nearest import has_neighbour, timed, with_message, with_neighbours
 from hoptrail.operators.ordered import in_range
 from hoptrail.operators.quantiles import percentile, value_ranks
 from hoptrail.operators.traces import DEFECTS, dated, defect, first_deliveries, ill_formed, is_type, well_formed

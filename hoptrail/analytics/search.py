@@ -61,7 +61,8 @@ def answer_requests(requests: DataFrame, indexes: Mapping[str, DataFrame], size:
     # There are no more shapes than indexes times pairs of searchable fields.
     shapes = sorted(valid.select(*shape).distinct().collect())
     postings = union_all(*[_postings(index, [s for s in shapes if s[0] == name]) for name, index in indexes.items()])
-    hits = top_per_key(narrow_to(postings, asked, ["term"]), ["term"], ["trace_ts", "trace_id"], size, "hit")
+    candidates = narrow_to(postings, asked.select("term").distinct(), ["term"])
+    hits = top_per_key(candidates, ["term"], ["trace_ts", "trace_id"], size, "hit")
     answered = spread_join(asked, hits, ["term"], "inner", by=["request_id"])
     return answered.select("request_id", "hit", "trace_id", "trace_ts")
 

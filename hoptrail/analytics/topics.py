@@ -1,6 +1,6 @@
 """What the applications' topics hold, from their messages alone. A repeated row is one message."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptrail.functions.time import millis_between
@@ -48,12 +48,10 @@ def partition_balance(messages: DataFrame) -> DataFrame:
         .groupBy(*PARTITION, "record_key")
         .agg(F.count("*").alias("messages"), F.sum("value_bytes").alias("value_bytes"))
     )
-    # The smallest of these has the most messages and, among those, the smallest key.
-    contender = F.struct((-F.col("messages")).alias("negated"), F.hex("record_key").alias("key"))
     partitions = by_key.groupBy(*PARTITION).agg(
         F.sum("messages").alias("messages"),
         F.sum("value_bytes").alias("value_bytes"),
-        F.min(F.when(F.isnotnull("record_key"), contender)).alias("top"),
+        _top_key("messages", F.isnotnull("record_key")).alias("top"),
     )
     return partitions.select(
         *PARTITION,
@@ -66,23 +64,28 @@ def partition_balance(messages: DataFrame) -> DataFrame:
 
 
 def scattered_keys(messages: DataFrame) -> DataFrame:
-    """The record keys that lie in several partitions of a topic, so that consumers may see them out of order.
+    """Per topic, how many record keys lie in several partitions, so that consumers may see them out of order.
 
-    ``stray_messages`` are those outside the partition that holds most of the key, and ``last_moved_at``
-    is when the key last turned up in a partition in which it hadn't been before.
+    ``stray_messages`` are those outside the partition that holds most of their key, and ``worst_key_hex``
+    is the key with the most of them.
     """
-    homes = (
+    keys = (
         messages.where("record_key IS NOT NULL")
         .groupBy("record_key", *PARTITION)
-        .agg(F.count_distinct("record_offset").alias("messages"), F.min("record_ts").alias("arrived_at"))
+        .agg(F.count_distinct("record_offset").alias("messages"))
+        .groupBy("record_key", "topic")
+        .agg(F.sum("messages").alias("messages"), (F.sum("messages") - F.max("messages")).alias("strays"))
     )
-    return (
-        homes.groupBy("topic", F.hex("record_key").alias("key_hex"))
-        .agg(
-            F.count("*").alias("partitions"),
-            F.sum("messages").alias("messages"),
-            (F.sum("messages") - F.max("messages")).alias("stray_messages"),
-            F.max("arrived_at").alias("last_moved_at"),
-        )
-        .where("partitions > 1")
+    is_scattered = F.col("strays") > 0
+    return keys.groupBy("topic").agg(
+        F.count("*").alias("keys"),
+        F.sum("messages").alias("keyed_messages"),
+        F.count_if(is_scattered).alias("scattered_keys"),
+        F.sum("strays").alias("stray_messages"),
+        _top_key("strays", is_scattered)["key"].alias("worst_key_hex"),
     )
+
+
+def _top_key(count: str, competes: Column) -> Column:
+    """Aggregate: the record ``key`` with the greatest count, as hex, and that count ``negated``. Ties go by key."""
+    return F.min(F.when(competes, F.struct((-F.col(count)).alias("negated"), F.hex("record_key").alias("key"))))

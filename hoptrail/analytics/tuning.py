@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptrail.functions.time import DAY, MINUTE, SECOND, interval, micros, millis_between
-from hoptrail.model import SEND
+from hoptrail.model import FLOW, SEND
 from hoptrail.operators.enrich import with_confirmed_read
 from hoptrail.operators.joins import narrow_to, spread_join, union_all
 from hoptrail.operators.messages import correlated
-from hoptrail.operators.nearest import FLOW, timed
+from hoptrail.operators.nearest import timed
 from hoptrail.operators.ordered import in_range
 from hoptrail.operators.ranking import top_per_key
 from hoptrail.operators.stream_time import stream_time_at, with_stream_time

@@ -1,5 +1,7 @@
 """Small helpers for building column expressions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def hash_first(keys: Sequence[str]) -> list[Column | str]:
+    """The keys of a window, led by their hash. Rows then sort by its eight bytes, not by texts that start alike."""
+    return [F.xxhash64(*keys), *keys]
+
+
 def as_column(value: Column | str) -> Column:
     """A column, given as itself or by its name."""
     return F.col(value) if isinstance(value, str) else value

@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hoptrail.functions.columns import as_column
+
 EPOCH = date(1970, 1, 1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
@@ -12,6 +14,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# With slots this long, one row in six lies near enough to an edge to go to two of them.
+_LIMITS_PER_SLOT = 12
 # An ISO-8601 instant in UTC. Whether the day exists is left to the cast.
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?Z\z"
 
@@ -31,6 +35,11 @@ def interval(span: timedelta) -> Column:
     return F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {span.total_seconds():.6f})")
 
 
+def is_within(first: Column | str, second: Column | str, limit: timedelta) -> Column:
+    """Whether two instants are at most ``limit`` apart, in a form from which a stream can tell when to evict state."""
+    return as_column(second).between(as_column(first) - interval(limit), as_column(first) + interval(limit))
+
+
 def millis_between(start: Column | str, end: Column | str) -> Column:
     """Whole milliseconds from ``start`` to ``end``: subtracted first, then truncated toward zero."""
     return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), F.lit(1000))
@@ -51,6 +60,24 @@ def period_no(instant: Column | str, length: timedelta) -> Column:
     return F.call_function("div", floor_to(F.unix_micros(instant), micros(length)), F.lit(micros(length)))
 
 
+def slot_of(instant: Column | str, limit: timedelta) -> Column:
+    """The slot of time that holds ``instant``, as a further key for a join of rows that are at most ``limit`` apart.
+
+    With it, a key that is used for days on end is spread over many tasks, and its rows meet only those nearby.
+    """
+    return floor_to(F.unix_micros(instant), _slot_width(limit))
+
+
+def slots_near(instant: Column | str, limit: timedelta) -> Column:
+    """For the other side of such a join: the one slot, or near an edge the two, in which a partner may lie."""
+    ends = (F.unix_micros(instant) - micros(limit), F.unix_micros(instant) + micros(limit))
+    return F.array_distinct(F.array(*[floor_to(end, _slot_width(limit)) for end in ends]))
+
+
+def _slot_width(limit: timedelta) -> int:
+    return max(_LIMITS_PER_SLOT * micros(limit), 1)
+
+
 def utc_day(instant: Column | str) -> Column:
     """The calendar day of ``instant``."""
     return F.date_from_unix_date(period_no(instant, DAY).cast("int"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hoptrail.functions.time import interval
 from hoptrail.jobs.indexing import search_index
-from hoptrail.model import ACK, CONSUME, DATED_TRACE_SCHEMA, DOCUMENT_FIELDS, ENVELOPE_SCHEMA, PLACE, SEND
+from hoptrail.model import ACK, CONSUME, DATED_TRACE_SCHEMA, DOCUMENT_FIELDS, ENVELOPE_SCHEMA, FLOW, PLACE, SEND
 from hoptrail.operators.enrich import PAIR_SCHEMA, match_reports, pair_sends, without_latency
 from hoptrail.operators.joins import narrow_to, union_all
 from hoptrail.operators.messages import correlated
@@ -36,11 +36,8 @@ class _Instalment:
 
     def earlier(self, table: AppendTable, partners: DataFrame, keys: Sequence[str], reach: timedelta) -> DataFrame:
         """What earlier runs stored that one of the new ``partners`` could match. The time bounds reach the scan."""
-        history = table.read(before=self.number)
-        if not self.number:
-            return history
         is_near = F.col("record_ts").between(self.first - interval(reach), self.last + interval(reach))
-        return narrow_to(history.where(is_near), partners, keys)
+        return narrow_to(table.read(before=self.number).where(is_near), partners, keys)
 
 
 class CatchUp:
@@ -102,10 +99,12 @@ class CatchUp:
 
     def _new_pairs(self, new: _Instalment) -> DataFrame:
         """New sends with all messages, and earlier sends with the new messages."""
-        limit, keys = self._rules.send_limit, ["correlation_id"]
+        limit = self._rules.send_limit
         sends = new.traces.where(is_type(SEND))
-        all_messages = union_all(new.messages, new.earlier(self._messages, sends, keys, limit))
-        earlier_traces = new.earlier(self._traces, new.messages, keys, limit)
+        if not new.number:
+            return pair_sends(sends, new.messages, limit)
+        all_messages = union_all(new.messages, new.earlier(self._messages, sends, FLOW, limit))
+        earlier_traces = new.earlier(self._traces, new.messages, FLOW, limit)
         return union_all(pair_sends(sends, all_messages, limit), pair_sends(earlier_traces, new.messages, limit))
 
     def _revised_reports(self, new: _Instalment, pairs: DataFrame) -> DataFrame:
@@ -117,6 +116,8 @@ class CatchUp:
         # A pair's own time lies up to the send limit after the rows that it is made of.
         reach = max(rules.ack_limit, rules.consume_limit) + rules.send_limit
         reports = new.traces.where(is_type(ACK, CONSUME))
+        if not new.number:
+            return match_reports(reports, pairs, rules)
         earlier_reports = new.earlier(self._traces, pairs, PLACE, reach).where(is_type(ACK, CONSUME))
         earlier_pairs = new.earlier(self._pairs, reports, PLACE, reach)
         return match_reports(union_all(reports, earlier_reports), union_all(pairs, earlier_pairs), rules)

@@ -1,11 +1,14 @@
 """The enrichment service, and the whole deployment around it.
 
-::
-
-    trace topic -> intake -> traces table -+--------------------------+-> publish -> aggregated -> index
-                     |                     +-> pairs -> pairs table --+
-                     v                           ^
-          quarantine, raw index            message topics
+Each stage is a stream of its own, and hands its rows to the next through a table::
+
+                      +-> quarantine, raw index
+                      |
+    trace topic -> [intake] -- acks, reads, commits ------+
+                      |                                   v
+                      +-- sends ------------> [pairs] -> [publish] -> aggregated records -> [index]
+                                                 ^
+    message topics -> [messages] ----------------+
 """
 
 from collections.abc import Callable
@@ -13,14 +16,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from hoptrail.jobs.indexing import indexing_service, inspect_batch, quarantine, raw_index
+from hoptrail.model import SEND
 from hoptrail.operators.enrich import without_latency
 from hoptrail.operators.joins import union_all
-from hoptrail.operators.traces import accepted, rejected
+from hoptrail.operators.traces import accepted, is_type, rejected
 from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.sinks.tables import AppendTable
 from hoptrail.sinks.topic import AGGREGATED_SCHEMA, as_records, settled_traces
 from hoptrail.streaming.commits import CommitMatcher
-from hoptrail.streaming.joins import MatchBatch, ReportMatcher, pairing, unmatched_reads
+from hoptrail.streaming.matching import LiveMatcher, MatchBatch, unmatched_reads
 from hoptrail.streaming.runtime import Pipeline, Stage
 
 # Gets each batch of aggregated records after it has been stored, to pass it on at least once.
@@ -45,7 +49,7 @@ def enrichment_service(
     spark = records.sparkSession
     set_aside, raw = quarantine(spark, folder, "intake"), raw_index(spark, folder)
     output = aggregated_output(spark, folder)
-    reports = ReportMatcher(spark, folder, rules)
+    matcher = LiveMatcher(spark, folder, rules)
     commits = CommitMatcher(spark, folder, rules.commit_expiry)
 
     def take_in(rows: DataFrame, batch: int) -> None:
@@ -53,7 +57,9 @@ def enrichment_service(
         set_aside.append(rejected(inspected), batch)
         if keep_raw:
             raw.append(inspected.where("decoded"), batch)
-        reports.admit(accepted(inspected), batch)
+        traces = accepted(inspected)
+        matcher.admit_sends(traces, batch)
+        matcher.admit_reports(traces.where(~is_type(SEND)), batch)
 
     def publish(new: MatchBatch, batch: int) -> None:
         enriched = union_all(
@@ -66,9 +72,11 @@ def enrichment_service(
         if forward:
             forward(output.read_batches([batch]))
 
-    pair_stage, pairs = pairing(reports.admitted(), messages, folder, rules)
-    publish_stage = reports.stage("publish", pairs, max(rules.ack_limit, rules.consume_limit), publish)
-    stages = [Stage("intake", records, take_in), pair_stage, publish_stage]
+    stages = [
+        Stage("intake", records, take_in),
+        *matcher.pairing_stages(messages),
+        matcher.report_stage("publish", max(rules.ack_limit, rules.consume_limit), publish),
+    ]
     return Pipeline(folder, stages, lambda: settled_traces(output.read()))
 
 

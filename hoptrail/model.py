@@ -27,6 +27,8 @@ PLACE = [*PARTITION, "record_offset"]
 # A partition, and a record, as one consumer group sees it. Readers without a group form one group.
 GROUP_PARTITION = ["group_id", *PARTITION]
 GROUP_PLACE = [*PLACE, "group_id"]
+# The messages that cause one another, and their traces.
+FLOW = ["correlation_id"]
 # The order in which things happened by the clients' clocks, with arrival breaking ties.
 BY_DATE = ["trace_ts", "seq"]
 

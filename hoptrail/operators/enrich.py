@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from hoptrail.functions.columns import padded
-from hoptrail.functions.time import floor_to, interval, micros, millis_between
+from hoptrail.functions.time import is_within, micros, millis_between, slot_of, slots_near
 from hoptrail.model import ACK, COMMIT, CONSUME, DATED_TRACE_SCHEMA, GROUP_PLACE, PLACE, SEND, TRACE_SCHEMA, extended
-from hoptrail.operators.joins import spread_join, union_all
+from hoptrail.operators.joins import many_to_many_join, union_all
 from hoptrail.operators.messages import correlated
 from hoptrail.operators.ordered import with_previous
 from hoptrail.operators.traces import is_type, well_formed
@@ -26,6 +26,8 @@ from hoptrail.session import pin
 
 # A SEND with the place of its message; ``meant_topic`` is the topic that the SEND itself named.
 PAIR_SCHEMA = extended(DATED_TRACE_SCHEMA, meant_topic=StringType(), pair_ts=TimestampType())
+# What a report needs to know of a pair, which it gets as the struct ``send``.
+SEND_FIELDS = ["seq", "correlation_id", "trace_ts", "pair_ts"]
 # An enriched trace. ``partner_seq`` is the seq of the matched SEND or CONSUME, and ``pair_ts`` the
 # time of the pair involved; both are null if there is none.
 ENRICHED_SCHEMA = extended(TRACE_SCHEMA, duration_ms=LongType(), partner_seq=LongType(), pair_ts=TimestampType())
@@ -33,9 +35,6 @@ ENRICHED_FIELDS = ENRICHED_SCHEMA.fieldNames()
 # Of several results for one trace id, the greatest by these columns is the one that stands.
 VERSION_ORDER = ["seq", "pair_ts", "partner_seq", *PLACE]
 
-# The length of a slot of time in which sends meet messages, as a multiple of the limit between them.
-_SLOT_LIMITS = 12
-
 
 def enrich(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All four kinds of enriched trace, from raw traces and raw messages, with one row per match.
@@ -49,36 +48,27 @@ def enrich(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES)
 
 def locate_sends(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The pairs of raw traces and raw messages."""
-    return pair_sends(traces, correlated(messages, rules), rules.send_limit)
+    return pair_sends(traces, pin(correlated(messages, rules)), rules.send_limit)
 
 
 def pair_sends(traces: DataFrame, envelopes: DataFrame, limit: timedelta) -> DataFrame:
-    """One row for each SEND and message with equal correlation id, at most ``limit`` apart.
-
-    The row is the SEND with the message's place; ``pair_ts`` is the later of their two times.
-    Either input may be a stream.
-    """
-    # A slot of time is part of the join key, so an id that is used for days on end is spread over many
-    # tasks and its sends meet only the messages nearby. A SEND near the edge of a slot goes to two.
-    reach = micros(limit)
-    width = max(_SLOT_LIMITS * reach, 1)
-    at = F.unix_micros("record_ts")
-    slots = F.array_distinct(F.array(floor_to(at - reach, width), floor_to(at + reach, width)))
-    sends = (
-        well_formed(traces, SEND)
-        .where("correlation_id IS NOT NULL")
-        .withColumnRenamed("topic", "meant_topic")
-        .drop(*PLACE)
-        .withColumn("_slot", F.explode(slots))
-    )
-    stored = envelopes.withColumn("_slot", floor_to(at, width)).withColumnRenamed("record_ts", "stored_ts")
-    is_near = F.col("stored_ts").between(F.col("record_ts") - interval(limit), F.col("record_ts") + interval(limit))
-    return (
-        sends.join(stored, ["correlation_id", "_slot"])
-        .where(is_near)
-        .withColumn("pair_ts", F.greatest("record_ts", "stored_ts"))
-        .select(*PAIR_SCHEMA.fieldNames())
+    """One pair for each SEND and message with equal correlation id, at most ``limit`` apart. Both are read twice."""
+    sends = well_formed(traces, SEND).withColumn("slot", slot_of("record_ts", limit))
+    stored = envelopes.select(
+        "correlation_id",
+        F.explode(slots_near("record_ts", limit)).alias("slot"),
+        F.struct(*PLACE, "record_ts").alias("message"),
     )
+    keys, is_near = ["correlation_id", "slot"], is_within("record_ts", "message.record_ts", limit)
+    joined = many_to_many_join(sends, stored, keys, "inner", left_id=["seq"], right_by=["message"], condition=is_near)
+    return as_pairs(joined)
+
+
+def as_pairs(sends: DataFrame) -> DataFrame:
+    """SENDs joined to a ``message`` as pairs: with its place, and the later of their two times as ``pair_ts``."""
+    place = {column: F.col("message")[column] for column in PLACE}
+    pairing = {"meant_topic": F.col("topic"), "pair_ts": F.greatest("record_ts", "message.record_ts")}
+    return sends.withColumns(pairing).withColumns(place).select(*PAIR_SCHEMA.fieldNames())
 
 
 def without_latency(rows: DataFrame) -> DataFrame:
@@ -89,21 +79,18 @@ def without_latency(rows: DataFrame) -> DataFrame:
 def match_reports(reports: DataFrame, pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Enrich well-formed ACKs and CONSUMEs, once for each pair at their place that is near in time.
 
-    A CONSUME without such a pair is kept once, with no latency, and an ACK is dropped.
+    A CONSUME without such a pair is kept once, with no latency, and an ACK is dropped. Both frames are read twice.
     """
-    sends = pairs.select(*PLACE, send_of_pair())
-    return enriched_reports(spread_join(reports, sends, PLACE, "left", by=["seq"], condition=report_is_near(rules)))
-
-
-def send_of_pair() -> Column:
-    """What a report needs to know of a pair, as the struct ``send``."""
-    return F.struct("seq", "correlation_id", "trace_ts", F.unix_micros("pair_ts").alias("pair_us")).alias("send")
+    sends = pairs.select(*PLACE, F.struct(*SEND_FIELDS).alias("send"))
+    is_near = report_is_near(rules)
+    joined = many_to_many_join(reports, sends, PLACE, "left", left_id=["seq"], right_by=["send"], condition=is_near)
+    return enriched_reports(joined)
 
 
 def report_is_near(rules: Rules) -> Column:
     """Whether a report is within its time limit of the pair in ``send``."""
     limit = F.when(is_type(ACK), micros(rules.ack_limit)).otherwise(micros(rules.consume_limit))
-    return F.abs(F.unix_micros("record_ts") - F.col("send.pair_us")) <= limit
+    return F.abs(F.unix_micros("record_ts") - F.unix_micros("send.pair_ts")) <= limit
 
 
 def enriched_reports(joined: DataFrame) -> DataFrame:
@@ -112,7 +99,7 @@ def enriched_reports(joined: DataFrame) -> DataFrame:
         "correlation_id": F.when(is_type(ACK), F.col("send.correlation_id")).otherwise(F.col("correlation_id")),
         "duration_ms": millis_between("send.trace_ts", "trace_ts"),
         "partner_seq": F.col("send.seq"),
-        "pair_ts": F.timestamp_micros("send.pair_us"),
+        "pair_ts": F.col("send.pair_ts"),
     }
     return joined.where(is_type(CONSUME) | F.isnotnull("send")).withColumns(enrichment).select(*ENRICHED_FIELDS)
 

@@ -2,11 +2,14 @@
 
 A poison record that is read for ever, or a correlation id shared by a whole burst, can hold a third
 of a table. Such keys are found from a sample of bounded size, and only they get special treatment.
-The sample is part of the query's plan: nothing here runs a job or collects a row.
+Spark's own skew handling is not enough: it doesn't cover windows, streams, or joins to an aggregate,
+and it goes by compressed bytes, of which a crowd of near-identical rows has few.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ DEFAULT_MIN_PIECE_ROWS = 10_000
 
 # A key is likely to be noticed once it holds an eighth of a shuffle partition's fair share.
 SAMPLES_PER_PARTITION = 16
-# Bounds the sample, and so everything that is broadcast about hot keys.
+# Bounds the sample, and so everything that is collected or broadcast about hot keys.
 MAX_SAMPLES = 100_000
 
 
@@ -39,20 +42,43 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFram
         .where(F.col("_draw") % piece_rows == 0)
         # A few tasks gather the thin output of the many that scan, and each hands on only its best draws.
         .repartition(math.isqrt(size // SAMPLES_PER_PARTITION), "_draw")
-        .orderBy("_draw", *keys, "_position")
+        .orderBy("_draw")
         .limit(size)
     )
     cuts = F.sort_array(F.collect_set("_position")).alias("_cuts")
     return sample.groupBy(*keys).agg(cuts).where(F.size("_cuts") > 1)
 
 
-def lane_counts(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """The hash of each hot key, and the number of lanes that it needs. The columns ``by`` tell its rows apart."""
-    hashed = rows.withColumn("_hot_digest", F.xxhash64(*keys))
-    return hot_keys(hashed, ["_hot_digest"], F.xxhash64(*by)).select("_hot_digest", F.size("_cuts").alias("_lanes"))
+@dataclass(frozen=True)
+class Lanes:
+    """How many lanes the rows of each key should be dealt into. It is false if no key is hot.
+
+    Attributes:
+        digest: The hash of a row's key. A cold key that shares the hash of a hot one just gets lanes too.
+        digests_by_count: The hashes of the hot keys, by their number of lanes, which is a power of two.
+    """
+
+    digest: Column
+    digests_by_count: Mapping[int, Sequence[int]]
+
+    def __bool__(self) -> bool:
+        return bool(self.digests_by_count)
+
+    def count(self) -> Column:
+        """The number of lanes of a row's key; 1 unless it is hot."""
+        counts = [F.when(self.digest.isin(*digests), count) for count, digests in self.digests_by_count.items()]
+        return F.coalesce(*counts, F.lit(1))
+
+    def is_hot(self) -> Column:
+        """Whether a row's key is hot."""
+        return self.count() > 1
 
 
-def with_lane_count(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_lanes`` from the result of ``lane_counts``. It is 1 unless the row's key is hot."""
-    joined = rows.join(F.broadcast(counts), F.xxhash64(*keys) == F.col("_hot_digest"), "left")
-    return joined.select(*rows.columns, F.coalesce("_lanes", F.lit(1)).alias("_lanes"))
+def find_lanes(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Lanes:
+    """Sample ``rows`` for hot keys. The columns ``by`` should tell the rows of a key apart."""
+    digest = F.xxhash64(*keys)
+    hot = hot_keys(rows.withColumn("_digest", digest), ["_digest"], F.xxhash64(*by))
+    digests_by_count = defaultdict(list)
+    for key_digest, draws in hot.select("_digest", F.size("_cuts")).collect():
+        digests_by_count[2 ** math.ceil(math.log2(draws))].append(key_digest)
+    return Lanes(digest, dict(digests_by_count))

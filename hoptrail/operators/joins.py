@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptrail.operators.hot_keys import lane_counts, with_lane_count
+from hoptrail.operators.hot_keys import Lanes, find_lanes
 
 # The most 8-byte hashes of keys that are broadcast.
 MAX_BROADCAST_HASHES = 4_000_000
@@ -53,22 +53,45 @@ def spread_join(
     """An inner, left, semi or anti join of two large frames in which a key may hold any share of ``left``.
 
     The rows of a hot key are dealt into lanes by the columns ``by``, which should tell them apart,
-    and the key's rows on the right are copied to each lane. Other keys aren't copied. Spark's own
-    skew handling can't do this when the right side is an aggregate over the join keys, as it mostly is here.
+    and the key's rows on the right, which should be few, are copied to each lane. Other keys aren't copied.
 
     The keys and ``by`` of ``left`` are read a second time for the sample, so pin it if it is expensive.
     """
-    digest = _common_digest(left, right, keys)
-    counts = lane_counts(left, keys, by)
-    dealt = with_lane_count(left, counts, keys).withColumn("_lane", F.pmod(F.hash(*by), "_lanes"))
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
-    copied = with_lane_count(right, counts, keys).withColumn("_lane", every_lane)
-    # Led by a hash, the join key sorts by its first eight bytes instead of by comparing topic names.
-    lane = digest.bitwiseXOR(F.col("_lane")).alias("_lane")
-    sides = dealt.select(*left.columns, lane), copied.select(*right.columns, lane)
+    sides = _in_lanes(left, right, keys, find_lanes(left, keys, by), by, "_lane")
     return join_on(*sides, ["_lane", *keys], how, condition=condition, nulls_equal=nulls_equal).drop("_lane")
 
 
+def many_to_many_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    left_id: Sequence[str],
+    right_by: Sequence[str],
+    condition: Column | None = None,
+) -> DataFrame:
+    """An inner or left join in which a key may hold any share of either side, or of both.
+
+    Each side is dealt into its own lanes and copied to those of the other, so a hot key is joined in a grid
+    of tasks. The columns ``left_id`` identify a row of ``left``. Both frames are read more than once.
+    """
+    left_lanes, right_lanes = find_lanes(left, keys, left_id), find_lanes(right, keys, right_by)
+
+    def join_in_grid(part: Column, kind: str) -> DataFrame:
+        rows, columns = _in_lanes(left.where(part), right.where(part), keys, left_lanes, left_id, "_row")
+        columns, rows = _in_lanes(columns, rows, keys, right_lanes, right_by, "_column")
+        return join_on(rows, columns, ["_row", "_column", *keys], kind, condition=condition).drop("_row", "_column")
+
+    if how == "inner" or not right_lanes:
+        return join_in_grid(F.lit(True), how)
+    # A row that is copied to several lanes can't tell in any one of them whether it has no match at all.
+    is_copied = right_lanes.is_hot()
+    matched = join_in_grid(is_copied, "inner")
+    unmatched = left.where(is_copied).join(matched.select(*left_id).distinct(), list(left_id), "left_anti")
+    return union_all(join_in_grid(~is_copied, how), matched, unmatched)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, by: Sequence[str], nulls_equal: bool = False
 ) -> DataFrame:
@@ -91,10 +114,26 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     digest = _common_digest(rows, wanted, keys)
     if wanted.count() > MAX_BROADCAST_HASHES:
         return rows
-    digests = wanted.select(digest.alias("_digest")).distinct()
+    digests = wanted.select(digest.alias("_digest"))
     return rows.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
 
 
+def _in_lanes(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], lanes: Lanes, by: Sequence[str], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``name``: to each row of ``dealt`` one lane of its key, and to those of ``copied`` every lane.
+
+    The key's hash is mixed in, so that a join sorts by these eight bytes instead of by comparing topic names.
+    """
+    digest = _common_digest(dealt, copied, keys)
+    if not lanes:
+        return dealt.withColumn(name, digest), copied.withColumn(name, digest)
+    dealt = dealt.withColumn(name, F.hash(*by).bitwiseAND(lanes.count() - 1))
+    copied = copied.withColumn(name, F.explode(F.sequence(F.lit(0), lanes.count() - 1)))
+    mixed = digest.bitwiseXOR(F.col(name))
+    return dealt.withColumn(name, mixed), copied.withColumn(name, mixed)
+
+
 def _common_digest(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the keys. It agrees between two frames only if their types do, so that is checked."""
     for key in keys:

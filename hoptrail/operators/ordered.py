@@ -12,9 +12,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptrail.functions.columns import as_column
+from hoptrail.functions.columns import as_column, hash_first
 from hoptrail.functions.time import floor_to
-from hoptrail.operators.hot_keys import hot_keys, sample_size
+from hoptrail.operators.hot_keys import hot_keys
 from hoptrail.operators.joins import join_on, union_all
 from hoptrail.session import pin
 
@@ -73,8 +73,12 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds:
     if not keys:
         return running(rows.withColumn("_all", F.lit(0)), ["_all"], order, **folds).drop("_all")
 
-    pieces, piece_keys = _cut(rows, keys, order), [*keys, "_piece"]
-    inside = pieces.withColumns({name: fold.over(_by_piece(keys), order) for name, fold in folds.items()})
+    pieces = _cut(rows, keys, order)
+    if pieces is None:
+        return rows.withColumns({name: fold.over(hash_first(keys), order) for name, fold in folds.items()})
+
+    piece_keys = [*keys, "_piece"]
+    inside = pieces.withColumns({name: fold.over(hash_first(piece_keys), order) for name, fold in folds.items()})
     # There is one total per piece of a hot key, so the size of the sample bounds what is broadcast.
     totals = (
         pieces.where("_is_hot")
@@ -91,13 +95,20 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *c
 
     The ``order`` must tell the rows of a key apart. ``rows`` is read twice, so pin it unless it is a plain scan.
     """
+
+    def previous(*partition: str) -> Column:
+        return F.lag(F.struct(*columns)).over(Window.partitionBy(*hash_first(partition)).orderBy(*order))
+
+    pieces = _cut(rows, keys, order)
+    if pieces is None:
+        return rows.withColumn("previous", previous(*keys))
+
     # The last row of a piece is repeated at the head of the next, where it only serves as a predecessor.
     echo = F.explode(F.sequence(F.lit(0), F.col("_ends_piece").cast("int")))
     return (
-        _cut(rows, keys, order)
-        .withColumn("_echo", echo)
+        pieces.withColumn("_echo", echo)
         .withColumn("_piece", F.col("_piece") + F.col("_echo"))
-        .withColumn("previous", F.lag(F.struct(*columns)).over(Window.partitionBy(*_by_piece(keys)).orderBy(*order)))
+        .withColumn("previous", previous(*keys, "_piece"))
         .where("_echo = 0")
         .select(*rows.columns, "previous")
     )
@@ -153,25 +164,27 @@ def in_range(
     return as_of(placed_probes, placed_points, [*keys, "_cell"], "_spot", **folds).select(*probes.columns, *results)
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_piece``, the number of cuts of its key that lie before a row, and ``_is_hot`` and ``_ends_piece``."""
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """The rows with their ``_piece``, ``_is_hot`` and ``_ends_piece``; ``None`` if no key is hot.
+
+    A row's piece is the number of cuts of its key that lie before it.
+    """
     position = F.struct(*order)
-    cuts = F.broadcast(hot_keys(rows, keys, position))
-    pieces = join_on(rows, cuts, keys, "left", nulls_equal=True)
+    cuts = pin(hot_keys(rows, keys, position))
+    most_cuts = max((size for (size,) in cuts.select(F.size("_cuts")).collect()), default=0)
+    if not most_cuts:
+        return None
+
+    pieces = join_on(rows, F.broadcast(cuts), keys, "left", nulls_equal=True)
     pieces = pieces.withColumns({"_position": position, "_piece": F.lit(0)})
     # A binary search, written out step by step so that it stays in generated code and copies no array.
-    for bit in reversed(range(sample_size(rows.sparkSession).bit_length())):
+    for bit in reversed(range(most_cuts.bit_length())):
         advance = f"IF(get(_cuts, _piece + {2**bit - 1}) < _position, {2**bit}, 0)"
         pieces = pieces.withColumn("_piece", F.expr(f"_piece + {advance}"))
     flags = {"_is_hot": F.isnotnull("_cuts"), "_ends_piece": F.expr("get(_cuts, _piece) <=> _position")}
     return pieces.withColumns(flags).drop("_cuts", "_position")
 
 
-def _by_piece(keys: Sequence[str]) -> list[Column | str]:
-    # Led by a hash, the rows sort by its eight bytes instead of by comparing topic and group names.
-    return [F.xxhash64(*keys, "_piece"), *keys, "_piece"]
-
-
 def _from_other_pieces(fold: Fold, name: str, keys: Sequence[str]) -> Column:
     end = fold.end if fold.end == Window.unboundedFollowing else -1
     return replace(fold, value=f"_total_{name}", end=end).over(keys, ["_piece"]).alias(f"_carried_{name}")

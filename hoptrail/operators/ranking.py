@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoptrail.functions.columns import hash_first
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, rank: str) -> DataFrame:
     """The first ``size`` rows of each key, numbered from 1 in the column ``rank``."""
-    # Led by a hash, the rows sort by its eight bytes instead of by comparing texts that often start alike.
-    number = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+    number = F.row_number().over(Window.partitionBy(*hash_first(keys)).orderBy(*order))
     return rows.withColumn(rank, number).where(F.col(rank) <= size)
 
 

@@ -33,7 +33,7 @@ def partition_balance(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scattered_keys(spark: SparkSession, tables: str) -> DataFrame:
-    """The record keys that lie in several partitions of a topic, and whose order is therefore not guaranteed."""
+    """Whether each topic keeps every record key in one partition, without which a key's order isn't guaranteed."""
     return topics.scattered_keys(read_table(spark, tables, "messages"))
 
 

@@ -1,10 +1,14 @@
-SELECT topic, hex(record_key) AS key_hex, count(DISTINCT partition_no) AS partitions, count(*) AS messages,
-    count(*) - max(in_partition) AS stray_messages, make_timestamp(max(arrived_us)) AS last_moved_at
+SELECT topic, count(*) AS keys, sum(messages)::BIGINT AS keyed_messages,
+    count(*) FILTER (partitions > 1) AS scattered_keys, sum(strays)::BIGINT AS stray_messages,
+    first(key_hex ORDER BY strays DESC, key_hex) FILTER (partitions > 1) AS worst_key_hex
 FROM (
-    SELECT *, count(*) OVER w AS in_partition, min(ts) OVER w AS arrived_us
-    FROM stored_messages
-    WHERE record_key IS NOT NULL
-    WINDOW w AS (PARTITION BY topic, partition_no, record_key)
+    SELECT topic, hex(record_key) AS key_hex, count(DISTINCT partition_no) AS partitions, count(*) AS messages,
+        count(*) - max(in_partition) AS strays
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY topic, partition_no, record_key) AS in_partition
+        FROM stored_messages
+        WHERE record_key IS NOT NULL
+    )
+    GROUP BY 1, 2
 )
-GROUP BY 1, 2
-HAVING count(DISTINCT partition_no) > 1
+GROUP BY topic

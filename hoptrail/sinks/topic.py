@@ -33,7 +33,7 @@ def as_records(enriched: DataFrame) -> DataFrame:
 def settled_traces(records: DataFrame) -> DataFrame:
     """The traces in the enrichment service's records, less the early version of each read that was matched later."""
     is_unmatched = F.isnull("pair_ts") & F.isnull("partner_seq")
-    matched_reports = records.where("pair_ts IS NOT NULL AND partner_seq IS NOT NULL").select("seq")
+    matched_reports = records.where("pair_ts IS NOT NULL AND partner_seq IS NOT NULL").select("seq").distinct()
     never_matched = records.where(is_unmatched).join(matched_reports, "seq", "left_anti")
     return decode(records.where(~is_unmatched).unionByName(never_matched)).select("seq", *DOCUMENT_FIELDS)
 

@@ -4,28 +4,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptrail.model import PARTITION, PLACE
+from hoptrail.operators.joins import union_all
 from hoptrail.operators.messages import subscribed, value_bytes
 from hoptrail.rules import DEFAULT_RULES, Rules
-from hoptrail.sinks.tables import KeyedTable
-from hoptrail.streaming.runtime import Pipeline, Stage, with_lateness
+from hoptrail.sinks.tables import SnapshotTable
+from hoptrail.streaming.dedup import distinct_rows_stage
+from hoptrail.streaming.runtime import Pipeline
+
+_PROGRESS_SCHEMA = (
+    "topic string, partition_no int, messages bigint, first_offset bigint, last_offset bigint,"
+    " missing_offsets bigint, value_bytes bigint, last_ts timestamp"
+)
 
 
 def read_progress(messages: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> Pipeline:
     """Keep a table of how far each subscribed partition has been read, and how many of its offsets never came."""
+    table = SnapshotTable(messages.sparkSession, f"{folder}/partitions", _PROGRESS_SCHEMA)
+
+    def handle(new: DataFrame, batch: int) -> None:
+        table.replace(_advanced(table.read(before=batch), new), batch)
+
     sized = subscribed(messages, rules).select(*PLACE, "record_ts", value_bytes().alias("value_bytes"))
-    first, last = F.min("record_offset"), F.max("record_offset")
-    progress = (
-        with_lateness(sized, "record_ts", rules.lateness)
-        .dropDuplicates()
+    return Pipeline(folder, [distinct_rows_stage("partitions", sized, rules.lateness, handle)], table.read)
+
+
+def _advanced(progress: DataFrame, messages: DataFrame) -> DataFrame:
+    """The progress of each partition after some new messages."""
+    steps = messages.selectExpr(
+        *PARTITION,
+        "1 AS messages",
+        "record_offset AS first_offset",
+        "record_offset AS last_offset",
+        "value_bytes",
+        "record_ts AS last_ts",
+    )
+    return (
+        union_all(progress, steps)
         .groupBy(*PARTITION)
         .agg(
-            F.count("*").alias("messages"),
-            first.alias("first_offset"),
-            last.alias("last_offset"),
-            (last - first + 1 - F.count("*")).alias("missing_offsets"),
+            F.sum("messages").alias("messages"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
             F.sum("value_bytes").alias("value_bytes"),
-            F.max("record_ts").alias("last_ts"),
+            F.max("last_ts").alias("last_ts"),
         )
+        .withColumn("missing_offsets", F.expr("last_offset - first_offset + 1 - messages"))
     )
-    table = KeyedTable(messages.sparkSession, f"{folder}/partitions", progress.schema, PARTITION)
-    return Pipeline(folder, [Stage("partitions", progress, table.upsert, output_mode="update")], table.read)

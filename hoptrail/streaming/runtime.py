@@ -22,6 +22,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 1
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_CONSTRAINTS = "spark.sql.constraintPropagation.enabled"
 _EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -46,13 +47,19 @@ _RULES_FOR_EMPTY_INPUT = (
 class Stage:
     """A stream, and what to do with each of its micro-batches.
 
-    After a failure ``handle`` gets the same batch again, and must then leave things as one call would have.
+    Attributes:
+        name: Names the stage's checkpoint, and so must stay the same from one run to the next.
+        rows: The stream.
+        handle: After a failure it gets the same batch again, and must then leave things as one call would have.
+        output_mode: Spark's output mode.
+        waits: Whether the stage may read what an earlier one writes, and so has to wait for it when catching up.
     """
 
     name: str
     rows: DataFrame
     handle: BatchHandler
     output_mode: str = "append"
+    waits: bool = True
 
 
 @dataclass(frozen=True)
@@ -72,16 +79,17 @@ class Pipeline:
         return self.result()
 
     def catch_up(self, stop: threading.Event) -> None:
-        """Run one stage after the other over the input that has arrived, unless ``stop`` is set first."""
-        for stage in self.stages:
-            if stop.is_set():
-                return
-            query = self.start(stage, availableNow=True)
-            try:
-                while not (query.awaitTermination(_POLL_SECONDS) or stop.is_set()):
-                    continue
-            finally:
-                query.stop()
+        """Run the stages in order over the input that has arrived, unless ``stop`` is set first."""
+        with ExitStack() as running:
+            queries = []
+            for stage in self.stages:
+                if stage.waits:
+                    _await_all(queries, stop)
+                if stop.is_set():
+                    return
+                queries.append(self.start(stage, availableNow=True))
+                running.callback(queries[-1].stop)
+            _await_all(queries, stop)
 
     def serve(self, stop: threading.Event, every: timedelta) -> None:
         """Run all stages side by side until ``stop`` is set. If one fails, stop the others and raise its error."""
@@ -99,12 +107,12 @@ class Pipeline:
     def start(self, stage: Stage, **trigger: bool | str) -> StreamingQuery:
         """Start one stage from its checkpoint, with the arguments of Spark's ``trigger``."""
         spark = stage.rows.sparkSession
-        adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+        as_in_batch_jobs = {_ADAPTIVE: spark.conf.get(_ADAPTIVE), _EXCLUDED_RULES: spark.conf.get(_EXCLUDED_RULES, "")}
 
         def handle(rows: DataFrame, batch: int) -> None:
             # Spark turns adaptive execution off for a stream with state. Its part of the plan is fixed by
             # now, and the handler's own joins and aggregates need their partitions sized and skew handled.
-            with overridden(rows.sparkSession, adaptive):
+            with overridden(rows.sparkSession, as_in_batch_jobs):
                 stage.handle(rows, batch)
 
         log.info("Starting stage %s", stage.name)
@@ -137,8 +145,17 @@ def side(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.isnotnull(name)).select(f"{name}.*")
 
 
+def _await_all(queries: Sequence[StreamingQuery], stop: threading.Event) -> None:
+    for query in queries:
+        while not (query.awaitTermination(_POLL_SECONDS) or stop.is_set()):
+            continue
+
+
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    defaults = dict(STATE_DEFAULTS) if spark.conf.get(_PROVIDER, None) is None else {}
+    # Every batch is planned anew, and deriving constraints through the unions of a stage takes seconds each time.
+    defaults = {_CONSTRAINTS: "false"}
+    if spark.conf.get(_PROVIDER, None) is None:
+        defaults |= STATE_DEFAULTS
     if is_local(spark):
         # Every partition opens its own state stores, and Spark's default of 200 would swamp one machine.
         defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)

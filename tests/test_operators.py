@@ -9,7 +9,7 @@ from hoptrail.operators import joins
 from hoptrail.operators.first_at_least import first_at_least
 from hoptrail.operators.graphs import connected_components, find_roots, shortest_hops
 from hoptrail.operators.hot_keys import hot_keys, sample_size
-from hoptrail.operators.joins import lookup_join, narrow_to, spread_join
+from hoptrail.operators.joins import lookup_join, many_to_many_join, narrow_to, spread_join
 from hoptrail.operators.ordered import as_of, before, in_range, onward, overall, running, so_far, with_previous
 from hoptrail.session import overridden
 from tests.support import assert_same, plan_of, rows_of
@@ -97,6 +97,16 @@ def test_spread_join_equals_a_plain_join(spark, how, nulls_equal):
     assert_same(result, left.join(right.withColumnRenamed("key", "other_key"), on, how).drop("other_key").toArrow())
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_with_both_sides_hot_equals_a_plain_join(spark, how):
+    left = spark.createDataFrame(skewed_rows(6), SCHEMA)
+    right = spark.createDataFrame(skewed_rows(7), SCHEMA).selectExpr("key", "id AS other_id", "at AS other_at")
+    condition = F.col("at") + 30 < F.col("other_at")
+    result = many_to_many_join(left, right, ["key"], how, left_id=["id"], right_by=["other_id"], condition=condition)
+    plain = left.join(right.withColumnRenamed("key", "other_key"), F.expr("key = other_key") & condition, how)
+    assert_same(result, plain.drop("other_key").toArrow())
+
+
 def test_keys_that_would_hash_differently_are_refused(spark):
     with pytest.raises(ValueError, match="id is of different types: bigint and int"):
         spread_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"], "inner", by=["id"])
@@ -109,7 +119,7 @@ def largest_share(rows) -> float:
 
 def test_no_task_gets_a_whole_hot_key(spark):
     rows = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key", "0 AS at")
-    copies = rows.drop("id")
+    copies, keys = rows.drop("id"), rows.select("key").distinct()
     many_tasks = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -121,6 +131,7 @@ def test_no_task_gets_a_whole_hot_key(spark):
             with_previous(rows, ["key"], ["at", "id"], "id").where("previous.id IS DISTINCT FROM -1"),
             as_of(copies, copies, ["key"], "at", total=so_far(F.sum, "at")).where("total >= 0"),
             spread_join(rows, rows.groupBy("key").count(), ["key"], "inner", by=["id"]),
+            many_to_many_join(keys, rows, ["key"], "left", left_id=["key"], right_by=["id"]),
         ]
         assert max(map(largest_share, results)) < 0.1
 

@@ -20,8 +20,8 @@ def test_search_is_a_filtered_scan_and_a_top_k(spark, sample_tables):
 
 
 def test_pairing_filters_in_the_scan_and_reads_no_payload(spark, sample_tables):
-    plan = plan_of(enrichment.enrich_send(spark, sample_tables))
-    assert "EqualTo(trace_type,SEND)" in plan
+    assert "EqualTo(trace_type,SEND)" in plan_of(enrichment.enrich_send(spark, sample_tables))
+    plan = plan_of(intake.message_correlation(spark, sample_tables))
     assert "headers" in read_schemas(plan)
     assert "record_value" not in read_schemas(plan) and "record_key" not in read_schemas(plan)
 

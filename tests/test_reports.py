@@ -61,7 +61,8 @@ def test_key_is_scattered_only_within_its_topic(spark):
     at_home = [message(offset, record_key=b"k") for offset in (0, 1, 1)]
     elsewhere = [message(0, record_key=b"k", partition_no=1), message(0, record_key=b"k", topic="other")]
     scattered = topics.scattered_keys(frame(spark, "messages", at_home + elsewhere))
-    assert rows_of(scattered, "topic", "key_hex", "messages", "stray_messages") == [("orders", "6B", 3, 1)]
+    result = rows_of(scattered, "topic", "keyed_messages", "stray_messages", "worst_key_hex")
+    assert result == [("orders", 3, 1, "6B"), ("other", 1, 0, None)]
 
 
 def test_candidate_limits_are_included(spark):

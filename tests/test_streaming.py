@@ -12,7 +12,7 @@ from hoptrail.rules import Rules
 from hoptrail.session import overridden
 from hoptrail.sources.tables import stream_table, stream_tables
 from hoptrail.streaming.commits import CommitMatcher
-from hoptrail.streaming.latencies import early_reads, send_alerts, settled_reads
+from hoptrail.streaming.latencies import ack_latencies, early_reads, send_alerts, settled_reads
 from hoptrail.streaming.runtime import COUNT_STATE_ROWS, Pipeline
 from hoptrail.streaming.sessions import client_sessions
 from hoptrail.streaming.windows import latency_windows
@@ -49,17 +49,31 @@ def test_reads_of_a_poison_record_stay_out_of_join_state(spark, tmp_path, tiny_p
         pipeline = settled_reads(*stream_tables(spark, inbox.folder, "traces", "messages"), str(tmp_path / "job"))
         return rows_of(pipeline.drain(), "seq", "duration_ms")
 
-    # Reads in two clock hours, of which the first 300 are within a day of the send that has yet to come.
+    # Reads in three periods of a ticket, of which the first 300 are within a day of the send that has yet to come.
     seconds = {seq: DAY - 299 + seq for seq in range(600)}
     inbox.deliver("traces", [trace(seq, "CONSUME", time) for seq, time in seconds.items()])
     assert latencies() == [(seq, None) for seq in seconds]
-    assert state_rows("matches") == [2]
+    assert state_rows("matches") == [3]
 
     inbox.deliver("traces", [trace(600, "SEND", correlation_id="a")])
     inbox.deliver("messages", [message(0, 0, "a")])
     assert latencies() == [(seq, 1000 * time if time <= DAY else None) for seq, time in seconds.items()]
 
 
+def test_bursts_and_copies_on_both_sides_stay_out_of_join_state(spark, tmp_path, tiny_pieces, state_rows):
+    inbox, burst, copies = Inbox(tmp_path / "inbox"), range(100), range(100, 200)
+    inbox.deliver("messages", [*(message(offset, 1, "burst") for offset in burst), *[message(500, 1, "copied")] * 100])
+    sends = [trace(1, "SEND", correlation_id="burst"), *(trace(seq, "SEND", correlation_id="copied") for seq in copies)]
+    acks = [trace(2, "ACK", offset=7), *(trace(seq + 100, "ACK", offset=500) for seq in copies)]
+    inbox.deliver("traces", sends + acks)
+    result = ack_latencies(*stream_tables(spark, inbox.folder, "traces", "messages"), str(tmp_path / "job")).drain()
+
+    assert rows_of(result, "seq", "partner_seq") == [(2, 1), *((ack + 100, send) for ack in copies for send in copies)]
+    assert max(state_rows("pairs")) < 10
+    # Each pair of the burst has a place of its own, and may lie in two slots of time.
+    assert max(state_rows("matches")) < 2 * len(burst) + 10
+
+
 def test_read_is_published_at_once_and_again_when_its_send_comes(spark, tmp_path):
     inbox = Inbox(tmp_path / "inbox")
 
@@ -128,13 +142,13 @@ def test_allowed_lateness_bounds_join_state_and_loses_no_timely_match(spark, tmp
         return [send, ack], [message(number, seconds, f"flow-{number}")]
 
     run(*flow(1, 0))
-    one_flow = state_rows("pairs", "publish")
+    one_flow = state_rows("messages", "pairs", "publish")
     traces, messages = flow(2, DAY)
     run([*traces, trace(250, "CONSUME", DAY, offset=1)], messages)
-    assert sum(state_rows("pairs", "publish")) > sum(one_flow)
+    assert sum(state_rows("messages", "pairs", "publish")) > sum(one_flow)
     result = run(*flow(3, 10 * DAY))
 
-    assert state_rows("pairs", "publish") == one_flow
+    assert state_rows("messages", "pairs", "publish") == one_flow
     timed = rows_of(result.where("duration_ms IS NOT NULL"), "seq", "duration_ms")
     assert timed == [(101, 1000), (201, 1000), (250, 1000 * DAY), (301, 1000)]
 

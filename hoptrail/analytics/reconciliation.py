@@ -10,7 +10,7 @@ from hoptrail.operators.messages import correlated
 from hoptrail.operators.nearest import has_neighbour, timed, with_message, with_neighbours
 from hoptrail.operators.ordered import in_range
 from hoptrail.operators.quantiles import percentile, value_ranks
-from hoptrail.operators.traces import DEFECTS, dated, defect, first_deliveries, ill_formed, is_type, well_formed
+from hoptrail.operators.traces import DEFECTS, dated, defect, first_deliveries, ill_formed, well_formed
 from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.session import pin
 

@@ -85,7 +85,6 @@ SEARCH_REQUEST_SCHEMA = struct_of(
     value2=StringType(),
 )
 
-TRACE_FIELDS = list(_TRACE)
 DOCUMENT_FIELDS = DOCUMENT_SCHEMA.fieldNames()
 
 

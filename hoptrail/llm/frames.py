@@ -1,21 +1,28 @@
 """DataFrame helpers that several operators share. None of them runs Python on the executors."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hoptrail.operators.joins import union_all
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The most consecutive rows that one task sums in a prefix scan.
+# The most consecutive rows that one task takes in a prefix scan.
 SCAN_CHUNK = 1 << 15
 
 
+def valid_text(name: str = "text") -> Column:
+    """A text column in which malformed UTF-8 has become U+FFFD."""
+    return F.make_valid_utf8(name)
+
+
 def text_or_empty(name: str = "text") -> Column:
-    """A text column in which null has become the empty text."""
-    return F.coalesce(F.col(name), F.lit(""))
+    """A valid text column in which null has become the empty text."""
+    return F.coalesce(valid_text(name), F.lit(""))
 
 
 def words_of(text: Column) -> Column:
@@ -47,21 +54,27 @@ def bounded_sample(rows: DataFrame, size: int, *key: Column | str) -> DataFrame:
     return rows.where(draw < share * scale).orderBy(draw).limit(size)
 
 
-def with_total_before(
-    rows: DataFrame, key: str, index: str, value: str, name: str, chunk: int = SCAN_CHUNK
+def with_prefix_scan(
+    rows: DataFrame,
+    key: str,
+    index: str,
+    scans: Mapping[str, tuple[Callable[[str], Column], str]],
+    chunk: int = SCAN_CHUNK,
 ) -> DataFrame:
-    """Add ``name``, the sum of ``value`` over the rows of the same non-null ``key`` with a smaller ``index``.
+    """For each of ``scans``, add an aggregate of a column over the rows of the same ``key`` with a smaller ``index``.
 
-    The rows of a key are summed in chunks of consecutive indexes, and only the chunks' totals meet in one task.
-    ``rows`` is read twice.
+    The aggregate must be one like ``sum`` or ``max``, which can be applied to its own results. It is null for a key's
+    first row. Rows are scanned in chunks of consecutive indexes, each led by a row that carries the result of all
+    earlier chunks, so only the chunks' totals meet in one task. ``rows`` is read twice.
     """
+
+    def scanned(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: combine(column).over(earlier) for name, (combine, column) in scans.items()}
+
     chunked = rows.withColumn("_chunk", F.floor(F.col(index) / chunk))
-    across = Window.partitionBy(key).orderBy("_chunk")
-    within = Window.partitionBy(key, "_chunk").orderBy(index)
-    offsets = (
-        chunked.groupBy(key, "_chunk")
-        .agg(F.sum(value).alias("_total"))
-        .select(key, "_chunk", (F.sum("_total").over(across) - F.col("_total")).alias("_offset"))
-    )
-    before = F.col("_offset") + F.sum(value).over(within) - F.col(value)
-    return chunked.join(offsets, [key, "_chunk"]).withColumn(name, before).drop("_chunk", "_offset")
+    totals = chunked.groupBy(key, "_chunk").agg(*(combine(column).alias(column) for combine, column in scans.values()))
+    carried = scanned(Window.partitionBy(key).orderBy("_chunk"))
+    carries = totals.select(key, "_chunk", *(carried[name].alias(column) for name, (_, column) in scans.items()))
+    within = Window.partitionBy(key, "_chunk").orderBy(F.asc_nulls_first(index))
+    return union_all(chunked, carries).withColumns(scanned(within)).where(F.col(index).isNotNull()).drop("_chunk")

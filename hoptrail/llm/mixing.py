@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptrail.llm.frames import set_aside, text_or_empty, with_total_before, words_of
+from hoptrail.llm.frames import set_aside, text_or_empty, with_prefix_scan, words_of
 from hoptrail.llm.hypergeometric import split_quotas
 from hoptrail.operators.joins import lookup_join
 from hoptrail.session import pin
@@ -136,8 +136,8 @@ def _passes(targets: DataFrame, mixture: Mixture) -> DataFrame:
 def _blocks(rows: DataFrame) -> DataFrame:
     """One row per block; ``partial`` is how much the partial pass still needs when it comes to that block."""
     sizes = rows.groupBy("source_no", "blocks", "passes", "rest", "block").agg(F.sum("size").alias("size"))
-    summed = with_total_before(pin(sizes), "source_no", "block", "size", "before")
-    return summed.selectExpr("source_no", "blocks", "passes", "block", "rest - before AS partial")
+    summed = with_prefix_scan(pin(sizes), "source_no", "block", {"before": (F.sum, "size")})
+    return summed.selectExpr("source_no", "blocks", "passes", "block", "rest - coalesce(before, 0) AS partial")
 
 
 def _draws(blocks: DataFrame, shards: int, seed: int) -> DataFrame:

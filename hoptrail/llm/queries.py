@@ -1,13 +1,16 @@
 """The named queries: each applies one operator to a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptrail.llm import mixing, packing, quality, urls
+from hoptrail.llm import jaccard, mixing, neighbours, packing, pii, quality, site_style, toxicity, urls
+from hoptrail.llm.pii_patterns import CERTAIN_KINDS
 from hoptrail.llm.tables import read_corpus
 from hoptrail.operators.joins import lookup_join
 from hoptrail.session import pin
 
+# Every vector whose id is a multiple of this is searched for.
+QUERY_STRIDE = 20
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = (
     urls.UrlRule(urls.ALLOW, "org", "/"),
@@ -18,6 +21,58 @@ URL_RULES = (
 )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, without its site's menus, adverts and other template."""
+    return site_style.extract_main_text(read_corpus(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 nearest among all the others."""
+    vectors = read_corpus(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STRIDE == 0))
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` belongs to the fifth of the documents whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_corpus(spark, folder, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from training."""
+    docs = read_corpus(spark, folder, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, folder)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with the counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    docs = read_corpus(spark, folder, "documents")
+    return pii.find_personal_data(docs, pii.bootstrap_detector(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where two documents link if they share 90% of their three-word shingles."""
+    docs = read_corpus(spark, folder, "documents")
+    return jaccard.near_duplicate_groups(docs, jaccard.Similarity(words=3, percent=90))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and whether it passes all rules."""
     report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -50,7 +50,7 @@ SPACED_OUT_COST = 5
 STRETCHED_COST = 5
 INNER_MARK_COST = 30
 # A single extra space or letter. It is considered only where the 4-grams around it cost more than the next figure.
-SLIP_COST = 80
+SLIP_COST = 110
 IMPROBABLE_COST = 160
 # A longer stretch of uninterrupted choices, as in encoded data, is decoded in windows of this many characters.
 MAX_WINDOW = 256

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hoptrail.llm.batches import Batches, map_batches, slices_of, with_fields
@@ -22,8 +22,10 @@ from hoptrail.session import pin
 
 # A term is so many first characters of a word and the space after it, so it is a stem or a whole word.
 TERM_LENGTHS = range(4, 11)
-# A term's risk is estimated apart for documents that have it once, twice, and this often or more.
-MAX_COUNT = 3
+# A term's prominence in a text is its count over the square root of the text's length. Its risk is estimated
+# apart for the levels between these edges, since a stem that turns up once in a long text may be an accident.
+PROMINENCE_EDGES = (0.02, 0.04, 0.08)
+LEVELS = len(PROMINENCE_EDGES) + 1
 # How many documents' worth of weight a term's overall risk has in those estimates.
 SHRINKAGE = 2.0
 # Examples count as near copies if they share this many of their smallest shingle hashes.
@@ -37,13 +39,14 @@ class Training:
     Attributes:
         max_examples: The most labelled documents that are used.
         max_terms: The most terms that reach the driver.
-        min_evidence: The log-likelihood ratio by which a term's documents must be more toxic than others.
-        min_risk: The least share of toxic documents among those that have a term.
+        min_evidence: The log-likelihood ratio by which a term's documents, from some level of prominence on,
+            must be more toxic than others.
+        min_risk: The least share of toxic ones among those documents.
     """
 
     max_examples: int = 20_000
     max_terms: int = 20_000
-    min_evidence: float = 8.0
+    min_evidence: float = 9.0
     min_risk: float = 0.5
 
 
@@ -52,7 +55,7 @@ class Lexicon:
     """A noisy-or model: each term in a text is an independent reason for it to be toxic.
 
     Attributes:
-        risks: For each term, the chance that it makes a text toxic if it occurs once, twice, or more often.
+        risks: For each term and level of prominence, the chance that it makes a text toxic.
         floor: The score of a text without any term.
     """
 
@@ -66,7 +69,7 @@ class Lexicon:
             starts_word = last < letters or not restored[last - letters].isalpha()
             if starts_word and not (term.endswith(" ") and restored[last + 1 : last + 2].isalpha()):
                 counts[term] += 1
-        harmless = math.prod(1 - self.risks[term][min(count, MAX_COUNT) - 1] for term, count in counts.items())
+        harmless = math.prod(1 - self.risks[term][_level(count, len(restored))] for term, count in counts.items())
         return 1 - (1 - self.floor) * harmless
 
     @cached_property
@@ -144,42 +147,55 @@ def _learn_lexicon(examples: DataFrame, training: Training) -> Lexicon:
     if usual in (None, 0, 1):
         return Lexicon({})
 
-    def documents(kind: str) -> list:
-        by_count = [F.sum(F.when(F.col("count") == n + 1, F.col(kind)).otherwise(0)) for n in range(MAX_COUNT)]
-        return [F.sum(kind).alias(kind), F.array(*by_count).alias(f"{kind}_by_count")]
-
-    counted = map_batches(examples, _term_counts, "term string, count long, toxic long, clean long")
-    terms = counted.groupBy("term").agg(*documents("toxic"), *documents("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    risk = (toxic + usual / 2) / (toxic + clean + 1 / 2)
-    evidence = toxic * F.log(risk / usual) + clean * F.log((1 - risk) / (1 - usual))
-    telling = terms.withColumns({"risk": risk, "evidence": evidence}).where(
-        (F.col("risk") > max(usual, training.min_risk)) & (F.col("evidence") >= training.min_evidence)
-    )
+    def documents(kind: str) -> Column:
+        """How many have the term at each level or a higher one."""
+        counts = [F.sum(F.when(F.col("level") >= level, F.col(kind)).otherwise(0)) for level in range(LEVELS)]
+        return F.array(*counts).alias(kind)
+
+    def evidence_from(level: int) -> Column:
+        toxic, clean = F.col("toxic")[level], F.col("clean")[level]
+        risk = _smoothed_share(toxic, clean, usual)
+        ratio = toxic * F.log(risk / usual) + clean * F.log((1 - risk) / (1 - usual))
+        return F.when(risk > max(usual, training.min_risk), ratio)
+
+    counted = map_batches(examples, _term_counts, "term string, level long, toxic long, clean long")
+    terms = counted.groupBy("term").agg(documents("toxic"), documents("clean"))
+    weighed = terms.withColumn("evidence", F.greatest(*map(evidence_from, range(LEVELS))))
+    telling = weighed.where(F.col("evidence") >= training.min_evidence)
     strongest = telling.orderBy(F.desc("evidence"), F.length(F.rtrim("term")).desc(), "term").limit(training.max_terms)
-    return Lexicon({row.term: _risks_by_count(row) for row in _without_nested(strongest.collect())})
+    return Lexicon({row.term: _risks_by_level(row, usual) for row in _without_nested(strongest.collect())})
+
+
+def _level(count: int | np.ndarray, characters: int | np.ndarray) -> int | np.ndarray:
+    return np.searchsorted(PROMINENCE_EDGES, count / np.sqrt(characters))
+
+
+def _smoothed_share(toxic: Column | int, clean: Column | int, usual: float) -> Column | float:
+    return (toxic + usual / 2) / (toxic + clean + 1 / 2)
 
 
 def _term_counts(batches: Batches) -> Batches:
-    """How many ``toxic`` and ``clean`` documents have each ``term`` exactly ``count`` times."""
+    """How many ``toxic`` and ``clean`` documents have each ``term`` at each ``level`` of prominence."""
     for batch in batches:
         for part in slices_of(batch["restored"], 4 << 20):
             split = pc.split_pattern_regex(batch["restored"][part], r"\PL+")
             words = split.flatten().dictionary_encode()
             doc_of_word, docs = pc.list_parent_indices(split).to_numpy(), len(split)
-            is_toxic = batch["is_toxic"][part].to_numpy(zero_copy_only=False)
+            is_toxic = batch["is_toxic"][part].cast(pa.int8()).to_numpy()
+            characters = pc.utf8_length(batch["restored"][part]).to_numpy()
             closed = pc.binary_join_element_wise(words.dictionary, "", " ")
             for length in TERM_LENGTHS:
                 fits = pc.greater_equal(pc.utf8_length(closed), length)
                 terms = pc.if_else(fits, pc.utf8_slice_codeunits(closed, 0, length), None).dictionary_encode()
                 term_of_word = terms.indices.fill_null(-1).take(words.indices).to_numpy().astype(np.int64)
                 uses, counts = np.unique((term_of_word * docs + doc_of_word)[term_of_word >= 0], return_counts=True)
-                tally = np.zeros((len(terms.dictionary), MAX_COUNT + 1, 2), np.int64)
-                np.add.at(tally, (uses // docs, np.minimum(counts, MAX_COUNT), is_toxic[uses % docs].astype(int)), 1)
-                term, count = np.nonzero(tally.any(axis=2))
-                clean, toxic = tally[term, count].T
+                term, doc = np.divmod(uses, docs)
+                tally = np.zeros((len(terms.dictionary), LEVELS, 2), np.int64)
+                np.add.at(tally, (term, _level(counts, characters[doc]), is_toxic[doc]), 1)
+                term, level = np.nonzero(tally.any(axis=2))
+                clean, toxic = tally[term, level].T
                 yield pa.record_batch(
-                    {"term": terms.dictionary.take(term), "count": count, "toxic": toxic, "clean": clean}
+                    {"term": terms.dictionary.take(term), "level": level, "toxic": toxic, "clean": clean}
                 )
 
 
@@ -195,6 +211,9 @@ def _without_nested(terms: Sequence[Row]) -> list[Row]:
     return list(kept.values())
 
 
-def _risks_by_count(term: Row) -> list[float]:
-    toxic, clean = np.array(term.toxic_by_count), np.array(term.clean_by_count)
-    return np.maximum.accumulate((toxic + SHRINKAGE * term.risk) / (toxic + clean + SHRINKAGE)).tolist()
+def _risks_by_level(term: Row, usual: float) -> list[float]:
+    """How far the term lifts the share of toxic documents above the ``usual`` one. It never falls with the level."""
+    toxic, clean = (-np.diff(counts, append=0) for counts in (term.toxic, term.clean))
+    overall = _smoothed_share(term.toxic[0], term.clean[0], usual)
+    shares = (toxic + SHRINKAGE * overall) / (toxic + clean + SHRINKAGE)
+    return np.maximum.accumulate(np.maximum(shares - usual, 0) / (1 - usual)).tolist()

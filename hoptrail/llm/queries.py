@@ -102,8 +102,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.run_cascade(pages, quality.DEFAULT_RULES)
     ruled = urls.fitting_rule(urls.host_of(F.col("url")), urls.path_of(F.col("url")), URL_RULES)
     is_bad = F.coalesce(ruled.verdict == urls.BLOCK, F.when(F.col("html").isNotNull(), ~F.col("kept")))
-    verdicts = urls.filter_urls(judged, is_bad, URL_RULES)
-    return verdicts.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
+    return urls.filter_urls(pages.select("page_id", "url"), judged.withColumn("is_bad", is_bad), URL_RULES)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptrail.llm.frames import set_aside
-from hoptrail.operators.joins import lookup_join
+from hoptrail.operators.joins import lookup_join, union_all
 from hoptrail.session import pin
 
 ALLOW, BLOCK = "allow", "block"
@@ -74,20 +74,21 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column
 
 
 def filter_urls(
-    pages: DataFrame, is_bad: Column, rules: Sequence[UrlRule] = (), tree: TemplateTree = TemplateTree()
+    pages: DataFrame, labels: DataFrame, rules: Sequence[UrlRule] = (), tree: TemplateTree = TemplateTree()
 ) -> DataFrame:
     """Judge each ``url``: by the longest fitting rule, and without one by the labels of its path template.
 
-    ``is_bad`` labels a page, and is null where that is unknown. The columns ``host``, ``path``, ``rule``,
-    ``verdict`` (allow or block), ``template`` and ``bad_share`` are added, replacing any of the same name.
+    ``labels`` has ``url`` and ``is_bad``, which may be null. The columns ``host``, ``path``, ``rule``, ``verdict``
+    (allow or block), ``template`` and ``bad_share`` are added to ``pages``, replacing any of the same name.
 
-    A null or malformed URL has an empty host and path, and is judged with the others of that kind. Every row
-    gets one result and counts as evidence, even if it is repeated. No rows give no rows.
+    A null or malformed URL has an empty host and path, and is judged with the others of that kind. Every page
+    gets one result and every label counts, even if it is repeated. No pages give no rows.
     """
     added = ["host", "path", "rule", "verdict", "template", "bad_share"]
     url = F.col("url")
     place = [host_of(url).alias("host"), _shape(path_of(url), tree.levels).alias("shape")]
-    templates = learn_templates(pages.select(*place, is_bad.alias("is_bad")), tree)
+    evidence = union_all(pages.select(*place, F.lit(True).alias("is_page")), labels.select(*place, "is_bad"))
+    templates = _templates(evidence, tree)
 
     rows = set_aside(pages, added, *place, path_of(url).alias("path"), url)
     judged = lookup_join(rows, templates, ["host", "shape"], "left", by=["url"])
@@ -97,14 +98,14 @@ def filter_urls(
     return judged.select("row.*", "host", "path", "fit.rule", verdict, "template", "bad_share")
 
 
-def learn_templates(labelled: DataFrame, tree: TemplateTree) -> DataFrame:
+def _templates(evidence: DataFrame, tree: TemplateTree) -> DataFrame:
     """For each ``host`` and ``shape`` (a path's segments), its ``template`` and that template's ``bad_share``.
 
     The tree is built from the root down, for all hosts at once. Branches that get the same name at one level
     share their subtrees from then on.
     """
-    counts = [F.count("*").alias("pages"), F.count("is_bad").alias("labels"), F.count_if("is_bad").alias("bad")]
-    shapes = pin(labelled.groupBy("host", "shape").agg(*counts).withColumn("template", F.lit("")))
+    counts = [F.count("is_page").alias("pages"), F.count("is_bad").alias("labels"), F.count_if("is_bad").alias("bad")]
+    shapes = pin(evidence.groupBy("host", "shape").agg(*counts).withColumn("template", F.lit("")))
     (depth,) = shapes.select(F.max(F.size("shape"))).first()
     for level in range(depth or 0):
         stepping = shapes.withColumn("segment", F.get("shape", level))

@@ -4,7 +4,8 @@
 2. Two similar sets must share one of their rarest few shingles, the anchors, and lie in the same or neighbouring
    size bands. Sets that do both form a block, and a block that is too large for a task is cut into tiles.
 3. In each tile, the bit counts of signatures bound every pair's overlap from above.
-4. Only the sets that this leaves a partner have their texts sent to the tile, for exact intersection.
+4. The sets that this leaves a partner are gathered into new blocks, one for each family of candidates however
+   many anchors it shares. Only their texts are sent to those blocks' tiles, for exact intersection.
 
 No step drops a link. Shingles are compared by 64-bit hashes, and whole texts and sets by 128-bit ones.
 """
@@ -35,7 +36,7 @@ _PROFILE = (
     "node long, doc_id long, text_key binary, set_key binary, size long, bitmap binary, rare array<long>,"
     " common array<long>"
 )
-_SEAT = ["tile", "node", "size", "is_guest", "side", "is_pivot"]
+_SEAT = ["tile", "node", "size", "anchors", "is_guest", "side", "is_pivot"]
 
 
 @dataclass(frozen=True)
@@ -159,56 +160,50 @@ class _Join:
         return links.union(self._links(_grid(sorted_out), spanning=True))
 
     def _members(self) -> DataFrame:
-        """The sets of each ``block``, with the block's number of ``lanes`` and its most central set as ``pivot``."""
+        """The blocks for exact comparison: the families that signatures find in small blocks, and the crowded ones."""
         similarity = self.similarity
-        # Bands are a little wider than needed, so that rounding never puts similar sets two bands apart.
-        band = F.floor(F.log("size") / math.log(101 / similarity.percent))
-        load = F.greatest(F.col("size") / similarity.lane_shingles, F.lit(1 / similarity.lane_sets))
-        members = pin(
-            self._anchored()
-            .groupBy("leader", "node", "size")
-            .agg(F.count("*").alias("anchors"))
-            .join(self.sets.select("node"), "node")
-            .withColumn("is_guest", F.explode(F.lit([False, True])))
-            .withColumns({"block": F.xxhash64("leader", band - F.col("is_guest").cast("int")), "load": load})
-            .drop("leader")
-        )
-        blocks = members.groupBy("block").agg(
-            ((F.count("*") > 1) & ~F.bool_and("is_guest")).alias("has_pair"),
-            F.ceil(F.sum("load")).alias("lanes"),
-            F.max_by("node", "anchors").alias("pivot"),
-        )
-        blocks = pin(blocks.where("has_pair").drop("has_pair"))
-        return pin(spread_join(members, blocks, ["block"], "inner", by=["node"]).drop("anchors"))
+        members = _blocked(self._anchored().join(self.sets.select("node"), "node"), similarity)
+        whole = {"tile": F.col("block"), "side": F.lit(0), "is_pivot": F.lit(False)}
+        families = self._screened(members.where("lanes = 1").withColumns(whole))
+        return _blocked(union_all(families, members.where("lanes > 1")), similarity)
+
+    def _screened(self, seats: DataFrame) -> DataFrame:
+        """The seats whose signatures leave them a partner in their tile, with their family's smallest node."""
+        similarity = self.similarity
+        known = self.sets.select("node", "first.text_key", "bitmap")
+        signed = _by_tile(seats.select(*_SEAT).join(known, "node"))
+        schema = f"{signed.drop('bitmap').schema.toDDL()}, leader long"
+        return map_batches(signed, lambda rows: _with_families(rows, similarity), schema)
 
     def _anchored(self) -> DataFrame:
-        """A row for each anchor that a ``node`` may share with a partner. ``leader`` is the anchor's smallest node.
+        """How many ``anchors`` a ``node`` may share with a partner, by ``leader``, the anchor's smallest node.
 
         Blocks go by leader and not by anchor, so the many anchors that near copies share make one block.
         """
         percent = self.similarity.percent
         by_size = Window.partitionBy("anchor").orderBy("size")
-        smaller, size, larger = F.lag("size").over(by_size), F.col("size"), F.lead("size").over(by_size)
         leader = F.min("node").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        has_peer = (100 * smaller >= percent * size) | (100 * size >= percent * larger)
-        rare = self.profiles.select("node", "size", F.explode("rare").alias("anchor"))
+        # The largest partner with which this can be the first shared shingle: those before it count against the pair.
+        reach = F.expr(f"(size - pos) * {100 + percent} div {percent} - size")
+        from_below = F.max(reach).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+        has_peer = (from_below >= F.col("size")) | (reach >= F.lead("size").over(by_size))
+        rare = self.profiles.select("node", "size", F.posexplode("rare").alias("pos", "anchor"))
         rare = rare.withColumns({"leader": leader, "has_peer": has_peer}).where("has_peer")
 
         # Any share of all sets may hold a common anchor, so these aren't gathered in a window.
         common = self.profiles.select("node", "size", F.explode("common").alias("anchor"))
         leaders = common.groupBy("anchor").agg(F.min("node").alias("leader"), (F.count("*") > 1).alias("has_peer"))
-        return union_all(rare, spread_join(common, pin(leaders.where("has_peer")), ["anchor"], "inner", by=["node"]))
+        common = spread_join(common, pin(leaders.where("has_peer")), ["anchor"], "inner", by=["node"])
+        return union_all(rare, common).groupBy("leader", "node", "size").agg(F.count("*").alias("anchors"))
 
     def _links(self, seats: DataFrame, spanning: bool) -> DataFrame:
         """Compare the sets that have ``seats`` in the same tile: all by signature, and the remaining ones exactly."""
         order, similarity = self.order, self.similarity
-        known = self.sets.select("node", "first.text_key", "bitmap")
-        signed = _by_tile(seats.select(*_SEAT).join(known, "node"))
-        schema = signed.drop("bitmap").schema.simpleString()
-        hopeful = pin(map_batches(signed, lambda rows: _screened(rows, similarity), schema))
+        hopeful = pin(self._screened(seats))
         texts = narrow_to(self.texts.drop("doc_id"), hopeful, ["text_key"]).dropDuplicates(["text_key"])
         seated = _by_tile(hopeful.join(texts, "text_key"))
-        return pin(map_batches(seated, lambda rows: _verified(rows, order.value, similarity, spanning), "a long, b long"))
+        links = map_batches(seated, lambda rows: _verified(rows, order.value, similarity, spanning), "a long, b long")
+        return pin(links)
 
 
 def _text_key() -> Column:
@@ -223,6 +218,27 @@ def _by_tile(seats: DataFrame) -> DataFrame:
     return seats.repartition("tile").sortWithinPartitions("tile", "size", "node")
 
 
+def _blocked(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put each ``node`` of a ``leader`` into the ``block`` of its size band and, as a guest, of the band below.
+
+    Each row gets its block's number of ``lanes``, and the set with the most shared ``anchors`` as ``pivot``.
+    """
+    # Bands are a little wider than needed, so that rounding never puts similar sets two bands apart.
+    band = F.floor(F.log("size") / math.log(101 / similarity.percent))
+    load = F.greatest(F.col("size") / similarity.lane_shingles, F.lit(1 / similarity.lane_sets))
+    members = (
+        pin(sets.groupBy("leader", "node", "size").agg(F.sum("anchors").alias("anchors")))
+        .withColumn("is_guest", F.explode(F.lit([False, True])))
+        .withColumns({"block": F.xxhash64("leader", band - F.col("is_guest").cast("int")), "load": load})
+    )
+    blocks = members.groupBy("block").agg(
+        ((F.count("*") > 1) & ~F.bool_and("is_guest")).alias("has_pair"),
+        F.ceil(F.sum("load")).alias("lanes"),
+        F.max_by("node", "anchors").alias("pivot"),
+    )
+    return pin(spread_join(members, pin(blocks.where("has_pair").drop("has_pair")), ["block"], "inner", by=["node"]))
+
+
 def _grid(members: DataFrame) -> DataFrame:
     """Seats such that each set that isn't ``is_inside`` meets every other set of its block in exactly one tile."""
     outer, lane, other = F.col("outer_lanes"), F.col("lane"), F.col("other")
@@ -268,15 +284,17 @@ def _tiles(batch: pa.RecordBatch) -> Iterator[tuple[slice, dict[str, np.ndarray]
         yield rows, {name: column[rows] for name, column in columns.items()}
 
 
-def _screened(batches: Batches, similarity: Similarity) -> Batches:
-    """The seats of the sets whose signatures leave them a possible partner in their tile."""
+def _with_families(batches: Batches, similarity: Similarity) -> Batches:
     for batch in whole_groups(batches, "tile"):
-        bitmaps = arrays_of(batch["bitmap"], np.uint64)
-        needed = [
-            Tile(seats["size"], bitmaps[rows], seats["is_guest"], seats["side"], similarity.percent).has_candidate()
-            for rows, seats in _tiles(batch)
-        ]
-        yield batch.drop_columns("bitmap").filter(np.concatenate(needed))
+        bitmaps, nodes = arrays_of(batch["bitmap"], np.uint64), batch["node"].to_numpy()
+        families = np.empty(len(batch), np.int64)
+        for rows, seats in _tiles(batch):
+            labels = Tile(seats["size"], bitmaps[rows], seats["is_guest"], seats["side"], similarity.percent).families()
+            families[rows] = np.where(labels < 0, labels, labels + rows.start)
+        hopeful = np.flatnonzero(families >= 0)
+        leaders = nodes.copy()
+        np.minimum.at(leaders, families[hopeful], nodes[hopeful])
+        yield batch.drop_columns("bitmap").take(hopeful).append_column("leader", pa.array(leaders[families[hopeful]]))
 
 
 def _verified(batches: Batches, order: ShingleOrder, similarity: Similarity, spanning: bool) -> Batches:

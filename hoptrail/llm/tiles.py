@@ -63,12 +63,15 @@ class Tile:
             if possible.any():
                 yield index, later.start + np.flatnonzero(possible)
 
-    def has_candidate(self) -> np.ndarray:
-        """For each set, whether its shingles are needed here."""
-        needed = np.zeros(len(self.sizes), bool)
+    def families(self) -> np.ndarray:
+        """A label for each set that is equal for those which candidate pairs connect, and -1 for one without any."""
+        labels, has_partner = np.arange(len(self.sizes)), np.zeros(len(self.sizes), bool)
         for index, partners in self.candidates():
-            needed[index] = needed[partners] = True
-        return needed
+            has_partner[index] = has_partner[partners] = True
+            is_absorbed = np.zeros(len(labels), bool)
+            is_absorbed[labels[partners]] = True
+            labels[is_absorbed[labels]] = labels[index]
+        return np.where(has_partner, labels, -1)
 
     def all_links(self, sets: Sequence[np.ndarray]) -> list[tuple[int, int]]:
         """Every similar pair."""

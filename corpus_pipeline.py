@@ -7,7 +7,7 @@ return the columns of the documents.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptrail.llm import jaccard, mixing, pii, queries, toxicity
+from hoptrail.llm import jaccard, mixing, packing, pii, queries, toxicity
 from hoptrail.llm.tables import read_corpus
 from hoptrail.session import fresh_folder
 
@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences of 1024 tokens, those of a repeated document once per repeat."""
-    return queries.packing_manifest(docs)
+    """The token ids of every row, as pieces placed in sequences of 1024. A null text is just the end token."""
+    return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

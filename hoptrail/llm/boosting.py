@@ -37,7 +37,8 @@ class BoostedTrees:
             chances = _sigmoid(odds)
             gradients, curvatures = labels - chances, chances * (1 - chances)
             features, bins, leaf = _grow(binned, gradients, curvatures, depth)
-            leaves = rate * np.bincount(leaf, gradients, 1 << depth) / (np.bincount(leaf, curvatures, 1 << depth) + RIDGE)
+            pull, mass = (np.bincount(leaf, values, 1 << depth) for values in (gradients, curvatures))
+            leaves = rate * pull / (mass + RIDGE)
             odds += leaves[leaf]
             grown.append((features, edges[features, bins], leaves))
         return cls(*map(np.array, zip(*grown)))

@@ -137,7 +137,8 @@ def _scored(index: DataFrame, asked: DataFrame, dimensions: int, search: Search)
 
     def lane(name: str, is_own: Column) -> Column:
         count = F.coalesce(name, F.lit(1))
-        return F.explode(F.when(is_own, F.array(F.pmod(F.hash("vec_id"), count))).otherwise(F.sequence(F.lit(0), count - 1)))
+        own = F.array(F.pmod(F.hash("vec_id"), count))
+        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), count - 1)))
 
     is_query = F.col("is_query")
     both = index.withColumn("is_query", F.lit(False)).unionByName(asked.withColumn("is_query", F.lit(True)))

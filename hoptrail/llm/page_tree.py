@@ -16,7 +16,8 @@ PROSE = frozenset("blockquote dd dt figure h1 h2 h3 h4 h5 h6 li p pre tr".split(
 # Elements that by their name aren't part of an article.
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 CONTAINERS = frozenset(
-    "address article caption center details div dl fieldset figcaption hr main ol section summary table td th ul".split()
+    """address article caption center details div dl fieldset figcaption hr main ol section summary table td th
+    ul""".split()
 )
 BLOCKS = PROSE | FURNITURE | CONTAINERS
 # Elements whose content isn't text of the page. The first four last to the page's end if they aren't closed.

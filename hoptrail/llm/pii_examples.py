@@ -27,7 +27,12 @@ RECIPES: Sequence[tuple[str | None, Sequence[str], Sequence[str]]] = [
     (
         "spelled_email",
         ["", "write to ", "Mail: "],
-        ["~~~~~ [at] ~~~~~~ [dot] ~~~", "~~~.~~~~##(at)~~~~~.~~", "~~~~ at ~~~~~~~ dot ~~~", "~~~ AT ~~~~ DOT ~~ DOT ~~"],
+        [
+            "~~~~~ [at] ~~~~~~ [dot] ~~~",
+            "~~~.~~~~##(at)~~~~~.~~",
+            "~~~~ at ~~~~~~~ dot ~~~",
+            "~~~ AT ~~~~ DOT ~~ DOT ~~",
+        ],
     ),
     ("ipv6", ["", "from ", "host "], [":".join(["%%%%"] * 8), "2%%%:%%%::%%%%:%%%", "fe80::%%%%:%%%%:%%%%:%%%%"]),
     ("account", ["", "", "card ", "Visa: ", "pay with "], _LONG_NUMBERS),
@@ -57,7 +62,8 @@ RECIPES: Sequence[tuple[str | None, Sequence[str], Sequence[str]]] = [
     (None, ["", "about ", "total: "], ["## ###", "##.##", "###.###.###", "## ### ###", "###-###", "0." + "#" * 15]),
     (None, ["", "commit ", "sha256: ", "checksum="], [*_DIGESTS, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"]),
     (None, ["Note: ", "name=", 'class="', "mode = "], ["~" * 6, "^" + "~" * 9, "~~~~_~~~~~", "~~~~~#", "~" * 14 + "."]),
-    (None, ["", "see "], ["https://~~~~~~.~~~/~~~~/####", "~~~~~-~~~~~~-~~~-20##", "~~~/~~~~/~~~~~_v#", "ASIA" + "^" * 12]),
+    (None, ["", "see "], ["https://~~~~~~.~~~/~~~~/####", "~~~~~-~~~~~~-~~~-20##", "~~~/~~~~/~~~~~_v#"]),
+    (None, [""], ["ASIA" + "^" * 12]),
 ]
 
 

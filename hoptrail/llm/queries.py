@@ -83,13 +83,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences of 1024 tokens."""
-    return packing_manifest(read_corpus(spark, folder, "documents"))
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum in place of their token ids."""
-    pieces = packing.cut_pieces(docs)
+    """Where each piece of each document lies in the training sequences of 1024 tokens, with its ids' checksum."""
+    pieces = packing.cut_pieces(read_corpus(spark, folder, "documents"))
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

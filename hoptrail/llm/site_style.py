@@ -20,7 +20,13 @@ from hoptrail.operators.joins import lookup_join
 from hoptrail.session import pin
 
 _NODE = pa.struct(
-    {"node": pa.int64(), "parent": pa.int32(), "style": pa.int64(), "is_furniture": pa.bool_(), "is_headline": pa.bool_()}
+    {
+        "node": pa.int64(),
+        "parent": pa.int32(),
+        "style": pa.int64(),
+        "is_furniture": pa.bool_(),
+        "is_headline": pa.bool_(),
+    }
 )
 _BLOCK = pa.struct({"node": pa.int64(), "text": pa.string()})
 _PAGE = pa.struct({"layout": pa.int64(), "nodes": pa.list_(_NODE), "blocks": pa.list_(_BLOCK)})

@@ -22,7 +22,8 @@ def test_bytes_of_a_sliced_array_round_trip():
 def test_no_group_is_divided_between_batches():
     parts = [[1, 1], [1], [], [1, 2, 3], [3], [4], [5, 5]]
     batches = [pa.record_batch({"key": np.array(keys, np.int64)}) for keys in parts]
-    assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == [[1, 1, 1, 1, 2], [3, 3], [4], [5, 5]]
+    cut = [batch["key"].to_pylist() for batch in whole_groups(batches, "key")]
+    assert cut == [[1, 1, 1, 1, 2], [3, 3], [4], [5, 5]]
 
 
 def test_prefix_scan_carries_results_across_chunks(spark):

@@ -91,7 +91,8 @@ def test_limit_case_and_short_texts(spark):
 
 def test_odd_rows_and_very_long_texts(spark):
     long = prose(1, 250_000)
-    rows = [(0, None), (1, " "), (2, " "), (2, " "), (None, "x"), (None, "y"), (3, "y"), (3, "y"), (5, long), (4, long[9:])]
+    rows = [(0, None), (1, " "), (2, " "), (2, " "), (None, "x"), (None, "y"), (3, "y"), (3, "y")]
+    rows += [(5, long), (4, long[9:])]
     docs = with_clashes(documents(spark, rows), "node", "size", "row_key", "row")
     wanted = [(None, None), (None, 3), (0, 0), (1, 1), (2, 2), (2, 2), (3, 3), (3, 3), (4, 4), (5, 4)]
     assert rows_of(near_duplicate_groups(docs), "doc_id", "component_id") == wanted

@@ -27,7 +27,8 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
 
 def test_draw_among_billions(spark):
     total, marked, drawn = (F.lit(billions * 10**9).cast("long") for billions in (12, 3, 4))
-    assert spark.range(1).select(hypergeometric(total, marked, drawn, F.col("id"))).first()[0] == pytest.approx(1e9, 2e-4)
+    (count,) = spark.range(1).select(hypergeometric(total, marked, drawn, F.col("id"))).first()
+    assert count == pytest.approx(1e9, rel=2e-4)
 
 
 @pytest.mark.parametrize("shards", [1, 7, 300])
@@ -78,7 +79,8 @@ def test_mix_meets_its_targets_in_every_shard(spark, whole_documents):
 
 
 def test_odd_rows(spark):
-    rows = [(None, None, 4), (1, None, 3), (1, None, 3), (2, None, None), (3, None, -5), (4, "empty", 0), (5, "a", 10**9)]
+    rows = [(None, None, 4), (1, None, 3), (1, None, 3), (2, None, None), (3, None, -5)]
+    rows += [(4, "empty", 0), (5, "a", 10**9)]
     docs = with_clashes(sized(spark, rows), "shard", "taken", "block", "row", "weight")
     mixture = Mixture(share=3, block_size=10**8, shard_size=10**10)
     mixed = mix(docs, source_targets(docs, repeating_weights([1]), mixture), mixture)

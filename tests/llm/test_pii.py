@@ -56,7 +56,8 @@ def test_certain_spans_equal_the_plain_patterns(parts):
         ("my SSN is 000-12-3456.", "my SSN is [NATIONAL_ID]."),
         ("seen from 2001:db8::8a2e:370 today", "seen from [IPV6] today"),
         ("paid with 4111111111111112 today", "paid with [ACCOUNT] today"),
-        ('token = "0123456789abcdef0123456789abcdef" and password=hunter22', 'token = "[SECRET]" and password=[SECRET]'),
+        ('token = "0123456789abcdef0123456789abcdef" too', 'token = "[SECRET]" too'),
+        ("and password=hunter22", "and password=[SECRET]"),
         ("order 4111111111111112 left on 2024-03-15 at 12:30:45", None),
         ("commit 0123456789abcdef0123456789abcdef, ISBN 978-3-16-148410-0", None),
         ("Note: nothing happened at home. About 12 500 people came.", None),

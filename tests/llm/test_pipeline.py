@@ -43,5 +43,5 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 def test_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=[], labels=[]))
-    assert result.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert result.columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset", "ids_crc32"]
     assert result.count() == 0

@@ -3,7 +3,15 @@
 from pyspark.sql import functions as F
 
 from hoptrail.llm import queries
-from hoptrail.llm.quality import DEFAULT_RULES, TOO_SHORT, Rule, filter_quality, order_by_yield, plan_cascade, run_cascade
+from hoptrail.llm.quality import (
+    DEFAULT_RULES,
+    TOO_SHORT,
+    Rule,
+    filter_quality,
+    order_by_yield,
+    plan_cascade,
+    run_cascade,
+)
 from tests.llm.support import assert_native, documents, prose, stated, stored_rows, with_clashes, write_corpus
 from tests.support import assert_same, rows_of
 

@@ -57,14 +57,16 @@ def _weekly_rhythm(history: DataFrame) -> tuple[int, Column]:
     ]
     (workdays, workday_sends), (weekend_days, weekend_sends) = history.agg(*totals).first()
     known_days = workdays + weekend_days
-    # Less than a whole week can't tell a weekly rhythm from a trend.
-    if workdays < WORKDAYS or weekend_days < WEEKEND_DAYS:
-        return known_days, F.lit(1.0)
+    workday_sends, weekend_sends = workday_sends or 0, weekend_sends or 0
+    average_day = max(workday_sends + weekend_sends, 1) / max(known_days, 1)
+    # A part of a week can hardly tell a weekly rhythm from a trend, so the rhythm counts as far as a week is covered.
+    trust = min(workdays / WORKDAYS, 1) * min(weekend_days / WEEKEND_DAYS, 1)
 
-    # One average day is added to each kind, so that a single odd weekend doesn't set its scale alone.
-    average_day = (workday_sends + weekend_sends) / known_days
-    on_workdays = (workday_sends / average_day + 1) / (workdays + 1)
-    on_weekends = (weekend_sends / average_day + 1) / (weekend_days + 1)
+    def scale(sends: int, days: int) -> float:
+        # One average day is added to each kind, so that a single odd weekend doesn't set its scale alone.
+        return 1 + trust**2 * ((sends / average_day + 1) / (days + 1) - 1)
+
+    on_workdays, on_weekends = scale(workday_sends, workdays), scale(weekend_sends, weekend_days)
     return known_days, F.when(is_weekend, on_weekends).otherwise(on_workdays)
 
 

@@ -1,5 +1,7 @@
 """Grouping consumer clients by how they behave."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -10,11 +12,15 @@ from hoptrail.operators.joins import spread_join
 from hoptrail.operators.traces import first_deliveries, has_place, is_type
 from hoptrail.session import pin
 
+log = logging.getLogger(__name__)
+
 PROFILES = 4
 # K-means can settle on a poor clustering. It is started afresh until one leaves no more than this
-# share of the variance unexplained, or the starts are used up.
+# share of the variance unexplained, or the starts are used up, which is reported.
 GOOD_ENOUGH = 0.5
-MAX_STARTS = 8
+MAX_STARTS = 20
+# A start ends when its centres stand still, which as a rule is long before this.
+MAX_ITERATIONS = 1_000
 POINTS_PER_PARTITION = 500_000
 
 
@@ -69,9 +75,14 @@ def _standardised(rows: DataFrame, measures: list[Column]) -> Column:
 def _best_clustering(points: DataFrame, profiles: int, variance: float) -> KMeansModel:
     attempts = []
     for seed in range(MAX_STARTS):
-        model = KMeans(k=profiles, seed=seed, maxIter=50, weightCol="clients", predictionCol="profile").fit(points)
+        k_means = KMeans(k=profiles, seed=seed, maxIter=MAX_ITERATIONS, weightCol="clients", predictionCol="profile")
+        model = k_means.fit(points)
         unused = profiles - sum(size > 0 for size in model.summary.clusterSizes)
         attempts.append((unused, model.summary.trainingCost, seed, model))
         if not unused and model.summary.trainingCost <= GOOD_ENOUGH * variance:
-            break
-    return min(attempts)[-1]
+            return model
+    unused, cost, _, model = min(attempts)
+    if unused:
+        raise RuntimeError(f"None of {MAX_STARTS} starts of k-means filled all {profiles} profiles")
+    log.warning("The clients form no clear profiles: %.0f%% of their variance is unexplained", 100 * cost / variance)
+    return model

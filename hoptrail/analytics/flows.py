@@ -8,7 +8,7 @@ from hoptrail.model import ACK, BY_DATE, CONSUME, GROUP_PLACE, PLACE, SEND
 from hoptrail.operators.graphs import connected_components, find_roots, shortest_hops
 from hoptrail.operators.joins import spread_join, union_all
 from hoptrail.operators.messages import correlated, envelopes
-from hoptrail.operators.ordered import as_of, so_far, with_previous
+from hoptrail.operators.ordered import as_of, in_pieces, so_far
 from hoptrail.operators.traces import first_deliveries, has_place, is_type, placed_traces
 from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.session import pin
@@ -59,14 +59,29 @@ def end_to_end_latency(traces: DataFrame) -> DataFrame:
 def routes(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sequences of topics that flows pass through, how many flows take each, and how long they take."""
     order = ["record_ts", *PLACE]
-    steps = with_previous(pin(correlated(messages, rules)), ["correlation_id"], order, "topic")
-    # Only the messages at which the topic changes are gathered: no more than the route's own text holds.
-    turn = F.when(~F.col("topic").eqNullSafe(F.col("previous.topic")), F.struct(*order))
-    flows = steps.groupBy("correlation_id").agg(
-        F.array_join(F.sort_array(F.collect_list(turn))["topic"], " > ").alias("route"),
-        F.count("*").alias("messages"),
-        millis_between(F.min("record_ts"), F.max("record_ts")).alias("span_ms"),
+    steps = in_pieces(pin(correlated(messages, rules)), ["correlation_id"], order)
+
+    # Each piece of a flow becomes a text first, so that no task holds more of a long flow than its route.
+    topics = F.col("topics")
+    turns = F.filter(topics, lambda topic, index: ~topic.eqNullSafe(F.get(topics, index - 1)))
+    onward = F.array_join(F.array_prepend(F.slice(turns, 2, F.size(topics)), ""), " > ")
+    leg = F.struct("piece", topics[0].alias("first"), F.element_at(topics, -1).alias("last"), onward.alias("onward"))
+    pieces = steps.groupBy("correlation_id", "piece").agg(
+        F.sort_array(F.collect_list(F.struct(*order)))["topic"].alias("topics"),
+        F.min("record_ts").alias("first_ts"),
+        F.max("record_ts").alias("last_ts"),
+    )
+
+    def spelt(leg: Column, index: Column) -> Column:
+        start = F.when(index == 0, leg.first).when(leg.first == F.get("legs", index - 1).last, "")
+        return F.concat(start.otherwise(F.concat(F.lit(" > "), leg.first)), leg.onward)
+
+    flows = pieces.groupBy("correlation_id").agg(
+        F.sort_array(F.collect_list(leg)).alias("legs"),
+        F.sum(F.size(topics)).alias("messages"),
+        millis_between(F.min("first_ts"), F.max("last_ts")).alias("span_ms"),
     )
+    flows = flows.withColumn("route", F.array_join(F.transform("legs", spelt), ""))
     return flows.groupBy("route").agg(
         F.count("*").alias("flows"),
         F.sum("messages").alias("messages"),

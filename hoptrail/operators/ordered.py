@@ -164,6 +164,14 @@ def in_range(
     return as_of(placed_probes, placed_points, [*keys, "_cell"], "_spot", **folds).select(*probes.columns, *results)
 
 
+def in_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``piece``, which is 0 but for a hot key, where it rises with the ``order``. ``rows`` is read twice."""
+    pieces = _cut(rows, keys, order)
+    if pieces is None:
+        return rows.withColumn("piece", F.lit(0))
+    return pieces.select(*rows.columns, F.col("_piece").alias("piece"))
+
+
 def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """The rows with their ``_piece``, ``_is_hot`` and ``_ends_piece``; ``None`` if no key is hot.
 

@@ -7,15 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptrail.analytics import latency, rereads, search
+from hoptrail.functions.time import HOUR, period_start
 from hoptrail.operators.joins import union_all
+from hoptrail.operators.traces import dated
+from hoptrail.session import pin
 
 
 @dataclass(frozen=True)
 class Panel:
-    """A report, and which of its columns say what a point is about. All other columns are its metrics."""
+    """A report, and which of its columns say what a point is about. All other columns are its metrics.
+
+    Unless it ``needs_documents``, it is drawn from the ``hourly_cells`` that all such panels share.
+    """
 
     report: Callable[[DataFrame], DataFrame]
     labels: tuple[str, ...]
+    needs_documents: bool = False
 
 
 PANELS = {
@@ -27,15 +34,25 @@ PANELS = {
     "slowest": Panel(
         latency.slowest,
         ("trace_type", "topic", "rank_no", "trace_id", "partition_no", "record_offset", "correlation_id", "client_id"),
+        needs_documents=True,
     ),
     "incidents": Panel(latency.incidents, ("group_id", "start_hour")),
-    "over_consumption": Panel(rereads.daily_rate, ("trace_day", "topic", "group_id")),
+    "over_consumption": Panel(rereads.daily_rate, ("trace_day", "topic", "group_id"), needs_documents=True),
 }
 
 
+def hourly_cells(index: DataFrame) -> DataFrame:
+    """The index with the documents of an hour that differ only in their ids and offsets as one row of ``copies``."""
+    hour, has_id = period_start("trace_ts", HOUR).alias("trace_ts"), F.left("trace_id", F.lit(0)).alias("trace_id")
+    alike = dated(index).groupBy("trace_type", "topic", "partition_no", "group_id", "duration_ms", hour, has_id)
+    return alike.agg(F.count("*").alias("copies"))
+
+
 def panel_points(index: DataFrame) -> DataFrame:
     """Every point of every panel, as ``panel``, ``labels`` (a JSON object), ``metric`` and ``value``."""
-    return union_all(*[_points(name, panel, index) for name, panel in PANELS.items()])
+    cells = pin(hourly_cells(index))
+    points = [_points(name, panel, index if panel.needs_documents else cells) for name, panel in PANELS.items()]
+    return union_all(*points)
 
 
 def _points(name: str, panel: Panel, index: DataFrame) -> DataFrame:

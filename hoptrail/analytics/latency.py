@@ -11,7 +11,7 @@ from hoptrail.operators.joins import spread_join
 from hoptrail.operators.ordered import running, so_far
 from hoptrail.operators.quantiles import percentile, value_ranks
 from hoptrail.operators.ranking import top_per_key
-from hoptrail.operators.traces import TYPE_COUNTS, count_by_type, has_place, is_type, well_formed
+from hoptrail.operators.traces import TYPE_COUNTS, copies_where, has_place, is_type, weighted, well_formed
 from hoptrail.session import pin
 
 
@@ -25,7 +25,7 @@ def hourly_summary(index: DataFrame) -> DataFrame:
     keys = ["hour_start", "topic", "group_id"]
     reads = well_formed(index, CONSUME).withColumn("hour_start", period_start("trace_ts", HOUR))
     return (
-        value_ranks(reads, keys, "duration_ms")
+        value_ranks(weighted(reads), keys, "duration_ms", weight="copies")
         .groupBy(*keys)
         .agg(
             F.sum("copies").alias("consumes"),
@@ -42,9 +42,9 @@ def histogram(index: DataFrame) -> DataFrame:
     """Latencies per type and topic in doubling buckets. Zero has a bucket, and all negative values share one."""
     bucket = F.expr("IF(duration_ms > 0, shiftleft(1L, length(bin(duration_ms)) - 1), greatest(duration_ms, -1))")
     counts = (
-        timed_documents(index)
+        timed_documents(weighted(index))
         .groupBy("trace_type", "topic", bucket.alias("from_ms"))
-        .agg(F.count("*").alias("documents"))
+        .agg(copies_where().alias("documents"))
     )
     series = Window.partitionBy("trace_type", "topic")
     share = F.sum("documents").over(series.orderBy("from_ms")) / F.sum("documents").over(series)
@@ -56,16 +56,17 @@ def rollup(index: DataFrame) -> DataFrame:
     keys = ["trace_type", "topic", "partition_no"]
     spans_topics, spans_partitions = F.grouping("topic") == 1, F.grouping("partition_no") == 1
     level = F.when(spans_topics, "type").when(spans_partitions, "topic").otherwise("partition")
+    timed = copies_where(F.isnotnull("duration_ms"))
     return (
-        well_formed(index, ACK, CONSUME, COMMIT)
+        well_formed(weighted(index), ACK, CONSUME, COMMIT)
         .groupingSets([keys[:1], keys[:2], keys], *keys)
         .agg(
             level.alias("level_name"),
-            F.count("*").alias("documents"),
-            F.count("duration_ms").alias("timed"),
-            (F.count("duration_ms") / F.count("*")).alias("coverage"),
+            copies_where().alias("documents"),
+            timed.alias("timed"),
+            (timed / copies_where()).alias("coverage"),
             F.min("duration_ms").alias("min_ms"),
-            F.avg("duration_ms").alias("avg_ms"),
+            F.try_divide(F.sum(F.col("duration_ms").cast("double") * F.col("copies")), timed).alias("avg_ms"),
             F.max("duration_ms").alias("max_ms"),
         )
         .select("level_name", *keys, "documents", "timed", "coverage", "min_ms", "avg_ms", "max_ms")
@@ -99,10 +100,10 @@ def breakdown(index: DataFrame) -> DataFrame:
 def hourly_traffic(index: DataFrame) -> DataFrame:
     """Traces per topic, hour and type, for all 24 hours of every day on which the topic was active."""
     counts = (
-        well_formed(index)
+        well_formed(weighted(index))
         .where("topic IS NOT NULL")
         .groupBy("topic", period_no("trace_ts", HOUR).alias("hour"))
-        .agg(*count_by_type())
+        .agg(*(copies_where(is_type(trace_type)).alias(name) for trace_type, name in TYPE_COUNTS.items()))
     )
     names = list(TYPE_COUNTS.values())
     # Every active hour reports itself to each hour of its day, so that quiet hours get a row of zeros.
@@ -135,9 +136,11 @@ def incidents(index: DataFrame, slow_after: timedelta = MINUTE) -> DataFrame:
     """Runs of consecutive hours in each of which most of a group's reads were slow."""
     is_slow = F.col("duration_ms") > slow_after / MILLISECOND
     cells = (
-        timed_documents(index, CONSUME)
+        timed_documents(weighted(index), CONSUME)
         .groupBy("group_id", period_no("trace_ts", HOUR).alias("hour"), "topic")
-        .agg(F.count("*").alias("consumes"), F.count_if(is_slow).alias("slow"), F.max("duration_ms").alias("max_ms"))
+        .agg(
+            copies_where().alias("consumes"), copies_where(is_slow).alias("slow"), F.max("duration_ms").alias("max_ms")
+        )
     )
     same_hour = Window.partitionBy("group_id", "hour")
     bad = cells.withColumn("bad", 2 * F.sum("slow").over(same_hour) > F.sum("consumes").over(same_hour)).where("bad")

@@ -10,7 +10,7 @@ from hoptrail.model import TRACE_TYPES
 from hoptrail.operators.joins import narrow_to, spread_join, union_all
 from hoptrail.operators.ordered import before, overall, row_no, running, so_far
 from hoptrail.operators.ranking import top_per_key
-from hoptrail.operators.traces import is_type, well_formed
+from hoptrail.operators.traces import copies_where, is_type, weighted, well_formed
 
 ENRICHED_INDEX = "trace"
 RAW_INDEX = "rawtrace"
@@ -20,11 +20,12 @@ SEARCHABLE = ("trace_id", "trace_type", "topic", "correlation_id", "client_id",
 
 def count_documents(indexes: Mapping[str, DataFrame]) -> DataFrame:
     """The number of documents in each named index: per trace type, of any OTHER type, and ALL together."""
-    by_type = {trace_type: F.count_if(is_type(trace_type)) for trace_type in TRACE_TYPES}
-    kinds = by_type | {"OTHER": F.count("*") - F.count_if(is_type(*TRACE_TYPES)), "ALL": F.count("*")}
+    by_type = {trace_type: copies_where(is_type(trace_type)) for trace_type in TRACE_TYPES}
+    kinds = by_type | {"OTHER": copies_where() - copies_where(is_type(*TRACE_TYPES)), "ALL": copies_where()}
     counts = [count.alias(kind) for kind, count in kinds.items()]
-    totals = union_all(*[index.agg(F.lit(name).alias("index_name"), *counts) for name, index in indexes.items()])
-    return totals.unpivot("index_name", list(kinds), "kind", "documents").where("documents > 0 OR kind = 'ALL'")
+    totals = [weighted(index).agg(F.lit(name).alias("index_name"), *counts) for name, index in indexes.items()]
+    by_kind = union_all(*totals).unpivot("index_name", list(kinds), "kind", "documents")
+    return by_kind.where("documents > 0 OR kind = 'ALL'")
 
 
 def search(index: DataFrame, conditions: Sequence[tuple[str, object]], size: int = PAGE_SIZE) -> DataFrame:
@@ -79,6 +80,19 @@ def _postings(index: DataFrame, shapes: Sequence[tuple[str, str, str]]) -> DataF
     return well_formed(index).select("trace_id", "trace_ts", listed).where("term IS NOT NULL")
 
 
+def client_searches(indexes: Mapping[str, DataFrame], size: int = PAGE_SIZE) -> DataFrame:
+    """The earliest hits of a search for each type and client in each index, with the totals of search and index."""
+    asked = ["index_name", "trace_type", "client_id"]
+    named = [index.withColumn("index_name", F.lit(name)) for name, index in indexes.items()]
+    found = well_formed(union_all(*named)).where("client_id IS NOT NULL").select(*asked, "trace_id", "trace_ts")
+    hits = top_per_key(found, asked, ["trace_ts", "trace_id"], size, "hit")
+    counted = hits.join(found.groupBy(*asked).agg(F.count("*").alias("matches")), asked)
+    sizes = [F.when(F.col("index_name") == name, index.count()) for name, index in indexes.items()]
+    return counted.select(
+        *asked, "hit", "trace_id", "trace_ts", "matches", F.coalesce(*sizes).cast("long").alias("documents")
+    )
+
+
 def timelines(index: DataFrame) -> DataFrame:
     """The documents of each correlation id in time order, with the time since the previous and the first."""
     details = ["trace_id", "trace_type", "topic", "client_id", "trace_ts"]

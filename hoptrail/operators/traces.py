@@ -38,6 +38,16 @@ def dated(traces: DataFrame) -> DataFrame:
     return traces.withColumn("trace_ts", once(parse_instant("trace_date")))
 
 
+def weighted(documents: DataFrame) -> DataFrame:
+    """Add ``copies``, the number of alike documents that a row stands for, unless it is there already."""
+    return documents if "copies" in documents.columns else documents.withColumn("copies", F.lit(1).cast("long"))
+
+
+def copies_where(condition: Column | bool = True) -> Column:
+    """An aggregate of ``weighted`` rows: how many documents meet a condition."""
+    return F.coalesce(F.sum(F.when(F.lit(condition), F.col("copies"))), F.lit(0))
+
+
 def defect() -> Column:
     """Which of the ``DEFECTS`` makes a dated trace unusable; null for a well-formed one."""
     return (

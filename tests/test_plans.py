@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from hoptrail.analytics.dashboard import PANELS, hourly_cells, panel_points
 from hoptrail.plans import consumption, dashboards, enrichment, index, intake
-from tests.support import plan_of
+from hoptrail.sources.tables import read_table
+from tests.support import assert_same, plan_of
 
 
 def read_schemas(plan: str) -> str:
@@ -42,3 +44,11 @@ def test_first_rows_of_a_group_are_picked_before_the_shuffle(spark, sample_table
 @pytest.mark.parametrize("query", [enrichment.enrich_consume, enrichment.enrich_commit, index.search_request_batch])
 def test_joins_are_on_keys_and_nothing_leaves_the_jvm(spark, sample_tables, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(query(spark, sample_tables)))
+
+
+def test_dashboard_draws_all_but_two_panels_from_one_aggregate(spark, awkward):
+    documents = read_table(spark, awkward, "trace_index")
+    assert len(re.findall("ReadSchema", plan_of(panel_points(documents)))) == 2
+    for panel in PANELS.values():
+        if not panel.needs_documents:
+            assert_same(panel.report(hourly_cells(documents)), panel.report(documents).toArrow())

@@ -22,7 +22,7 @@ _COUNTS = ["consumes", "reading_groups", "committed_groups"]
 def settled_latencies(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Exactly one produce-to-consume latency for each read; null where its send is unknown."""
     clean = pin(first_deliveries(traces, SEND, CONSUME).drop("trace_date"))
-    reads = clean.where(is_type(CONSUME)).drop("trace_type")
+    reads = clean.where(is_type(CONSUME))
     return with_latest_send(reads, clean.where(is_type(SEND)), correlated(messages, rules), rules).select(
         "trace_id",
         *GROUP_PLACE,

@@ -1,6 +1,6 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,17 @@ def hash_first(keys: Sequence[str]) -> list[Column | str]:
     return [F.xxhash64(*keys), *keys]
 
 
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for very many numbers, which reach the JVM as one text instead of in a call each."""
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
+def offset_range(offset: str = "record_offset") -> Column:
+    """One number for each 4,096 consecutive offsets of a partition, which are mostly read at about the same time."""
+    return F.xxhash64("topic", "partition_no", F.shiftright(offset, 12))
+
+
 def as_column(value: Column | str) -> Column:
     """A column, given as itself or by its name."""
     return F.col(value) if isinstance(value, str) else value

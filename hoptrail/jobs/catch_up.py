@@ -5,53 +5,80 @@ far less per row, but each run scans the history near its own times, so it suits
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from hoptrail.functions.time import interval
-from hoptrail.jobs.indexing import search_index
-from hoptrail.model import ACK, CONSUME, DATED_TRACE_SCHEMA, DOCUMENT_FIELDS, ENVELOPE_SCHEMA, FLOW, PLACE, SEND
-from hoptrail.operators.enrich import PAIR_SCHEMA, match_reports, pair_sends, without_latency
+from pyspark.sql.types import LongType, StructType
+
+from hoptrail.functions.time import HOUR, micros, period_no
+from hoptrail.model import (
+    ACK,
+    CONSUME,
+    DATED_TRACE_SCHEMA,
+    DOCUMENT_FIELDS,
+    ENVELOPE_SCHEMA,
+    FLOW,
+    PLACE,
+    SEND,
+    extended,
+)
+from hoptrail.operators.enrich import enriched_reports, without_latency
 from hoptrail.operators.joins import narrow_to, union_all
 from hoptrail.operators.messages import correlated
+from hoptrail.operators.nearest import latest_pairs, timed, with_latest_send
 from hoptrail.operators.traces import is_type, well_formed
 from hoptrail.rules import DEFAULT_RULES, Rules
+from hoptrail.session import pin
+from hoptrail.sinks.indexes import search_index
 from hoptrail.sinks.tables import AppendTable
 from hoptrail.streaming.commits import CommitMatcher
 from hoptrail.streaming.runtime import Pipeline, Stage, side, side_by_side
 
+# A scan of history names at most this many stretches of time, drawn from at most this many periods.
+MAX_STRETCHES = 32
+MAX_PERIODS = 10_000
+
 
-@dataclass(frozen=True)
-class _Instalment:
-    """The stored rows of one run, and the first and last ``record_ts`` among them."""
+class History:
+    """The rows that earlier runs have stored, sorted by time within each file.
 
-    number: int
-    traces: DataFrame
-    messages: DataFrame
-    first: Column
-    last: Column
+    The time is stored once more as the number ``at``, since Spark writes no Parquet statistics for timestamps.
+    """
 
-    def earlier(self, table: AppendTable, partners: DataFrame, keys: Sequence[str], reach: timedelta) -> DataFrame:
-        """What earlier runs stored that one of the new ``partners`` could match. The time bounds reach the scan."""
-        is_near = F.col("record_ts").between(self.first - interval(reach), self.last + interval(reach))
-        return narrow_to(table.read(before=self.number).where(is_near), partners, keys)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._table = AppendTable(spark, path, extended(schema, at=LongType()))
+
+    def add(self, rows: DataFrame, number: int) -> DataFrame:
+        """Store the rows of a run, and return them as stored."""
+        self._table.append(timed(rows, "*").sortWithinPartitions("at"), number)
+        return self._table.read_batches([number]).drop("at")
+
+    def near(self, partners: DataFrame, keys: Sequence[str], reach: timedelta, before: int) -> DataFrame:
+        """What the runs before a given one stored that one of the ``partners`` could match, and a little more.
+
+        Only the stretches of time around the partners are read, so a very late one doesn't widen the scan.
+        """
+        stored = self._table.read(before)
+        if before:
+            stretches = [F.col("at").between(*ends) for ends in _stretches_around(partners, reach)]
+            stored = narrow_to(stored.where(reduce(or_, stretches, F.lit(False))), partners, keys)
+        return stored.drop("at")
 
 
 class CatchUp:
     """Keeps a search index current from instalments, which are numbered from 0 and hold traces in order of arrival.
 
-    Traces, messages and pairs are kept in tables between runs. A run joins only what is new with the
-    part of those tables that is near it in time, and upserts the documents that this adds or revises.
+    Traces and messages are kept between runs. A run fetches the part of them that its new rows affect, and upserts
+    the documents that this adds or revises. A document needs only its latest pair, so the others are never formed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self._folder, self._rules = folder, rules
-        self._traces = AppendTable(spark, f"{folder}/traces", DATED_TRACE_SCHEMA)
-        self._messages = AppendTable(spark, f"{folder}/messages", ENVELOPE_SCHEMA)
-        self._pairs = AppendTable(spark, f"{folder}/pairs", PAIR_SCHEMA)
+        self._traces = History(spark, f"{folder}/traces", DATED_TRACE_SCHEMA)
+        self._messages = History(spark, f"{folder}/messages", ENVELOPE_SCHEMA)
         self._progress = AppendTable(spark, f"{folder}/progress", "instalment bigint, traces bigint, last_seq bigint")
         self._commits = CommitMatcher(spark, folder, rules.commit_expiry)
         self._index = search_index(spark, folder)
@@ -72,12 +99,12 @@ class CatchUp:
         if number > expected:
             raise ValueError(f"Instalment {expected} has to be run before instalment {number}")
 
-        new = self._store(number, traces, messages)
-        pairs = _add(self._pairs, self._new_pairs(new), number)
-        commits = self._commits.match(new.traces, number)
-        self._index.upsert(union_all(without_latency(pairs), self._revised_reports(new, pairs), commits), number)
+        traces = self._traces.add(well_formed(traces), number)
+        messages = self._messages.add(correlated(messages, self._rules), number)
+        documents = union_all(self._revised(number, traces, messages), self._commits.match(traces, number))
+        self._index.upsert(documents, number)
 
-        summary = new.traces.agg(F.count("*").alias("traces"), F.max("seq").alias("last_seq"))
+        summary = traces.agg(F.count("*").alias("traces"), F.max("seq").alias("last_seq"))
         self._progress.append(summary.withColumn("instalment", F.lit(number).cast("long")), number)
 
     def pipeline(self, traces: DataFrame, messages: DataFrame) -> Pipeline:
@@ -89,38 +116,25 @@ class CatchUp:
         both = side_by_side(traces=traces, messages=messages.drop("record_key", "record_value"))
         return Pipeline(self._folder, [Stage("catch_up", both, handle)], self.documents)
 
-    def _store(self, number: int, traces: DataFrame, messages: DataFrame) -> _Instalment:
-        traces = _add(self._traces, well_formed(traces), number)
-        messages = _add(self._messages, correlated(messages, self._rules), number)
-        at = F.unix_micros("record_ts")
-        bounds = union_all(traces, messages).agg(F.min(at), F.max(at)).first()
-        first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-        return _Instalment(number, traces, messages, first, last)
-
-    def _new_pairs(self, new: _Instalment) -> DataFrame:
-        """New sends with all messages, and earlier sends with the new messages."""
-        limit = self._rules.send_limit
-        sends = new.traces.where(is_type(SEND))
-        if not new.number:
-            return pair_sends(sends, new.messages, limit)
-        all_messages = union_all(new.messages, new.earlier(self._messages, sends, FLOW, limit))
-        earlier_traces = new.earlier(self._traces, new.messages, FLOW, limit)
-        return union_all(pair_sends(sends, all_messages, limit), pair_sends(earlier_traces, new.messages, limit))
-
-    def _revised_reports(self, new: _Instalment, pairs: DataFrame) -> DataFrame:
-        """The new reports, and the earlier ones at the places of new pairs, matched with old and new pairs.
-
-        An earlier report may come out as before, or poorer. The index then keeps the version that it has.
+    def _revised(self, number: int, traces: DataFrame, messages: DataFrame) -> DataFrame:
+        """The new sends and reports, and the earlier ones that a new pair may concern, enriched.
+
+        An earlier trace may come out as before, or poorer. The index then keeps the version that it has.
         """
-        rules = self._rules
-        # A pair's own time lies up to the send limit after the rows that it is made of.
-        reach = max(rules.ack_limit, rules.consume_limit) + rules.send_limit
-        reports = new.traces.where(is_type(ACK, CONSUME))
-        if not new.number:
-            return match_reports(reports, pairs, rules)
-        earlier_reports = new.earlier(self._traces, pairs, PLACE, reach).where(is_type(ACK, CONSUME))
-        earlier_pairs = new.earlier(self._pairs, reports, PLACE, reach)
-        return match_reports(union_all(reports, earlier_reports), union_all(pairs, earlier_pairs), rules)
+        rules, limit = self._rules, self._rules.send_limit
+        # A pair's own time lies up to the send limit after its message.
+        reach = max(rules.ack_limit, rules.consume_limit) + limit
+        sends, reports = traces.where(is_type(SEND)), traces.where(is_type(ACK, CONSUME))
+
+        newly_paired = pin(union_all(messages, self._messages.near(sends, FLOW, limit, number)))
+        messages = pin(union_all(newly_paired, self._messages.near(reports, PLACE, reach, number)).distinct())
+        earlier_reports = self._traces.near(newly_paired, PLACE, reach, number).where(is_type(ACK, CONSUME))
+        reports = pin(union_all(reports, earlier_reports))
+        sends = pin(union_all(sends, self._traces.near(messages, FLOW, limit, number).where(is_type(SEND))))
+        return union_all(
+            without_latency(latest_pairs(sends, newly_paired, rules)),
+            enriched_reports(with_latest_send(reports, sends, messages, rules)),
+        )
 
 
 def instalments(traces: DataFrame, messages: DataFrame, count: int) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -142,7 +156,14 @@ def _ranges(rows: DataFrame, position: Column, count: int) -> list[tuple[Column,
     return [(F.lit(start), F.lit(end)) for start, end in zip(starts, ends)]
 
 
-def _add(table: AppendTable, rows: DataFrame, number: int) -> DataFrame:
-    """Append the rows of a run to a table, and return them as stored."""
-    table.append(rows, number)
-    return table.read_batches([number])
+def _stretches_around(rows: DataFrame, reach: timedelta) -> list[tuple[int, int]]:
+    """The first and last microsecond of a few stretches that cover all times within ``reach`` of the rows."""
+    length = HOUR
+    while len(periods := rows.select(period_no("record_ts", length)).distinct().take(MAX_PERIODS + 1)) > MAX_PERIODS:
+        length *= 24
+    starts = sorted(period * micros(length) - micros(reach) for (period,) in periods)
+    ends = [start + micros(length + 2 * reach) for start in starts]
+    gaps = [(end, start) for end, start in zip(ends, starts[1:]) if end < start]
+    gaps.sort(key=lambda gap: gap[0] - gap[1])
+    edges = sorted([*starts[:1], *(edge for gap in gaps[: MAX_STRETCHES - 1] for edge in gap), *ends[-1:]])
+    return list(zip(edges[::2], edges[1::2]))

@@ -13,14 +13,15 @@ Each stage is a stream of its own, and hands its rows to the next through a tabl
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from hoptrail.jobs.indexing import indexing_service, inspect_batch, quarantine, raw_index
+from hoptrail.jobs.indexing import indexing_service, inspect_batch, quarantine
 from hoptrail.model import SEND
 from hoptrail.operators.enrich import without_latency
 from hoptrail.operators.joins import union_all
 from hoptrail.operators.traces import accepted, is_type, rejected
 from hoptrail.rules import DEFAULT_RULES, Rules
+from hoptrail.sinks.indexes import raw_index
 from hoptrail.sinks.tables import AppendTable
 from hoptrail.sinks.topic import AGGREGATED_SCHEMA, as_records, settled_traces
 from hoptrail.streaming.commits import CommitMatcher
@@ -39,18 +40,20 @@ def enrichment_service(
     *,
     keep_raw: bool = False,
     forward: Forward | None = None,
+    source_partition: Column | int = 0,
 ) -> Pipeline:
     """Enrich a stream of the trace topic from a stream of messages, and publish all four kinds of trace as JSON.
 
     Records that hold no well-formed trace are quarantined. With ``keep_raw``, all that decode also go to
     the raw index. A read whose send hasn't come is published at once without a latency, and again when the
     send comes. The pipeline's result is the settled output: one row per match, without those early versions.
+    ``source_partition`` is that of ``CommitMatcher``.
     """
     spark = records.sparkSession
     set_aside, raw = quarantine(spark, folder, "intake"), raw_index(spark, folder)
     output = aggregated_output(spark, folder)
     matcher = LiveMatcher(spark, folder, rules)
-    commits = CommitMatcher(spark, folder, rules.commit_expiry)
+    commits = CommitMatcher(spark, folder, rules.commit_expiry, source_partition=source_partition)
 
     def take_in(rows: DataFrame, batch: int) -> None:
         inspected = inspect_batch(rows)
@@ -93,11 +96,14 @@ def deployment(
     *,
     stored: DataFrame | None = None,
     forward: Forward | None = None,
+    source_partition: Column | int = 0,
 ) -> Pipeline:
     """Everything from the trace topic to both search indexes.
 
     The result is the enriched index, which starts as a copy of the ``stored`` documents.
     """
-    enrichment = enrichment_service(records, messages, folder, rules, keep_raw=True, forward=forward)
+    enrichment = enrichment_service(
+        records, messages, folder, rules, keep_raw=True, forward=forward, source_partition=source_partition
+    )
     indexing = indexing_service(aggregated_output(records.sparkSession, folder).stream(), folder, stored)
     return Pipeline(folder, [*enrichment.stages, *indexing.stages], indexing.result)

@@ -2,29 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampType
 
 from hoptrail.functions.columns import padded
-from hoptrail.model import DOCUMENT_FIELDS, DOCUMENT_SCHEMA, QUARANTINE_SCHEMA, TRACE_SCHEMA, extended
-from hoptrail.operators.enrich import VERSION_ORDER
+from hoptrail.model import DOCUMENT_FIELDS, QUARANTINE_SCHEMA
 from hoptrail.operators.traces import inspect_records, rejected
 from hoptrail.session import pin
-from hoptrail.sinks.tables import AppendTable, KeyedTable
+from hoptrail.sinks.indexes import raw_index, search_index
+from hoptrail.sinks.tables import AppendTable
 from hoptrail.sinks.topic import AGGREGATED_SCHEMA
 from hoptrail.streaming.runtime import Pipeline, Stage
 
-_INDEX_SCHEMA = extended(DOCUMENT_SCHEMA, seq=LongType(), pair_ts=TimestampType(), partner_seq=LongType())
-
-
-def search_index(spark: SparkSession, folder: str) -> KeyedTable:
-    """The enriched index under ``folder``: one document per trace id, with the columns that rank its versions."""
-    return KeyedTable(spark, f"{folder}/index", _INDEX_SCHEMA, ["trace_id"], VERSION_ORDER)
-
-
-def raw_index(spark: SparkSession, folder: str) -> AppendTable:
-    """The raw index under ``folder``: one document per decodable record."""
-    return AppendTable(spark, f"{folder}/raw_index", TRACE_SCHEMA)
-
 
 def quarantine(spark: SparkSession, folder: str, stage: str) -> AppendTable:
     """The records that a stage set aside, each with its reason."""

@@ -1,6 +1,7 @@
 """From settings to a running job."""
 
 import threading
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,16 +54,18 @@ def build_service(spark: SparkSession, settings: Settings) -> Pipeline:
     inputs, folder, rules = _Inputs(spark, settings), settings.output_folder, settings.rules
     topic = settings.output_topic
     forward = partial(send_to_kafka, topic=topic, options=settings.options_for("kafka")) if topic else None
+    source_partition = kafka.partition_of_seq() if settings.traces_source.startswith(KAFKA) else 0
+    wiring = {"forward": forward, "source_partition": source_partition}
     match settings.job:
         case "enrich":
-            return enrichment_service(inputs.trace_records(), inputs.messages(), folder, rules, forward=forward)
+            return enrichment_service(inputs.trace_records(), inputs.messages(), folder, rules, **wiring)
         case "index":
             return indexing_service(inputs.aggregated_records(), folder, inputs.stored_index())
         case "archive":
             return archiving_service(inputs.trace_records(), folder)
         case "deploy":
             stored = inputs.stored_index()
-            return deployment(inputs.trace_records(), inputs.messages(), folder, rules, stored=stored, forward=forward)
+            return deployment(inputs.trace_records(), inputs.messages(), folder, rules, stored=stored, **wiring)
         case "catch-up":
             return CatchUp(spark, folder, rules).pipeline(inputs.typed_traces(), inputs.messages())
     raise SettingsError(f"{settings.job} is not one of the services {', '.join(SERVICES)}")
@@ -73,32 +76,32 @@ class _Inputs:
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self._spark, self._settings = spark, settings
-        self._kafka_options = settings.options_for("kafka")
-        if settings.records_per_batch:
-            self._kafka_options["maxOffsetsPerTrigger"] = str(settings.records_per_batch)
 
     def trace_records(self) -> DataFrame:
-        return self._log(self._settings.traces_source, LOG_SCHEMA)
+        return self._log("traces", self._settings.traces_source, kafka.stream_log, LOG_SCHEMA)
 
     def aggregated_records(self) -> DataFrame:
-        return self._log(self._settings.aggregated_source, AGGREGATED_SCHEMA)
+        return self._log("aggregated", self._settings.aggregated_source, kafka.stream_aggregated_log, AGGREGATED_SCHEMA)
 
     def typed_traces(self) -> DataFrame:
-        return self._files(self._settings.traces_source, TRACE_SCHEMA)
+        return self._files("traces", self._settings.traces_source, TRACE_SCHEMA)
 
     def messages(self) -> DataFrame:
-        if self._settings.messages_source.startswith(KAFKA):
-            return kafka.stream_messages(self._spark, self._settings.rules, self._kafka_options)
-        return self._files(self._settings.messages_source, MESSAGE_SCHEMA)
+        settings, location = self._settings, self._settings.messages_source
+        if location.startswith(KAFKA):
+            return kafka.stream_messages(self._spark, settings.rules, settings.reader_options("messages", location))
+        return self._files("messages", location, MESSAGE_SCHEMA)
 
     def stored_index(self) -> DataFrame | None:
         path = self._settings.index_source
         return conform(self._spark.read.parquet(path), DOCUMENT_SCHEMA, path) if path else None
 
-    def _log(self, source: str, file_schema: StructType) -> DataFrame:
-        if source.startswith(KAFKA):
-            return kafka.stream_log(self._spark, source.removeprefix(KAFKA), self._kafka_options)
-        return self._files(source, file_schema)
+    def _log(self, source: str, location: str, from_kafka: Callable[..., DataFrame], schema: StructType) -> DataFrame:
+        if location.startswith(KAFKA):
+            options = self._settings.reader_options(source, location)
+            return from_kafka(self._spark, location.removeprefix(KAFKA), options)
+        return self._files(source, location, schema)
 
-    def _files(self, path: str, schema: StructType) -> DataFrame:
-        return stream_files(self._spark, path, schema, self._settings.source_format, self._settings.files_per_batch)
+    def _files(self, source: str, path: str, schema: StructType) -> DataFrame:
+        options = self._settings.reader_options(source, path)
+        return stream_files(self._spark, path, schema, self._settings.source_format, options)

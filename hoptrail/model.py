@@ -31,6 +31,8 @@ GROUP_PLACE = [*PLACE, "group_id"]
 FLOW = ["correlation_id"]
 # The order in which things happened by the clients' clocks, with arrival breaking ties.
 BY_DATE = ["trace_ts", "seq"]
+# The Kafka headers that carry, as decimal numbers, the columns by which the versions of a trace are ranked.
+VERSION_HEADERS = {"seq": "trace_seq", "pair_ts": "pair_micros", "partner_seq": "partner_seq"}
 
 
 def struct_of(**types: DataType) -> StructType:
@@ -73,6 +75,8 @@ MESSAGE_SCHEMA = struct_of(
     record_value=BinaryType(),
     headers=ArrayType(struct_of(key=StringType(), value=BinaryType())),
 )
+# The same in the order in which a subscriber got it, numbered on the scale of the traces' seq.
+MESSAGE_LOG_SCHEMA = StructType([*struct_of(seq=LongType()), *MESSAGE_SCHEMA])
 # What enrichment needs to know of a message.
 ENVELOPE_SCHEMA = struct_of(**_PLACE, record_ts=TimestampType(), correlation_id=StringType())
 # A search for one or two fields of an index.

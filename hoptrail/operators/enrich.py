@@ -87,10 +87,14 @@ def match_reports(reports: DataFrame, pairs: DataFrame, rules: Rules = DEFAULT_R
     return enriched_reports(joined)
 
 
-def report_is_near(rules: Rules) -> Column:
-    """Whether a report is within its time limit of the pair in ``send``."""
-    limit = F.when(is_type(ACK), micros(rules.ack_limit)).otherwise(micros(rules.consume_limit))
-    return F.abs(F.unix_micros("record_ts") - F.unix_micros("send.pair_ts")) <= limit
+def report_limit(rules: Rules) -> Column:
+    """How many microseconds may lie between a report and its pair."""
+    return F.when(is_type(ACK), micros(rules.ack_limit)).otherwise(micros(rules.consume_limit))
+
+
+def report_is_near(rules: Rules, pair_ts: str = "send.pair_ts") -> Column:
+    """Whether a report is within its time limit of a pair, by default that in ``send``."""
+    return F.abs(F.unix_micros("record_ts") - F.unix_micros(pair_ts)) <= report_limit(rules)
 
 
 def enriched_reports(joined: DataFrame) -> DataFrame:

@@ -99,22 +99,27 @@ def lookup_join(
 
     ``lookup`` is read twice, so pin it if it is expensive.
     """
-    (size,) = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) > MAX_BROADCAST_BYTES:
+    (size,) = lookup.select(json_bytes("*")).first()
+    if size > MAX_BROADCAST_BYTES:
         return spread_join(rows, lookup, keys, how, by=by, nulls_equal=nulls_equal)
     return join_on(rows, F.broadcast(lookup), keys, how, nulls_equal=nulls_equal)
 
 
+def json_bytes(*columns: str) -> Column:
+    """An aggregate: the size of the columns as JSON text, to be held against ``MAX_BROADCAST_BYTES``."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns)))), F.lit(0))
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, without a shuffle, nearly all rows whose keys aren't ``wanted``, which is read twice.
 
     This only saves work before an exact join: a row that is wanted always stays, and if there are
-    too many wanted rows to broadcast the hashes of their keys, every row does.
+    too many wanted keys to broadcast their hashes, every row does.
     """
     digest = _common_digest(rows, wanted, keys)
-    if wanted.count() > MAX_BROADCAST_HASHES:
-        return rows
     digests = wanted.select(digest.alias("_digest"))
+    if wanted.count() > MAX_BROADCAST_HASHES and (digests := digests.distinct()).count() > MAX_BROADCAST_HASHES:
+        return rows
     return rows.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
 
 

@@ -3,7 +3,7 @@
 import inspect
 import logging
 from collections.abc import Callable, Mapping
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_PARSERS = {str: str, int: int, date: date.fromisoformat, timedelta: parse_duration}
+_PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat, timedelta: parse_duration}
 
 
 def summary(name: str) -> str:

@@ -1,9 +1,12 @@
 """Queries that search, check and thin the indexes."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoptrail.analytics import index_care, search
 from hoptrail.jobs.backfill import repair
+from hoptrail.jobs.housekeeping import IndexArchive
 from hoptrail.model import ACK, CONSUME
 from hoptrail.session import fresh_folder
 from hoptrail.sinks.tables import write_snapshot
@@ -72,6 +75,18 @@ def flow_sampling(
     return write_snapshot(sample, output or fresh_folder(spark, "sample"))
 
 
+def index_archive_job(
+    spark: SparkSession,
+    tables: str,
+    cut_off: datetime = datetime(2025, 2, 10, tzinfo=timezone.utc),
+    output: str | None = None,
+) -> DataFrame:
+    """Move the flows that ended before a cut-off from a copy of the index to an archive, and list both tables."""
+    job = IndexArchive(read_table(spark, tables, "trace_index"), output or fresh_folder(spark, "index-archive"))
+    job.move_flows_before(cut_off)
+    return job.documents()
+
+
 def _both_indexes(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
     enriched, raw = read_tables(spark, tables, "trace_index", "traces")
     return {search.ENRICHED_INDEX: enriched, search.RAW_INDEX: raw}

@@ -3,17 +3,27 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hoptrail.functions.time import MINUTE
+from hoptrail.analytics import search
+from hoptrail.functions.time import DAY, MINUTE
 from hoptrail.jobs.enrichment import deployment, enrichment_service
 from hoptrail.jobs.indexing import archiving_service, indexing_service
 from hoptrail.operators.traces import accepted, inspect_records, well_formed
 from hoptrail.plans.columns import SEND_COLUMNS, matched_columns
 from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.session import fresh_folder
-from hoptrail.sources.tables import read_table, stream_table, stream_tables
-from hoptrail.streaming import commits, consumers, dedup, hot_records, latencies, partitions, sessions, windows
+from hoptrail.sources.tables import read_table, read_tables, stream_table, stream_tables
+from hoptrail.streaming import (
+    commits,
+    consumers,
+    dedup,
+    hot_records,
+    latencies,
+    partitions,
+    retention,
+    sessions,
+    windows,
+)
 
 
 def trace_enrichment_job(
@@ -48,6 +58,16 @@ def traces_to_index_job(
     return deployment(records, messages, output or fresh_folder(spark, "deploy"), rules, stored=stored).drain()
 
 
+def live_index_search(
+    spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
+    """Run the deployment, then search the two indexes that it has written for every type and client."""
+    folder = output or fresh_folder(spark, "live-search")
+    deployment(*stream_tables(spark, tables, "trace_log", "messages"), folder, rules).drain()
+    enriched, raw = read_tables(spark, folder, "trace_index", "traces")
+    return search.client_searches({search.ENRICHED_INDEX: enriched, search.RAW_INDEX: raw})
+
+
 def message_source(
     spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES, output: str | None = None
 ) -> DataFrame:
@@ -92,8 +112,24 @@ def stream_consume_early_results(
     """
     traces, messages = stream_tables(spark, tables, "traces", "messages")
     pipeline = latencies.early_reads(traces, messages, output or fresh_folder(spark, "early-reads"), rules)
-    kind = F.expr("CASE WHEN send_seq IS NULL THEN 'early' WHEN send_seq < seq THEN 'complete' ELSE 'revision' END")
-    return matched_columns(pipeline.drain(), "send_seq", "client_id", "group_id").withColumn("publication", kind)
+    published = matched_columns(pipeline.drain(), "send_seq", "client_id", "group_id", "publication")
+    return published.select(*published.drop("publication").columns, "publication")
+
+
+def stream_enrich_with_retention(
+    spark: SparkSession,
+    tables: str,
+    send_retention: timedelta = DAY,
+    ack_retention: timedelta = DAY,
+    consume_retention: timedelta = 2 * DAY,
+    rules: Rules = DEFAULT_RULES,
+    output: str | None = None,
+) -> DataFrame:
+    """Sends, acknowledgements and reads enriched in bounded storage: what waits too long for a partner is forgotten."""
+    traces, messages = stream_tables(spark, tables, "traces", "message_log")
+    limits = retention.Retention(send_retention, ack_retention, consume_retention)
+    folder = output or fresh_folder(spark, "retention")
+    return retention.bounded_enrichment(traces, messages, folder, rules, limits).drain()
 
 
 def stream_commit_with_expiry(

@@ -16,7 +16,9 @@ KAFKA = "kafka:"
 # The variable HOPTRAIL_OUTPUT_FOLDER sets the key output.folder, and so on.
 ENVIRONMENT_PREFIX = "HOPTRAIL_"
 
-_PASSED_ON = ("spark.", "kafka.", "query.")
+# The key traces.option.minPartitions sets an option of one source's reader, and source.option.* one of all.
+_SOURCES = ("source", "traces", "messages", "aggregated")
+_PASSED_ON = ("spark.", "kafka.", "query.", *(f"{source}.option." for source in _SOURCES))
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -36,13 +38,13 @@ class Settings:
         messages_source: The applications' messages. In Kafka, the rules say which topics.
         aggregated_source: The aggregated records, for the indexing service.
         index_source: A Parquet table of documents from which a new index starts.
-        tables_folder: The folder of standard tables that a query reads.
+        tables_folder: The folder that a query reads: one of standard tables, or a service's output folder.
         source_format: The format of sources that are paths.
         files_per_batch: The most files of a source in one micro-batch.
         records_per_batch: The most records of a Kafka source in one micro-batch.
         trigger: The time between micro-batches. ``None`` processes what has arrived and exits.
         rules: From the keys named like the fields of ``Rules``.
-        options: The keys that start with ``spark.``, ``kafka.`` or ``query.``, passed on as they are.
+        options: The keys that start with ``spark.``, ``kafka.``, ``query.`` or ``<source>.option.``, as they are.
     """
 
     job: str = "enrich"
@@ -64,6 +66,16 @@ class Settings:
         """The options that are passed on to ``spark``, ``kafka`` or the ``query``."""
         return {key: value for key, value in self.options.items() if key.startswith(f"{system}.")}
 
+    def reader_options(self, source: str, location: str) -> dict[str, str]:
+        """The options for Spark's reader of the ``traces``, ``messages`` or ``aggregated`` records at a location."""
+        if location.startswith(KAFKA):
+            options = self.options_for("kafka") | {"maxOffsetsPerTrigger": self.records_per_batch}
+        else:
+            options = {"maxFilesPerTrigger": self.files_per_batch}
+        for scope in ("source.option", f"{source}.option"):
+            options |= {key.removeprefix(f"{scope}."): value for key, value in self.options_for(scope).items()}
+        return {name: str(value) for name, value in options.items() if value is not None}
+
 
 def parse_duration(text: str) -> timedelta:
     """A whole number and a unit, as in ``250ms``, ``30s``, ``5m``, ``2h`` or ``1d``. Zero needs no unit."""

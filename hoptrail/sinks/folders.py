@@ -1,10 +1,17 @@
 """Parquet folders that appear whole or not at all."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+_WRITER = "_writer-"
+
+
+class ForeignTableError(RuntimeError):
+    """A table is being kept by another job, or by this one before its checkpoint was reset."""
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -12,17 +19,41 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    file_system, folder = _resolve(spark, path)
+    return file_system.getContentSummary(folder).getLength()
+
+
 def list_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that start with ``prefix``."""
+    """The sorted names of the folders in ``parent`` that start with ``prefix``, which may be a glob."""
     file_system, pattern = _resolve(spark, f"{parent}/{prefix}*")
     return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or [])
 
 
-def publish_folder(rows: DataFrame, parent: str, name: str, partition_by: Sequence[str] = ()) -> None:
+def claim_folder(spark: SparkSession, path: str, writer: str) -> None:
+    """Record that ``writer`` numbers the folders in ``path``, or fail if somebody else does."""
+    owners = {name.removeprefix(_WRITER) for name in list_folders(spark, path, _WRITER)}
+    if others := owners - {writer}:
+        raise ForeignTableError(f"{path} is written by {min(others)}, so {writer} needs another output folder")
+    file_system, marker = _resolve(spark, f"{path}/{_WRITER}{writer}")
+    file_system.mkdirs(marker)
+
+
+def publish_folder(
+    rows: DataFrame, parent: str, name: str, partition_by: Sequence[str] = ()
+) -> Callable[[], object] | None:
     """Write ``rows`` as the folder ``name``, unless an earlier attempt has already done so.
 
     The rows are written under a hidden name and then renamed, so a reader never sees part of them.
     They are computed even for a repeated attempt, because a stateful stream has to process its batch.
+    The call that makes the folder, and no other, returns a function that removes it again.
     """
     attempt = f"{parent}/_attempt-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(attempt)
@@ -30,5 +61,7 @@ def publish_folder(rows: DataFrame, parent: str, name: str, partition_by: Sequen
     _, target = _resolve(rows.sparkSession, f"{parent}/{name}")
     if file_system.exists(target):
         file_system.delete(written, True)
-    elif not file_system.rename(written, target):
+        return None
+    if not file_system.rename(written, target):
         raise OSError(f"Could not rename {attempt} to {name}")
+    return partial(file_system.delete, target, True)

@@ -1,26 +1,37 @@
 """Output tables made of numbered Parquet folders, for clusters without a transactional table format.
 
 A write adds one folder, named after the micro-batch or run that made it. Repeating a write changes
-nothing, and a replayed batch can read a table as it was before that batch. Nothing that has been
-published is ever removed; ``superseded`` tells a retention job which folders it may drop.
+nothing, and a replayed batch can read a table as it was before that batch. Batch numbers mean something
+only within one stream, so a table remembers its writer and refuses any other.
+
+A job may ``discard`` working folders that it has itself written since it started. Nothing else is ever
+removed; ``superseded`` tells a retention job which folders it may drop.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from hoptrail.functions.columns import padded
+from hoptrail.functions.columns import is_among, padded
 from hoptrail.model import extended
-from hoptrail.operators.joins import join_on, narrow_to
+from hoptrail.operators.joins import MAX_BROADCAST_BYTES, join_on, json_bytes, narrow_to, union_all
 from hoptrail.operators.ranking import last_per_key
-from hoptrail.sinks.folders import list_folders, publish_folder
+from hoptrail.sinks.folders import claim_folder, exists, folder_bytes, list_folders, publish_folder
 from hoptrail.sources.files import stream_files
 
+# A keyed table rewrites a folder only once the changes on top of it have reached this share of its size.
+REWRITE_SHARE = 0.25
+# A lookup that touches more cells than this scans the table instead of naming them.
+MAX_NAMED_CELLS = 50_000
+
 _BATCH, _SNAPSHOT, _CHANGES = "batch", "snapshot", "changes"
 # The number under which a keyed table stores the rows that it starts from.
 _SEED = -1
+# Spark sets this property while a stream's handler runs. It stays the same for as long as the checkpoint does.
+_STREAM_ID = "sql.streaming.queryId"
 
 
 class _Table:
@@ -30,6 +41,21 @@ class _Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._writer: str | None = None
+        self._removers: dict[str, Callable[[], object]] = {}
+
+    def discard(self, paths: Iterable[str]) -> None:
+        """Remove those of the given folders that this very object has written."""
+        for path in paths:
+            if remove := self._removers.pop(path, None):
+                remove()
+
+    def _claim(self) -> None:
+        stream = self.spark.sparkContext.getLocalProperty(_STREAM_ID)
+        writer = f"stream-{stream}" if stream else "batch-job"
+        if writer != self._writer:
+            claim_folder(self.spark, self.path, writer)
+            self._writer = writer
 
     def _numbers(self, kind: str, before: int | None = None) -> list[int]:
         names = list_folders(self.spark, self.path, f"{kind}_")
@@ -39,8 +65,9 @@ class _Table:
     def _paths(self, kind: str, numbers: Iterable[int]) -> list[str]:
         return [f"{self.path}/{_folder_name(kind, number)}" for number in numbers]
 
-    def _publish(self, rows: DataFrame, kind: str, number: int, partition_by: Sequence[str] = ()) -> None:
-        publish_folder(rows, self.path, _folder_name(kind, number), partition_by)
+    def _publish(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+        if remover := publish_folder(rows, self.path, name, partition_by):
+            self._removers[f"{self.path}/{name}"] = remover
 
     def _load(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
@@ -48,8 +75,8 @@ class _Table:
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
-def _folder_name(kind: str, number: int) -> str:
-    return f"{kind}_{number:010d}"
+def _folder_name(kind: str, *numbers: int) -> str:
+    return "_".join([kind, *(f"{number:010d}" for number in numbers)])
 
 
 class AppendTable(_Table):
@@ -57,12 +84,17 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a batch, unless that batch is there already."""
-        self._publish(rows.select(*self.schema.fieldNames()), _BATCH, batch)
+        self._claim()
+        self._publish(rows.select(*self.schema.fieldNames()), _folder_name(_BATCH, batch))
 
     def batches(self) -> list[int]:
         """The numbers of the batches that have been written."""
         return self._numbers(_BATCH)
 
+    def has_batch(self, number: int) -> bool:
+        """Whether a batch has been written, found out without listing the others."""
+        return exists(self.spark, *self._paths(_BATCH, [number]))
+
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before a given one."""
         return self.read_batches(self._numbers(_BATCH, before))
@@ -71,9 +103,14 @@ class AppendTable(_Table):
         """The rows of the given batches."""
         return self._load(self._paths(_BATCH, numbers), self.schema)
 
+    def discard_batches(self, numbers: Iterable[int]) -> None:
+        """``discard`` the folders of the given batches."""
+        self.discard(self._paths(_BATCH, numbers))
+
     def stream(self) -> DataFrame:
         """The table as a stream of whole batches, in the order in which they were written."""
-        return stream_files(self.spark, f"{self.path}/{_BATCH}_*", self.schema)
+        # No file here is older than those before it, so Spark may forget the names of old ones.
+        return stream_files(self.spark, f"{self.path}/{_BATCH}_*", self.schema, options={"maxFileAge": "30d"})
 
 
 class SnapshotTable(_Table):
@@ -81,8 +118,13 @@ class SnapshotTable(_Table):
 
     def replace(self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's content, as the given batch or else as the next one."""
-        number = max(self._numbers(_SNAPSHOT), default=-1) + 1 if batch is None else batch
-        self._publish(rows.select(*self.schema.fieldNames()), _SNAPSHOT, number, partition_by)
+        self._claim()
+        name = _folder_name(_SNAPSHOT, self.next_batch() if batch is None else batch)
+        self._publish(rows.select(*self.schema.fieldNames()), name, partition_by)
+
+    def next_batch(self) -> int:
+        """The number that follows that of the current content; 0 for a new table."""
+        return max(self._numbers(_SNAPSHOT), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current content, or the content before a batch."""
@@ -93,14 +135,25 @@ class SnapshotTable(_Table):
         return self._paths(_SNAPSHOT, self._numbers(_SNAPSHOT)[:-2])
 
 
+class _Layer(NamedTuple):
+    """A folder of a keyed table, which holds the outcome of the batches ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
+
+
 class KeyedTable(_Table):
     """A table with one row per key, kept current by upserts.
 
-    An upsert writes only its own rows; reading settles them against the last snapshot. Every
-    ``compact_every`` batches the outcome is written as a new snapshot.
+    An upsert writes only its own rows, as a layer on top of the others. Every ``compact_every`` batches the
+    upper layers are merged, down to the first that is still much larger than they are together. So there are
+    few layers, and a row is rewritten only a logarithmic number of times.
 
     Of the rows of a key, the greatest by ``version`` wins, and then the one from the latest batch. If
-    ``present`` is given, a winning row for which it is false hides its key.
+    ``present`` is given, a winning row for which it is false hides its key. ``cell`` is a number computed
+    from the key that is equal for keys which are looked up together. Layers are then sorted by it, and a
+    lookup reads only the Parquet pages that hold its cells.
     """
 
     def __init__(
@@ -112,77 +165,127 @@ class KeyedTable(_Table):
         version: Sequence[str] = (),
         present: Column | None = None,
         compact_every: int = 50,
+        cell: Column | None = None,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.version = list(version)
         self.present = F.lit(True) if present is None else present
         self.compact_every = compact_every
+        self.cell = cell
 
     def seed(self, rows: DataFrame) -> None:
         """Start a new table from a copy of ``rows``, which any upsert overrides. Later calls do nothing."""
-        if not self._live_paths():
-            self._publish(self._stamped(padded(rows, self.schema), _SEED), _SNAPSHOT, _SEED)
+        if not self._live():
+            self._write(self._stamped(padded(rows, self.schema), _SEED), _folder_name(_SNAPSHOT, _SEED))
 
     def upsert(self, rows: DataFrame, batch: int, keep: Column | None = None) -> None:
         """Apply a batch, which without a ``version`` must name each key only once.
 
-        If a compaction is due, it forgets the rows for which ``keep`` is false.
+        If this leads to a merge of all layers, that forgets the rows for which ``keep`` is false.
         """
+        self._claim()
         if self.version:
             rows = last_per_key(rows, self.key, self.version)
-        if not self._live_paths(before=batch):
+        if not self._live(before=batch):
             rows = self._without_needless_hiding(rows)
-        self._publish(self._stamped(rows, batch), _CHANGES, batch)
+        self._write(self._stamped(rows, batch), _folder_name(_CHANGES, batch))
         if (batch + 1) % self.compact_every == 0:
-            self.compact(keep)
-
-    def compact(self, keep: Column | None = None) -> None:
-        """Write the settled rows as a snapshot, which holds no outdated version and is read without a shuffle."""
-        paths = self._live_paths()
-        if len(paths) > 1:
-            kept = self._without_needless_hiding(self._winners(self._stored(paths), paths))
-            self._publish(kept if keep is None else kept.where(keep), _SNAPSHOT, self._numbers(_CHANGES)[-1])
+            sizes = [folder_bytes(self.spark, layer.path) for layer in self._live()]
+            outgrown = [index for index, size in enumerate(sizes) if sum(sizes[index + 1 :]) >= REWRITE_SHARE * size]
+            self.compact(keep, spare=min(outgrown, default=len(sizes)))
+
+    def compact(self, keep: Column | None = None, spare: int = 0) -> None:
+        """Merge all but the ``spare`` oldest layers into one, which holds no outdated version."""
+        layers = self._live()[spare:]
+        if len(layers) < 2:
+            return
+        rows, name = self._winners(self._stored(layers)), _folder_name(_CHANGES, layers[0].first, layers[-1].last)
+        if not spare:
+            rows, name = self._without_needless_hiding(rows), _folder_name(_SNAPSHOT, layers[-1].last)
+            rows = rows if keep is None else rows.where(keep)
+        self._write(rows if self.cell is None else rows.repartitionByRange("_cell"), name)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows before a batch."""
-        paths = self._live_paths(before)
-        return self._winners(self._stored(paths), paths).where(self.present).drop("_batch")
+        """The current rows, or the rows before a batch.
+
+        Only the upper layers are settled. A filter reaches the scan of the oldest, which isn't shuffled while
+        the changed keys are few enough to broadcast.
+        """
+        layers = self._live(before)
+        oldest = self._stored(layers[:1])
+        if len(layers) < 2:
+            return self._visible(oldest)
+        changes = self._stored(layers[1:])
+        lead = self.version[0] if self.version else "_batch"
+        key_bytes, lowest, has_null = changes.agg(json_bytes(*self.key), F.min(lead), F.bool_or(F.isnull(lead))).first()
+
+        # An old row can outrank a change only by its version, and Parquet's statistics rule out most.
+        rivals = oldest.select(*self.key, *self.version, "_batch")
+        if not self.version:
+            rivals = rivals.limit(0)
+        elif not has_null and isinstance(lowest, int):
+            rivals = rivals.where(F.col(lead) >= lowest)
+        near = F.broadcast if key_bytes <= MAX_BROADCAST_BYTES else lambda keys: keys
+        rivals = join_on(rivals, near(changes.select(*self.key)), self.key, "left_semi", nulls_equal=True)
+        standing = self._winners(union_all(changes, rivals)).where(F.col("_batch") > layers[0].last)
+        unchanged = join_on(oldest, near(standing.select(*self.key)), self.key, "left_anti", nulls_equal=True)
+        return self._visible(union_all(unchanged, standing))
 
     def lookup(self, wanted: DataFrame, on: Sequence[str], before: int) -> DataFrame:
-        """The rows before a batch that agree with a ``wanted`` row in ``on``, which is part of the key.
+        """The rows before a batch that agree with a ``wanted`` row in ``on``, which the key determines.
 
-        The table is scanned, but as a rule only the rows that are asked for are shuffled.
+        As a rule only the rows that are asked for are shuffled. Without a ``cell``, the whole table is scanned.
         """
-        paths = self._live_paths(before)
-        if not paths:
-            return self._load([], self.schema)
-        found = self._winners(narrow_to(self._stored(paths), wanted, on), paths).where(self.present).drop("_batch")
+        layers = self._live(before)
+        stored = self._stored(layers)
+        if not layers:
+            return self._visible(stored)
+        if self.cell is not None:
+            cells = [cell for (cell,) in wanted.select(self.cell).distinct().limit(MAX_NAMED_CELLS + 1).collect()]
+            stored = stored.where(is_among("_cell", cells)) if len(cells) <= MAX_NAMED_CELLS else stored
+        found = narrow_to(stored, wanted, on)
+        found = self._visible(self._winners(found) if len(layers) > 1 else found)
         return join_on(found, wanted.select(*on).distinct(), on, "left_semi", nulls_equal=True)
 
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a replay of the last batch needs."""
-        last_batch = max(self._numbers(_CHANGES), default=_SEED)
-        base = max(self._numbers(_SNAPSHOT, before=last_batch), default=_SEED)
-        return [
-            *self._paths(_SNAPSHOT, self._numbers(_SNAPSHOT, before=base)),
-            *self._paths(_CHANGES, self._numbers(_CHANGES, before=base + 1)),
-        ]
-
-    def _live_paths(self, before: int | None = None) -> list[str]:
-        """The last snapshot and the changes since."""
-        snapshot = self._numbers(_SNAPSHOT, before)[-1:]
-        changes = [number for number in self._numbers(_CHANGES, before) if number > max(snapshot, default=_SEED)]
-        return [*self._paths(_SNAPSHOT, snapshot), *self._paths(_CHANGES, changes)]
+        layers = self._layers()
+        needed = {*self._live(), *self._live(before=max((layer.last for layer in layers), default=_SEED))}
+        return [layer.path for layer in layers if layer not in needed]
+
+    def _layers(self) -> list[_Layer]:
+        layers = []
+        for name in list_folders(self.spark, self.path, f"{{{_SNAPSHOT},{_CHANGES}}}_"):
+            kind, *numbers = name.split("_")
+            first = _SEED if kind == _SNAPSHOT else int(numbers[0])
+            layers.append(_Layer(first, int(numbers[-1]), f"{self.path}/{name}"))
+        return layers
+
+    def _live(self, before: int | None = None) -> list[_Layer]:
+        """The fewest layers that cover all batches, or those before a given one; oldest first."""
+        live: list[_Layer] = []
+        for layer in sorted(self._layers(), key=lambda layer: (-layer.last, layer.first)):
+            if before is None or layer.last < before:
+                live.insert(0, layer)
+                before = layer.first
+        return live
 
     def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
-        return rows.select(*self.schema.fieldNames(), F.lit(batch).cast("long").alias("_batch"))
+        stamps = {"_batch": F.lit(batch).cast("long"), "_cell": F.lit(self.cell).cast("long")}
+        return rows.select(*self.schema.fieldNames()).withColumns(stamps)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        self._publish(rows if self.cell is None else rows.sortWithinPartitions("_cell"), name)
+
+    def _stored(self, layers: Sequence[_Layer]) -> DataFrame:
+        return self._load([layer.path for layer in layers], extended(self.schema, _batch=LongType(), _cell=LongType()))
 
-    def _stored(self, paths: Sequence[str]) -> DataFrame:
-        return self._load(paths, extended(self.schema, _batch=LongType()))
+    def _winners(self, stored: DataFrame) -> DataFrame:
+        return last_per_key(stored, self.key, [*self.version, "_batch"])
 
-    def _winners(self, stored: DataFrame, paths: Sequence[str]) -> DataFrame:
-        return last_per_key(stored, self.key, [*self.version, "_batch"]) if len(paths) > 1 else stored
+    def _visible(self, winners: DataFrame) -> DataFrame:
+        return winners.where(self.present).select(*self.schema.fieldNames())
 
     def _without_needless_hiding(self, oldest: DataFrame) -> DataFrame:
         """Rows with nothing older beneath them needn't hide their key, unless a lower version may yet arrive."""

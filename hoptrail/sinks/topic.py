@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
 from hoptrail.functions.trace_json import decode, encode_key, encode_value
-from hoptrail.model import DOCUMENT_FIELDS, LOG_SCHEMA, extended
+from hoptrail.model import DOCUMENT_FIELDS, LOG_SCHEMA, VERSION_HEADERS, extended
 from hoptrail.operators.ordered import overall, row_no, running
 from hoptrail.session import pin
 
@@ -38,16 +38,23 @@ def settled_traces(records: DataFrame) -> DataFrame:
     return decode(records.where(~is_unmatched).unionByName(never_matched)).select("seq", *DOCUMENT_FIELDS)
 
 
+def for_kafka(records: DataFrame) -> DataFrame:
+    """Records as rows for Spark's Kafka sink, with a trace's better versions after its poorer ones.
+
+    Offsets can't be compared between partitions, so the columns that rank the versions travel as headers.
+    """
+    ordered = records.repartition("seq").sortWithinPartitions(*VERSION_HEADERS)
+    headers = [
+        F.struct(F.lit(header).alias("key"), F.encode(F.col(column).cast("string"), "UTF-8").alias("value"))
+        for column, header in VERSION_HEADERS.items()
+    ]
+    numeric = ordered.withColumn("pair_ts", F.unix_micros("pair_ts")).withColumn("headers", F.array(*headers))
+    return numeric.selectExpr("record_key AS key", "record_value AS value", "headers")
+
+
 def send_to_kafka(records: DataFrame, topic: str, options: Mapping[str, str]) -> None:
-    """Produce records to a Kafka topic, at least once and with a trace's better versions after its poorer ones."""
-    (
-        records.repartition("seq")
-        .sortWithinPartitions("seq", "pair_ts", "partner_seq")
-        .selectExpr("record_key AS key", "record_value AS value")
-        .write.format("kafka")
-        .options(**options, topic=topic)
-        .save()
-    )
+    """Produce records to a Kafka topic, at least once."""
+    for_kafka(records).write.format("kafka").options(**options, topic=topic).save()
 
 
 def read_versions(records: DataFrame) -> DataFrame:

@@ -1,20 +1,27 @@
 """Topics that are delivered as files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# By default Spark silently skips a file that is a week older than the newest, such as one restored from an archive.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """A file, a folder or a glob as a stream with a declared schema.
+    """A file, a folder or a glob as a stream with a declared schema. ``options`` are those of Spark's file source.
 
-    With ``files_per_batch``, files are taken in the order of their modification times, which then
+    If they limit the size of a batch, files are taken in the order of their modification times, which then
     has to be the order of arrival of their rows.
     """
-    reader = spark.readStream.schema(schema).format(file_format)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).format(file_format).options(**{**ANY_FILE_AGE, **(options or {})})
     # The file source wants a folder or a glob; a glob of one name also admits a single file.
     parent, separator, name = path.rstrip("/").rpartition("/")
     return reader.load(f"{parent}{separator}{{{name}}}" if "." in name else path)

@@ -2,16 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoptrail.functions.headers import last_header
+from hoptrail.model import VERSION_HEADERS
 from hoptrail.rules import Rules
 
 # ``seq`` is made of the offset and, in its lowest bits, the partition.
 _PARTITION_BITS = 16
 
 
-def as_log(records: DataFrame) -> DataFrame:
+def as_log(records: DataFrame, *further: Column) -> DataFrame:
     """Rows of Spark's Kafka source as records of a trace topic.
 
     ``seq`` is unique and keeps the order within each partition. That is the order that matters,
@@ -22,6 +24,25 @@ def as_log(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("record_ts"),
         F.make_valid_utf8(F.col("key").cast("string")).alias("record_key"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("record_value"),
+        *further,
+    )
+
+
+def partition_of_seq() -> Column:
+    """The partition from which a record of ``as_log`` came."""
+    return F.col("seq").bitwiseAND((1 << _PARTITION_BITS) - 1)
+
+
+def as_aggregated_log(records: DataFrame) -> DataFrame:
+    """The same for the aggregated topic, whose versions are ranked by their headers, or without those by offset."""
+    ranks = [last_header(header).try_cast("long").alias(column) for column, header in VERSION_HEADERS.items()]
+    return as_log(records, F.struct(*ranks).alias("ranks")).selectExpr(
+        "coalesce(ranks.seq, seq) AS seq",
+        "record_ts",
+        "record_key",
+        "record_value",
+        "timestamp_micros(ranks.pair_ts) AS pair_ts",
+        "ranks.partner_seq",
     )
 
 
@@ -48,6 +69,11 @@ def stream_log(spark: SparkSession, topic: str, options: Mapping[str, str]) -> D
     return as_log(_load(spark, {**options, "subscribe": topic}))
 
 
+def stream_aggregated_log(spark: SparkSession, topic: str, options: Mapping[str, str]) -> DataFrame:
+    """The aggregated topic as a stream."""
+    return as_aggregated_log(_load(spark, {**options, "subscribe": topic, "includeHeaders": "true"}))
+
+
 def stream_messages(spark: SparkSession, rules: Rules, options: Mapping[str, str]) -> DataFrame:
     """The message topics of ``rules`` as a stream, headers included."""
     return as_messages(_load(spark, {**options, **subscription(rules), "includeHeaders": "true"}))

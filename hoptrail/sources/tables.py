@@ -1,18 +1,32 @@
-"""The standard tables, stored as ``<folder>/<name>.parquet``, each one file or a folder of files."""
+"""The standard tables, stored as ``<folder>/<name>.parquet``, each one file or a folder of files.
+
+The output folder of a service serves as such a folder too: its two indexes are ``trace_index`` and ``traces``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoptrail.model import DOCUMENT_SCHEMA, LOG_SCHEMA, MESSAGE_SCHEMA, SEARCH_REQUEST_SCHEMA, TRACE_SCHEMA
+from hoptrail.model import (
+    DOCUMENT_SCHEMA,
+    LOG_SCHEMA,
+    MESSAGE_LOG_SCHEMA,
+    MESSAGE_SCHEMA,
+    SEARCH_REQUEST_SCHEMA,
+    TRACE_SCHEMA,
+)
+from hoptrail.sinks.folders import exists
+from hoptrail.sinks.indexes import raw_index, search_index
 from hoptrail.sources.files import stream_files
 
 SCHEMAS = {
     "traces": TRACE_SCHEMA,
     "messages": MESSAGE_SCHEMA,
+    "message_log": MESSAGE_LOG_SCHEMA,
     "trace_log": LOG_SCHEMA,
     "aggregated_log": LOG_SCHEMA,
     "trace_index": DOCUMENT_SCHEMA,
     "search_requests": SEARCH_REQUEST_SCHEMA,
 }
+_LIVE_INDEXES = {"trace_index": search_index, "traces": raw_index}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,7 +36,12 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    path, schema = table_path(folder, name), SCHEMAS[name]
+    if name in _LIVE_INDEXES and not exists(spark, path):
+        index = _LIVE_INDEXES[name](spark, folder)
+        if exists(spark, index.path):
+            return index.read().select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoptrail.functions.columns import offset_range
 from hoptrail.functions.time import interval
 from hoptrail.model import COMMIT, CONSUME, GROUP_PLACE
 from hoptrail.operators.enrich import ENRICHED_SCHEMA, enriched_commits, with_confirmed_read
 from hoptrail.operators.joins import union_all
+from hoptrail.operators.ordered import as_of, so_far
 from hoptrail.operators.ranking import last_per_key
-from hoptrail.operators.stream_time import stream_time_at
 from hoptrail.operators.traces import dated, is_type, well_formed
 from hoptrail.session import pin
 from hoptrail.sinks.tables import AppendTable, KeyedTable, SnapshotTable
@@ -26,13 +27,24 @@ class CommitMatcher:
     """Remembers, for each place and group, the read that still waits for its commit.
 
     The reads are kept in a table rather than in a stateful function, which would have to take all
-    the reads of a poison record through one task. A read is forgotten once stream time is more than
-    ``expiry`` ahead of it; with no expiry, or one of zero, it waits for ever.
+    the reads of a poison record through one task. It is laid out by ranges of offsets, and a batch reads
+    only the ranges of its commits. A read is forgotten once stream time is more than ``expiry`` ahead of
+    it; with no expiry, or one of zero, it waits for ever.
+
+    If the order of arrival holds only within each partition of the source, ``source_partition`` gives
+    a trace's, as a small number. Each then has a stream time of its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, expiry: timedelta | None = None, compact_every: int = 10):
-        self._expiry = expiry
-        self._clock = SnapshotTable(spark, f"{folder}/stream_time", "micros bigint")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        expiry: timedelta | None = None,
+        compact_every: int = 10,
+        source_partition: Column | int = 0,
+    ):
+        self._expiry, self._clock = expiry, F.lit(source_partition).cast("int")
+        self._clocks = SnapshotTable(spark, f"{folder}/stream_time", "clock int, record_ts timestamp")
         self.waiting = KeyedTable(
             spark,
             f"{folder}/waiting_reads",
@@ -40,6 +52,7 @@ class CommitMatcher:
             GROUP_PLACE,
             present=F.col("waiting"),
             compact_every=compact_every,
+            cell=offset_range(),
         )
 
     def match(self, traces: DataFrame, batch: int) -> DataFrame:
@@ -53,21 +66,27 @@ class CommitMatcher:
 
         is_fresh = F.lit(True)
         if self._expiry:
-            start, end = self._advance_clock(traces, batch)
-            is_fresh = F.col("record_ts") >= end - interval(self._expiry)
-            was_fresh = F.col("read.record_ts") >= F.greatest("stream_time", start) - interval(self._expiry)
-            commits = stream_time_at(commits, traces).withColumn("read", F.when(was_fresh, F.col("read")))
+            ticks, now = self._advance_clocks(traces, batch)
+            is_fresh = F.col("record_ts") >= now - interval(self._expiry)
+            was_fresh = F.col("read.record_ts") >= F.col("stream_time") - interval(self._expiry)
+            commits = commits.withColumn("clock", self._clock)
+            commits = as_of(commits, ticks, ["clock"], "seq", stream_time=so_far(F.max, "record_ts"))
+            commits = commits.withColumn("read", F.when(was_fresh, F.col("read")))
 
         latest = last_per_key(arrived, GROUP_PLACE, ["seq"])
         self.waiting.upsert(latest.withColumn("waiting", is_type(CONSUME) & is_fresh), batch, keep=is_fresh)
+        self.waiting.discard(self.waiting.superseded())
         return enriched_commits(commits)
 
-    def _advance_clock(self, traces: DataFrame, batch: int) -> tuple[Column, Column]:
-        """Record stream time at the end of a batch, and return that at its start and its end."""
-        (start,) = self._clock.read(before=batch).first() or (None,)
-        (end,) = traces.agg(F.greatest(F.max(F.unix_micros("record_ts")), _long(start))).first()
-        self._clock.replace(traces.sparkSession.range(1, numPartitions=1).withColumn("micros", _long(end)), batch)
-        return F.timestamp_micros(_long(start)), F.timestamp_micros(_long(end))
+    def _advance_clocks(self, traces: DataFrame, batch: int) -> tuple[DataFrame, Column]:
+        """Record the stream times at the end of a batch. Return what moved them, and the time of a row's clock."""
+        carried = self._clocks.read(before=batch)
+        ticks = union_all(carried, traces.select(self._clock.alias("clock"), "seq", "record_ts"))
+        self._clocks.replace(ticks.groupBy("clock").agg(F.max("record_ts").alias("record_ts")), batch)
+        self._clocks.discard(self._clocks.superseded())
+        ends = dict(self._clocks.read(before=batch + 1).select("clock", F.unix_micros("record_ts")).collect())
+        by_clock = F.lit([ends.get(clock) for clock in range(max(ends, default=0) + 1)]).cast("array<long>")
+        return ticks, F.timestamp_micros(F.get(by_clock, self._clock))
 
 
 def matched_commits(traces: DataFrame, folder: str, expiry: timedelta | None) -> Pipeline:
@@ -79,7 +98,3 @@ def matched_commits(traces: DataFrame, folder: str, expiry: timedelta | None) ->
         table.append(matcher.match(pin(rows), batch), batch)
 
     return Pipeline(folder, [Stage("commits", dated(traces), handle)], table.read)
-
-
-def _long(value: int | None) -> Column:
-    return F.lit(value).cast("long")

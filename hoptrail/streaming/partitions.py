@@ -3,29 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoptrail.functions.columns import offset_range
 from hoptrail.model import PARTITION, PLACE
 from hoptrail.operators.joins import union_all
 from hoptrail.operators.messages import subscribed, value_bytes
 from hoptrail.rules import DEFAULT_RULES, Rules
-from hoptrail.sinks.tables import SnapshotTable
-from hoptrail.streaming.dedup import distinct_rows_stage
-from hoptrail.streaming.runtime import Pipeline
+from hoptrail.session import pin
+from hoptrail.sinks.tables import KeyedTable, SnapshotTable
+from hoptrail.streaming.runtime import Pipeline, Stage
 
 _PROGRESS_SCHEMA = (
     "topic string, partition_no int, messages bigint, first_offset bigint, last_offset bigint,"
     " missing_offsets bigint, value_bytes bigint, last_ts timestamp"
 )
+# The offsets that have come are kept as the bits of words, each of which stands for 64 in a row.
+_WORD = [*PARTITION, "word"]
+_WORD_SCHEMA = "topic string, partition_no int, word bigint, bits bigint"
 
 
 def read_progress(messages: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> Pipeline:
-    """Keep a table of how far each subscribed partition has been read, and how many of its offsets never came."""
-    table = SnapshotTable(messages.sparkSession, f"{folder}/partitions", _PROGRESS_SCHEMA)
+    """Keep a table of how far each subscribed partition has been read, and how many of its offsets never came.
 
-    def handle(new: DataFrame, batch: int) -> None:
+    A message counts once, however often and however late it comes. That takes about one bit for each.
+    """
+    spark = messages.sparkSession
+    table = SnapshotTable(spark, f"{folder}/partitions", _PROGRESS_SCHEMA)
+    seen = KeyedTable(spark, f"{folder}/offsets", _WORD_SCHEMA, _WORD, compact_every=10, cell=offset_range("word"))
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        marks = ["shiftright(record_offset, 6) AS word", "shiftleft(1L, int(record_offset & 63)) AS bit"]
+        arrived = pin(rows.distinct().selectExpr("*", *marks))
+        compared = arrived.join(seen.lookup(arrived, _WORD, before=batch), _WORD, "left").fillna(0, ["bits"])
+        new = pin(compared.where("(bits & bit) = 0"))
+        seen.upsert(new.groupBy(*_WORD).agg(F.expr("bit_or(bits | bit)").alias("bits")), batch)
         table.replace(_advanced(table.read(before=batch), new), batch)
+        seen.discard(seen.superseded())
 
     sized = subscribed(messages, rules).select(*PLACE, "record_ts", value_bytes().alias("value_bytes"))
-    return Pipeline(folder, [distinct_rows_stage("partitions", sized, rules.lateness, handle)], table.read)
+    return Pipeline(folder, [Stage("partitions", sized, handle)], table.read)
 
 
 def _advanced(progress: DataFrame, messages: DataFrame) -> DataFrame:

@@ -12,14 +12,14 @@ from hoptrail.operators.joins import union_all
 from hoptrail.operators.ranking import last_per_key
 from hoptrail.operators.traces import dated, is_type
 from hoptrail.session import pin
-from hoptrail.sinks.tables import KeyedTable
+from hoptrail.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from hoptrail.streaming.runtime import Pipeline, Stage
 
 _SERIES = ["trace_type", "topic"]
 _BIN = [*_SERIES, "step", "duration_ms"]
 _WINDOW = ["window_start", *_SERIES]
 _BIN_COLUMNS = "trace_type string, topic string, step bigint, duration_ms bigint"
-_VERSION_SCHEMA = f"trace_id string, seq bigint, {_BIN_COLUMNS}"
+_VERSION_SCHEMA = f"trace_id string, seq bigint, batch bigint, {_BIN_COLUMNS}"
 _BIN_SCHEMA = f"{_BIN_COLUMNS}, documents bigint"
 _FIGURE_SCHEMA = (
     "window_start timestamp, trace_type string, topic string,"
@@ -30,25 +30,29 @@ _FIGURE_SCHEMA = (
 class _SlidingFigures:
     """Spark's windowed aggregates can't take a row back, and a maximum can't be undone from itself.
 
-    So the standing version of every trace is kept, along with a count of the documents in each *bin*:
-    a type, topic, step of the slide and duration. A revision moves one document from one bin to
-    another, and only the windows over those bins are worked out again.
+    So a table counts the documents in each *bin*: a type, topic, step of the slide and duration. A revision
+    moves one document from one bin to another. Only the steps around those bins are read, and only the windows
+    over them are worked out again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, slide: timedelta, steps: int):
         self.slide, self.steps = slide, steps
         has_documents = F.col("documents") > 0
-        self.versions = KeyedTable(spark, f"{folder}/versions", _VERSION_SCHEMA, ["trace_id"], ["seq"])
-        self.bins = KeyedTable(spark, f"{folder}/bins", _BIN_SCHEMA, _BIN, present=has_documents)
+        self.applied = SnapshotTable(spark, f"{folder}/applied", "batch bigint")
+        self.bins = KeyedTable(spark, f"{folder}/bins", _BIN_SCHEMA, _BIN, present=has_documents, cell=F.col("step"))
         self.figures = KeyedTable(spark, f"{folder}/figures", _FIGURE_SCHEMA, _WINDOW, present=has_documents)
 
-    def apply(self, versions: DataFrame, batch: int) -> None:
-        """Take in a batch of versions. ``step`` is null for one that counts in no window."""
-        arrived = pin(last_per_key(versions, ["trace_id"], ["seq"]))
-        standing = pin(self.versions.lookup(arrived, ["trace_id"], before=batch))
-        winners = last_per_key(union_all(standing, arrived), ["trace_id"], ["seq"])
+    def apply(self, traces: DataFrame, batch: int) -> None:
+        """Take in the traces that have new ``versions``. ``step`` is null for a version that counts in no window."""
+        traces = pin(traces)
+        (applied,) = self.applied.read(before=batch).first() or (-1,)
+        earlier = F.filter("versions", lambda version: version.batch <= applied)
         moves = pin(
-            union_all(winners.withColumn("documents", F.lit(1)), standing.withColumn("documents", F.lit(-1)))
+            union_all(
+                traces.select(F.array_max("versions").alias("version"), F.lit(1).alias("documents")),
+                traces.select(F.array_max(earlier).alias("version"), F.lit(-1).alias("documents")),
+            )
+            .select("version.*", "documents")
             .where("step IS NOT NULL")
             .groupBy(*_BIN)
             .agg(F.sum("documents").alias("documents"))
@@ -61,9 +65,12 @@ class _SlidingFigures:
             .groupBy(*_BIN)
             .agg(F.sum("documents").alias("documents"), F.expr("count(moved) > 0").alias("moved"))
         )
-        self.versions.upsert(arrived, batch)
+        newest = F.greatest(F.max(F.array_max("versions.batch")), F.lit(applied))
+        self.applied.replace(traces.agg(newest.alias("batch")), batch)
         self.bins.upsert(bins.where("moved"), batch)
         self.figures.upsert(self._moved_windows(bins), batch)
+        for table in (self.applied, self.bins):
+            table.discard(table.superseded())
 
     def _moved_windows(self, bins: DataFrame) -> DataFrame:
         return (
@@ -88,10 +95,20 @@ class _SlidingFigures:
 def latency_windows(records: DataFrame, folder: str, slide: timedelta = 5 * MINUTE, steps: int = 3) -> Pipeline:
     """Keep a table of latency per type and topic, in windows that start every ``slide`` and last ``steps`` of them.
 
-    ``records`` is a stream of the aggregated topic. Only the last version of each trace counts.
+    ``records`` is a stream of the aggregated topic. Only the last version of each trace counts. A first stage keeps
+    one version per trace and batch, so that the state in which the second finds a trace's earlier ones stays small.
     """
     sliding = _SlidingFigures(records.sparkSession, folder, slide, steps)
+    versions = AppendTable(records.sparkSession, f"{folder}/versions", _VERSION_SCHEMA)
+
+    def keep_latest(rows: DataFrame, batch: int) -> None:
+        versions.append(last_per_key(rows, ["trace_id"], ["seq"]).withColumn("batch", F.lit(batch).cast("long")), batch)
+
     step = F.when(is_type(ACK, CONSUME, COMMIT), period_no("trace_ts", slide))
-    versions = dated(decode(records)).where("trace_id IS NOT NULL").withColumn("step", step)
-    stage = Stage("latency_windows", versions.select("trace_id", "seq", *_BIN), sliding.apply)
-    return Pipeline(folder, [stage], sliding.figures.read)
+    arrived = dated(decode(records)).where("trace_id IS NOT NULL").withColumn("step", step)
+    known = versions.stream().groupBy("trace_id").agg(F.collect_list(F.struct("seq", "batch", *_BIN)).alias("versions"))
+    stages = [
+        Stage("versions", arrived.select("trace_id", "seq", *_BIN), keep_latest),
+        Stage("latency_windows", known, sliding.apply, output_mode="update"),
+    ]
+    return Pipeline(folder, stages, sliding.figures.read)

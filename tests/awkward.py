@@ -106,6 +106,13 @@ class _Maker:
         self.random.shuffle(rows)
         return rows
 
+    def message_log(self, count: int, last_seq: int) -> list[dict]:
+        """Messages that arrive among the traces. Two are dated far ahead, so that what waits expires in part."""
+        rows = [*self.messages(count // 2), *self.messages(count // 2)]
+        for share, days in ((0.6, 2), (0.9, 3)):
+            rows.insert(int(share * len(rows)), {**self.message(self.place()), "record_ts": self.time(days=(days,))})
+        return [{**row, "seq": seq} for seq, row in zip(sorted(self.random.sample(range(last_seq), len(rows))), rows)]
+
     def document(self, seq: int) -> dict:
         durations = [None, None, -1, 0, 0, 1, 2, 999, 5000, 5001, 60_000, 60_001, 120_000, 180_000, 86_400_000, 2**40]
         row = self.trace(seq, self.time(INDEX_START, days=(0, 0, 0, 1, 2, 6, 15)))
@@ -147,4 +154,5 @@ def awkward_tables(seed: int, size: int = 1200) -> dict[str, list[dict]]:
         "aggregated_log": make.log([make.document(3 * number) for number in range(size)]),
         "trace_index": [{**make.document(number), "trace_id": f"t{2 * number}"} for number in range(size)],
         "search_requests": [make.request(number) for number in range(size // 4)],
+        "message_log": make.message_log(size // 3, last_seq=3 * size),
     }

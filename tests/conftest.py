@@ -6,6 +6,7 @@ import pytest
 
 from hoptrail.operators.hot_keys import MIN_PIECE_ROWS
 from hoptrail.session import build_session, overridden
+from hoptrail.streaming.runtime import COUNT_STATE_ROWS, Pipeline
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -32,8 +33,14 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples() -> str:
+    """The folder that holds the sample tables of all sizes."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR doesn't name the sample tables")
+
+
+@pytest.fixture(scope="session")
+def sample_tables(samples) -> str:
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +53,20 @@ def tiny_pieces(spark):
     """Makes keys of a few dozen rows count as hot, so that small tables take the paths meant for huge ones."""
     with overridden(spark, {MIN_PIECE_ROWS: "5"}):
         yield
+
+
+@pytest.fixture
+def state_rows(spark, monkeypatch):
+    """Tells how many rows each stateful operator of the named stages held when they last ran."""
+    queries, start = {}, Pipeline.start
+
+    def remember(pipeline, stage, **trigger):
+        queries[stage.name] = start(pipeline, stage, **trigger)
+        return queries[stage.name]
+
+    def count(*stages):
+        return [operator.numRowsTotal for name in stages for operator in queries[name].lastProgress.stateOperators]
+
+    monkeypatch.setattr(Pipeline, "start", remember)
+    with overridden(spark, {COUNT_STATE_ROWS: "true"}):
+        yield count

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from hoptrail.functions.trace_json import JSON_NAMES
 from hoptrail.plans.statements import statement
+from hoptrail.session import overridden
 from hoptrail.sources.tables import SCHEMAS, table_path
 
 START = datetime(2025, 3, 8, 12, tzinfo=timezone.utc)
@@ -77,11 +78,11 @@ class Inbox:
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
 
-    def deliver(self, name: str, rows: list[dict] | pa.Table) -> None:
+    def deliver(self, name: str, rows: list[dict] | pa.Table, age: timedelta = timedelta()) -> None:
         self.files += 1
         hidden = Path(self.path(name), f".part-{self.files}")
         pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), hidden)
-        modified = START.timestamp() + self.files
+        modified = (START - age).timestamp() + self.files
         os.utime(hidden, (modified, modified))
         hidden.rename(hidden.with_name(f"part-{self.files}.parquet"))
 
@@ -113,6 +114,21 @@ def plan_of(rows) -> str:
     return text.getvalue()
 
 
+def rows_scanned(rows) -> int:
+    """How many rows the file scans of a DataFrame's plan hand on when it is run."""
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = rows.select("*")
+        query.collect()
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def rows_stored(folder: Path) -> int:
+    """How many rows all Parquet files under a folder hold."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 def rows_of(result, *columns: str) -> list[tuple]:
     """The rows of a DataFrame or Arrow table in a fixed order, with instants as naive UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

@@ -10,15 +10,19 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hoptrail.__main__ import main
-from hoptrail.jobs.indexing import raw_index, search_index
-from hoptrail.jobs.launch import JOBS, run_job
+from hoptrail.jobs.enrichment import aggregated_output
+from hoptrail.jobs.launch import JOBS, build_service, run_job
 from hoptrail.model import DOCUMENT_FIELDS, LOG_SCHEMA, MESSAGE_SCHEMA, conform
 from hoptrail.plans.catalog import QUERIES, query_arguments, run_query
-from hoptrail.plans.live import message_source
+from hoptrail.plans.live import stream_enrich_send
 from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.settings import Settings, load_settings
+from hoptrail.sinks.indexes import raw_index, search_index
+from hoptrail.sinks.topic import for_kafka
 from hoptrail.sources import kafka
 from hoptrail.sources.tables import table_path
 from hoptrail.streaming.progress import ProgressLog
@@ -162,7 +166,7 @@ def test_rows_lost_to_the_allowed_lateness_are_logged(spark, tmp_path, caplog):
         with caplog.at_level(logging.INFO, "hoptrail"):
             for arriving in (message(1, 7200), message(0, 0)):
                 inbox.deliver("messages", [arriving])
-                message_source(spark, inbox.folder, Rules(lateness=timedelta(hours=1)), str(tmp_path / "job"))
+                stream_enrich_send(spark, inbox.folder, Rules(lateness=timedelta(hours=1)), str(tmp_path / "job"))
             wait_until(lambda: "dropped 1 rows that came later than allowed" in caplog.text, seconds=20)
     finally:
         spark.streams.removeListener(listener)
@@ -195,3 +199,53 @@ def test_kafka_rows_become_records_and_messages(spark):
     assert rows_of(messages, "partition_no", "record_offset") == [(0, 6), (1, 5), (1, 6)]
     assert kafka.subscription(DEFAULT_RULES) == {"subscribePattern": "[a-zA-Z0-9].*"}
     assert kafka.subscription(Rules(topic="orders")) == {"subscribe": "orders"}
+
+
+def test_source_options_reach_the_readers(spark, tmp_path, monkeypatch):
+    lines = ["source.option.failOnDataLoss = false", "traces.option.startingOffsets = latest", "records.per.batch = 9"]
+    settings = load_settings(config(tmp_path, "job = archive", "messages.option.maxBytesPerTrigger = 1g", *lines))
+    assert settings.reader_options("messages", "/landing") == {"failOnDataLoss": "false", "maxBytesPerTrigger": "1g"}
+
+    def show_options(reader, **options):
+        raise LookupError(options)
+
+    monkeypatch.setattr(DataStreamReader, "options", show_options)
+    with pytest.raises(LookupError) as shown:
+        build_service(spark, settings)
+    wanted = {"startingOffsets": "latest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "9"}
+    assert shown.value.args == ({**wanted, "subscribe": "_tracing"},)
+
+
+@pytest.fixture(scope="module")
+def deployed(spark, awkward, tmp_path_factory) -> str:
+    """The output folder of a deployment that was run from a configuration file."""
+    folder = tmp_path_factory.mktemp("deployed")
+    traces, messages = (table_path(awkward, name) for name in ("trace_log", "messages"))
+    sources = [f"traces.source = {traces}", f"messages.source = {messages}"]
+    path = config(folder, "job = deploy", "trigger = once", f"output.folder = {folder}", *sources)
+    run_job(spark, load_settings(path), threading.Event())
+    return str(folder)
+
+
+def test_named_queries_read_the_indexes_of_a_deployment(spark, awkward, deployed, tmp_path):
+    def answer(job, *lines):
+        folders = [f"tables.folder = {deployed}", f"output.folder = {tmp_path}"]
+        settings = load_settings(config(tmp_path, f"job = {job}", *folders, *lines))
+        run_query(spark, settings, query_arguments(settings))
+        return spark.read.parquet(f"{tmp_path}/{job}/result/snapshot_*")
+
+    searches = expected(awkward, "live_index_search")
+    totals = answer("trace_count").where("kind = 'ALL'")
+    assert set(rows_of(totals, "index_name", "documents")) == set(rows_of(searches, "index_name", "documents"))
+    hits = answer("search_two_fields", "query.value1 = ACK", "query.field2 = client_id", "query.value2 = busy")
+    wanted = [row[3:5] for row in rows_of(searches) if row[:3] == ("rawtrace", "ACK", "busy")]
+    assert rows_of(hits, "hit", "trace_id") == wanted and len(wanted) == 10
+
+
+def test_index_fed_through_kafka_rows_equals_that_of_the_deployment(spark, deployed, tmp_path):
+    place = {"partition": F.pmod(F.hash("key"), 3), "offset": F.pmod(F.xxhash64("value"), 10**9)}
+    in_topic = for_kafka(aggregated_output(spark, deployed).read()).withColumns({**place, "timestamp": F.lit(at(0))})
+    kafka.as_aggregated_log(in_topic).write.parquet(f"{tmp_path}/topic")
+    settings = Settings(job="index", output_folder=str(tmp_path), aggregated_source=f"{tmp_path}/topic", trigger=None)
+    run_job(spark, settings, threading.Event())
+    assert_same(search_index(spark, str(tmp_path)).read(), search_index(spark, deployed).read().toArrow())

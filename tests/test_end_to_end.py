@@ -3,8 +3,8 @@
 import pytest
 
 from hoptrail.analytics import commits, rereads, search
-from hoptrail.jobs.indexing import raw_index
 from hoptrail.plans.live import traces_to_index_job
+from hoptrail.sinks.indexes import raw_index
 from tests.support import message, record, rows_of, trace, write_tables
 
 # Offsets 0 and 1 come from a producer without tracing, and offset 2 from one that reports under the id "order".

@@ -27,7 +27,7 @@ place_of = itemgetter(*PLACE)
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "sf0.1", "awkward"])
 def tables(request, awkward):
-    return awkward if request.param == "awkward" else os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return awkward if request.param == "awkward" else os.path.join(request.getfixturevalue("samples"), request.param)
 
 
 @pytest.fixture(scope="module")

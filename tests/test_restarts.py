@@ -1,16 +1,19 @@
 """Streams that are fed in several parts, stopped after each and crashed in between, end as an unbroken run does."""
 
+import re
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 import pytest
 
 from hoptrail.jobs.catch_up import CatchUp, instalments
-from hoptrail.jobs.indexing import raw_index
+from hoptrail.jobs.housekeeping import IndexArchive
 from hoptrail.plans.catalog import QUERIES
 from hoptrail.sinks import tables as sink_tables
-from hoptrail.sources.tables import read_tables, stream_tables
+from hoptrail.sinks.indexes import raw_index
+from hoptrail.sources.tables import read_table, read_tables, stream_tables
 from hoptrail.streaming.runtime import Pipeline
-from tests.support import Inbox, assert_same, cut, expected, message, rows_of, trace
+from tests.support import Inbox, assert_same, cut, expected, message, record, rows_of, trace
 
 PARTS = 3
 # The streaming queries, and the tables that they read as streams.
@@ -24,6 +27,7 @@ STREAMS = {
     "stream_enrich_ack": ["traces", "messages"],
     "stream_enrich_consume": ["traces", "messages"],
     "stream_send_timeouts": ["traces", "messages"],
+    "stream_enrich_with_retention": ["traces", "message_log"],
     "stream_commit_with_expiry": ["traces"],
     "stream_client_sessions": ["traces"],
     "stream_trace_dedup": ["trace_log"],
@@ -82,6 +86,65 @@ def test_stream_in_parts_with_crashes(spark, awkward, tiny_pieces, tmp_path, mon
         assert_same(raw_index(spark, folder).read(), expected(awkward, "raw_trace_index"))
 
 
+def test_early_results_in_parts_with_crashes(spark, awkward, tmp_path, monkeypatch):
+    inbox, query = Inbox(tmp_path / "inbox"), QUERIES["stream_consume_early_results"]
+    crash_once_per_stage(monkeypatch, batch=1)
+    for part in range(2):
+        for name in ("traces", "messages"):
+            inbox.deliver(name, cut(awkward, name, 2)[part])
+        result = until_it_works(lambda: query(spark, inbox.folder, output=str(tmp_path / "job")))
+
+    settled, published = rows_of(expected(awkward, "stream_enrich_consume"), "seq", "send_seq"), rows_of(result)
+    assert [seq for seq, *_, kind in published if kind != "revision"] == [seq for seq, _ in settled]
+    versions = {row[:2] for row in published}
+    assert len(versions) == len(published) and versions >= set(settled)
+
+
+def test_file_restored_from_an_archive_is_read(spark, tmp_path):
+    inbox = Inbox(tmp_path / "inbox")
+    for seq, days in enumerate([0, 4000, 0]):
+        inbox.deliver("trace_log", [record(trace(seq, "ACK"))], age=timedelta(days=days))
+        result = QUERIES["raw_trace_index"](spark, inbox.folder, output=str(tmp_path / "job"))
+    assert rows_of(result, "seq") == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize(("query", "column"), [("message_source", "messages"), ("stream_enrich_send", "seq")])
+def test_clock_that_steps_back_doubles_no_message(spark, tmp_path, query, column):
+    inbox, folder = Inbox(tmp_path / "inbox"), tmp_path / "job"
+    inbox.deliver("traces", [trace(1, "SEND", correlation_id="a")])
+    for _ in range(2):
+        inbox.deliver("messages", [message(0, 0, "a")])
+        result = QUERIES[query](spark, inbox.folder, output=str(folder))
+        # The first batch is made to have run in the year 2100.
+        for log in folder.glob("checkpoints/*/offsets/0"):
+            log.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "4102444800000", log.read_text()))
+            log.with_name(".0.crc").unlink(missing_ok=True)
+    assert rows_of(result, column) == [(1,)]
+
+
+def test_second_writer_of_a_table_is_refused(spark, tmp_path):
+    inbox, folder = Inbox(tmp_path / "inbox"), str(tmp_path / "job")
+    inbox.deliver("trace_log", [record(trace(1, "CONSUME"))])
+    QUERIES["raw_trace_index"](spark, inbox.folder, output=folder)
+    inbox.deliver("trace_log", [record(trace(2, "CONSUME"))])
+    with pytest.raises(Exception, match="raw_index is written by stream-"):
+        QUERIES["traces_to_index_job"](spark, inbox.folder, output=folder)
+    assert rows_of(QUERIES["raw_trace_index"](spark, inbox.folder, output=folder), "seq") == [(1,), (2,)]
+
+
+def test_interrupted_archiving_loses_and_doubles_nothing(spark, awkward, tmp_path, monkeypatch):
+    def fail(*_):
+        raise Crash("made up for the test")
+
+    job = IndexArchive(read_table(spark, awkward, "trace_index"), str(tmp_path))
+    with monkeypatch.context() as patched, pytest.raises(Crash):
+        patched.setattr(sink_tables.SnapshotTable, "replace", fail)
+        job.move_flows_before(datetime(2025, 2, 9))
+    for _ in range(2):
+        job.move_flows_before(datetime(2025, 2, 10))
+        assert_same(job.documents(), expected(awkward, "index_archive_job"))
+
+
 def test_restart_in_which_only_one_source_has_news(spark, tmp_path):
     inbox = Inbox(tmp_path / "inbox")
 

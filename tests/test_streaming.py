@@ -3,20 +3,19 @@
 import json
 from datetime import timedelta
 
-import pytest
+from pyspark.sql import functions as F
 
 from hoptrail.jobs.enrichment import aggregated_output, enrichment_service
 from hoptrail.jobs.indexing import quarantine
 from hoptrail.operators.traces import well_formed
 from hoptrail.rules import Rules
-from hoptrail.session import overridden
 from hoptrail.sources.tables import stream_table, stream_tables
 from hoptrail.streaming.commits import CommitMatcher
 from hoptrail.streaming.latencies import ack_latencies, early_reads, send_alerts, settled_reads
-from hoptrail.streaming.runtime import COUNT_STATE_ROWS, Pipeline
+from hoptrail.streaming.retention import BoundedEnricher, Retention
 from hoptrail.streaming.sessions import client_sessions
 from hoptrail.streaming.windows import latency_windows
-from tests.support import Inbox, at, frame, message, record, rows_of, trace
+from tests.support import Inbox, at, frame, message, record, rows_of, rows_stored, trace
 
 DAY = 86400
 
@@ -25,23 +24,6 @@ def naive(seconds: float):
     return at(seconds).replace(tzinfo=None)
 
 
-@pytest.fixture
-def state_rows(spark, monkeypatch):
-    """Tells how many rows each stateful operator of the named stages held when they last ran."""
-    queries, start = {}, Pipeline.start
-
-    def remember(pipeline, stage, **trigger):
-        queries[stage.name] = start(pipeline, stage, **trigger)
-        return queries[stage.name]
-
-    def count(*stages):
-        return [operator.numRowsTotal for name in stages for operator in queries[name].lastProgress.stateOperators]
-
-    monkeypatch.setattr(Pipeline, "start", remember)
-    with overridden(spark, {COUNT_STATE_ROWS: "true"}):
-        yield count
-
-
 def test_reads_of_a_poison_record_stay_out_of_join_state(spark, tmp_path, tiny_pieces, state_rows):
     inbox = Inbox(tmp_path / "inbox")
 
@@ -74,19 +56,22 @@ def test_bursts_and_copies_on_both_sides_stay_out_of_join_state(spark, tmp_path,
     assert max(state_rows("matches")) < 2 * len(burst) + 10
 
 
-def test_read_is_published_at_once_and_again_when_its_send_comes(spark, tmp_path):
+def test_read_is_published_at_once_and_again_when_its_send_or_message_comes(spark, tmp_path):
     inbox = Inbox(tmp_path / "inbox")
 
     def published():
         pipeline = early_reads(*stream_tables(spark, inbox.folder, "traces", "messages"), str(tmp_path / "job"))
-        return rows_of(pipeline.drain(), "seq", "partner_seq", "duration_ms")
+        return rows_of(pipeline.drain(), "seq", "partner_seq", "duration_ms", "publication")
 
     inbox.deliver("messages", [message(0, 1, "a"), message(1, 1, "b")])
-    reads = [trace(2, "CONSUME", 3), trace(3, "CONSUME", 4, offset=1)]
-    inbox.deliver("traces", [trace(1, "SEND", 0, correlation_id="a"), *reads])
-    assert published() == [(2, 1, 3000), (3, None, None)]
-    inbox.deliver("traces", [trace(4, "SEND", 0.5, correlation_id="b")])
-    assert published() == [(2, 1, 3000), (3, None, None), (3, 4, 3500)]
+    reads = [trace(2 + offset, "CONSUME", 3 + offset, offset=offset) for offset in range(3)]
+    inbox.deliver("traces", [trace(0, "SEND", 0, correlation_id="c"), trace(1, "SEND", 0, correlation_id="a"), *reads])
+    complete, unsent, unstored = (2, 1, 3000, "complete"), (3, None, None, "early"), (4, None, None, "early")
+    assert published() == [complete, unsent, unstored]
+
+    inbox.deliver("traces", [trace(5, "SEND", 0.5, correlation_id="b")])
+    inbox.deliver("messages", [message(0, 1, "a"), message(2, 1, "c")])
+    assert published() == [complete, unsent, (3, 5, 3500, "revision"), unstored, (4, 0, 5000, "revision")]
 
 
 def test_alert_is_withdrawn_step_by_step(spark, tmp_path):
@@ -165,6 +150,35 @@ def test_expired_reads_are_forgotten(spark, tmp_path):
     assert rows_of(matcher.waiting.read(), "seq") == [(7,)]
 
 
+def test_each_source_partition_expires_reads_by_its_own_time(spark, tmp_path):
+    matcher = CommitMatcher(spark, str(tmp_path), timedelta(minutes=30), source_partition=F.col("seq") % 2)
+    first = [trace(0, "CONSUME", offset=0), trace(1, "CONSUME", offset=1), trace(3, "FLUSH", DAY)]
+    matcher.match(frame(spark, "traces", first), 0)
+    commits = matcher.match(frame(spark, "traces", [trace(4, "COMMIT", offset=0), trace(5, "COMMIT", offset=1)]), 1)
+    assert rows_of(commits, "seq", "partner_seq") == [(4, 0), (5, None)]
+
+
+def test_retention_is_judged_at_arrival_and_empties_the_tables(spark, tmp_path):
+    enricher = BoundedEnricher(spark, str(tmp_path), Rules(), Retention(), compact_every=1)
+
+    def take_in(batch, traces, messages):
+        enricher.take_in(frame(spark, "traces", traces), frame(spark, "message_log", messages), batch)
+        return rows_of(enricher.results(), "seq", "send_seq", "message_seq")
+
+    sends = [trace(seq, "SEND", correlation_id=flow) for seq, flow in ((10, "a"), (30, "b"))]
+    traces = [trace(5, "CONSUME", offset=0), trace(6, "CONSUME", offset=1), *sends]
+    hopeful = take_in(0, traces, [message(0, 0, "a", seq=1), message(1, 0, "b", seq=7)])
+    assert hopeful == [(5, 10, 1), (6, 30, 7), (10, 10, 1), (30, 30, 7)]
+
+    # The messages catch up: stream time was a day ahead when the first send came, and just more at the second.
+    settled = [(5, 10, 1), (6, None, None), (10, 10, 1)]
+    assert take_in(1, [], [message(2, DAY, seq=10), message(3, DAY + 0.001, seq=30)]) == settled
+    assert rows_of(enricher.waiting.read(), "trace_type", "seq") == [("CONSUME", 5), ("CONSUME", 6), ("pair", 10)]
+    for batch in (2, 3):
+        assert take_in(batch, [trace(40 + batch, "FLUSH", 3 * DAY)], [message(9, seq=40 + batch)]) == settled
+    assert rows_stored(tmp_path / "waiting") == 0 and rows_stored(tmp_path / "pending") == 4
+
+
 def test_reads_wait_for_ever_with_an_expiry_of_zero(spark, tmp_path):
     matcher = CommitMatcher(spark, str(tmp_path), timedelta(0))
     matcher.match(frame(spark, "traces", [trace(1, "CONSUME")]), 0)

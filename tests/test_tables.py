@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoptrail import session
+from hoptrail.analytics.search import search
+from hoptrail.functions.columns import padded
+from hoptrail.sinks.indexes import search_index
 from hoptrail.sinks.tables import AppendTable, KeyedTable, SnapshotTable
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, rows_scanned, rows_stored
 
 SCHEMA = "key string, version int, value string"
 
@@ -25,7 +28,7 @@ def test_batch_is_appended_once(spark, rows, tmp_path):
         table.append(rows(("a", batch, "x")), batch)
     assert rows_of(table.read(), "version") == [(0,), (1,)]
     assert rows_of(table.read(before=1), "version") == [(0,)]
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["batch_0000000000", "batch_0000000001"]
+    assert {path.name for path in tmp_path.iterdir()} == {"_writer-batch-job", "batch_0000000000", "batch_0000000001"}
 
 
 def test_failed_write_leaves_the_old_content(spark, rows, tmp_path):
@@ -63,6 +66,54 @@ def test_compaction_leaves_one_row_per_key_on_disk(spark, rows, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/snapshot_0000000001"), "key", "value") == [("a", "new")]
 
 
+def test_search_of_a_changing_index_neither_shuffles_nor_rewrites_its_snapshot(spark, tmp_path):
+    def documents(count, flow):
+        fields = ["lpad(id, 7, '0') AS trace_id", "'ACK' AS trace_type", "'2025-01-01T00:00:00Z' AS trace_date"]
+        return spark.range(count, numPartitions=1).selectExpr(*fields, f"{flow} AS correlation_id")
+
+    index = search_index(spark, str(tmp_path))
+    index.compact_every = 2
+    index.seed(documents(400_000, "format_string('%07d', id div 2)"))
+    for batch in range(4):
+        moved = documents(1, f"'moved-{batch}'").withColumn("seq", F.lit(batch).cast("long"))
+        index.upsert(padded(moved, index.schema), batch)
+
+    hits = search(index.read(), [("correlation_id", "0000000")])
+    assert rows_of(hits, "trace_id") == [("0000001",)]
+    assert rows_of(search(index.read(), [("correlation_id", "moved-3")]), "trace_id") == [("0000000",)]
+    assert "EqualTo(correlation_id,0000000)" in plan_of(hits) and "SortMergeJoin" not in plan_of(hits)
+    assert rows_scanned(hits) < 50_000
+    assert rows_stored(tmp_path) < 400_010
+
+
+def test_merging_the_upper_layers_keeps_a_key_hidden(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], present=F.isnotnull("value"))
+    for batch, values in enumerate([[("a", 0, "old"), ("b", 0, "old")], [("a", 0, None)], [("b", 0, "new")]]):
+        table.upsert(rows(*values), batch)
+    table.compact(spare=1)
+    assert rows_of(table.read(), "key", "value") == [("b", "new")]
+    assert rows_of(table.read(before=2), "key", "value") == [("b", "old")]
+
+
+def test_old_row_outranks_a_later_but_poorer_one_however_many_the_changes(spark, rows, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
+    table.upsert(rows(("a", 5, "best"), ("b", 1, "old"), ("c", 1, "best")), 0)
+    table.upsert(rows(("a", 4, "late"), ("b", 4, "best"), ("c", None, "late")), 1)
+    assert rows_of(table.read(), "value") == [("best",)] * 3
+    monkeypatch.setattr("hoptrail.sinks.tables.MAX_BROADCAST_BYTES", 0)
+    assert rows_of(table.read(), "value") == [("best",)] * 3
+
+
+def test_table_discards_only_what_it_has_written_itself(spark, rows, tmp_path):
+    AppendTable(spark, str(tmp_path), SCHEMA).append(rows(("a", 0, "earlier run")), 0)
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for batch in (0, 1):
+        table.append(rows(("a", batch, "this run")), batch)
+    table.discard_batches([0, 1])
+    table.discard([str(tmp_path)])
+    assert rows_of(table.read(), "value") == [("earlier run",)]
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert session.fresh_folder(spark, "job").startswith(spark.conf.get(session.CHECKPOINT_DIR) + "/job-")
 

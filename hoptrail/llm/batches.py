@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 
 from hoptrail.llm.frames import spare_name
 
-# Array code needs some tens of bytes for each byte of text, so it gets about this much text at a time.
-SLICE_BYTES = 1 << 20
+# Array code needs up to a hundred bytes for each byte of text, so it gets about this much text at a time.
+SLICE_BYTES = 1 << 18
+# By default, Spark sends so much text at once that its copies outside the heap outweigh all other memory of a task.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers import the library from where this process found it.
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers small batches, unless the session sets their size, and let them import the library.
 
-    That is enough on one machine or with a shared file system. Elsewhere, install it or use ``--py-files``.
+    They look for it where this process found it, which is enough on one machine or with a shared file system.
+    Elsewhere, install it or use ``--py-files``.
     """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(BATCH_BYTES)))
     environment = spark.sparkContext.environment
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
@@ -30,8 +35,14 @@ def expose_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    expose_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker goes on to other tasks, whose NumPy arrays can't use what Arrow's allocator holds on to.
+        pa.default_memory_pool().release_unused()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
 
 
 def with_fields(
@@ -43,7 +54,7 @@ def with_fields(
         parts = slices_of(columns[0])
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
-    expose_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     # Marked so that the optimizer doesn't copy the call into a later filter, which would run it twice.
     call = F.arrow_udf(apply, schema).asNondeterministic()
     name = spare_name()

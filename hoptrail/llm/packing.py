@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hoptrail.llm.batches import Batches, binary_of, expose_library, map_batches, offsets_of, slices_of
+from hoptrail.llm.batches import Batches, binary_of, map_batches, offsets_of, prepare_workers, slices_of
 from hoptrail.llm.bins import best_fit_decreasing, fewest_bins
 from hoptrail.llm.frames import set_aside, text_or_empty
 from hoptrail.llm.tokens import default_tokenizer_file, worker_encoder
@@ -111,7 +111,7 @@ def _place(waiting: DataFrame, packing: Packing) -> DataFrame:
     def repack(partition: pa.Table) -> pa.Table:
         return _repack(partition, packing.capacity)
 
-    expose_library(waiting.sparkSession)
+    prepare_workers(waiting.sparkSession)
     settled: list[DataFrame] = []
     count = waiting.count()
     for exchange in range(packing.exchanges + 1):

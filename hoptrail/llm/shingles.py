@@ -16,6 +16,7 @@ CELL_BITS = 18
 CELLS = 1 << CELL_BITS
 # The tasks' counts are added up in this many slabs of cells.
 SLABS = 256
+TEXT_BYTES_PER_SLICE = 1 << 20
 
 _CELL_SHIFT = np.uint64(64 - CELL_BITS)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -26,7 +27,7 @@ def shingle_hashes(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
     A text with fewer words is one shingle, and a text without words has none.
     """
-    for part in slices_of(texts):
+    for part in slices_of(texts, TEXT_BYTES_PER_SLICE):
         words, offsets = _word_hashes(texts[part])
         shingles = _combined(words, width)
         for start, stop in zip(offsets, offsets[1:]):

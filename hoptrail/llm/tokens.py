@@ -14,8 +14,8 @@ from hoptrail.llm.batches import binary_of, bytes_of, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
-# The most words whose ids a worker remembers; they take about 130 bytes each.
-MAX_REMEMBERED_WORDS = 600_000
+# The most words whose ids a worker remembers; they take about 200 bytes each.
+MAX_REMEMBERED_WORDS = 250_000
 WORDS_PER_CALL = 2_000
 
 _IS_LETTER = np.array([chr(byte).isalpha() and byte < 128 for byte in range(256)])

@@ -30,6 +30,7 @@ LEVELS = len(PROMINENCE_EDGES) + 1
 SHRINKAGE = 2.0
 # Examples count as near copies if they share this many of their smallest shingle hashes.
 SKETCH_SIZE, SKETCH_OVERLAP = 8, 3
+COUNTED_BYTES_PER_SLICE = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -177,7 +178,7 @@ def _smoothed_share(toxic: Column | int, clean: Column | int, usual: float) -> C
 def _term_counts(batches: Batches) -> Batches:
     """How many ``toxic`` and ``clean`` documents have each ``term`` at each ``level`` of prominence."""
     for batch in batches:
-        for part in slices_of(batch["restored"], 4 << 20):
+        for part in slices_of(batch["restored"], COUNTED_BYTES_PER_SLICE):
             split = pc.split_pattern_regex(batch["restored"][part], r"\PL+")
             words = split.flatten().dictionary_encode()
             doc_of_word, docs = pc.list_parent_indices(split).to_numpy(), len(split)

@@ -15,11 +15,15 @@ import xxhash
 PROSE = frozenset("blockquote dd dt figure h1 h2 h3 h4 h5 h6 li p pre tr".split())
 # Elements that by their name aren't part of an article.
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+# Within an article, a header holds its title, and another article is a comment or a teaser.
+FURNITURE_IN_ARTICLE = FURNITURE - {"header"} | {"article"}
 CONTAINERS = frozenset(
     """address article caption center details div dl fieldset figcaption hr main ol section summary table td th
     ul""".split()
 )
 BLOCKS = PROSE | FURNITURE | CONTAINERS
+# Elements that divide a page into regions, and not an article into parts.
+REGIONS = frozenset("article body div main td".split())
 # Elements whose content isn't text of the page. The first four last to the page's end if they aren't closed.
 RAW_TEXT = frozenset("script style textarea title".split())
 UNSEEN = RAW_TEXT | frozenset("audio button canvas iframe noscript object select svg template video".split())
@@ -44,6 +48,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_HIDDEN = re.compile(r"\shidden(?:=|\s*$)|display\s*:\s*none", re.IGNORECASE)
 
 
 class Node(NamedTuple):
@@ -53,26 +58,40 @@ class Node(NamedTuple):
         node: Equal for the elements that the same styles lead to on the same host.
         parent: The position of the node above it among the page's nodes; -1 for the root.
         style: A hash of the sequence of its children's tags and names.
+        route: A hash of the tags and names that lead to it, which the parts of a divided article share.
+        region: The ``route`` of the article, or else of the nearest region, that it lies in.
         is_furniture: Whether the markup says that it isn't part of the article.
-        is_headline: Whether it is the first-level heading of an article.
+        is_heading: Whether it is a top-level heading, which may be the headline.
     """
 
     node: int
     parent: int
     style: int
+    route: int
+    region: int
     is_furniture: bool
-    is_headline: bool
+    is_heading: bool
 
 
-@dataclass(slots=True)
+class Block(NamedTuple):
+    """A stretch of ``text`` directly in a ``node``, of which the share ``linked`` lies in links."""
+
+    node: int
+    text: str
+    linked: float
+
+
+@dataclass(slots=True, eq=False)
 class _Element:
     tag: str
     label: str
-    parent: "_Element | None"
+    parent: "_Element | None" = None
+    article: "_Element | None" = None
     is_furniture: bool = False
-    in_article: bool = False
     children: list["_Element"] = field(default_factory=list)
     node: int = 0
+    route: int = 0
+    region: int = 0
 
 
 def digest(text: str) -> int:
@@ -80,13 +99,14 @@ def digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
-def read_page(markup: str, host: str, trust_markup: bool = True) -> tuple[list[Node], list[tuple[int, str]]]:
-    """A page's distinct nodes, parents first, and its blocks of text in order, each with its node.
+def read_page(markup: str, host: str, trust_markup: bool = True) -> tuple[list[Node], list[Block]]:
+    """A page's distinct nodes, parents first, and its blocks of text in order.
 
     Character references are decoded, and white space within a block becomes one space.
     """
     elements, blocks = _parse(markup)
     elements[0].node = digest(host)
+    _spare_wrappers(elements)
     nodes: list[Node] = []
     positions: dict[int, int] = {}
     for element in elements:
@@ -98,9 +118,9 @@ def read_page(markup: str, host: str, trust_markup: bool = True) -> tuple[list[N
         if element.node not in positions:
             positions[element.node] = len(nodes)
             parent = positions[element.parent.node] if element.parent else -1
-            is_headline = element.tag == "h1" and element.in_article
-            nodes.append(Node(element.node, parent, style, element.is_furniture, is_headline))
-    return nodes, [(element.node, text) for element, text in blocks]
+            marks = element.is_furniture, element.tag == "h1"
+            nodes.append(Node(element.node, parent, style, element.route, element.region, *marks))
+    return nodes, [Block(element.node, *content) for element, *content in blocks]
 
 
 def _numbered(element: _Element) -> Iterator[tuple[int, _Element]]:
@@ -111,8 +131,8 @@ def _numbered(element: _Element) -> Iterator[tuple[int, _Element]]:
         yield number, child
 
 
-def _parse(markup: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
-    current = _Element("body", "body", None)
+def _parse(markup: str) -> tuple[list[_Element], list[tuple[_Element, str, float]]]:
+    current = _Element("body", "body")
     elements, blocks, open_tags = [current], [], Counter()
 
     def close() -> str:
@@ -121,9 +141,9 @@ def _parse(markup: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
         open_tags[closed] -= 1
         return closed
 
-    for raw, is_end, tag, attributes in _block_tags(markup):
+    for raw, linked, is_end, tag, attributes in _block_tags(markup):
         if raw and (text := " ".join(raw.split())):
-            blocks.append((current, text))
+            blocks.append((current, text, linked / len(raw)))
         if is_end:
             while open_tags[tag] and close() != tag:
                 pass
@@ -134,44 +154,55 @@ def _parse(markup: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
             current = _open(tag, attributes, current)
             elements.append(current)
             open_tags[tag] += 1
-    _spare_wrappers(elements)
     return elements, blocks
 
 
 def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     label, is_marked = _describe(tag, attributes)
-    is_furniture = is_marked or (tag in FURNITURE and not (tag == "header" and parent.in_article))
-    element = _Element(tag, label, parent, is_furniture, parent.in_article or tag in ("article", "main"))
+    element = _Element(tag, label, parent, parent.article, route=digest(f"{parent.route} {label}"))
+    element.is_furniture = is_marked or tag in (FURNITURE_IN_ARTICLE if parent.article else FURNITURE)
+    element.article = parent.article or (element if tag == "article" else None)
+    nearest_region = parent.route if parent.tag in REGIONS else parent.region
+    element.region = element.article.route if element.article else nearest_region
     parent.children.append(element)
     return element
 
 
 def _spare_wrappers(elements: list[_Element]) -> None:
-    """What holds the first headline or the main element is no furniture, though it be a form or ``has-sidebar``."""
-    element = next((each for each in elements if each.tag == "main" or (each.tag == "h1" and each.in_article)), None)
-    while element:
-        element.is_furniture, element = False, element.parent
+    """What holds the likely headline or the main element is no furniture, though it be a form or ``has-sidebar``."""
+    headings = [each for each in elements if each.tag == "h1" and (each.article or not each.parent.is_furniture)]
+    headline = min(headings, key=lambda heading: heading.article is None, default=None)
+    for element in (headline, next((each for each in elements if each.tag == "main"), None)):
+        while element:
+            element.is_furniture &= element.tag in FURNITURE and element.tag != "form"
+            element = element.parent
 
 
 @lru_cache(maxsize=1024)
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, which is its tag and the words of its names, and whether those mark it as furniture."""
+    """An element's label, which is its tag and the words of its names, and whether it is marked as furniture."""
     words = re.findall("[a-z]+", " ".join(_NAMES.findall(attributes)).lower())
-    return ".".join([tag, *words]), not FURNITURE_WORDS.isdisjoint(words)
+    return ".".join([tag, *words]), bool(FURNITURE_WORDS.intersection(words) or _HIDDEN.search(attributes))
 
 
-def _block_tags(markup: str) -> Iterator[tuple[str, bool, str, str]]:
-    """Each tag of a block element, as the decoded text before it, whether it is an end tag, its name and attributes."""
-    position, parts, never_closed = 0, [], set()
+def _block_tags(markup: str) -> Iterator[tuple[str, int, bool, str, str]]:
+    """Each tag of a block element.
+
+    It comes as the decoded text before it, how much of that is linked, whether it is an end tag, name and attributes.
+    """
+    position, parts, linked, in_link, never_closed = 0, [], 0, False, set()
     while match := _MARKUP.search(markup, position):
         if match.start() > position:
             parts.append(html.unescape(markup[position : match.start()]))
+            linked += in_link * len(parts[-1])
         position = match.end()
         slash, tag, attributes = match.groups("")
         tag = tag.lower()
         if tag in BLOCKS:
-            yield "".join(parts), bool(slash), tag, attributes
-            parts = []
+            yield "".join(parts), linked, bool(slash), tag, attributes
+            parts, linked, in_link = [], 0, in_link and not slash
+        elif tag == "a":
+            in_link = "href" in attributes.lower()
         elif tag == "br":
             parts.append(" ")
         elif tag in UNSEEN and not (slash or attributes.endswith("/") or tag in never_closed):
@@ -181,4 +212,4 @@ def _block_tags(markup: str) -> Iterator[tuple[str, bool, str, str]]:
                 position = len(markup)
             else:
                 never_closed.add(tag)
-    yield "".join(parts) + html.unescape(markup[position:]), True, "body", ""
+    yield "".join(parts) + html.unescape(markup[position:]), linked, True, "body", ""

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from hoptrail.llm.batches import Batches, map_batches, with_fields
 from hoptrail.llm.frames import set_aside, text_or_empty
@@ -24,16 +25,14 @@ _NODE = pa.struct(
         "node": pa.int64(),
         "parent": pa.int32(),
         "style": pa.int64(),
+        "route": pa.int64(),
+        "region": pa.int64(),
         "is_furniture": pa.bool_(),
-        "is_headline": pa.bool_(),
+        "is_heading": pa.bool_(),
     }
 )
-_BLOCK = pa.struct({"node": pa.int64(), "text": pa.string()})
+_BLOCK = pa.struct({"node": pa.int64(), "text": pa.string(), "linked": pa.float64()})
 _PAGE = pa.struct({"layout": pa.int64(), "nodes": pa.list_(_NODE), "blocks": pa.list_(_BLOCK)})
-_PAGE_SCHEMA = (
-    "layout long, nodes array<struct<node: long, parent: int, style: long, is_furniture: boolean,"
-    " is_headline: boolean>>, blocks array<struct<node: long, text: string>>"
-)
 
 
 @dataclass(frozen=True)
@@ -45,7 +44,7 @@ class StyleTree:
         attenuation: With each further style of a node, its children's part in its importance shrinks by this factor.
         template_pages: A text that this many pages have at one node is wholly template, however large the site is.
         trust_markup: Whether elements such as ``nav`` or ``class="comments"`` have no importance from the outset.
-            Entropy alone can't tell readers' comments from an article, or learn anything from a host's only page.
+            Entropy alone learns nothing from a host's only page, and little about adverts that keep changing.
     """
 
     threshold: float = 0.3
@@ -72,14 +71,21 @@ def noisy_nodes(nodes: Sequence[Mapping], tree: StyleTree) -> list[int]:
     """Those of one page's measured nodes, given parents first, whose text is to be removed.
 
     A branch's importance blends its ``presentation`` with the ``content`` importance of all text below it. A
-    branch of low importance goes as a whole, unless it holds the page's main text or its headline.
+    branch of low importance goes as a whole, unless it holds the page's main text or its headline. What
+    lies before the headline or after the main text's region, such as readers' comments, goes however varied it is.
     """
     own = [(0.0, 0.0) if node["is_furniture"] else (node["content"] * node["chars"], node["chars"]) for node in nodes]
     masses, lengths = map(list, zip(*own))
-    main = max(range(len(nodes)), key=masses.__getitem__)
+    headings = [index for index, node in enumerate(nodes) if node["is_heading"] and not node["is_furniture"]]
+    start = min(headings, default=-1)
+    main = max(range(len(nodes)), key=lambda index: (masses[index] > 0 and index > start, masses[index]))
     cutoff = tree.threshold * nodes[main]["content"]
+    # A heading that all pages share is the site's name, unless it stands in the main text's own region.
+    own_headings = (n for n in headings if nodes[n]["content"] >= cutoff or nodes[n]["region"] == nodes[main]["region"])
+    headline = next(own_headings, main)
+    extent = _extent(nodes, main, headline)
 
-    stays = [index == main or node["is_headline"] for index, node in enumerate(nodes)]
+    stays = [index in (main, headline) for index in range(len(nodes))]
     is_low = [False] * len(nodes)
     for index, node in reversed(list(enumerate(nodes))):
         share = tree.attenuation ** (node["styles"] - 1)
@@ -93,11 +99,21 @@ def noisy_nodes(nodes: Sequence[Mapping], tree: StyleTree) -> list[int]:
     noise = []
     for index, node in enumerate(nodes):
         is_low[index] |= node["parent"] >= 0 and is_low[node["parent"]]
-        if node["chars"] and (is_low[index] or (node["content"] < cutoff and not node["is_headline"])):
+        is_dull = node["content"] < cutoff and index != headline
+        if node["chars"] and (is_low[index] or is_dull or index not in extent):
             noise.append(node["node"])
     return noise
 
 
+def _extent(nodes: Sequence[Mapping], main: int, headline: int) -> range:
+    """The positions from the headline to the end of the last part of the region that holds the main text."""
+    inside: set[int] = set()
+    for index, node in enumerate(nodes):
+        if node["route"] == nodes[main]["region"] or node["parent"] in inside:
+            inside.add(index)
+    return range(min(*inside, headline), max(inside) + 1)
+
+
 def _parsed(pages: DataFrame, tree: StyleTree) -> DataFrame:
     """Each page's ``nodes`` and ``blocks``. Pages with the same nodes have the same ``layout``."""
 
@@ -107,7 +123,7 @@ def _parsed(pages: DataFrame, tree: StyleTree) -> DataFrame:
 
     inputs = text_or_empty("html").alias("html"), host_of(text_or_empty("url")).alias("host")
     rows = set_aside(pages, ["text", "n_chars"], *inputs, F.xxhash64("url").alias("page"))
-    return with_fields(rows, parse, _PAGE_SCHEMA, F.col("html"), F.col("host"))
+    return with_fields(rows, parse, from_arrow_type(_PAGE).simpleString(), F.col("html"), F.col("host"))
 
 
 def _noise_by_layout(parsed: DataFrame, tree: StyleTree) -> DataFrame:
@@ -115,7 +131,7 @@ def _noise_by_layout(parsed: DataFrame, tree: StyleTree) -> DataFrame:
 
     def feature(block: Column) -> Column:
         wording = F.xxhash64(F.regexp_replace(block.text, "[0-9]+", "0"))
-        return F.struct(block.node.alias("node"), wording.alias("wording"), F.length(block.text).alias("chars"))
+        return block.withField("wording", wording).withField("chars", F.length(block.text)).dropFields("text")
 
     def mark(batches: Batches) -> Batches:
         for batch in batches:
@@ -135,7 +151,8 @@ def _node_importance(places: DataFrame, texts: DataFrame, tree: StyleTree) -> Da
     """For each ``node`` its number of ``styles``, its mean ``chars``, and two importances from 0 to 1.
 
     ``presentation`` is the entropy of its styles. ``content`` is one less the mean entropy with which its texts are
-    spread over its pages, counting one more page of fresh text, so that a few pages prove little.
+    spread over its pages, counting one more page of fresh text, so that a few pages prove little. Text in links
+    is another page's content, and adds nothing.
     """
     pages, chars = F.col("pages"), F.col("chars")
     by_style = places.groupBy("node", "style").agg(F.sum("pages").alias("pages"))
@@ -147,13 +164,16 @@ def _node_importance(places: DataFrame, texts: DataFrame, tree: StyleTree) -> Da
     )
 
     spread = F.log(F.least(pages, F.lit(tree.template_pages)))
-    by_text = texts.groupBy("node", "wording").agg(F.count("*").alias("pages"), F.sum(chars).alias("chars"))
-    written = by_text.groupBy("node").agg(F.sum(chars).alias("chars"), F.sum(chars * spread).alias("spread"))
+    amounts = [F.sum(chars).alias("chars"), F.sum("linked").alias("linked")]
+    texts = texts.withColumn("linked", F.col("linked") * chars)
+    by_text = texts.groupBy("node", "wording").agg(F.count("*").alias("pages"), *amounts)
+    written = by_text.groupBy("node").agg(F.sum(chars * spread).alias("spread"), *amounts)
+    unlinked = F.coalesce(1 - F.col("linked") / chars, F.lit(1.0))
     sameness = F.least(F.coalesce(F.try_divide("spread", chars * spread), F.lit(0.0)), F.lit(1.0))
     return arranged.join(written, "node", "left").select(
         "node",
         "styles",
         "presentation",
-        (1 - sameness * pages / (pages + 1)).alias("content"),
+        (unlinked * (1 - sameness * pages / (pages + 1))).alias("content"),
         F.coalesce(chars / pages, F.lit(0.0)).alias("chars"),
     )

@@ -20,7 +20,7 @@ def pages_of(spark, rows):
 def text_blocks(markup: str) -> list[str]:
     nodes, blocks = read_page(markup, "host")
     furniture = {node.node for node in nodes if node.is_furniture}
-    return [text for node, text in blocks if node not in furniture]
+    return [text for node, text, _ in blocks if node not in furniture]
 
 
 @pytest.mark.parametrize(
@@ -36,6 +36,7 @@ def text_blocks(markup: str) -> list[str]:
         ("<header>site</header><article><header><h1>Title</h1></header>x<footer>y</footer></article>", ["Title", "x"]),
         ("<form class='has-sidebar'><main>kept</main><div id=comments><p>first!</div></form>", ["kept"]),
         ("<div class='head shadow'>no advert</div><div class='top_ad'>advert</div>", ["no advert"]),
+        ("<p hidden>a</p><div style='display: none'>b</div><p title='well hidden gem'>c", ["c"]),
     ],
 )
 def test_blocks_of_broken_markup(markup, blocks):
@@ -51,9 +52,9 @@ def test_template_is_learnt_per_host_without_any_hint_in_the_markup(spark):
     notice = "We use biscuits to improve this site"
 
     def templated(number):
-        sidebar = f"<div><p>{prose(-1, 30)}</p><h4>{prose(number + 500, 2)}</h4></div>"
-        story = f"<div><h2>{prose(number + 100, 4)}</h2><p>{prose(number)}</p><p>{notice}</p></div>"
-        return f"<div>Home Shop About</div>{story}{sidebar}<div>{notice}, visitor {number}</div>"
+        box = f"<div><p>{prose(-1, 30)}</p><h4>{prose(number + 500, 2)}</h4></div>"
+        story = f"<h2>{prose(number + 100, 4)}</h2><p>{prose(number)}</p>{box}<p>{notice}</p>"
+        return f"<div>Home Shop About</div>{story}<div>{notice}, visitor {number}</div>"
 
     rows = [(number, f"https://big.example/{number}", templated(number)) for number in range(2, 22)]
     rows.append((99, "https://small.example/", f"<div>{notice}</div>"))
@@ -63,6 +64,24 @@ def test_template_is_learnt_per_host_without_any_hint_in_the_markup(spark):
     assert rows_of(result, "page_id", "text") == [*stories, (99, notice)]
 
 
+def test_links_and_comments_go_although_they_vary(spark):
+    def story(number):
+        return [prose(number, 4), prose(number + 100, 12), prose(number + 200), prose(number + 300, 9), "one", "two"]
+
+    def page(number):
+        title, lead, first, second, *items = story(number)
+        teasers = "".join(f"<li><a href='/{n}'>{prose(number + n, 6)}</a>" for n in (400, 500))
+        replies = "".join(f"<div><b>user{n}</b><p>{prose(number + 600 + n, 40)}</div>" for n in range(number % 4))
+        return (
+            f"<div class=a><h1>The Site</h1>{prose(number + 700, 5)}</div><div class=b><h1>{title}</h1><p>{lead}</p>"
+            f"<div class=c><p>{first}</div><ul>{teasers}</ul><div class=c><p>{second}<p>{'<p>'.join(items)}</div>"
+            f"<div class=d>{replies}</div></div>"
+        )
+
+    pages = pages_of(spark, [(number, "https://site.example/", page(number)) for number in range(12)])
+    assert rows_of(extract_main_text(pages), "page_id", "text") == [(n, "\n\n".join(story(n))) for n in range(12)]
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     same = (3, "http://same.example/", "<nav>menu</nav><article><h1>Title</h1><p>Body 😀</article>")
     rows = [(None, None, "<p>no url"), (1, "x", None), (2, "http://a/", "<nav>only a menu</nav>"), *[same] * 20]

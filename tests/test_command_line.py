@@ -164,7 +164,7 @@ def test_rows_lost_to_the_allowed_lateness_are_logged(spark, tmp_path, caplog):
     spark.streams.addListener(listener)
     try:
         with caplog.at_level(logging.INFO, "hoptrail"):
-            for arriving in (message(1, 7200), message(0, 0)):
+            for arriving in (message(1, 7200, "a"), message(0, 0, "b")):
                 inbox.deliver("messages", [arriving])
                 stream_enrich_send(spark, inbox.folder, Rules(lateness=timedelta(hours=1)), str(tmp_path / "job"))
             wait_until(lambda: "dropped 1 rows that came later than allowed" in caplog.text, seconds=20)

@@ -113,7 +113,8 @@ def test_clock_that_steps_back_doubles_no_message(spark, tmp_path, query, column
     inbox, folder = Inbox(tmp_path / "inbox"), tmp_path / "job"
     inbox.deliver("traces", [trace(1, "SEND", correlation_id="a")])
     for _ in range(2):
-        inbox.deliver("messages", [message(0, 0, "a")])
+        for copies in (1, 2):
+            inbox.deliver("messages", [message(0, 0, "a")] * copies)
         result = QUERIES[query](spark, inbox.folder, output=str(folder))
         # The first batch is made to have run in the year 2100.
         for log in folder.glob("checkpoints/*/offsets/0"):

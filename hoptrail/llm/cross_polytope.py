@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Three rounds of random signs and a Hadamard transform hash as well as a truly random rotation.
-ROTATION_ROUNDS = 3
+# Three passes of random signs and a Hadamard transform hash as well as a truly random rotation.
+ROTATION_PASSES = 3
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -24,7 +24,7 @@ class PolytopeHash:
     """Hash tables whose buckets are the signed axes nearest to a unit vector after each of some rotations.
 
     Attributes:
-        signs: The random signs, by table, polytope, round and coordinate.
+        signs: The random signs, by table, polytope, pass and coordinate.
         axes: How many axes each polytope of a table has. The last may use only some of the coordinates.
         max_norm: The greatest length of an indexed vector.
     """
@@ -39,7 +39,7 @@ class PolytopeHash:
         padded = 1 << dimensions.bit_length()
         whole, rest = divmod(max(round(math.log2(buckets)), padded.bit_length()), padded.bit_length())
         axes = (padded,) * whole + ((1 << rest - 1,) if rest else ())
-        shape = (tables, len(axes), ROTATION_ROUNDS, padded)
+        shape = (tables, len(axes), ROTATION_PASSES, padded)
         return cls(np.random.default_rng(seed).choice(np.float32([-1, 1]), shape), axes, max_norm)
 
     @property
@@ -68,9 +68,9 @@ class PolytopeHash:
         found = []
         for table, polytopes in enumerate(self.signs):
             buckets, totals = np.full((len(units), 1), table), np.zeros((len(units), 1), np.float32)
-            for rounds, axes in zip(polytopes, self.axes):
+            for passes, axes in zip(polytopes, self.axes):
                 rotated = padded
-                for signs in rounds:
+                for signs in passes:
                     rotated = hadamard(rotated * signs[:, None])
                 vertices, projections = _greatest(np.hstack([rotated[:axes].T, -rotated[:axes].T]), count)
                 # The i-th best bucket so far with the j-th best vertex can rank no higher than i times j.

@@ -106,7 +106,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _place(waiting: DataFrame, packing: Packing) -> DataFrame:
-    """Improve a packing of ``item`` and ``length`` into ``sequence_id`` round by round."""
+    """Improve a packing of ``item`` and ``length`` into ``sequence_id``, one exchange after another."""
 
     def repack(partition: pa.Table) -> pa.Table:
         return _repack(partition, packing.capacity)

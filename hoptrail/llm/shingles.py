@@ -57,7 +57,7 @@ class ShingleOrder:
 
     @classmethod
     def of(cls, texts: DataFrame, width: int) -> "ShingleOrder":
-        """Count the shingles of every ``text``. The driver gets one number per cell, whatever the corpus's size."""
+        """Count the shingles of every ``text``. That collects one number per cell, whatever the corpus's size."""
         loads = _cell_loads(texts, width)
         ranks = np.argsort(np.argsort(loads, kind="stable"))
         rare_cells = int(np.count_nonzero(loads <= 2 * loads.mean() + 2))

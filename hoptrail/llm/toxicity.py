@@ -39,7 +39,7 @@ class Training:
 
     Attributes:
         max_examples: The most labelled documents that are used.
-        max_terms: The most terms that reach the driver.
+        max_terms: The most terms in the lexicon.
         min_evidence: The log-likelihood ratio by which a term's documents, from some level of prominence on,
             must be more toxic than others.
         min_risk: The least share of toxic ones among those documents.

@@ -191,9 +191,12 @@ class _Join:
         rare = rare.withColumns({"leader": leader, "has_peer": has_peer}).where("has_peer")
 
         # Any share of all sets may hold a common anchor, so these aren't gathered in a window.
-        common = self.profiles.select("node", "size", F.explode("common").alias("anchor"))
-        leaders = common.groupBy("anchor").agg(F.min("node").alias("leader"), (F.count("*") > 1).alias("has_peer"))
-        common = spread_join(common, pin(leaders.where("has_peer")), ["anchor"], "inner", by=["node"])
+        common = self.profiles.select("node", "size", F.size("rare").alias("skipped"), F.posexplode("common"))
+        common = common.selectExpr("node", "size", "skipped + pos AS pos", "col AS anchor")
+        bounds = F.max(reach).alias("widest"), F.min("size").alias("smallest"), F.count("*").alias("holders")
+        leaders = pin(common.groupBy("anchor").agg(F.min("node").alias("leader"), *bounds).where("holders > 1"))
+        common = spread_join(common, leaders, ["anchor"], "inner", by=["node"])
+        common = common.where((F.col("widest") >= F.col("size")) & (reach >= F.col("smallest")))
         return union_all(rare, common).groupBy("leader", "node", "size").agg(F.count("*").alias("anchors"))
 
     def _links(self, seats: DataFrame, spanning: bool) -> DataFrame:

@@ -20,6 +20,9 @@ from hoptrail.llm.urls import host_of
 from hoptrail.operators.joins import lookup_join
 from hoptrail.session import pin
 
+# Text before a page's first heading counts this much in the choice of its main text.
+EARLY_TEXT_WEIGHT = 0.2
+
 _NODE = pa.struct(
     {
         "node": pa.int64(),
@@ -77,8 +80,7 @@ def noisy_nodes(nodes: Sequence[Mapping], tree: StyleTree) -> list[int]:
     own = [(0.0, 0.0) if node["is_furniture"] else (node["content"] * node["chars"], node["chars"]) for node in nodes]
     masses, lengths = map(list, zip(*own))
     headings = [index for index, node in enumerate(nodes) if node["is_heading"] and not node["is_furniture"]]
-    start = min(headings, default=-1)
-    main = max(range(len(nodes)), key=lambda index: (masses[index] > 0 and index > start, masses[index]))
+    main = _main_node(nodes, masses, min(headings, default=-1))
     cutoff = tree.threshold * nodes[main]["content"]
     # A heading that all pages share is the site's name, unless it stands in the main text's own region.
     own_headings = (n for n in headings if nodes[n]["content"] >= cutoff or nodes[n]["region"] == nodes[main]["region"])
@@ -105,6 +107,16 @@ def noisy_nodes(nodes: Sequence[Mapping], tree: StyleTree) -> list[int]:
     return noise
 
 
+def _main_node(nodes: Sequence[Mapping], masses: Sequence[float], first_heading: int) -> int:
+    """The position of the most important text, which rarely comes before the first heading."""
+
+    def weight(index: int) -> float:
+        may_follow = index > first_heading or index == nodes[first_heading]["parent"]
+        return masses[index] * (1 if may_follow else EARLY_TEXT_WEIGHT)
+
+    return max(range(len(nodes)), key=weight)
+
+
 def _extent(nodes: Sequence[Mapping], main: int, headline: int) -> range:
     """The positions from the headline to the end of the last part of the region that holds the main text."""
     inside: set[int] = set()
@@ -122,7 +134,7 @@ def _parsed(pages: DataFrame, tree: StyleTree) -> DataFrame:
         return pa.array([(digest(repr(nodes)), nodes, blocks) for nodes, blocks in read], _PAGE)
 
     inputs = text_or_empty("html").alias("html"), host_of(text_or_empty("url")).alias("host")
-    rows = set_aside(pages, ["text", "n_chars"], *inputs, F.xxhash64("url").alias("page"))
+    rows = set_aside(pages, ["text", "n_chars"], *inputs, F.xxhash64("url", "html").alias("page"))
     return with_fields(rows, parse, from_arrow_type(_PAGE).simpleString(), F.col("html"), F.col("host"))
 
 

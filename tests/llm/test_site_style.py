@@ -82,6 +82,11 @@ def test_links_and_comments_go_although_they_vary(spark):
     assert rows_of(extract_main_text(pages), "page_id", "text") == [(n, "\n\n".join(story(n))) for n in range(12)]
 
 
+def test_text_that_lies_directly_beside_its_headline(spark):
+    markup = f"<div class=a><div><h1>Title</h1>{prose(1)}</div></div><div class=b><div>{prose(2, 30)}</div></div>"
+    assert rows_of(extract_main_text(pages_of(spark, [(0, None, markup)])), "text") == [(f"Title\n\n{prose(1)}",)]
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     same = (3, "http://same.example/", "<nav>menu</nav><article><h1>Title</h1><p>Body 😀</article>")
     rows = [(None, None, "<p>no url"), (1, "x", None), (2, "http://a/", "<nav>only a menu</nav>"), *[same] * 20]

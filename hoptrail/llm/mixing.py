@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from hoptrail.llm.frames import set_aside, text_or_empty, with_prefix_scan, words_of
 from hoptrail.llm.hypergeometric import split_quotas
 from hoptrail.operators.joins import lookup_join
+from hoptrail.operators.ordered import row_no, running
 from hoptrail.session import pin
 
 # A prime above any quota, so that multiplying by it permutes the numbers below the quota.
 PERMUTING_PRIME = (1 << 61) - 1
+# A block is crowded if it has this many times the mean size even without its largest document.
+CROWDED_BLOCK = 32
 
 
 @dataclass(frozen=True)
@@ -84,16 +87,21 @@ def mix(docs: DataFrame, targets: DataFrame, mixture: Mixture = Mixture()) -> Da
 
     A row comes once for each time that it is taken, with ``shard``, ``position`` (there, from 0), ``repeat``
     (from 0) and ``taken``, which is its size unless the mixture cuts it. Input columns with these names are
-    replaced. Rows whose size is null or not positive are never taken. Repeated rows are separate documents,
-    ids may be null, and no rows give no rows. The result doesn't depend on how the input is partitioned.
+    replaced. Rows whose size is null or not positive are never taken. Repeated rows are separate documents, and
+    a crowd of them is spread over the shards like any others. Ids may be null, and no rows give no rows. The result
+    doesn't depend on how the input is partitioned.
     """
     draw = F.xxhash64(F.lit(mixture.seed), "doc_id", "size").alias("draw")
     rows = set_aside(docs, ["shard", "position", "repeat", "taken"], "source", _size().alias("size"), draw)
     sources = _passes(targets, mixture)
-    rows = lookup_join(rows, sources, ["source"], "inner", by=["draw"], nulls_equal=True)
-    rows = rows.withColumn("block", F.pmod("draw", "blocks"))
-
-    blocks = pin(_blocks(rows))
+    rows = lookup_join(rows, sources, ["source"], "inner", by=["draw"], nulls_equal=True).withColumn("block", _block())
+
+    sizes = _block_sizes(rows)
+    crowded = sizes.where(F.col("size") - F.col("largest") > CROWDED_BLOCK * mixture.block_size)
+    if not crowded.isEmpty():
+        rows = _dealt_anew(rows, crowded)
+        sizes = _block_sizes(rows)
+    blocks = pin(_blocks(sizes))
     (total,) = targets.select(F.sum("target")).first()
     draws = _draws(blocks, max(math.ceil((total or 0) / mixture.shard_size), 1), mixture.seed)
     plan = draws.join(blocks.select("source_no", "block", "partial"), ["source_no", "block"])
@@ -133,10 +141,35 @@ def _passes(targets: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def _blocks(rows: DataFrame) -> DataFrame:
+def _block() -> Column:
+    """A row's block. Rows without a size have none and go, by a generator, since a filter would count words twice."""
+    return F.explode(F.when(F.col("size") > 0, F.array(F.pmod("draw", "blocks"))))
+
+
+def _block_sizes(rows: DataFrame) -> DataFrame:
+    """The ``size`` of each block, and that of its ``largest`` document."""
+    by_block = rows.groupBy("source_no", "blocks", "passes", "rest", "block")
+    return pin(by_block.agg(F.sum("size").alias("size"), F.max("size").alias("largest")))
+
+
+def _dealt_anew(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each row of the ``crowded`` blocks a draw of its own, which rows that agree in id and size lack.
+
+    They are numbered in the order of their content, so only rows that are equal throughout can change places.
+    """
+    keys = ["source_no", "block"]
+    content = F.xxhash64(F.to_json("row"))
+    marks = crowded.select(*keys, F.lit(True).alias("is_crowded"))
+    marked = lookup_join(rows.withColumn("content", content), marks, keys, "left", by=["content"])
+    crowd = pin(marked.where("is_crowded").withColumn("tie", F.monotonically_increasing_id()))
+    numbered = running(crowd, ["draw"], ["content", "tie"], copy=row_no())
+    dealt = pin(numbered.withColumn("draw", F.xxhash64("draw", "copy")).withColumn("block", _block()))
+    return marked.where("is_crowded IS NULL").select(*rows.columns).union(dealt.select(*rows.columns))
+
+
+def _blocks(sizes: DataFrame) -> DataFrame:
     """One row per block; ``partial`` is how much the partial pass still needs when it comes to that block."""
-    sizes = rows.groupBy("source_no", "blocks", "passes", "rest", "block").agg(F.sum("size").alias("size"))
-    summed = with_prefix_scan(pin(sizes), "source_no", "block", {"before": (F.sum, "size")})
+    summed = with_prefix_scan(sizes, "source_no", "block", {"before": (F.sum, "size")})
     return summed.selectExpr("source_no", "blocks", "passes", "block", "rest - coalesce(before, 0) AS partial")
 
 

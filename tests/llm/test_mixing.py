@@ -78,6 +78,22 @@ def test_mix_meets_its_targets_in_every_shard(spark, whole_documents):
     assert rows_of(mix(sized(spark, rows[::-1]).repartition(5), targets, mixture)) == mixed
 
 
+@pytest.mark.parametrize("crowd_id", [None, 7])
+def test_crowd_under_one_id_is_spread_over_all_shards(spark, tiny_pieces, crowd_id):
+    rows = [(n, "web", 10, n) if n % 3 else (crowd_id, "web", 10, -1 - n % 2) for n in range(3000)]
+    mixture = Mixture(share=0.8, block_size=50, shard_size=4000)
+
+    def mixed(rows, partitions):
+        docs = spark.createDataFrame(rows, "doc_id long, source string, size long, note long").repartition(partitions)
+        return rows_of(mix(docs, source_targets(docs, repeating_weights([1]), mixture), mixture), "shard", "note")
+
+    taken = mixed(rows, 2)
+    totals, from_crowd = Counter(shard for shard, _ in taken), Counter(shard for shard, note in taken if note < 0)
+    assert len(taken) == 2400 and len(totals) == 6
+    assert all(0.2 < from_crowd[shard] / total < 0.5 for shard, total in totals.items())
+    assert mixed(rows[::-1], 3) == taken
+
+
 def test_odd_rows(spark):
     rows = [(None, None, 4), (1, None, 3), (1, None, 3), (2, None, None), (3, None, -5)]
     rows += [(4, "empty", 0), (5, "a", 10**9)]

@@ -34,14 +34,18 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
-    """A number of bins that no packing of the items can undercut.
+    """A number of bins that no packing of the items can undercut."""
+    return fewest_bins_for_counts(*np.unique(lengths.astype(np.int64), return_counts=True), capacity)
+
+
+def fewest_bins_for_counts(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> int:
+    """The same bound from the items' distinct ``sizes``, in ascending order, and how many there are of each.
 
     A dual-feasible function maps lengths so that items which fit into one bin still do, which makes the
     mapped total a lower bound. Two families are composed here (Fekete and Schepers, 2001). The first ignores
     items below a threshold, and gives a whole bin to those beside which only such items fit. The second rounds
     down to multiples of 1/k of a bin.
     """
-    sizes, counts = np.unique(lengths.astype(np.int64), return_counts=True)
     steps = np.arange(1, MAX_ROUNDING_STEPS + 1)[:, None]
     whole, rest = np.divmod(sizes * (steps + 1), capacity)
     # One row per rounding function, after the identity, in units that keep all values whole.
@@ -52,6 +56,6 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     small = np.searchsorted(sizes, thresholds)
     large = np.searchsorted(sizes, capacity - thresholds, side="right")
     mapped_before = np.pad(np.cumsum(mapped * counts, axis=1), [(0, 0), (1, 0)])
-    items_from = len(lengths) - np.pad(np.cumsum(counts), (1, 0))
+    items_from = counts.sum() - np.pad(np.cumsum(counts), (1, 0))
     totals = mapped_before[:, large] - mapped_before[:, small] + bin_size * items_from[large]
     return int((-(-totals // bin_size)).max())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hoptrail.llm.batches import Batches, binary_of, map_batches, offsets_of, prepare_workers, slices_of
-from hoptrail.llm.bins import best_fit_decreasing, fewest_bins
+from hoptrail.llm.bins import best_fit_decreasing, fewest_bins, fewest_bins_for_counts
 from hoptrail.llm.frames import set_aside, text_or_empty
 from hoptrail.llm.tokens import default_tokenizer_file, worker_encoder
 from hoptrail.operators.joins import union_all
@@ -36,6 +36,19 @@ class Packing:
     exchanges: int = 3
 
 
+@dataclass(frozen=True)
+class Certificate:
+    """How many ``sequences`` a packing has, and the ``fewest`` that no packing of its pieces can undercut."""
+
+    sequences: int
+    fewest: int
+
+    @property
+    def gap(self) -> int:
+        """The most sequences that a better packing could save. At 0, this one is optimal."""
+        return self.sequences - self.fewest
+
+
 def pack_documents(docs: DataFrame, packing: Packing = Packing(), tokenizer_file: str | None = None) -> DataFrame:
     """The pieces of ``cut_pieces``, placed by ``pack_pieces``."""
     return pack_pieces(cut_pieces(docs, packing, tokenizer_file), packing)
@@ -105,6 +118,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", "length", F.col("parts.doc_id").alias("doc_ids"), ids.alias("ids"))
 
 
+def certify(packed: DataFrame, packing: Packing = Packing()) -> Certificate:
+    """Hold a whole packing, across its partitions, against its lower bound. That takes only one count per length."""
+    openers = F.count_if(F.col("offset") == 0).alias("openers")
+    totals = packed.groupBy("length").agg(F.count("*").alias("pieces"), openers).toArrow().sort_by("length")
+    lengths, pieces, opened = (column.to_numpy() for column in totals.columns)
+    return Certificate(int(opened.sum()), fewest_bins_for_counts(lengths, pieces, packing.capacity))
+
+
 def _place(waiting: DataFrame, packing: Packing) -> DataFrame:
     """Improve a packing of ``item`` and ``length`` into ``sequence_id``, one exchange after another."""
 

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from hoptrail.llm import queries
 from hoptrail.llm.bins import best_fit_decreasing, fewest_bins
-from hoptrail.llm.packing import Packing, assemble_sequences, pack_documents, pack_pieces
+from hoptrail.llm.packing import Certificate, Packing, assemble_sequences, certify, pack_documents, pack_pieces
 from hoptrail.llm.tokens import Encoder, default_tokenizer_file
 from tests.llm.support import documents, prose, stored_rows, with_clashes
 from tests.support import rows_of
@@ -87,6 +87,15 @@ def test_exchanges_between_uncertified_partitions_save_sequences(spark):
     assert rows_of(packings[1], "length", "item") == rows_of(pieces, "length", "item")
 
 
+@pytest.mark.parametrize(
+    ("lengths", "sequences", "fewest"), [([], 0, 0), ([100, 51, 51, 51, 20], 4, 4), ([40, 40, 30, 30, 30, 30], 3, 2)]
+)
+def test_certificate_tells_how_much_a_better_packing_could_save(spark, lengths, sequences, fewest):
+    packed = pack_pieces(spark.createDataFrame(list(zip(lengths)), "length long").coalesce(1), Packing(100))
+    certificate = certify(packed, Packing(100))
+    assert certificate == Certificate(sequences, fewest) and certificate.gap == sequences - fewest
+
+
 def test_sequences_give_back_every_document(spark, encoder):
     rows = [(0, None), (1, ""), (None, "no id"), (2, "twice"), (2, "twice"), (3, " a" * 15), (4, " a" * 16)]
     rows += [(5, prose(5, 20_000)), *((n, prose(n, n)) for n in range(6, 30))]

@@ -64,9 +64,14 @@ class Detector:
 
 
 def bootstrap_detector(docs: DataFrame, examples: int = 10_000, passages: int = 1_000) -> Detector:
-    """Train a detector without annotations, on ``examples`` made-up values set into ``passages`` of ``docs``."""
-    openings = bounded_sample(docs, passages, "doc_id").select(F.left(text_or_empty(), F.lit(4 * CONTEXT_CHARACTERS)))
-    harmless = sorted(passage for (passage,) in openings.collect() if scan(passage) == ([], []))
+    """Train a detector without annotations, on ``examples`` made-up values set into ``passages`` of ``docs``.
+
+    Each passage comes from anywhere in its text, so that the trees don't see only titles and first sentences.
+    """
+    text, length = text_or_empty(), 4 * CONTEXT_CHARACTERS
+    start = 1 + F.pmod(F.hash(text), F.greatest(F.length(text) - length + 1, F.lit(1)))
+    drawn = bounded_sample(docs, passages, "doc_id").select(F.substring(text, start, length))
+    harmless = sorted(passage for (passage,) in drawn.collect() if scan(passage) == ([], []))
     return Detector.fit(made_up_examples(harmless, examples))
 
 

@@ -6,9 +6,12 @@
   is matched with the pairs at that place.
 * A COMMIT knows neither the correlation id nor when the record was read. It is matched with the
   CONSUME that directly precedes it.
+
+Each step looks for hot keys in a sample of the raw traces, which is drawn before any date is parsed. Steps that
+run together share one such sample, ``thin``.
 """
 
-from datetime import timedelta
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from hoptrail.functions.columns import padded
 from hoptrail.functions.time import is_within, micros, millis_between, slot_of, slots_near
 from hoptrail.model import ACK, COMMIT, CONSUME, DATED_TRACE_SCHEMA, GROUP_PLACE, PLACE, SEND, TRACE_SCHEMA, extended
+from hoptrail.operators.hot_keys import thinned
 from hoptrail.operators.joins import many_to_many_join, union_all
 from hoptrail.operators.messages import correlated
 from hoptrail.operators.ordered import with_previous
@@ -41,26 +45,30 @@ def enrich(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES)
 
     A SEND or ACK that matches nothing gives no row; a CONSUME or COMMIT gives one without a latency.
     """
-    pairs = pin(locate_sends(traces, messages, rules))
-    reports = match_reports(well_formed(traces, ACK, CONSUME), pairs, rules)
-    return union_all(without_latency(pairs), reports, match_commits(traces))
-
-
-def locate_sends(traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The pairs of raw traces and raw messages."""
-    return pair_sends(traces, pin(correlated(messages, rules)), rules.send_limit)
-
-
-def pair_sends(traces: DataFrame, envelopes: DataFrame, limit: timedelta) -> DataFrame:
-    """One pair for each SEND and message with equal correlation id, at most ``limit`` apart. Both are read twice."""
-    sends = well_formed(traces, SEND).withColumn("slot", slot_of("record_ts", limit))
-    stored = envelopes.select(
+    thin = pin(_thin(traces))
+    pairs = pin(locate_sends(traces, messages, rules, thin))
+    reports = match_reports(traces, [ACK, CONSUME], pairs, rules, thin)
+    return union_all(without_latency(pairs), reports, match_commits(traces, thin))
+
+
+def locate_sends(
+    traces: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES, thin: DataFrame | None = None
+) -> DataFrame:
+    """One pair for each raw SEND and raw message with equal correlation id, at most the send limit apart."""
+    limit = rules.send_limit
+    sends, thin_sends = (
+        well_formed(rows, SEND).withColumn("slot", slot_of("record_ts", limit))
+        for rows in (traces, _thin(traces, thin))
+    )
+    stored = pin(correlated(messages, rules)).select(
         "correlation_id",
         F.explode(slots_near("record_ts", limit)).alias("slot"),
         F.struct(*PLACE, "record_ts").alias("message"),
     )
     keys, is_near = ["correlation_id", "slot"], is_within("record_ts", "message.record_ts", limit)
-    joined = many_to_many_join(sends, stored, keys, "inner", left_id=["seq"], right_by=["message"], condition=is_near)
+    joined = many_to_many_join(
+        sends, stored, keys, "inner", left_id=["seq"], right_by=["message"], condition=is_near, thin_left=thin_sends
+    )
     return as_pairs(joined)
 
 
@@ -76,14 +84,23 @@ def without_latency(rows: DataFrame) -> DataFrame:
     return padded(rows, ENRICHED_SCHEMA)
 
 
-def match_reports(reports: DataFrame, pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Enrich well-formed ACKs and CONSUMEs, once for each pair at their place that is near in time.
+def match_reports(
+    traces: DataFrame,
+    types: Sequence[str],
+    pairs: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    thin: DataFrame | None = None,
+) -> DataFrame:
+    """Enrich the well-formed reports of the ``types``, once for each pair at their place that is near in time.
 
     A CONSUME without such a pair is kept once, with no latency, and an ACK is dropped. Both frames are read twice.
     """
+    reports, thin_reports = (well_formed(rows, *types) for rows in (traces, _thin(traces, thin)))
     sends = pairs.select(*PLACE, F.struct(*SEND_FIELDS).alias("send"))
     is_near = report_is_near(rules)
-    joined = many_to_many_join(reports, sends, PLACE, "left", left_id=["seq"], right_by=["send"], condition=is_near)
+    joined = many_to_many_join(
+        reports, sends, PLACE, "left", left_id=["seq"], right_by=["send"], condition=is_near, thin_left=thin_reports
+    )
     return enriched_reports(joined)
 
 
@@ -108,24 +125,25 @@ def enriched_reports(joined: DataFrame) -> DataFrame:
     return joined.where(is_type(CONSUME) | F.isnotnull("send")).withColumns(enrichment).select(*ENRICHED_FIELDS)
 
 
-def match_commits(traces: DataFrame) -> DataFrame:
+def match_commits(traces: DataFrame, thin: DataFrame | None = None) -> DataFrame:
     """Enrich each COMMIT from the read that it confirms. One that confirms none stays as it is."""
-    return enriched_commits(with_confirmed_read(traces))
+    return enriched_commits(with_confirmed_read(traces, thin))
 
 
-def with_confirmed_read(traces: DataFrame) -> DataFrame:
+def with_confirmed_read(traces: DataFrame, thin: DataFrame | None = None) -> DataFrame:
     """The well-formed COMMITs with ``read``: the CONSUME that arrived directly before, for their place and group.
 
     So of two reads the later one counts, and a read serves one commit at most. ``traces`` is read twice.
     """
     read_columns = ["seq", "record_ts", "trace_type", "correlation_id", "trace_ts"]
     # Reads far outnumber commits, and needn't carry these through the shuffle.
-    commit_columns = ["trace_id", "client_id", "trace_date"]
-    rows = well_formed(traces, CONSUME, COMMIT).select(
-        *GROUP_PLACE, *read_columns, *[F.when(is_type(COMMIT), F.col(name)).alias(name) for name in commit_columns]
+    of_commits = [F.when(is_type(COMMIT), F.col(name)).alias(name) for name in ("trace_id", "client_id", "trace_date")]
+    steps, thin_steps = (
+        well_formed(rows, CONSUME, COMMIT).select(*GROUP_PLACE, *read_columns, *of_commits)
+        for rows in (traces, _thin(traces, thin))
     )
     return (
-        with_previous(rows, GROUP_PLACE, ["seq"], *read_columns)
+        with_previous(steps, GROUP_PLACE, ["seq"], *read_columns, thin=thin_steps)
         .where(is_type(COMMIT))
         .withColumn("read", F.when(F.col("previous.trace_type") == CONSUME, F.col("previous")))
         .drop("previous")
@@ -141,3 +159,7 @@ def enriched_commits(commits: DataFrame) -> DataFrame:
         "pair_ts": F.lit(None).cast("timestamp"),
     }
     return commits.withColumns(enrichment).select(*ENRICHED_FIELDS)
+
+
+def _thin(traces: DataFrame, shared: DataFrame | None = None) -> DataFrame:
+    return thinned(traces, "seq") if shared is None else shared

@@ -29,17 +29,24 @@ def sample_size(spark: SparkSession) -> int:
     return min(SAMPLES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SAMPLES)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+def thinned(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """One row for each smallest piece that ``rows`` would fill, drawn by a hash of ``by``."""
+    piece_rows = int(rows.sparkSession.conf.get(MIN_PIECE_ROWS, str(DEFAULT_MIN_PIECE_ROWS)))
+    return rows.where(F.xxhash64(*by) % piece_rows == 0)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], position: Column, thin: DataFrame | None = None) -> DataFrame:
     """The keys that a sample of ``rows`` draws more than once, each with the sorted positions drawn as ``_cuts``.
 
     ``position`` should differ between the rows of a key; the cuts then divide the key into pieces of
     similar size. Rows are drawn by hash, so a task that is run again draws the same ones.
+
+    A caller that has the rows ``thinned`` already passes those as ``thin``, and then ``rows`` isn't read.
     """
     size = sample_size(rows.sparkSession)
-    piece_rows = int(rows.sparkSession.conf.get(MIN_PIECE_ROWS, str(DEFAULT_MIN_PIECE_ROWS)))
+    thin = thinned(rows, *keys, position) if thin is None else thin
     sample = (
-        rows.select(*keys, position.alias("_position"), F.xxhash64(*keys, position).alias("_draw"))
-        .where(F.col("_draw") % piece_rows == 0)
+        thin.select(*keys, position.alias("_position"), F.xxhash64(*keys, position).alias("_draw"))
         # A few tasks gather the thin output of the many that scan, and each hands on only its best draws.
         .repartition(math.isqrt(size // SAMPLES_PER_PARTITION), "_draw")
         .orderBy("_draw")
@@ -74,10 +81,11 @@ class Lanes:
         return self.count() > 1
 
 
-def find_lanes(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Lanes:
-    """Sample ``rows`` for hot keys. The columns ``by`` should tell the rows of a key apart."""
+def find_lanes(rows: DataFrame, keys: Sequence[str], by: Sequence[str], thin: DataFrame | None = None) -> Lanes:
+    """Sample ``rows``, or their ``thin`` form, for hot keys. The columns ``by`` should tell the rows of a key apart."""
     digest = F.xxhash64(*keys)
-    hot = hot_keys(rows.withColumn("_digest", digest), ["_digest"], F.xxhash64(*by))
+    thin = None if thin is None else thin.withColumn("_digest", digest)
+    hot = hot_keys(rows.withColumn("_digest", digest), ["_digest"], F.xxhash64(*by), thin)
     digests_by_count = defaultdict(list)
     for key_digest, draws in hot.select("_digest", F.size("_cuts")).collect():
         digests_by_count[2 ** math.ceil(math.log2(draws))].append(key_digest)

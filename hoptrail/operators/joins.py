@@ -70,13 +70,15 @@ def many_to_many_join(
     left_id: Sequence[str],
     right_by: Sequence[str],
     condition: Column | None = None,
+    thin_left: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which a key may hold any share of either side, or of both.
 
     Each side is dealt into its own lanes and copied to those of the other, so a hot key is joined in a grid
-    of tasks. The columns ``left_id`` identify a row of ``left``. Both frames are read more than once.
+    of tasks. The columns ``left_id`` identify a row of ``left``. Both frames are read more than once; ``thin_left``,
+    the rows of ``left`` already ``thinned``, saves the reading for its sample.
     """
-    left_lanes, right_lanes = find_lanes(left, keys, left_id), find_lanes(right, keys, right_by)
+    left_lanes, right_lanes = find_lanes(left, keys, left_id, thin_left), find_lanes(right, keys, right_by)
 
     def join_in_grid(part: Column, kind: str) -> DataFrame:
         rows, columns = _in_lanes(left.where(part), right.where(part), keys, left_lanes, left_id, "_row")

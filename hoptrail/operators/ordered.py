@@ -90,16 +90,19 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds:
     return joined.select(*rows.columns, *[_with_carried(fold, name) for name, fold in folds.items()])
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str, thin: DataFrame | None = None
+) -> DataFrame:
     """Add ``previous``: the ``columns`` of the row directly before, among those of equal ``keys`` (nulls equal).
 
-    The ``order`` must tell the rows of a key apart. ``rows`` is read twice, so pin it unless it is a plain scan.
+    The ``order`` must tell the rows of a key apart. ``rows`` is read twice, so pin it unless it is a plain scan,
+    or pass as ``thin`` some of the same rows, already ``thinned``.
     """
 
     def previous(*partition: str) -> Column:
         return F.lag(F.struct(*columns)).over(Window.partitionBy(*hash_first(partition)).orderBy(*order))
 
-    pieces = _cut(rows, keys, order)
+    pieces = _cut(rows, keys, order, thin)
     if pieces is None:
         return rows.withColumn("previous", previous(*keys))
 
@@ -172,13 +175,13 @@ def in_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return pieces.select(*rows.columns, F.col("_piece").alias("piece"))
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], thin: DataFrame | None = None) -> DataFrame | None:
     """The rows with their ``_piece``, ``_is_hot`` and ``_ends_piece``; ``None`` if no key is hot.
 
     A row's piece is the number of cuts of its key that lie before it.
     """
     position = F.struct(*order)
-    cuts = pin(hot_keys(rows, keys, position))
+    cuts = pin(hot_keys(rows, keys, position, thin))
     most_cuts = max((size for (size,) in cuts.select(F.size("_cuts")).collect()), default=0)
     if not most_cuts:
         return None

@@ -24,14 +24,14 @@ def enrich_send(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES)
 def enrich_ack(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each acknowledgement with the correlation id of its send and the time since then."""
     traces, messages = read_tables(spark, tables, "traces", "messages")
-    acks = match_reports(well_formed(traces, ACK), pin(locate_sends(traces, messages, rules)), rules)
+    acks = match_reports(traces, [ACK], pin(locate_sends(traces, messages, rules)), rules)
     return matched_columns(acks, "send_seq", "client_id", "trace_date")
 
 
 def enrich_consume(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each read with the time since its message was sent. A read whose send is unknown stays, without a latency."""
     traces, messages = read_tables(spark, tables, "traces", "messages")
-    reads = match_reports(well_formed(traces, CONSUME), pin(locate_sends(traces, messages, rules)), rules)
+    reads = match_reports(traces, [CONSUME], pin(locate_sends(traces, messages, rules)), rules)
     return matched_columns(reads, "send_seq", "client_id", "group_id", "trace_date")
 
 

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from hoptrail.analytics.dashboard import PANELS, hourly_cells, panel_points
+from hoptrail.operators.enrich import enrich
 from hoptrail.plans import consumption, dashboards, enrichment, index, intake
-from hoptrail.sources.tables import read_table
+from hoptrail.sources.tables import read_table, read_tables
 from tests.support import assert_same, plan_of
 
 
@@ -46,6 +47,24 @@ def test_joins_are_on_keys_and_nothing_leaves_the_jvm(spark, sample_tables, quer
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(query(spark, sample_tables)))
 
 
+def test_enrichment_reads_the_traces_once_per_step_and_once_for_all_samples(spark, sample_tables):
+    traces, messages = read_tables(spark, sample_tables, "traces", "messages")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    enrich(traces.mapInArrow(counted, traces.schema), messages).write.format("noop").mode("append").save()
+    assert rows_read.value == 4 * traces.count()
+
+
+def test_shared_sample_finds_the_hot_keys_of_joins_and_windows(spark, sample_tables, tiny_pieces):
+    plan = plan_of(enrich(*read_tables(spark, sample_tables, "traces", "messages")))
+    assert "_cuts" in plan and re.search(r"explode\(sequence\(0, .*xxhash64", plan)
+
+
 def test_dashboard_draws_all_but_two_panels_from_one_aggregate(spark, awkward):
     documents = read_table(spark, awkward, "trace_index")
     assert len(re.findall("ReadSchema", plan_of(panel_points(documents)))) == 2

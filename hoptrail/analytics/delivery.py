@@ -23,7 +23,7 @@ def settled_latencies(traces: DataFrame, messages: DataFrame, rules: Rules = DEF
     """Exactly one produce-to-consume latency for each read; null where its send is unknown."""
     clean = pin(first_deliveries(traces, SEND, CONSUME).drop("trace_date"))
     reads = clean.where(is_type(CONSUME))
-    return with_latest_send(reads, clean.where(is_type(SEND)), correlated(messages, rules), rules).select(
+    return with_latest_send(reads, clean.where(is_type(SEND)), pin(correlated(messages, rules)), rules).select(
         "trace_id",
         *GROUP_PLACE,
         F.col("client_id").alias("consumer_id"),

@@ -26,7 +26,7 @@ from hoptrail.model import (
     extended,
 )
 from hoptrail.operators.enrich import enriched_reports, without_latency
-from hoptrail.operators.joins import narrow_to, union_all
+from hoptrail.operators.joins import restrict_to, union_all
 from hoptrail.operators.messages import correlated
 from hoptrail.operators.nearest import latest_pairs, timed, with_latest_send
 from hoptrail.operators.traces import is_type, well_formed
@@ -64,7 +64,7 @@ class History:
         stored = self._table.read(before)
         if before:
             stretches = [F.col("at").between(*ends) for ends in _stretches_around(partners, reach)]
-            stored = narrow_to(stored.where(reduce(or_, stretches, F.lit(False))), partners, keys)
+            stored = restrict_to(stored.where(reduce(or_, stretches, F.lit(False))), partners, keys)
         return stored.drop("at")
 
 
@@ -126,11 +126,14 @@ class CatchUp:
         reach = max(rules.ack_limit, rules.consume_limit) + limit
         sends, reports = traces.where(is_type(SEND)), traces.where(is_type(ACK, CONSUME))
 
-        newly_paired = pin(union_all(messages, self._messages.near(sends, FLOW, limit, number)))
-        messages = pin(union_all(newly_paired, self._messages.near(reports, PLACE, reach, number)).distinct())
+        # The new rows have just been stored, so only what is fetched from earlier runs is pinned.
+        paired_again = pin(self._messages.near(sends, FLOW, limit, number))
+        newly_paired = union_all(messages, paired_again)
+        earlier_messages = union_all(paired_again, self._messages.near(reports, PLACE, reach, number))
+        messages = union_all(messages, pin(earlier_messages.subtract(messages)))
         earlier_reports = self._traces.near(newly_paired, PLACE, reach, number).where(is_type(ACK, CONSUME))
-        reports = pin(union_all(reports, earlier_reports))
-        sends = pin(union_all(sends, self._traces.near(messages, FLOW, limit, number).where(is_type(SEND))))
+        reports = union_all(reports, pin(earlier_reports))
+        sends = union_all(sends, pin(self._traces.near(messages, FLOW, limit, number).where(is_type(SEND))))
         return union_all(
             without_latency(latest_pairs(sends, newly_paired, rules)),
             enriched_reports(with_latest_send(reports, sends, messages, rules)),

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from hoptrail.functions.columns import padded
 from hoptrail.jobs.catch_up import CatchUp, History
 from hoptrail.model import ENVELOPE_SCHEMA, FLOW, GROUP_PLACE, PLACE, TRACE_SCHEMA
+from hoptrail.operators import joins, ordered
+from hoptrail.operators.messages import correlated
+from hoptrail.operators.nearest import latest_pairs
 from hoptrail.plans.catalog import QUERIES
+from hoptrail.rules import DEFAULT_RULES
 from hoptrail.streaming.commits import CommitMatcher
 from hoptrail.streaming.interval_join import JoinInput, interval_join
 from hoptrail.streaming.runtime import Pipeline
@@ -108,3 +112,29 @@ def test_one_very_late_row_does_not_widen_the_scan_of_history(spark, tmp_path):
     partners = frame(spark, "traces", [trace(day, "SEND", day * DAY, correlation_id="a") for day in (0, 4)])
     near = history.near(partners, FLOW, timedelta(minutes=5), before=5)
     assert rows_scanned(near) == near.count() == 2000
+
+
+@pytest.mark.parametrize("shared", [3, 10])
+def test_history_gives_only_the_rows_concerned_however_many_the_partners(spark, tmp_path, monkeypatch, shared):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 5)
+    history = History(spark, str(tmp_path), TRACE_SCHEMA)
+    history.add(frame(spark, "traces", [trace(offset, "CONSUME", offset=offset) for offset in range(100)]), 0)
+    partners = frame(spark, "messages", [message(offset) for offset in range(100 - shared, 200)])
+    near = history.near(partners, PLACE, timedelta(days=1), before=1)
+    assert rows_of(near, "seq") == [(seq,) for seq in range(100 - shared, 100)]
+
+
+def test_only_the_rows_of_a_crowded_id_are_copied_to_find_pairs(spark, monkeypatch):
+    pinned, pin = [], ordered.pin
+
+    def counted(rows):
+        pinned.append(rows.count())
+        return pin(rows)
+
+    monkeypatch.setattr(ordered, "pin", counted)
+    ids = ["burst"] * 100 + [f"flow-{number}" for number in range(900)]
+    sends = frame(spark, "traces", [trace(seq, "SEND", correlation_id=name) for seq, name in enumerate(ids)])
+    messages = frame(spark, "messages", [message(offset, 1, name) for offset, name in enumerate(ids)])
+    pairs = latest_pairs(sends, correlated(messages), DEFAULT_RULES)
+    assert rows_of(pairs, "seq", "record_offset") == [(seq, max(seq, 99)) for seq in range(len(ids))]
+    assert 0 < sum(pinned) < len(ids)

@@ -5,14 +5,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hoptrail.operators import joins
+from hoptrail.operators import joins, nearest
 from hoptrail.operators.first_at_least import first_at_least
 from hoptrail.operators.graphs import connected_components, find_roots, shortest_hops
 from hoptrail.operators.hot_keys import hot_keys, sample_size
 from hoptrail.operators.joins import lookup_join, many_to_many_join, narrow_to, spread_join
+from hoptrail.operators.messages import envelopes
 from hoptrail.operators.ordered import as_of, before, in_range, onward, overall, running, so_far, with_previous
+from hoptrail.rules import DEFAULT_RULES
 from hoptrail.session import overridden
-from tests.support import assert_same, plan_of, rows_of
+from tests.support import assert_same, frame, message, plan_of, rows_of, trace
 
 pytestmark = pytest.mark.usefixtures("tiny_pieces")
 
@@ -161,6 +163,21 @@ def test_lookup_table_is_broadcast_only_if_it_measures_small(spark, monkeypatch)
         assert_same(large, small.toArrow())
 
 
+@pytest.mark.parametrize(("compared", "hashes"), [(1000, 100), (20, 100), (20, 0)])
+def test_latest_pairs_are_the_same_whichever_ids_count_as_crowded(spark, monkeypatch, compared, hashes):
+    monkeypatch.setattr(nearest, "MAX_COMPARED_ROWS", compared)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", hashes)
+    sent, stored = skewed_rows(11), skewed_rows(12)
+    sends = frame(spark, "traces", [trace(seq, "SEND", 60 * at, correlation_id=key) for seq, key, at, _ in sent])
+    messages = frame(spark, "messages", [message(offset, 60 * at, key) for offset, key, at, _ in stored])
+    wanted = []
+    for seq, key, at, _ in sent:
+        pairs = [(max(at, then), offset) for offset, other, then, _ in stored if other == key and abs(at - then) <= 5]
+        if key and pairs:
+            wanted.append((seq, max(pairs)[1]))
+    assert rows_of(nearest.latest_pairs(sends, envelopes(messages), DEFAULT_RULES), "seq", "record_offset") == wanted
+
+
 def test_first_at_least_through_several_levels(spark):
     pick = random.Random(8).choice
     entries = [(key, index, pick([*range(20), pick(range(100))]), index) for key in ("a", None) for index in range(200)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hoptrail import session
 from hoptrail.analytics.search import search
 from hoptrail.functions.columns import padded
+from hoptrail.operators.ranking import last_per_key
 from hoptrail.sinks.indexes import search_index
 from hoptrail.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from tests.support import plan_of, rows_of, rows_scanned, rows_stored
@@ -104,6 +105,29 @@ def test_old_row_outranks_a_later_but_poorer_one_however_many_the_changes(spark,
     assert rows_of(table.read(), "value") == [("best",)] * 3
 
 
+def test_of_many_changes_only_the_keys_stored_twice_are_settled(spark, rows, tmp_path, monkeypatch):
+    table, settled = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"]), []
+    contested = [
+        [("a", 5, "best"), (None, 1, "old")],
+        [("b", 1, "old")],
+        [("a", 4, "late"), (None, 2, "best"), ("b", 2, "best")],
+    ]
+    for batch, values in enumerate(contested):
+        table.upsert(rows(*values, *[(f"{batch}-{number}", 0, "best") for number in range(100)]), batch)
+
+    def counted(stored, *ranking):
+        settled.append(stored.count())
+        return last_per_key(stored, *ranking)
+
+    monkeypatch.setattr("hoptrail.sinks.tables.last_per_key", counted)
+    monkeypatch.setattr("hoptrail.sinks.tables.MAX_BROADCAST_BYTES", 0)
+    assert rows_of(table.read(before=2), "value") == [("best",)] * 201 + [("old",)] * 2
+    assert rows_of(table.read(), "value") == [("best",)] * 303
+    assert settled == [6]
+    monkeypatch.setattr("hoptrail.operators.joins.MAX_BROADCAST_HASHES", 2)
+    assert rows_of(table.read(), "value") == [("best",)] * 303
+
+
 def test_table_discards_only_what_it_has_written_itself(spark, rows, tmp_path):
     AppendTable(spark, str(tmp_path), SCHEMA).append(rows(("a", 0, "earlier run")), 0)
     table = AppendTable(spark, str(tmp_path), SCHEMA)

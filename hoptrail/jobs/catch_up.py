aggregated_trace_incremental: store traces by type

Symptom: A catch-up read about 24 times as many rows as its input holds.
Evidence: Each run scans its stored traces about twenty times. Nearly every scan wants one or two trace types, but all four lay mixed in the same files, as they did in the history.
Fix: Partition the stored traces by type, and apply the type filter before history is matched against new keys. Batches stored in the earlier layout are still read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1622 -> 1660 s, shuffle 7.24 -> 7.36 GB, spill 0.00 -> 0.00 GB, read 17.37 -> 11.71 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 5362 -> 5187 s, shuffle 45.86 -> 46.49 GB, spill 0.00 -> 0.00 GB, read 103.75 -> 69.61 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1700 -> 1584 s, shuffle 6.58 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 16.80 -> 11.06 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -33,7 +33,7 @@ from hoptrail.operators.traces import is_type, well_formed
 from hoptrail.rules import DEFAULT_RULES, Rules
 from hoptrail.session import pin
 from hoptrail.sinks.indexes import search_index
-from hoptrail.sinks.tables import AppendTable
+from hoptrail.sinks.tables import AppendTable, PartitionedTable
 from hoptrail.streaming.commits import CommitMatcher
 from hoptrail.streaming.runtime import Pipeline, Stage, side, side_by_side
 
@@ -46,22 +46,30 @@ class History:
     """The rows that earlier runs have stored, sorted by time within each file.
 
     The time is stored once more as the number ``at``, since Spark writes no Parquet statistics for timestamps.
+    Each value of the column ``partition_by`` gets files of its own, which a scan for other values never opens.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._table = AppendTable(spark, path, extended(schema, at=LongType()))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
+        schema = extended(schema, at=LongType())
+        if partition_by is None:
+            self._table, self._order = AppendTable(spark, path, schema), ["at"]
+        else:
+            self._table, self._order = PartitionedTable(spark, path, schema, partition_by), [partition_by, "at"]
 
     def add(self, rows: DataFrame, number: int) -> DataFrame:
         """Store the rows of a run, and return them as stored."""
-        self._table.append(timed(rows, "*").sortWithinPartitions("at"), number)
+        self._table.append(timed(rows, "*").sortWithinPartitions(*self._order), number)
         return self._table.read_batches([number]).drop("at")
 
-    def near(self, partners: DataFrame, keys: Sequence[str], reach: timedelta, before: int) -> DataFrame:
+    def near(
+        self, partners: DataFrame, keys: Sequence[str], reach: timedelta, before: int, where: Column | bool = True
+    ) -> DataFrame:
         """What the runs before a given one stored that one of the ``partners`` could match, and a little more.
 
         Only the stretches of time around the partners are read, so a very late one doesn't widen the scan.
+        ``where`` tells which of the stored rows are looked at.
         """
-        stored = self._table.read(before)
+        stored = self._table.read(before).where(F.lit(where))
         if before:
             stretches = [F.col("at").between(*ends) for ends in _stretches_around(partners, reach)]
             stored = restrict_to(stored.where(reduce(or_, stretches, F.lit(False))), partners, keys)
@@ -77,7 +85,7 @@ class CatchUp:
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self._folder, self._rules = folder, rules
-        self._traces = History(spark, f"{folder}/traces", DATED_TRACE_SCHEMA)
+        self._traces = History(spark, f"{folder}/traces", DATED_TRACE_SCHEMA, partition_by="trace_type")
         self._messages = History(spark, f"{folder}/messages", ENVELOPE_SCHEMA)
         self._progress = AppendTable(spark, f"{folder}/progress", "instalment bigint, traces bigint, last_seq bigint")
         self._commits = CommitMatcher(spark, folder, rules.commit_expiry)
@@ -131,9 +139,9 @@ class CatchUp:
         newly_paired = union_all(messages, paired_again)
         earlier_messages = union_all(paired_again, self._messages.near(reports, PLACE, reach, number))
         messages = union_all(messages, pin(earlier_messages.subtract(messages)))
-        earlier_reports = self._traces.near(newly_paired, PLACE, reach, number).where(is_type(ACK, CONSUME))
+        earlier_reports = self._traces.near(newly_paired, PLACE, reach, number, where=is_type(ACK, CONSUME))
         reports = union_all(reports, pin(earlier_reports))
-        sends = union_all(sends, pin(self._traces.near(messages, FLOW, limit, number).where(is_type(SEND))))
+        sends = union_all(sends, pin(self._traces.near(messages, FLOW, limit, number, where=is_type(SEND))))
         return union_all(
             without_latency(latest_pairs(sends, newly_paired, rules)),
             enriched_reports(with_latest_send(reports, sends, messages, rules)),

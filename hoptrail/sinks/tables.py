@@ -8,7 +8,7 @@ A job may ``discard`` working folders that it has itself written since it starte
 removed; ``superseded`` tells a retention job which folders it may drop.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Container, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,6 +113,38 @@ class AppendTable(_Table):
         return stream_files(self.spark, f"{self.path}/{_BATCH}_*", self.schema, options={"maxFileAge": "30d"})
 
 
+class PartitionedTable(_Table):
+    """A table that grows by one folder ``batch=<number>`` per batch, which has a folder for each value of ``column``.
+
+    A filter on that column decides which files are read. The table may continue an ``AppendTable`` at the same path.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, column: str):
+        super().__init__(spark, path, schema)
+        self.column = column
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of a batch, unless it is there already. They keep their order if ``column`` leads it."""
+        self._claim()
+        if batch not in self._numbers(_BATCH):
+            self._publish(rows.select(*self.schema.fieldNames()), f"{_BATCH}={batch}", [self.column])
+
+    def read(self, before: int) -> DataFrame:
+        """The rows of the batches before a given one."""
+        return self.read_batches(range(before))
+
+    def read_batches(self, numbers: Container[int]) -> DataFrame:
+        """The rows of those of the given batches that have been written."""
+        names = list_folders(self.spark, self.path, f"{_BATCH}=")
+        paths = [f"{self.path}/{name}" for name in names if int(name.removeprefix(f"{_BATCH}=")) in numbers]
+        unpartitioned = [number for number in self._numbers(_BATCH) if number in numbers]
+        rows = self._load(self._paths(_BATCH, unpartitioned), self.schema)
+        if paths:
+            partitioned = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+            rows = union_all(rows, partitioned.select(*self.schema.fieldNames()))
+        return rows
+
+
 class SnapshotTable(_Table):
     """A table that is replaced as a whole. Readers keep the old rows until the new ones are complete."""
 

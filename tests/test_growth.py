@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,29 @@ def test_burst_under_one_id_stays_linear_in_a_catch_up(spark, tmp_path):
     assert rows_stored(tmp_path) < 10 * BURST
 
 
+def test_catch_up_steps_read_only_their_own_types_of_trace(spark, tmp_path, monkeypatch):
+    scanned = []
+
+    def counted(stored, partners, keys):
+        scanned.extend(rows_scanned(rows) for rows in (stored, partners) if "trace_type" in rows.columns)
+        return joins.restrict_to(stored, partners, keys)
+
+    monkeypatch.setattr("hoptrail.jobs.catch_up.restrict_to", counted)
+    job, types = CatchUp(spark, str(tmp_path)), ["SEND", "ACK", "CONSUME", "COMMIT"] * 10
+    for run in range(2):
+        traces = [trace(100 * run + n, trace_type, correlation_id="a") for n, trace_type in enumerate(types)]
+        job.run(run, frame(spark, "traces", traces).coalesce(1), frame(spark, "messages", [message(run, 0, "a")]))
+    # The new sends and reports, and then the earlier reports and sends.
+    assert scanned == [10, 20, 20, 10]
+
+
+def test_history_by_type_stays_sorted_by_time(spark, tmp_path):
+    traces = [trace(seq, ("SEND", "ACK")[seq % 2], seq * 37 % 100) for seq in range(100)]
+    History(spark, str(tmp_path), TRACE_SCHEMA, "trace_type").add(frame(spark, "traces", traces).coalesce(1), 0)
+    times = [pq.ParquetFile(file).read()["at"].to_pylist() for file in tmp_path.rglob("part-*.parquet")]
+    assert [len(part) for part in times] == [50, 50] and all(part == sorted(part) for part in times)
+
+
 def join_of_traces(spark, folder, lateness=None):
     """Two inputs that are joined by place, the pipeline that does so, and a list of each batch's number of matches."""
     inputs, matches = [JoinInput(spark, f"{folder}/{name}", TRACE_SCHEMA, PLACE) for name in ("left", "right")], []

@@ -6,14 +6,16 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from hoptrail.jobs.catch_up import CatchUp, instalments
+from hoptrail.jobs.catch_up import CatchUp, History, instalments
 from hoptrail.jobs.housekeeping import IndexArchive
+from hoptrail.model import DATED_TRACE_SCHEMA
+from hoptrail.operators.traces import well_formed
 from hoptrail.plans.catalog import QUERIES
 from hoptrail.sinks import tables as sink_tables
 from hoptrail.sinks.indexes import raw_index
 from hoptrail.sources.tables import read_table, read_tables, stream_tables
 from hoptrail.streaming.runtime import Pipeline
-from tests.support import Inbox, assert_same, cut, expected, message, record, rows_of, trace
+from tests.support import Inbox, assert_same, cut, expected, frame, message, record, rows_of, trace
 
 PARTS = 3
 # The streaming queries, and the tables that they read as streams.
@@ -183,6 +185,21 @@ def test_catch_up_completes_failed_runs_and_skips_finished_ones(spark, awkward,
         job.run(3, *parts[0])
 
 
+def test_catch_up_continues_an_unpartitioned_history_with_odd_rows(spark, tmp_path):
+    # Made up for the test: traces without a type, an id or a place, and traces that come twice.
+    odd = [trace(0, None), trace(1, "ACK", trace_id=None), trace(2, "CONSUME", offset=None)]
+    first = frame(spark, "traces", [*odd, *[trace(3, "SEND", correlation_id="a")] * 2, trace(4, "SEND")])
+    History(spark, f"{tmp_path}/traces", DATED_TRACE_SCHEMA).add(well_formed(first), 0)
+
+    job = CatchUp(spark, str(tmp_path))
+    job.run(0, first, frame(spark, "messages", []))
+    job.run(1, frame(spark, "traces", [trace(5, "ACK", 2)] * 2), frame(spark, "messages", []))
+    job.run(2, frame(spark, "traces", []), frame(spark, "messages", [message(0, 1, "a"), message(1)]))
+    documents = rows_of(job.documents(), "trace_id", "trace_type", "duration_ms")
+    assert documents == [("t2", "CONSUME", None), ("t3", "SEND", None), ("t5", "ACK", 2000)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/progress/batch_*")) == [(0, 4, 4), (1, 2, 5), (2, 0, None)]
+
+
 def test_catch_up_takes_what_has_arrived_since_the_last_run(spark, awkward, tmp_path):
     inbox = Inbox(tmp_path / "inbox")
     for name in ("traces", "messages"):

stream_enrich_with_retention: stop rereading each batch

Symptom: Every micro-batch fetched both of its sources four times, and later steps scanned intermediate rows that they could not use.
Evidence: At ten times sf0.1, 1.50 million arriving rows led to 7,509,751 rows read. Rows and ticks each took both sides from the unpinned batch.
Fix: Checkpoint the batch once, without unused columns. Keep pairs apart from the arrived rows so that a step scans only what it needs, write the pending rows in one pass, and carry the turn through the window only once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1502 -> 1358 s, shuffle 3.61 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.23 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5580 -> 5327 s, shuffle 21.44 -> 20.37 GB, spill 0.00 -> 0.00 GB, read 18.40 -> 7.43 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 1387 -> 1448 s, shuffle 3.54 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 1.12 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -82,19 +82,21 @@ class BoundedEnricher:
         new, waiting = pin(_with_arrival(rows)), self.waiting.read(before=batch).withColumn("is_new", F.lit(False))
 
         partners = narrow_to(waiting.where(is_type(SEND, MESSAGE)), new.where(is_type(SEND, MESSAGE)), FLOW)
-        new = union_all(new, pin(self._pairs(union_all(new, pin(partners)))))
-        partners = narrow_to(waiting.where(~is_type(SEND, MESSAGE)), new.where(~is_type(SEND, MESSAGE)), PLACE)
-        matches = pin(self._matches(union_all(new, pin(partners))))
+        reports, pairs = new.where(is_type(ACK, CONSUME)), pin(self._pairs(union_all(new, pin(partners))))
+        partners = pin(narrow_to(waiting.where(~is_type(SEND, MESSAGE)), union_all(reports, pairs), PLACE))
+        matches = pin(self._matches(union_all(reports, partners), union_all(pairs, partners)))
 
         is_settled = F.coalesce(F.col("arrival.seq") <= frontier, F.lit(False))
-        self._settled.upsert(_results(new.where(is_settled), matches.where(is_settled)), batch)
-        self._provisional.replace(_results(new.where(~is_settled), matches.where(~is_settled)), batch)
+        self._settled.upsert(_results(reports, pairs, matches, is_settled), batch)
+        self._provisional.replace(_results(reports, pairs, matches, ~is_settled), batch)
         is_fresh = F.col("record_ts") + self._retention.of_row() >= now
-        self.waiting.upsert(new.where(is_settled & is_fresh), batch, keep=is_fresh)
+        self.waiting.upsert(union_all(new, pairs).where(is_settled & is_fresh), batch, keep=is_fresh)
 
         # The ticks at the frontier stay, and carry the settled stream time into the next batch.
-        last_ticks = rows.where(is_type(_TICK) & (F.col("seq") == frontier)).withColumn("record_ts", now)
-        self._pending.replace(union_all(rows.where(frontier.isNull() | (F.col("seq") > frontier)), last_ticks), batch)
+        is_last_tick = is_type(_TICK) & (F.col("seq") == frontier)
+        pending = rows.where(frontier.isNull() | (F.col("seq") > frontier) | is_last_tick)
+        carried_ts = F.when(is_last_tick, now).otherwise(F.col("record_ts"))
+        self._pending.replace(pending.withColumn("record_ts", carried_ts), batch)
         for table in (self.waiting, self._pending, self._provisional):
             table.discard(table.superseded())
 
@@ -121,9 +123,9 @@ class BoundedEnricher:
         }
         return met.withColumns(pairing).drop("other", "slot")
 
-    def _matches(self, rows: DataFrame) -> DataFrame:
+    def _matches(self, reports: DataFrame, pairs: DataFrame) -> DataFrame:
         is_near = report_is_near(self._rules, "other.record_ts")
-        met = self._meet(rows.where(is_type(ACK, CONSUME)), rows.where(is_type(PAIR)), PLACE, is_near)
+        met = self._meet(reports.where(is_type(ACK, CONSUME)), pairs.where(is_type(PAIR)), PLACE, is_near)
         matching = {
             "send_seq": F.col("other.seq"),
             "message_seq": F.col("other.message_seq"),
@@ -154,9 +156,13 @@ def bounded_enrichment(
     enricher = BoundedEnricher(traces.sparkSession, folder, rules, retention)
 
     def handle(rows: DataFrame, batch: int) -> None:
+        # Each reading of either side would otherwise fetch both streams from their sources again.
+        rows = pin(rows)
         enricher.take_in(side(rows, "traces"), side(rows, "messages"), batch)
 
-    both = side_by_side(traces=traces, messages=messages.drop("record_key", "record_value"))
+    both = side_by_side(
+        traces=traces.drop("client_id", "group_id"), messages=messages.drop("record_key", "record_value")
+    )
     return Pipeline(folder, [Stage("enrich", both, handle)], enricher.results)
 
 
@@ -170,16 +176,17 @@ def _settled_up_to(rows: DataFrame) -> tuple[Column, Column]:
 
 def _with_arrival(rows: DataFrame) -> DataFrame:
     """All but the ticks, each with its ``arrival``: its turn in the merged streams, and stream time then."""
-    rows = rows.withColumn("turn", F.struct("seq", "is_trace"))
+    rows = rows.withColumn("turn", F.struct("seq", "is_trace")).drop("seq", "is_trace")
     timed = as_of(rows.where(~is_type(_TICK)), rows.where(is_type(_TICK)), [], "turn", now=so_far(F.max, "record_ts"))
-    arrival = F.struct("seq", "is_trace", F.col("now").alias("stream_time"))
-    return timed.withColumns({"arrival": arrival, "is_new": F.lit(True)}).drop("turn", "now", "is_trace")
+    arrival = F.struct("turn.seq", "turn.is_trace", F.col("now").alias("stream_time"))
+    return timed.withColumns({"seq": F.col("turn.seq"), "arrival": arrival, "is_new": F.lit(True)}).drop("turn", "now")
 
 
-def _results(new: DataFrame, matches: DataFrame) -> DataFrame:
-    """The changes that new rows and matches make. A read's own row stands until it has a match."""
-    sends = new.where(is_type(PAIR)).withColumns({"trace_type": F.lit(SEND), "send_seq": F.col("seq")})
-    reads, matched = new.where(is_type(CONSUME)), matches.where(is_type(CONSUME)).select("seq").distinct()
+def _results(reports: DataFrame, pairs: DataFrame, matches: DataFrame, part: Column) -> DataFrame:
+    """The changes that a ``part`` of the new rows makes. A read's own row stands until it has a match."""
+    reads, matches = reports.where(part & is_type(CONSUME)), matches.where(part)
+    sends = pairs.where(part).withColumns({"trace_type": F.lit(SEND), "send_seq": F.col("seq")})
+    matched = matches.where(is_type(CONSUME)).select("seq").distinct()
     standing = union_all(sends, matches, reads.join(matched, "seq", "left_anti"))
     withdrawn = matched.join(reads, "seq", "left_anti")
     return union_all(standing.withColumn("stands", F.lit(True)), withdrawn.withColumn("stands", F.lit(False)))

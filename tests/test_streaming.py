@@ -12,7 +12,7 @@ from hoptrail.rules import Rules
 from hoptrail.sources.tables import stream_table, stream_tables
 from hoptrail.streaming.commits import CommitMatcher
 from hoptrail.streaming.latencies import ack_latencies, early_reads, send_alerts, settled_reads
-from hoptrail.streaming.retention import BoundedEnricher, Retention
+from hoptrail.streaming.retention import BoundedEnricher, Retention, bounded_enrichment
 from hoptrail.streaming.sessions import client_sessions
 from hoptrail.streaming.windows import latency_windows
 from tests.support import Inbox, at, frame, message, record, rows_of, rows_stored, trace
@@ -179,6 +179,28 @@ def test_retention_is_judged_at_arrival_and_empties_the_tables(spark, tmp_path):
     assert rows_stored(tmp_path / "waiting") == 0 and rows_stored(tmp_path / "pending") == 4
 
 
+def test_retention_reads_each_arriving_row_once_and_keeps_odd_ones(spark, tmp_path):
+    inbox = Inbox(tmp_path / "inbox")
+
+    def enriched(traces, messages):
+        inbox.deliver("traces", traces)
+        inbox.deliver("message_log", messages)
+        streams = stream_tables(spark, inbox.folder, "traces", "message_log")
+        pipeline = bounded_enrichment(*streams, str(tmp_path / "job"))
+        query = pipeline.start(*pipeline.stages, availableNow=True)
+        query.awaitTermination()
+        rows_read = sum(progress.numInputRows for progress in query.recentProgress)
+        return rows_of(pipeline.result(), "seq", "send_seq", "message_seq"), rows_read
+
+    # Made up for the test: rows that come twice, and rows without a place, an id or a correlation id.
+    odd = [*[trace(2, "CONSUME", offset=None)] * 2, trace(3, "CONSUME", trace_id=None), trace(4, "SEND")]
+    first, first_read = enriched([trace(1, "CONSUME"), *odd], [message(7, seq=4), message(0, 0, "a", seq=5)])
+    second, second_read = enriched([trace(6, "SEND", correlation_id="a")] * 2, [])
+    assert first == [(1, None, None), (2, None, None), (2, None, None)]
+    assert second == [(1, 6, 5), (1, 6, 5), (2, None, None), (2, None, None), (6, 6, 5), (6, 6, 5)]
+    assert (first_read, second_read) == (7, 2)
+
+
 def test_reads_wait_for_ever_with_an_expiry_of_zero(spark, tmp_path):
     matcher = CommitMatcher(spark, str(tmp_path), timedelta(0))
     matcher.match(frame(spark, "traces", [trace(1, "CONSUME")]), 0)

@@ -34,6 +34,8 @@ STATE_DEFAULTS = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     COUNT_STATE_ROWS: "false",
+    # A join opens four stores per partition, and each would reserve megabytes of disk however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 # These rules remove the filters over a source that has no new rows. That changes which columns of the state
 # may be null, and if it happens in the first batch after a restart, Spark refuses its own checkpoint.

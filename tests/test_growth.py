@@ -14,9 +14,10 @@ from hoptrail.operators.messages import correlated
 from hoptrail.operators.nearest import latest_pairs
 from hoptrail.plans.catalog import QUERIES
 from hoptrail.rules import DEFAULT_RULES
+from hoptrail.sources.tables import stream_table
 from hoptrail.streaming.commits import CommitMatcher
 from hoptrail.streaming.interval_join import JoinInput, interval_join
-from hoptrail.streaming.runtime import Pipeline
+from hoptrail.streaming.runtime import Pipeline, Stage
 from tests.support import Inbox, at, frame, message, rows_of, rows_scanned, rows_stored, trace
 
 DAY = 86400
@@ -103,6 +104,17 @@ def test_steadily_read_record_leaves_one_ticket_per_batch(spark, tmp_path, state
     assert matches == [0, 30_000]
 
 
+def test_state_stores_reserve_no_disk_in_advance(spark, tmp_path):
+    inbox, reserves = Inbox(tmp_path / "inbox"), []
+
+    def note(rows, batch):
+        reserves.append(rows.sparkSession.conf.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "true"))
+
+    inbox.deliver("traces", [trace(0, "SEND")])
+    Pipeline(str(tmp_path / "job"), [Stage("note", stream_table(spark, inbox.folder, "traces"), note)], list).drain()
+    assert reserves == ["false"]
+
+
 def test_tables_between_stages_are_pruned_without_losing_a_match(spark, tmp_path):
     reads, partners, pipeline, matches = join_of_traces(spark, tmp_path, lateness=timedelta(hours=1))
     for day in range(6):

@@ -16,11 +16,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from hoptrail.jobs.indexing import indexing_service, inspect_batch, quarantine
-from hoptrail.model import SEND
+from hoptrail.model import COMMIT, CONSUME, SEND
 from hoptrail.operators.enrich import without_latency
 from hoptrail.operators.joins import union_all
 from hoptrail.operators.traces import accepted, is_type, rejected
 from hoptrail.rules import DEFAULT_RULES, Rules
+from hoptrail.session import pin
 from hoptrail.sinks.indexes import raw_index
 from hoptrail.sinks.tables import AppendTable
 from hoptrail.sinks.topic import AGGREGATED_SCHEMA, as_records, settled_traces
@@ -65,11 +66,13 @@ def enrichment_service(
         matcher.admit_reports(traces.where(~is_type(SEND)), batch)
 
     def publish(new: MatchBatch, batch: int) -> None:
+        # Several steps read these. They need the acknowledgements only as ticks of the time by which reads expire.
+        traces = pin(new.traces if rules.commit_expiry else new.traces.where(is_type(CONSUME, COMMIT)))
         enriched = union_all(
             without_latency(new.pairs),
             new.reports,
-            unmatched_reads(new.traces, new.reports),
-            commits.match(new.traces, batch),
+            unmatched_reads(traces, new.reports),
+            commits.match(traces, batch),
         )
         output.append(as_records(enriched), batch)
         if forward:

@@ -266,8 +266,12 @@ class KeyedTable(_Table):
         elif not has_null and isinstance(lowest, int):
             rivals = rivals.where(F.col(lead) >= lowest)
         near = F.broadcast if key_bytes <= MAX_BROADCAST_BYTES else lambda keys: keys
-        rivals = join_on(rivals, near(changes.select(*self.key)), self.key, "left_semi", nulls_equal=True)
-        standing = self._winners(union_all(changes, rivals)).where(F.col("_batch") > layers[0].last)
+        if self.version and len(layers) == 2 and rivals.isEmpty():
+            # A layer with versions was settled when it was written, and nothing else competes with it.
+            standing = changes
+        else:
+            rivals = join_on(rivals, near(changes.select(*self.key)), self.key, "left_semi", nulls_equal=True)
+            standing = self._winners(union_all(changes, rivals)).where(F.col("_batch") > layers[0].last)
         unchanged = join_on(oldest, near(standing.select(*self.key)), self.key, "left_anti", nulls_equal=True)
         return self._visible(union_all(*unrivalled, unchanged, standing))
 

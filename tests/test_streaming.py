@@ -3,6 +3,7 @@
 import json
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from hoptrail.jobs.enrichment import aggregated_output, enrichment_service
@@ -15,7 +16,7 @@ from hoptrail.streaming.latencies import ack_latencies, early_reads, send_alerts
 from hoptrail.streaming.retention import BoundedEnricher, Retention, bounded_enrichment
 from hoptrail.streaming.sessions import client_sessions
 from hoptrail.streaming.windows import latency_windows
-from tests.support import Inbox, at, frame, message, record, rows_of, rows_stored, trace
+from tests.support import Inbox, at, frame, message, record, rows_of, rows_scanned, rows_stored, trace
 
 DAY = 86400
 
@@ -138,6 +139,24 @@ def test_allowed_lateness_bounds_join_state_and_loses_no_timely_match(spark, tmp
     assert timed == [(101, 1000), (201, 1000), (250, 1000 * DAY), (301, 1000)]
 
 
+@pytest.mark.parametrize(("expiry", "duration_ms"), [(None, 1000), (timedelta(minutes=30), None)])
+def test_service_matches_commits_without_scanning_the_batch_again(spark, tmp_path, monkeypatch, expiry, duration_ms):
+    inbox, scanned, match = Inbox(tmp_path / "inbox"), [], CommitMatcher.match
+
+    def counted(matcher, traces, batch):
+        scanned.append(rows_scanned(traces))
+        return match(matcher, traces, batch)
+
+    monkeypatch.setattr(CommitMatcher, "match", counted)
+    # The acknowledgement matches nothing, but moves stream time beyond the expiry.
+    traces = [trace(1, "CONSUME", offset=None), trace(2, "ACK", 3600), trace(3, "COMMIT", 1, offset=None)]
+    inbox.deliver("trace_log", [record(row) for row in traces])
+    streams = stream_tables(spark, inbox.folder, "trace_log", "messages")
+    published = enrichment_service(*streams, str(tmp_path / "job"), Rules(commit_expiry=expiry)).drain()
+    assert rows_of(published, "seq", "duration_ms") == [(1, None), (3, duration_ms)]
+    assert scanned == [0]
+
+
 def test_expired_reads_are_forgotten(spark, tmp_path):
     matcher = CommitMatcher(spark, str(tmp_path), timedelta(minutes=30), compact_every=2)
 

@@ -105,6 +105,17 @@ def test_old_row_outranks_a_later_but_poorer_one_however_many_the_changes(spark,
     assert rows_of(table.read(), "value") == [("best",)] * 3
 
 
+def test_single_layer_over_a_seed_is_not_settled_again(spark, rows, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
+    table.seed(rows(*[("a", 0, "stored"), ("b", 0, "stored"), (None, 0, "stored")] * 2).drop("version"))
+    table.upsert(rows(*[("a", 1, "old"), ("a", 2, "best"), (None, 1, "best"), ("c", 1, None)] * 2), 0)
+    wanted = [(None, "best"), ("a", "best"), ("b", "stored"), ("b", "stored"), ("c", None)]
+    assert rows_of(table.read(), "key", "value") == wanted
+    assert "Window" not in plan_of(table.read())
+    monkeypatch.setattr("hoptrail.sinks.tables.MAX_BROADCAST_BYTES", 0)
+    assert rows_of(table.read(), "key", "value") == wanted
+
+
 def test_of_many_changes_only_the_keys_stored_twice_are_settled(spark, rows, tmp_path, monkeypatch):
     table, settled = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"]), []
     contested = [
